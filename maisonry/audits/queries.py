@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maisonry import views
 from maisonry.audits import downloads, tables
 from maisonry.operators.frames import spread
-from maisonry.prices.queries import valid_sales
+from maisonry.reporting import valid_sales
 from maisonry.schemas import MUTATION_FILES, PORTAL_PAGES, PRICES, RATES, RUN_LOG, YIELD_PAYLOADS, YIELDS
 from maisonry.sources.tables import read_table, read_tables
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from maisonry.functions.columns import ColumnOrName, as_column
+from maisonry.schemas import POINT
 
 EARTH_RADIUS_KM = 6371.0
 WGS84_SRID = 4326
@@ -18,9 +19,8 @@ WGS84_SRID = 4326
 
 def make_point(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
     """A ``(lon, lat, srid)`` point, or null if either coordinate is."""
-    lon, lat = as_column(longitude).cast("double"), as_column(latitude).cast("double")
-    point = F.struct(lon.alias("lon"), lat.alias("lat"), F.lit(WGS84_SRID).alias("srid"))
-    return F.when(lon.isNotNull() & lat.isNotNull(), point)
+    lon, lat = as_column(longitude), as_column(latitude)
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon, lat, F.lit(WGS84_SRID))).cast(POINT)
 
 
 def is_located() -> Column:

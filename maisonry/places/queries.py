@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maisonry.operators.frames import spread
 from maisonry.places import identity, lookup, neighbours, segments
-from maisonry.prices.queries import valid_sales
+from maisonry.reporting import valid_sales
 from maisonry.schemas import COMMUNES, MUTATIONS, PLACE_PAYLOADS, PRICES
 from maisonry.sources.gazetteer import incoming_communes
 from maisonry.sources.tables import read_table, read_tables

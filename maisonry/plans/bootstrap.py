@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from maisonry.market import DEFAULT_YEAR
 from maisonry.plans.places import load_places
@@ -11,9 +11,13 @@ from maisonry.plans.prices import load_prices
 from maisonry.plans.rates import forecast_rates, load_rates, load_yields
 from maisonry.plans.upserts import insert_missing
 from maisonry.schemas import COMMUNES, RATES, STORED_TABLES, YIELDS
+from maisonry.sources.tables import read_table
 from maisonry.store import Store
 
-SEEDED_TABLES = (COMMUNES, RATES, YIELDS)
+
+def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The communes, rates and yields in a folder of tables, as seeds."""
+    return {table.name: read_table(spark, folder, table) for table in (COMMUNES, RATES, YIELDS)}
 
 
 def seed_tables(store: Store, seeds: Mapping[str, DataFrame]) -> None:

@@ -33,12 +33,12 @@ REJECTED_PLACES = Table(
 )
 
 
-def load_places(store: Store, payloads: DataFrame, departments: Iterable[str] | None = None) -> None:
+def load_places(store: Store, place_payloads: DataFrame, departments: Iterable[str] | None = None) -> None:
     """Merge gazetteer answers, oldest first, into the communes; by default those of every department.
 
     The entries that would not fit the table are left in ``rejected_places``, with the reason.
     """
-    entries = incoming_communes(payloads)
+    entries = incoming_communes(place_payloads)
     if departments is not None:
         entries = entries.where(F.col("departement").isin(normalise_departments(departments)))
     entries = materialize(entries.withColumn("verdict", violation(entries, COMMUNES)))
@@ -46,9 +46,9 @@ def load_places(store: Store, payloads: DataFrame, departments: Iterable[str] |
     store.replace(COMMUNES, upsert_places(store.read(COMMUNES), latest_details(entries.where(F.isnull("verdict")))))
 
 
-def validate_places(store: Store, payloads: DataFrame) -> DataFrame:
+def validate_places(store: Store, place_payloads: DataFrame) -> DataFrame:
     """Sort gazetteer entries into ``valid_places`` and ``rejected_places``, and return each with its verdict."""
-    entries = materialize(incoming_communes(payloads))
+    entries = materialize(incoming_communes(place_payloads))
     judged = with_verdict(entries, COMMUNES, order="entry_no", batch="payload_id")
     valid, rejected = conform(judged, COMMUNES)
     store.replace(VALID_PLACES, valid)

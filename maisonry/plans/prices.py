@@ -31,20 +31,20 @@ _REGISTER, _KIND = "DVF", "dvf"
 
 
 def load_prices(
-    store: Store, files: DataFrame, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
+    store: Store, sale_files: DataFrame, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
 ) -> None:
     """Merge the yearly commune prices of fetched sale files; by default all years and covered departments."""
     started = time.monotonic()
     _warn_of_uncovered(departments)
-    batch = register_and_price(store, select_files(files, years, departments))
+    batch = register_and_price(store, select_files(sale_files, years, departments))
     _merge_file_prices(store, "load_prices", batch, years, started)
 
 
 def refresh_prices(
     store: Store,
-    pages: DataFrame,
-    payloads: DataFrame,
-    files: DataFrame,
+    portal_pages: DataFrame,
+    place_payloads: DataFrame,
+    sale_files: DataFrame,
     default_year: int = DEFAULT_YEAR,
     departments: Sequence[str] | None = None,
     skip_places: bool = False,
@@ -56,12 +56,12 @@ def refresh_prices(
     started = time.monotonic()
     _warn_of_uncovered(departments)
     newest = F.max_by("annee", F.struct("fetched_at", "page_id"))
-    year = target_year(pages, default_year).agg(F.coalesce(newest, F.lit(default_year))).first()[0]
+    year = target_year(portal_pages, default_year).agg(F.coalesce(newest, F.lit(default_year))).first()[0]
     if not skip_places:
-        load_places(store, payloads, departments)
+        load_places(store, place_payloads, departments)
 
-    listed = listing_codes(pages).where(F.col("annee") == year).select("departement", "code").distinct()
-    offered = select_files(files, [year], departments).join(broadcast_if_small(listed), listed.columns, "left_semi")
+    listed = listing_codes(portal_pages).where(F.col("annee") == year).select("departement", "code").distinct()
+    offered = select_files(sale_files, [year], departments).join(broadcast_if_small(listed), listed.columns, "left_semi")
     batch = register_and_price(store, offered)
     owned, _ = check_references(batch, store.read(COMMUNES))
     _merge_file_prices(store, "refresh_prices", owned, [year], started)
@@ -112,9 +112,9 @@ def quarantine_sales(store: Store, lines: DataFrame) -> None:
     store.replace(REJECTED_SALES, cleaning.assess_lines(lines).where(F.col("outcome") != cleaning.VALID))
 
 
-def register_and_price(store: Store, files: DataFrame) -> DataFrame:
+def register_and_price(store: Store, sale_files: DataFrame) -> DataFrame:
     """Parse the files once, add the communes that they name, and return their prices."""
-    summary = materialize(summarise_files(files))
+    summary = materialize(summarise_files(sale_files))
     register_communes(store, summary, order=(*FILE_ORDER, "line_no"))
     return newest_file_prices(summary)
 

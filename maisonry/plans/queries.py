@@ -10,8 +10,8 @@ from maisonry.audits.tables import sale_outcomes
 from maisonry.operators.frames import spread, union_all
 from maisonry.plans import bootstrap, places, prices, rates
 from maisonry.plans.run_log import totals_by_type
-from maisonry.prices.queries import as_report
 from maisonry.rates.forecasts import history_and_forecasts
+from maisonry.reporting import as_report, key_first
 from maisonry.schemas import (
     COMMUNES,
     FORECASTS,
@@ -40,7 +40,7 @@ def init_store(spark: SparkSession, folder: str) -> DataFrame:
     store, counts = Store.scratch(spark), []
     before = {table.name: store.read(table) for table in STORED_TABLES}
     for run_no in (1, 2):
-        bootstrap.seed_tables(store, _seeds(spark, folder))
+        bootstrap.seed_tables(store, bootstrap.read_seeds(spark, folder))
         after = {table.name: store.read(table) for table in STORED_TABLES}
         counts += [
             rows.agg(
@@ -59,7 +59,7 @@ def first_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fill an empty store end to end, and sum up its run log."""
     store = Store.scratch(spark)
     landed = _landed(spark, folder, PLACE_PAYLOADS, MUTATION_FILES, YIELD_PAYLOADS, RATE_PAGES)
-    bootstrap.first_load(store, _seeds(spark, folder), *landed, run_date=RUN_DATE)
+    bootstrap.first_load(store, bootstrap.read_seeds(spark, folder), *landed, run_date=RUN_DATE)
     return totals_by_type(store.read(RUN_LOG))
 
 
@@ -187,18 +187,9 @@ def refresh_rates(spark: SparkSession, folder: str) -> DataFrame:
     return history_and_forecasts(store.read(RATES), store.read(FORECASTS), store.read(YIELDS))
 
 
-def key_first(store: Store, table: Table) -> DataFrame:
-    """A stored table with its key columns in front."""
-    return store.read(table).select(*table.key, *(name for name in table.columns if name not in table.key))
-
-
 def _landed(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     return [spread(rows) for rows in read_tables(spark, folder, *tables)]
 
 
-def _seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {table.name: read_table(spark, folder, table) for table in bootstrap.SEEDED_TABLES}
-
-
 def _stored_prices(store: Store) -> DataFrame:
     return as_report(store.read(PRICES).drop("id", "loaded_at"))

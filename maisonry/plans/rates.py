@@ -23,18 +23,18 @@ from maisonry.store import Store
 logger = logging.getLogger(__name__)
 
 
-def load_yields(store: Store, payloads: DataFrame, since: date = HISTORY_START) -> None:
+def load_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_START) -> None:
     """Merge monthly bond yields from ``since`` on. For each month, the newest download that has it wins."""
     started = time.monotonic()
-    batch = materialize(resolve_batch(monthly_yields(payloads, since), YIELDS.key, PAYLOAD_ORDER))
+    batch = materialize(resolve_batch(monthly_yields(yield_payloads, since), YIELDS.key, PAYLOAD_ORDER))
     store.replace(YIELDS, upsert_yields(store.read(YIELDS), batch))
     append_run_log(store, "load_yields", "oat", from_one_source(batch, YIELD_SOURCE, F.sum("copies")), started)
 
 
-def load_rates(store: Store, pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
+def load_rates(store: Store, rate_pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
     """Merge the rates on fetched pages, the month's last quote winning, and log each source that was used."""
     started = time.monotonic()
-    batch = materialize(resolve_batch(incoming_rates(pages, fallback), RATES.key, QUOTE_ORDER))
+    batch = materialize(resolve_batch(incoming_rates(rate_pages, fallback), RATES.key, QUOTE_ORDER))
     store.replace(RATES, upsert_rates(store.read(RATES), batch))
     if batch.isEmpty():
         submitted = from_one_source(batch, "none", F.count("*"))
@@ -66,12 +66,12 @@ def upsert_baseline_forecasts(
 
 
 def refresh_rates(
-    store: Store, pages: DataFrame, payloads: DataFrame, run_date: date | None = None, horizon: int = HORIZON
+    store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None, horizon: int = HORIZON
 ) -> None:
     """The monthly refresh: load rates and yields and, only if both succeed, forecast every term."""
     horizon = _usable_horizon(horizon)
-    load_rates(store, pages)
-    load_yields(store, payloads)
+    load_rates(store, rate_pages)
+    load_yields(store, yield_payloads)
     forecast_rates(store, run_date, horizon=horizon)
 
 

@@ -1,26 +1,14 @@
 """The price reports, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from maisonry import views
 from maisonry.prices import cleaning, deeds, sketches, statistics, stored, trends, valuation
+from maisonry.reporting import as_report, valid_sales
 from maisonry.schemas import COMMUNES, MUTATIONS, PRICES
 from maisonry.sources.tables import read_table, read_tables
 
 
-def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The register's valid sales with all their columns, which most reports start from."""
-    return cleaning.clean_sales(read_table(spark, folder, MUTATIONS))
-
-
-def as_report(prices: DataFrame) -> DataFrame:
-    """Price rows in the types that reports use: the mean as a double and the count as a long."""
-    return prices.withColumns(
-        {"prix_m2_moyen": F.col("prix_m2_moyen").cast("double"), "nb_transactions": F.col("nb_transactions").cast("long")}
-    )
-
-
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Residential sales with a believable price per square metre."""
     return valid_sales(spark, folder).select("line_id", *statistics.COMMUNE_YEAR, "valeur", "surface", "prix_m2")

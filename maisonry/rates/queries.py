@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from maisonry import views
-from maisonry.prices.queries import valid_sales
 from maisonry.rates import financing, forecasts, publishers, series
+from maisonry.reporting import valid_sales
 from maisonry.schemas import COMMUNES, FORECASTS, PRICES, RATES, YIELDS
 from maisonry.sources.tables import read_table, read_tables
 

@@ -13,11 +13,12 @@ from maisonry.functions.text import WHITE_SPACE
 # A table holds rates if it mentions one of these loan terms.
 RATE_TABLE_MARKERS = ("15 ans", "20 ans", "25 ans")
 
+# A comment, a script or style with its content, a tag, or a declaration or tag that was cut off.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?[a-z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+(?:>|\Z)
-           | [!?/][^>]*+(?:>|\Z) )""",
+           | (/?[a-z][^\s/>]*+)(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>
+           | [a-z!?/][^>]*+(?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ROW_ENDS = frozenset(("tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"))

@@ -36,27 +36,27 @@ YIELD_LEDGER = _ledger(YIELDS, YIELDS.key, ["valeur"], payload_id="bigint")
 PRICE_LEDGER = _ledger(PRICES, COMMUNE_YEAR, ["prix_m2_moyen", "prix_m2_median", "nb_transactions"], file_id="bigint")
 
 
-def stream_rates(store: Store, pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
+def stream_rates(store: Store, rate_pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
     """Merge the rates of newly landed pages into the stored rates."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         won = _contend(store, RATE_LEDGER, incoming_rates(spread(batch), fallback), QUOTE_ORDER, batch_no)
         store.replace(RATES, upsert_rates(store.read(RATES), won))
 
-    catch_up(store, "rates", pages, apply)
+    catch_up(store, "rates", rate_pages, apply)
 
 
-def stream_yields(store: Store, payloads: DataFrame, since: date = HISTORY_START) -> None:
+def stream_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_START) -> None:
     """Merge the monthly yields of newly landed downloads into the stored yields."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         won = _contend(store, YIELD_LEDGER, monthly_yields(spread(batch), since), PAYLOAD_ORDER, batch_no)
         store.replace(YIELDS, upsert_yields(store.read(YIELDS), won))
 
-    catch_up(store, "yields", payloads, apply)
+    catch_up(store, "yields", yield_payloads, apply)
 
 
-def stream_price_files(store: Store, files: DataFrame) -> None:
+def stream_price_files(store: Store, sale_files: DataFrame) -> None:
     """Merge the prices of newly landed sale files into the stored prices, registering their communes."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
@@ -64,13 +64,13 @@ def stream_price_files(store: Store, files: DataFrame) -> None:
         won = _contend(store, PRICE_LEDGER, prices, FILE_ORDER, batch_no)
         store.replace(PRICES, upsert_prices(store.read(PRICES), won))
 
-    catch_up(store, "price_files", files, apply)
+    catch_up(store, "price_files", sale_files, apply)
 
 
-def refresh_incremental(store: Store, pages: DataFrame, payloads: DataFrame, run_date: date | None = None) -> None:
+def refresh_incremental(store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None) -> None:
     """The monthly refresh, reading only the pages and downloads that landed since the last one."""
-    stream_rates(store, pages)
-    stream_yields(store, payloads)
+    stream_rates(store, rate_pages)
+    stream_yields(store, yield_payloads)
     forecast_rates(store, run_date)
 
 

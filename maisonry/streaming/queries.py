@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maisonry.plans.queries import RUN_DATE, key_first
-from maisonry.prices.queries import as_report
+from maisonry.plans.queries import RUN_DATE
 from maisonry.rates.forecasts import history_and_forecasts
+from maisonry.reporting import as_report, key_first
 from maisonry.schemas import FORECASTS, MUTATION_FILES, MUTATIONS, RATE_PAGES, RATES, YIELD_PAYLOADS, YIELDS
 from maisonry.sources.tables import stream_table
 from maisonry.store import Store
