@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from maisonry.functions.columns import ColumnOrName, as_column
 
-# The characters with Unicode's White_Space property, in code-point order.
-WHITE_SPACE = "".join(
-    map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+# The code points with Unicode's White_Space property.
+_SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def strip_text(text: ColumnOrName) -> Column:
@@ -21,6 +20,17 @@ def strip_to_null(text: ColumnOrName) -> Column:
     return F.nullif(strip_text(text), F.lit(""))
 
 
+def is_word(text: ColumnOrName, word: str) -> Column:
+    """Whether the stripped text is ``word``. Only the rare padded value is stripped, and scans can filter on it."""
+    text = as_column(text)
+    return (text == word) | (text.contains(word) & (strip_text(text) == word))
+
+
+def has_text(text: ColumnOrName) -> Column:
+    """Whether anything is left after stripping, which a visible first character settles at once."""
+    return as_column(text).between("!", "~") | (strip_text(text) != "")
+
+
 def pad_department(code: ColumnOrName) -> Column:
     """Restore the leading zero of a department code; a bare ``lpad`` would cut ``971`` to ``97``."""
     code = as_column(code)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from maisonry.functions.columns import ColumnOrName, all_of
 from maisonry.session import materialize
 
-# For rows of a few short columns, this keeps a broadcast under about 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+# For rows of a few short columns, this keeps a broadcast under about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

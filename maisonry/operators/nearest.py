@@ -1,6 +1,6 @@
 """An exact k-nearest-neighbour join on the sphere, with no limit on distance.
 
-One fact drives it. If points lie within ``r`` of a centre, and the centre has ``k`` sites within ``d``,
+It rests on one fact. If points lie within ``r`` of a centre, and the centre has ``k`` sites within ``d``,
 then the ``k`` nearest sites of every one of those points lie within ``d + 2r`` of the centre. So a crowd of
 points can be cut into cells that each need only the sites around them. Spark cuts until every block fits a
 task, and the task goes on cutting until comparing what is left is cheap.
@@ -17,27 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from maisonry.functions.geo import chord, chord_to_km, is_located, unit_vector
-from maisonry.operators.frames import broadcast_if_small, join_on, top_k, union_all
+from maisonry.functions.geo import EARTH_RADIUS_KM, chord, is_located, unit_vector
+from maisonry.operators.frames import broadcast_if_small, computed_once, join_on, top_k, union_all
 from maisonry.session import materialize
 
-MAX_BLOCK_ROWS = 100_000
+MAX_BLOCK_ROWS = 250_000
 
 _POSITION = ("latitude", "longitude")
 _AXES = ("_x", "_y", "_z")
 _CUTS_PER_SIDE = 4
-_MAX_COMPARISONS = 16_384
+_BUCKETS_PER_CORE = 4
 _BATCHES_PER_SEARCH = 16
+_MAX_COMPARISONS = 16_384
 # Added to every reach, so that rounding cannot lose a site that lies right on the edge.
 _SLACK = 1e-12
 
 
 def nearest_sites(
-    points: DataFrame,
-    sites: DataFrame,
-    k: int,
-    keys: Sequence[str] = (),
-    max_block_rows: int = MAX_BLOCK_ROWS,
+    points: DataFrame, sites: DataFrame, k: int, keys: Sequence[str] = (), max_block_rows: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
     """Give each point its ``k`` nearest sites of the same ``keys``, or all of them if there are fewer.
 
@@ -49,147 +46,160 @@ def nearest_sites(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    details = [name for name in sites.columns if name not in (*keys, *_POSITION)]
-    position = [F.col(name).cast("double").alias(name) for name in _POSITION]
-    sites = sites.where(is_located()).select(*keys, *position, F.struct(*details).alias("_site"))
-    points = points.where(is_located()).withColumns(dict(zip(_POSITION, position)))
-
+    details = F.struct(*(name for name in sites.columns if name not in (*keys, *_POSITION)))
+    in_degrees = {name: F.col(name).cast("double") for name in _POSITION}
+    points, sites = (side.where(is_located()).withColumns(in_degrees) for side in (points, sites))
+    sites = sites.select(*keys, *_POSITION, details.alias("_site"))
     if not keys and sites.count() <= max_block_rows:
-        found = _search_broadcast(points, sites, k)
-    else:
-        found = join_on(points, _search_blocks(points, sites, k, keys, max_block_rows), [*keys, *_POSITION])
-    return found.withColumn("distances_km", F.transform("_chords", chord_to_km)).drop("_chords", *_AXES)
+        return _search_broadcast(points, sites, k)
+
+    # Each position is searched once, and offers only its first k sites, however many rows share it.
+    place = [*keys, *_POSITION]
+    rows = union_all([points.select(*place).distinct(), top_k(sites, place, ["_site"], k, "_rank").drop("_rank")])
+    return join_on(points, _search_blocks(rows, k, keys, max_block_rows), place)
 
 
 def _search_broadcast(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(sites.withColumns(unit_vector(_AXES)).toArrow())
+    shared = points.sparkSession.sparkContext.broadcast(sites.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_SEARCH):
             yield from _match(pa.Table.from_batches(chunk), shared.value, k).to_batches()
 
-    points = points.withColumns(unit_vector(_AXES))
     return points.mapInArrow(search, _result_schema(points, sites))
 
 
-def _search_blocks(points: DataFrame, sites: DataFrame, k: int, keys: Sequence[str], limit: int) -> DataFrame:
-    """Search once per distinct position. Points and sites share one table; a point has no ``_site``."""
-    spots = points.select(*keys, *_POSITION).distinct()
-    sites = top_k(sites, [*keys, *_POSITION], ["_site"], k, "_place").drop("_place")
-    first_block = F.to_json(F.struct(*keys)) if keys else F.lit("")
-    rows = materialize(union_all([spots, sites]).withColumns({"_block": first_block, **unit_vector(_AXES)}))
-
-    ready, total = [], 0
+def _search_blocks(rows: DataFrame, k: int, keys: Sequence[str], limit: int) -> DataFrame:
+    """Cut crowded blocks until none is left, and search each. Rows without a ``_site`` are the points."""
+    block = [*keys, "_cell"]
+    rows, settled, total = materialize(rows.withColumn("_cell", F.lit(""))), [], 0
     while True:
-        blocks = _describe_blocks(rows)
-        # Once cut down to a single position, a block holds only that position's nearest sites.
-        crowded = (F.col("_rows") > limit) & ((F.col("_spots") > 1) | F.lit(not ready))
-        settled, left = blocks.agg(F.sum(F.when(~crowded, F.col("_rows"))), F.count_if(crowded)).first()
-        total += settled or 0
-        if not left:
+        blocks = _describe_blocks(rows, block)
+        # Once cut down to a single point, a block holds only that point's nearest sites.
+        is_crowded = (F.col("_rows") > limit) & (F.col("_points") > 1 if settled else F.lit(True))
+        fitting, crowds = blocks.agg(F.sum(F.when(~is_crowded, F.col("_rows"))), F.count_if(is_crowded)).first()
+        total += fitting or 0
+        if not crowds:
             break
-        blocks = broadcast_if_small(blocks.where(crowded))
-        ready.append(rows.join(blocks, "_block", "left_anti"))
-        rows = materialize(_cut_blocks(rows, blocks, k))
+        crowded = broadcast_if_small(blocks.where(is_crowded))
+        settled.append(join_on(rows, crowded, block, "left_anti"))
+        rows = materialize(_cut_blocks(rows, crowded, block, k))
 
     def search(bucket: pa.Table) -> pa.Table:
         is_site = pc.is_valid(bucket["_site"])
-        return _match(bucket.filter(pc.invert(is_site)).drop_columns("_site"), bucket.filter(is_site), k)
+        return _match(bucket.filter(pc.invert(is_site)).drop_columns("_site"), bucket.filter(is_site), k, block)
 
-    # Many small blocks share a bucket, which spares a Python call for each.
-    buckets = max(math.ceil(total / limit), 4 * points.sparkSession.sparkContext.defaultParallelism)
-    rows = union_all([*ready, rows]).withColumn("_bucket", F.pmod(F.xxhash64("_block"), F.lit(buckets)))
+    # Many small blocks share a bucket, which spares a call into Python for each.
+    buckets = max(math.ceil(total / limit), _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    rows = union_all([*settled, rows]).withColumn("_bucket", F.pmod(F.xxhash64(*block), F.lit(buckets)))
     found = rows.groupBy("_bucket").applyInArrow(search, _result_schema(rows.drop("_site"), rows))
-    return found.drop("_block", "_bucket")
+    return found.drop("_cell", "_bucket")
 
 
-def _describe_blocks(rows: DataFrame) -> DataFrame:
+def _describe_blocks(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     """Each block's size, and the box around its points."""
-    is_spot = F.isnull("_site")
-    return rows.groupBy("_block").agg(
+    is_point = F.isnull("_site")
+    return rows.groupBy(*block).agg(
         F.count("*").alias("_rows"),
-        F.count_if(is_spot).alias("_spots"),
-        *(F.min(F.when(is_spot, F.col(name))).alias(f"_min_{name}") for name in _POSITION),
-        *(F.max(F.when(is_spot, F.col(name))).alias(f"_max_{name}") for name in _POSITION),
+        F.count_if(is_point).alias("_points"),
+        *(F.min(F.when(is_point, F.col(name))).alias(f"_min_{name}") for name in _POSITION),
+        *(F.max(F.when(is_point, F.col(name))).alias(f"_max_{name}") for name in _POSITION),
     )
 
 
-def _cut_blocks(rows: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """Cut the points of ``blocks`` along a grid, and copy each site to the cells that may need it."""
+def _cut_blocks(rows: DataFrame, crowded: DataFrame, block: Sequence[str], k: int) -> DataFrame:
+    """Cut the points of the crowded blocks along a grid, and copy each site to the parts that may need it."""
     cuts = (F.width_bucket(name, f"_min_{name}", f"_max_{name}", _CUTS_PER_SIDE) for name in _POSITION)
-    spots = (
-        rows.where(F.isnull("_site"))
-        .join(blocks, "_block")
-        .where(F.col("_spots") < F.col("_rows"))
-        .withColumn("_cell", F.concat_ws("/", "_block", *(F.least(cut, F.lit(_CUTS_PER_SIDE)) for cut in cuts)))
+    points = (
+        join_on(rows.where(F.isnull("_site")), crowded, block)
+        .where(F.col("_points") < F.col("_rows"))
+        .withColumn("_part", F.concat_ws("", *(F.least(cut, F.lit(_CUTS_PER_SIDE)) for cut in cuts)))
     )
     centre = [f"_centre{axis}" for axis in _AXES]
-    cells = spots.groupBy("_block", "_cell").agg(
-        chord([F.min(axis) for axis in _AXES], [F.max(axis) for axis in _AXES]).alias("_diameter"),
-        *(((F.min(axis) + F.max(axis)) / 2).alias(name) for axis, name in zip(_AXES, centre)),
+    parts = broadcast_if_small(
+        points.withColumns(unit_vector(_AXES))
+        .groupBy(*block, "_part")
+        .agg(
+            chord([F.min(axis) for axis in _AXES], [F.max(axis) for axis in _AXES]).alias("_diameter"),
+            *(((F.min(axis) + F.max(axis)) / 2).alias(name) for axis, name in zip(_AXES, centre)),
+        )
     )
-    cells = broadcast_if_small(cells)
-    sites, gap = rows.where(F.isnotnull("_site")), chord(_AXES, centre)
+    sites = join_on(rows.where(F.isnotnull("_site")), crowded, block, "left_semi")
+    sites = computed_once(sites, {**unit_vector(_AXES), "_lot": F.pmod(F.xxhash64("_site", *_POSITION), F.lit(k))})
+    gap = chord(_AXES, centre)
 
     # The nearest site of each of k arbitrary lots bounds the k-th distance without any sorting.
-    lots = sites.withColumn("_lot", F.pmod(F.xxhash64("_site", *_AXES), F.lit(k))).join(cells, "_block")
     bounds = (
-        lots.groupBy("_cell", "_lot")
+        join_on(sites, parts, block)
+        .groupBy(*block, "_part", "_lot")
         .agg(F.min(gap).alias("_gap"))
-        .groupBy("_cell")
+        .groupBy(*block, "_part")
         .agg(F.when(F.count("*") == k, F.max("_gap")).otherwise(math.inf).alias("_bound"))
     )
-    offered = sites.join(broadcast_if_small(bounds.join(cells, "_cell")), "_block")
+    offered = join_on(sites, broadcast_if_small(join_on(bounds, parts, [*block, "_part"])), block)
     needed = offered.where(gap <= F.col("_bound") + F.col("_diameter") + _SLACK)
-    return union_all(part.withColumn("_block", F.col("_cell")).select(*rows.columns) for part in (spots, needed))
+    return union_all([points, needed]).withColumn("_cell", F.concat("_cell", "_part")).select(*rows.columns)
 
 
 def _result_schema(points: DataFrame, sites: DataFrame) -> StructType:
     schema = StructType(list(points.schema)).add("sites", ArrayType(sites.schema["_site"].dataType))
-    return schema.add("_chords", ArrayType(DoubleType()))
+    return schema.add("distances_km", ArrayType(DoubleType()))
 
 
-def _match(points: pa.Table, sites: pa.Table, k: int) -> pa.Table:
-    """Add ``sites`` and ``_chords`` to the points that have a site in their block."""
+def _match(points: pa.Table, sites: pa.Table, k: int, block: Sequence[str] = ()) -> pa.Table:
+    """Inside a task: add ``sites`` and ``distances_km`` to the points that have a site in their block."""
     sites = sites.take(pc.sort_indices(pc.struct_field(sites["_site"], 0)))
-    point_xyz, site_xyz = (np.stack([side[axis].to_numpy() for axis in _AXES]) for side in (points, sites))
-    chosen, chords = np.full((len(points), k), -1), np.zeros((len(points), k))
-    site_blocks = _rows_by_block(sites)
-    pending = [(rows, site_blocks[block]) for block, rows in _rows_by_block(points).items() if block in site_blocks]
+    point_rows, site_rows = _rows_by_block(points, block), _rows_by_block(sites, block)
+    pending = [(rows, site_rows[name]) for name, rows in point_rows.items() if name in site_rows]
+    chosen, chords = _closest(_vectors(points), _vectors(sites), pending, k)
 
+    filled = chosen >= 0
+    offsets = pa.array(np.r_[0, filled.sum(axis=1).cumsum()], pa.int32())
+    found = {
+        "sites": sites["_site"].take(chosen[filled]).combine_chunks(),
+        "distances_km": 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords[filled] / 2, 1)),
+    }
+    for name, values in found.items():
+        points = points.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return points.filter(filled[:, 0])
+
+
+def _closest(
+    points: np.ndarray, sites: np.ndarray, pending: list[tuple[np.ndarray, np.ndarray]], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest site numbers (-1 for none) and their chords, given pairs of points and their candidates."""
+    chosen, chords = np.full((points.shape[1], k), -1), np.zeros((points.shape[1], k))
     while pending:
         here, near = pending.pop()
-        xyz = point_xyz[:, here]
+        xyz = points.take(here, axis=1)
         if len(here) * len(near) > _MAX_COMPARISONS and len(near) > k:
             low, high = xyz.min(axis=1), xyz.max(axis=1)
-            gaps = np.linalg.norm(site_xyz[:, near] - ((low + high) / 2)[:, None], axis=0)
+            gaps = np.linalg.norm(sites.take(near, axis=1) - ((low + high) / 2)[:, None], axis=0)
             near = near[gaps <= np.partition(gaps, k - 1)[k - 1] + math.dist(low, high) + _SLACK]
-        if len(here) * len(near) > _MAX_COMPARISONS and len(here) > 1:
-            half = len(here) // 2
-            here = here[np.argpartition(xyz[np.ptp(xyz, axis=1).argmax()], half)]
-            pending += [(here[:half], near), (here[half:], near)]
-            continue
-        squares = ((xyz[:, :, None] - site_xyz[:, None, near]) ** 2).sum(axis=0)
+            if len(here) * len(near) > _MAX_COMPARISONS and (half := len(here) // 2):
+                here = here[np.argpartition(xyz[np.argmax(high - low)], half)]
+                pending += [(here[:half], near), (here[half:], near)]
+                continue
+        squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(xyz, sites.take(near, axis=1)))
         each = np.arange(len(here))
-        for place in range(min(k, len(near))):
+        for rank in range(min(k, len(near))):
             best = squares.argmin(axis=1)
-            chosen[here, place], chords[here, place] = near[best], np.sqrt(squares[each, best])
+            chosen[here, rank], chords[here, rank] = near[best], np.sqrt(squares[each, best])
             squares[each, best] = np.inf
+    return chosen, chords
 
-    filled = chosen >= 0
-    offsets = pa.array(np.r_[0, filled.sum(axis=1).cumsum()], pa.int32())
-    found = sites["_site"].take(chosen[filled]).combine_chunks()
-    points = points.append_column("sites", pa.ListArray.from_arrays(offsets, found))
-    return points.append_column("_chords", pa.ListArray.from_arrays(offsets, chords[filled])).filter(filled[:, 0])
-
-
-def _rows_by_block(table: pa.Table) -> dict[str, np.ndarray]:
-    """The row numbers of each block, in ascending order; a table without ``_block`` is one block."""
-    if not len(table):
-        return {}
-    if "_block" not in table.column_names:
-        return {"": np.arange(len(table))}
-    blocks = table["_block"].combine_chunks().dictionary_encode()
-    codes = blocks.indices.to_numpy()
-    rows = np.split(np.argsort(codes, kind="stable"), np.bincount(codes).cumsum()[:-1])
-    return dict(zip(blocks.dictionary.to_pylist(), rows))
+
+def _vectors(table: pa.Table) -> np.ndarray:
+    lat, lon = (np.radians(table[name].to_numpy()) for name in _POSITION)
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _rows_by_block(table: pa.Table, block: Sequence[str]) -> dict[tuple, np.ndarray]:
+    """The row numbers of each block, in ascending order."""
+    numbers = np.arange(len(table))
+    if not block:
+        return {(): numbers} if len(table) else {}
+    numbered = table.select(block).append_column("row", pa.array(numbers))
+    groups = numbered.group_by(block, use_threads=False).aggregate([("row", "list")])
+    names = zip(*(groups[name].to_pylist() for name in block))
+    return dict(zip(names, map(np.sort, groups["row_list"].to_numpy())))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from maisonry.functions.columns import any_of
 from maisonry.functions.numbers import summable_parts
-from maisonry.operators.frames import join_on
 
 # Bins are 0.1% wide, so their number follows the logarithm of the value range and not the row count.
 _BINS_PER_LOG_UNIT = 1024
@@ -38,24 +37,23 @@ def exact_quantiles(
     Each key is a group, unless ``groups`` is given: an array of structs, computed from the keys, that lists
     the groups a key counts towards. Roll-ups and sliding spans then multiply the histogram, not the values.
     """
-    binned = tallies.withColumn(
-        "_bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT)
-    )
-    aliases = {key: f"_key_{key}" for key in keys}
-    histogram = _histogram(binned, keys).select(
-        F.inline(F.array(F.struct(*keys)) if groups is None else groups),
-        *(F.col(key).alias(alias) for key, alias in aliases.items()),
-        *("_bin", "_count", "_coarse_sum", "_fine_sum"),
+    # The histogram and the later look-up share this one shuffle. Its keys are never null, so that the join
+    # between the two neither loses null groups nor adds a filter that would set them apart.
+    bins = F.coalesce(F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT), F.lit(0))
+    binned = tallies.select(F.struct(*keys).alias("_key"), "value", "copies")
+    binned = binned.repartition(bins, "_key").withColumn("_bin", bins)
+
+    histogram = _histogram(binned)
+    histogram = histogram.select("*", "_key.*").select(
+        F.inline(F.array("_key") if groups is None else groups), *histogram.columns
     )
     group = [name for name in histogram.columns if not name.startswith("_")]
     ranks = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
-
     wanted_bins = _with_running_counts(histogram, group).where(
         (F.col("n") >= min_count)
         & any_of((F.col("_below") <= F.ceil(r)) & (F.floor(r) < F.col("_through")) for r in ranks.values())
     )
-    values = binned.select(*(F.col(key).alias(alias) for key, alias in aliases.items()), "_bin", "value", "copies")
-    candidates = join_on(values, wanted_bins, [*aliases.values(), "_bin"]).repartition(*group)
+    candidates = binned.join(wanted_bins.hint("shuffle_hash"), ["_bin", "_key"]).repartition(*group)
 
     in_bin = Window.partitionBy(*group, "_bin").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn("_next_rank", F.col("_below") + F.sum("copies").over(in_bin))
@@ -66,9 +64,9 @@ def exact_quantiles(
     )
 
 
-def _histogram(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _histogram(binned: DataFrame) -> DataFrame:
     copies, (coarse, fine) = F.col("copies"), summable_parts("value")
-    return binned.groupBy(*keys, "_bin").agg(
+    return binned.groupBy("_bin", "_key").agg(
         F.sum(copies).alias("_count"),
         F.sum(coarse * copies).alias("_coarse_sum"),
         F.sum(fine * copies).alias("_fine_sum"),

@@ -2,15 +2,18 @@
 
 It uses the filters of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection"
 (WWW 2008). With trigrams ordered rarest first, two similar texts must share one of their rarer trigrams, so
-the common ones, which would pair nearly everything with everything, need not be joined on.
+the common ones, which would pair nearly everything with everything, need not be joined on. Every candidate
+is then scored on all of its trigrams.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.text import trigrams
 from maisonry.operators.frames import computed_once, join_on
+from maisonry.session import materialize
 
+_BITS_PER_CHARACTER = 21
 # Keeps rounding in the filters from losing a pair that lies right on the threshold.
 _SLACK = 1e-9
 
@@ -22,18 +25,16 @@ def similar_texts(queries: DataFrame, names: DataFrame, min_similarity: float) -
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
-    query_grams, name_grams = (
-        texts.toDF("text").distinct().select("text", F.explode(trigrams("text")).alias("gram"))
-        for texts in (queries, names)
-    )
+    name_grams = materialize(_grams(names))
     frequencies = name_grams.groupBy("gram").agg(F.count("*").alias("frequency"))
+    largest_name = name_grams.select(F.max("size")).scalar()
+    query_grams = _grams(queries).where(F.col("size") * min_similarity - _SLACK <= largest_name)
     left = _index(query_grams, frequencies, min_similarity, "query")
     right = _index(name_grams, frequencies, min_similarity, "name")
 
-    sizes = F.size("query_grams") + F.size("name_grams")
+    sizes, shared = F.size("query_grams") + F.size("name_grams"), F.col("shared")
     needed = sizes * (min_similarity / (1 + min_similarity)) - _SLACK
     candidates = left.join(right, "gram").where(F.least("query_remaining", "name_remaining") >= needed)
-    shared = F.col("shared")
     return (
         computed_once(candidates, {"shared": F.size(F.array_intersect("query_grams", "name_grams"))})
         .select("query", "name", (shared / (sizes - shared)).alias("similarity"))
@@ -42,13 +43,24 @@ def similar_texts(queries: DataFrame, names: DataFrame, min_similarity: float) -
     )
 
 
+def _grams(texts: DataFrame) -> DataFrame:
+    """One row per distinct text and each of its ``size`` trigrams."""
+    sets = computed_once(texts.toDF("text").distinct(), {"grams": F.transform(trigrams("text"), _as_number)})
+    return sets.withColumn("size", F.size("grams")).select("text", "size", F.explode("grams").alias("gram"))
+
+
+def _as_number(gram: Column) -> Column:
+    """Three code points side by side in one long, which is much cheaper to hash and compare than text."""
+    first, second, third = (F.ascii(F.substring(gram, place, 1)).cast("long") for place in (1, 2, 3))
+    return F.shiftleft(F.shiftleft(first, _BITS_PER_CHARACTER) + second, _BITS_PER_CHARACTER) + third
+
+
 def _index(grams: DataFrame, frequencies: DataFrame, min_similarity: float, side: str) -> DataFrame:
     """One row per text and trigram that could be the rarest it shares with a similar text."""
-    entry = F.struct(F.coalesce("frequency", F.lit(0)), "gram")
     ordered = (
         join_on(grams, frequencies, ["gram"], "left")
         .groupBy("text")
-        .agg(F.sort_array(F.collect_list(entry))["gram"].alias("grams"))
+        .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"))
     )
     remaining = F.size("grams") - F.col("offset")
     return (

@@ -1,10 +1,11 @@
 -- Zones of neighbouring communes whose prices are within 15% of each other.
 WITH RECURSIVE prices AS (SELECT * FROM $current_prices SEMI JOIN $located_communes USING (code_insee)),
-links AS (
-    SELECT p.code_insee, p.annee, p.type_bien, n.other
+around AS MATERIALIZED $neighbouring_communes,
+links AS MATERIALIZED (
+    SELECT p.code_insee, p.annee, p.type_bien, other
     FROM prices p
-    JOIN $neighbouring_communes n USING (code_insee)
-    JOIN prices o ON (o.code_insee, o.annee, o.type_bien) = (n.other, p.annee, p.type_bien)
+    JOIN around USING (code_insee)
+    JOIN prices o ON o.code_insee = other AND o.annee = p.annee AND o.type_bien = p.type_bien
     WHERE p.prix_m2_median <= 1.15 * o.prix_m2_median AND o.prix_m2_median <= 1.15 * p.prix_m2_median
 ),
 reach AS (

@@ -8,14 +8,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.functions.columns import ColumnOrName, as_column
+from maisonry.functions.columns import ColumnOrName, any_of, as_column
 from maisonry.functions.numbers import parse_decimal
-from maisonry.functions.text import pad_department, strip_text, strip_to_null
+from maisonry.functions.text import has_text, is_word, pad_department, strip_text, strip_to_null
 from maisonry.market import COVERED_DEPARTMENTS, EXCLUDED_DEPARTMENTS
 from maisonry.operators.frames import computed_once
 
 PLAIN_SALE = "Vente"
-DWELLING_TYPES = {"Appartement": "appartement", "Maison": "maison"}
+DWELLING_TYPES = ("Appartement", "Maison")
 # Believable built areas in m², and prices in euros per m².
 MIN_AREA, MAX_AREA = 9, 1000
 MIN_UNIT_PRICE, MAX_UNIT_PRICE = 300, 50_000
@@ -43,8 +43,7 @@ def normalise_departments(departments: Iterable[str]) -> list[str]:
 
 def residential_sales(lines: DataFrame) -> DataFrame:
     """Keep plain sales of flats and houses in a named commune, and add ``code_insee`` and ``type_bien``."""
-    sales = computed_once(lines.where(_is_plain_sale()), _identity())
-    return sales.where(F.isnotnull("code_insee") & F.isnotnull("type_bien"))
+    return lines.where(_is_plain_sale() & _is_dwelling() & has_text("code_commune")).withColumns(_identity())
 
 
 def valid_measures(sales: DataFrame, min_area: float = MIN_AREA, max_area: float = MAX_AREA) -> DataFrame:
@@ -66,9 +65,9 @@ def clean_sales(lines: DataFrame) -> DataFrame:
 def assess_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`clean_sales`, but keep every line and name the first rule it fails in ``outcome``."""
     rules = {
-        "no_commune": F.isnotnull("code_insee"),
+        "no_commune": has_text("code_commune"),
         "not_sale": _is_plain_sale(),
-        "not_dwelling": F.isnotnull("type_bien"),
+        "not_dwelling": _is_dwelling(),
         "unreadable": F.isnotnull("valeur") & F.isnotnull("surface"),
         "price": F.col("valeur") > 0,
         "area": F.col("surface").between(MIN_AREA, MAX_AREA),
@@ -81,8 +80,7 @@ def assess_lines(lines: DataFrame) -> DataFrame:
 
 def dwelling_lines(lines: DataFrame) -> DataFrame:
     """Plain sales of flats and houses with any positive price and area, in a named commune or not."""
-    dwellings = computed_once(lines.where(_is_plain_sale()), {"type_bien": _dwelling_type()})
-    measured = computed_once(dwellings.where(F.isnotnull("type_bien")), _measures())
+    measured = computed_once(lines.where(_is_plain_sale() & _is_dwelling()).withColumns(_identity()), _measures())
     return measured.where((F.col("valeur") > 0) & (F.col("surface") > 0))
 
 
@@ -91,16 +89,17 @@ def _measures() -> dict[str, Column]:
 
 
 def _identity() -> dict[str, Column]:
-    return {"code_insee": strip_to_null("code_commune"), "type_bien": _dwelling_type()}
+    """The commune and type of a line; ``type_bien`` means something only for a dwelling."""
+    kinds = (F.when(F.col("type_local").contains(kind), kind.lower()) for kind in DWELLING_TYPES)
+    return {"code_insee": strip_text("code_commune"), "type_bien": F.coalesce(*kinds)}
 
 
 def _is_plain_sale() -> Column:
-    return strip_text("nature_mutation") == PLAIN_SALE
+    return is_word("nature_mutation", PLAIN_SALE)
 
 
-def _dwelling_type() -> Column:
-    types = F.map_from_arrays(F.lit(list(DWELLING_TYPES)), F.lit(list(DWELLING_TYPES.values())))
-    return F.try_element_at(types, strip_text("type_local"))
+def _is_dwelling() -> Column:
+    return any_of(is_word("type_local", kind) for kind in DWELLING_TYPES)
 
 
 def _unit_price() -> Column:

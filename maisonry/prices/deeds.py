@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from maisonry.functions.text import strip_to_null
 from maisonry.operators.components import connected_components
-from maisonry.operators.frames import computed_once, join_on
+from maisonry.operators.frames import computed_once, join_on, union_all
 from maisonry.operators.merge import resolve_batch
 from maisonry.prices.cleaning import dwelling_lines, line_department
 from maisonry.session import materialize
@@ -72,20 +72,16 @@ def parcel_groups(lines: DataFrame) -> DataFrame:
     deed is counted at its anchor, and so exactly once per estate.
     """
     named = computed_once(lines, {"deed": strip_to_null("id_mutation"), "node": strip_to_null("id_parcelle")})
-    holdings = materialize(named.select("deed", "node").dropna().distinct())
-    anchors = holdings.groupBy("deed").agg(F.min("node").alias("anchor"))
-    ties = materialize(join_on(holdings, anchors, ["deed"]).select("node", "anchor"))
+    holdings = materialize(named.select("deed", "node").dropna())
+    anchors = materialize(holdings.groupBy("deed").agg(F.min("node").alias("anchor"), F.max("node").alias("last")))
+    ties = holdings.join(anchors.where(F.col("anchor") < F.col("last")), "deed")
+    labels = connected_components(ties.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
 
-    labels = connected_components(ties.toDF("a", "b"))
-    parcels = ties.groupBy("node").agg(F.count_if(F.col("node") == F.col("anchor")).alias("anchored"))
-    estates = (
-        parcels.join(labels, "node")
-        .groupBy("component")
-        .agg(F.min("node").alias("smallest"), F.count("*").alias("parcels"), F.sum("anchored").alias("deeds"))
-    )
-    return parcels.join(join_on(labels, estates, ["component"]), "node", "left").select(
-        F.col("node").alias("id_parcelle"),
-        F.coalesce("smallest", "node").alias("group_parcelle"),
-        F.coalesce("parcels", F.lit(1)).alias("n_parcels"),
-        F.coalesce("deeds", "anchored").alias("n_deeds"),
+    mentions = union_all([holdings.select("node"), anchors.select(F.col("anchor").alias("node"), "deed")])
+    parcels = materialize(mentions.groupBy("node").agg(F.count("deed").alias("deeds")).join(labels, "node", "left"))
+    tied, alone = parcels.where(F.isnotnull("component")), parcels.where(F.isnull("component"))
+    estates = tied.groupBy("component").agg(
+        F.min("node").alias("group_parcelle"), F.count("*").alias("n_parcels"), F.sum("deeds").alias("n_deeds")
     )
+    grouped = join_on(tied.select(F.col("node").alias("id_parcelle"), "component"), estates, ["component"])
+    return grouped.drop("component").union(alone.select("node", "node", F.lit(1), "deeds"))

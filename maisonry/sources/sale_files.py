@@ -79,7 +79,7 @@ def sale_lines(files: DataFrame) -> DataFrame:
     slots = {f"_{name}_slot": F.array_position("header", name).cast("int") - 1 for name in REGISTER_COLUMNS}
     body = F.when(F.array_contains("header", "code_commune"), F.slice("records", 2, F.size("records")))
 
-    lines = files.withColumns(slots).select(*kept, *slots, F.posexplode(body).alias("offset", "record"))
+    lines = computed_once(files, slots).select(*kept, *slots, F.posexplode(body).alias("offset", "record"))
     lines = computed_once(lines, {"fields": _fields(F.col("record"))})
     lines = computed_once(lines, {name: _unquote(F.get("fields", f"_{name}_slot")) for name in REGISTER_COLUMNS})
     return lines.select(*kept, (F.col("offset") + 1).alias("line_no"), *REGISTER_COLUMNS)

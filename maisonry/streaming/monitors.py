@@ -99,6 +99,8 @@ def stream_repeated_lines(store: Store, lines: DataFrame) -> None:
     sets that it enlarged; :func:`repeated_lines` reads the current ones.
     """
     content = F.struct(*(name for name in MUTATIONS.columns if name not in ("line_id", "received_at")))
+    # Adding zero turns -0.0 into 0.0, which it equals but is not written like.
+    lines = lines.withColumns({name: F.col(name) + 0.0 for name in ("longitude", "latitude")})
     sets = lines.groupBy(F.unhex(F.sha2(F.to_json(content), 256)).alias("fingerprint"), "id_mutation").agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").alias("copies"),

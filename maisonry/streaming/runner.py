@@ -7,8 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from maisonry.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the state's rows would cost a read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def catch_up(
@@ -30,11 +34,13 @@ def catch_up(
 
 
 def _start_with_state_on_disk(store: Store, writer: DataStreamWriter) -> StreamingQuery:
-    """A query copies the session's settings when it starts, so the change need not outlast that moment."""
+    """Fill in what the session leaves unset, just for the moment in which the query copies its settings."""
     settings = store.spark.conf
-    usual = settings.get(_STATE_PROVIDER)
-    settings.set(_STATE_PROVIDER, _ON_DISK_STATE)
+    missing = {name: value for name, value in _STATE_ON_DISK.items() if settings.get(name, None) is None}
+    for name, value in missing.items():
+        settings.set(name, value)
     try:
         return writer.start()
     finally:
-        settings.set(_STATE_PROVIDER, usual)
+        for name in missing:
+            settings.unset(name)
