@@ -15,11 +15,10 @@ from maisonry.sources.sale_files import REGISTER_COLUMNS, register_files, sale_l
 def listing_coverage(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Reconcile listed files with fetched ones. Those ``missing`` or ``empty`` need fetching again."""
     file = ["annee", "departement", "code"]
-    listed = listing_codes(pages).dropna(subset=file).groupBy(*file).agg(F.count_distinct("page_id").alias("n_listings"))
+    links, fetches = listing_codes(pages).dropna(subset=file), register_files(files)
+    listed = links.groupBy(*file).agg(F.count_distinct("page_id").alias("n_listings"))
     landed_at = F.when(F.length("content") > 0, F.col("fetched_at"))
-    fetched = (
-        register_files(files).groupBy(*file).agg(F.count("*").alias("n_fetches"), F.max(landed_at).alias("last_landed_at"))
-    )
+    fetched = fetches.groupBy(*file).agg(F.count("*").alias("n_fetches"), F.max(landed_at).alias("last_landed_at"))
     status = (
         F.when(F.col("n_listings") == 0, "unlisted")
         .when(F.col("n_fetches") == 0, "missing")
@@ -41,7 +40,7 @@ def file_revisions(files: DataFrame) -> DataFrame:
     revisions = materialize(
         with_neighbours(slice_history(digests, keys, order), keys, order, previous=["file_id", "digest"])
         .where(F.isnotnull("previous_file_id"))
-        .select("file_id", "path", "previous_file_id", (F.col("digest") == F.col("previous_digest")).alias("same_bytes"))
+        .selectExpr("file_id", "path", "previous_file_id", "digest = previous_digest AS same_bytes")
     )
 
     # A fetch is the new side of its own revision and the old side of the next one.

@@ -7,5 +7,6 @@ WITH fresh AS (
 )
 SELECT code_insee, annee, type_bien, prix_m2_median AS stored_median, fresh_median, fresh_count,
        fresh_median / stored_median AS ratio,
-       CASE WHEN ratio IS NOT NULL THEN 'both' WHEN fresh_count IS NULL THEN 'stored_only' ELSE 'fresh_only' END AS status
+       CASE WHEN ratio IS NOT NULL THEN 'both' WHEN fresh_count IS NULL THEN 'stored_only'
+            ELSE 'fresh_only' END AS status
 FROM $current_prices FULL JOIN fresh USING (code_insee, annee, type_bien)

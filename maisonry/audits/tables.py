@@ -29,7 +29,9 @@ def price_drift(sales: DataFrame, prices: DataFrame) -> DataFrame:
     fresh = median_prices(sales, COMMUNE_YEAR, MIN_SALES).select(
         *COMMUNE_YEAR, F.col("prix_m2_median").alias("fresh_median"), F.col("nb_transactions").alias("fresh_count")
     )
-    status = F.when(F.isnull("fresh_median"), "stored_only").when(F.isnull("stored_median"), "fresh_only").otherwise("both")
+    status = (
+        F.when(F.isnull("fresh_median"), "stored_only").when(F.isnull("stored_median"), "fresh_only").otherwise("both")
+    )
     return stored.join(fresh, list(COMMUNE_YEAR), "full").withColumns(
         {"ratio": F.col("fresh_median") / F.col("stored_median"), "status": status}
     )

@@ -85,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (*_BATCH_JOBS, *_INCREMENTAL_JOBS):
         about = inspect.getdoc(job)
-        _add_job(commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about), job)
+        name = job.__name__.replace("_", "-")
+        _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
 
     report = commands.add_parser("report", help="Run a ready-made query on a folder of tables.")
     report.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

@@ -39,6 +39,11 @@ def first_min_max(values: ColumnOrName) -> Column:
     )
 
 
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """Hold a value that is never null within bounds."""
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
 def round_float(value: ColumnOrName, precision: int, scale: int) -> Column:
     """Turn a double into a decimal by its exact binary value, ties to even, as Python's ``round`` does.
 

@@ -48,9 +48,10 @@ def with_verdict(rows: DataFrame, table: Table, order: str, batch: str | None =
     """
     keys = [batch, *table.key] if batch else list(table.key)
     checked = rows.withColumn("verdict", violation(rows, table))
-    last = checked.where(F.isnull("verdict")).groupBy(*keys).agg(F.max(order).alias("_last"))
+    sound = checked.where(F.isnull("verdict"))
+    repeated = sound.groupBy(*keys).agg(F.when(F.count("*") > 1, F.max(order)).alias("_last")).dropna(subset="_last")
     uniqueness = F.when(F.col(order) < F.col("_last"), "duplicate").otherwise(VALID)
-    judged = join_on(checked, last, keys, "left")
+    judged = join_on(checked, repeated, keys, "left")
     return judged.withColumn("verdict", F.coalesce("verdict", uniqueness)).drop("_last")
 
 

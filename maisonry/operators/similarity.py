@@ -57,8 +57,11 @@ def _as_number(gram: Column) -> Column:
 
 def _index(grams: DataFrame, frequencies: DataFrame, min_similarity: float, side: str) -> DataFrame:
     """One row per text and trigram that could be the rarest it shares with a similar text."""
+    # Few bytes make much work here, so a stated count keeps the partitions from being merged for their size.
+    partitions = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         join_on(grams, frequencies, ["gram"], "left")
+        .repartition(partitions, "text")
         .groupBy("text")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"))
     )

@@ -69,9 +69,9 @@ def fit_trends(
         (F.count(x) > 0).alias("uses_regressor"),
         F.sort_array(F.collect_list(point)).alias("points"),
     )
-    fitted = gathered.where(F.col("n_months") >= min_months).withColumn(
-        "fit", fit("points.day", "points.y", "points.x")
-    )
+    # Marked so that the optimizer does not fit a second time in order to push a later filter down.
+    fit_once = fit.asNondeterministic()("points.day", "points.y", "points.x")
+    fitted = gathered.where(F.col("n_months") >= min_months).withColumn("fit", fit_once)
     return fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*")
 
 

@@ -23,7 +23,9 @@ def commune_segments(sales: DataFrame, communes: DataFrame, segments: int = 6, s
     wanted = profiles.select("point").distinct().limit(segments).count()
     clustered = _cluster(profiles, wanted, seed) if wanted > 1 else profiles.withColumn("cluster", F.lit(0))
 
-    levels = clustered.groupBy("cluster").agg(F.avg("prix_m2_median").alias("level"), F.min("code_insee").alias("first"))
+    levels = clustered.groupBy("cluster").agg(
+        F.avg("prix_m2_median").alias("level"), F.min("code_insee").alias("first")
+    )
     cheapest_first = levels.select(F.sort_array(F.collect_list(F.struct("level", "first", "cluster")))["cluster"])
     segment = F.array_position(cheapest_first.scalar(), F.col("cluster")).cast("int")
     return clustered.select("code_insee", "population", "prix_m2_median", "flat_share", segment.alias("segment"))

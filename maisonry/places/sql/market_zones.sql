@@ -11,9 +11,12 @@ links AS MATERIALIZED (
 reach AS (
     SELECT code_insee, annee, type_bien, code_insee AS origin FROM prices
     UNION
-    SELECT other, annee, type_bien, origin FROM reach JOIN links USING (code_insee, annee, type_bien) WHERE origin < other
+    SELECT other, annee, type_bien, origin
+    FROM reach JOIN links USING (code_insee, annee, type_bien)
+    WHERE origin < other
 )
-SELECT code_insee, annee, type_bien, zone_code, count(*) OVER whole AS zone_size, avg(prix_m2_median) OVER whole AS zone_prix_m2
+SELECT code_insee, annee, type_bien, zone_code,
+       count(*) OVER whole AS zone_size, avg(prix_m2_median) OVER whole AS zone_prix_m2
 FROM (SELECT code_insee, annee, type_bien, min(origin) AS zone_code FROM reach GROUP BY ALL)
 JOIN prices USING (code_insee, annee, type_bien)
 WINDOW whole AS (PARTITION BY annee, type_bien, zone_code)

@@ -61,7 +61,8 @@ def refresh_prices(
         load_places(store, place_payloads, departments)
 
     listed = listing_codes(portal_pages).where(F.col("annee") == year).select("departement", "code").distinct()
-    offered = select_files(sale_files, [year], departments).join(broadcast_if_small(listed), listed.columns, "left_semi")
+    fetched = select_files(sale_files, [year], departments)
+    offered = fetched.join(broadcast_if_small(listed), listed.columns, "left_semi")
     batch = register_and_price(store, offered)
     owned, _ = check_references(batch, store.read(COMMUNES))
     _merge_file_prices(store, "refresh_prices", owned, [year], started)

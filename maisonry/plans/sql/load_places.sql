@@ -9,7 +9,8 @@ WITH words AS (
     WHERE offence IS NULL
 )
 SELECT code_insee, arg_max(nom, turn) AS nom, first(departement ORDER BY turn) AS departement, max(region) AS region,
-       arg_max(population, turn) AS population, arg_max(latitude, turn) AS latitude, arg_max(longitude, turn) AS longitude,
+       arg_max(population, turn) AS population,
+       arg_max(latitude, turn) AS latitude, arg_max(longitude, turn) AS longitude,
        arg_max(geom, turn) AS geom, arg_max(updated_at, turn) AS updated_at
 FROM words
 GROUP BY code_insee

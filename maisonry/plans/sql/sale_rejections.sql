@@ -11,6 +11,7 @@ WITH judged AS (
                 ELSE 'valid' END AS outcome
     FROM $register_lines
 )
-SELECT annee, departement, outcome, count(*) AS n_lines, count(*) / sum(count(*)) OVER (PARTITION BY annee, departement) AS share
+SELECT annee, departement, outcome, count(*) AS n_lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY annee, departement) AS share
 FROM judged
 GROUP BY annee, departement, outcome

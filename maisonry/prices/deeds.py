@@ -1,6 +1,6 @@
 """Following deeds, dwellings and parcels through the register."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.text import strip_to_null
@@ -19,10 +19,7 @@ def deed_prices(lines: DataFrame) -> DataFrame:
     Every line of a deed carries its full price, so that price is taken once and set against the area of
     all its distinct dwellings.
     """
-    named = computed_once(
-        dwelling_lines(lines),
-        {"deed": strip_to_null("id_mutation"), "parcel": strip_to_null("id_parcelle"), "lot": strip_to_null("lot1_numero")},
-    )
+    named = computed_once(dwelling_lines(lines), {"deed": strip_to_null("id_mutation"), **_address()})
     dwellings = (
         named.where(F.isnotnull("deed"))
         .groupBy("deed", *_DWELLING, "surface")
@@ -43,10 +40,7 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
 
     A dwelling counts once per day, by its first line. That also bounds its history by the calendar.
     """
-    named = computed_once(
-        sales.where(F.isnotnull("date_mutation")),
-        {"parcel": strip_to_null("id_parcelle"), "lot": strip_to_null("lot1_numero")},
-    )
+    named = computed_once(sales.where(F.isnotnull("date_mutation")), _address())
     visits = named.where(F.isnotnull("parcel")).select(
         *_DWELLING, "date_mutation", "line_id", "prix_m2", "code_departement"
     )
@@ -85,3 +79,7 @@ def parcel_groups(lines: DataFrame) -> DataFrame:
     )
     grouped = join_on(tied.select(F.col("node").alias("id_parcelle"), "component"), estates, ["component"])
     return grouped.drop("component").union(alone.select("node", "node", F.lit(1), "deeds"))
+
+
+def _address() -> dict[str, Column]:
+    return {"parcel": strip_to_null("id_parcelle"), "lot": strip_to_null("lot1_numero")}

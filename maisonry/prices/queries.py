@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from maisonry import views
-from maisonry.prices import cleaning, deeds, sketches, statistics, stored, trends, valuation
+from maisonry.prices import deeds, sketches, statistics, stored, trends, valuation
 from maisonry.reporting import as_report, valid_sales
 from maisonry.schemas import COMMUNES, MUTATIONS, PRICES
 from maisonry.sources.tables import read_table, read_tables

@@ -15,5 +15,6 @@ grid AS (
 SELECT g.*, count(prix_m2) AS nb_transactions, 1000 * count(prix_m2) / any_value(population) AS sales_per_1000,
        median(prix_m2) AS prix_m2_median
 FROM grid g
-LEFT JOIN sales s ON s.departement IS NOT DISTINCT FROM g.departement AND s.size_band = g.size_band AND s.annee = g.annee
+LEFT JOIN sales s
+       ON s.departement IS NOT DISTINCT FROM g.departement AND s.size_band = g.size_band AND s.annee = g.annee
 GROUP BY ALL

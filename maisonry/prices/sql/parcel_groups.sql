@@ -1,6 +1,8 @@
 -- Estates of parcels that chains of deeds tie together.
 WITH RECURSIVE holdings AS (
-    SELECT DISTINCT id_mutation, id_parcelle FROM $register_lines WHERE id_mutation IS NOT NULL AND id_parcelle IS NOT NULL
+    SELECT DISTINCT id_mutation, id_parcelle
+    FROM $register_lines
+    WHERE id_mutation IS NOT NULL AND id_parcelle IS NOT NULL
 ),
 links AS (SELECT DISTINCT a.id_parcelle, b.id_parcelle AS other FROM holdings a JOIN holdings b USING (id_mutation)),
 reach AS (

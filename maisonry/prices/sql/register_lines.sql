@@ -12,7 +12,8 @@ SELECT *, code_commune AS code_insee,
        repeat('0', 2 - length(code_departement)) || code_departement AS departement,
        date_trunc('month', date_mutation)::DATE AS mois,
        CASE WHEN type_local IN ('Appartement', 'Maison') THEN lower(type_local) END AS type_bien,
-       CASE WHEN regexp_full_match(valeur_fonciere, number) THEN replace(valeur_fonciere, ',', '.')::DOUBLE END AS valeur,
+       CASE WHEN regexp_full_match(valeur_fonciere, number)
+            THEN replace(valeur_fonciere, ',', '.')::DOUBLE END AS valeur,
        CASE WHEN regexp_full_match(surface_reelle_bati, number)
             THEN replace(surface_reelle_bati, ',', '.')::DOUBLE END AS surface,
        valeur / surface AS prix_m2,

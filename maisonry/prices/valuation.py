@@ -1,13 +1,11 @@
 """What a dwelling should fetch: by comparable sales nearby, or by a model learned from earlier years."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.geo import is_located
+from maisonry.functions.numbers import clamp
 from maisonry.operators.frames import broadcast_if_small, join_on
 from maisonry.operators.nearest import MAX_BLOCK_ROWS, nearest_sites
 from maisonry.prices.statistics import COMMUNE_YEAR, median_prices
@@ -18,12 +16,13 @@ _PRIOR_SALES = 0.5
 # Log prices further than this from their commune's level are mostly deeds of several dwellings.
 _MAX_DEVIATION = 0.6
 _RIDGE = 1e-3
-_ADJUSTMENTS = ("log_area", "area_per_room", "log_land", "years_ago", "is_house", "house_log_area")
+_TYPICAL_AREA, _TYPICAL_ROOM, _TYPICAL_LAND = 70, 22, 600
 
 
 def comparable_sales(sales: DataFrame, k: int = 5, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Value each sale by the ``k`` nearest of the year before, of the same type and in the same commune."""
-    located = materialize(sales.where(is_located()).select(*COMMUNE_YEAR, "latitude", "longitude", "line_id", "prix_m2"))
+    located = sales.where(is_located()).select(*COMMUNE_YEAR, "latitude", "longitude", "line_id", "prix_m2")
+    located = materialize(located)
     year = F.col("annee").cast("int")
     matched = nearest_sites(
         located.withColumn("annee", year), located.withColumn("annee", year + 1), k, COMMUNE_YEAR, max_block_rows
@@ -54,51 +53,53 @@ def value_dwellings(sales: DataFrame, communes: DataFrame) -> DataFrame:
         return sales.select(*output, F.col("prix_m2").alias("prix_m2_estime")).limit(0)
 
     sales = sales.join(communes.select("code_insee", "departement"), "code_insee", "left")
-    sales = sales.withColumns(dict(zip(_ADJUSTMENTS, _adjustments(last_year), strict=True)))
+    traits = _traits(last_year)
+    sales = sales.withColumns(traits)
     past, latest = sales.where(F.col("annee") < last_year), sales.where(F.col("annee") == last_year)
-    medians = median_prices(past, ("departement", "code_insee", "type_bien"))
-    local = broadcast_if_small(medians.withColumn("own", F.log("prix_m2_median")).drop("prix_m2_median"))
+    medians = broadcast_if_small(median_prices(past, ("departement", "code_insee", "type_bien")))
 
-    deviation = F.log("prix_m2") - F.col("level")
-    adjustment = _fit_adjustment(_with_level(past, local).withColumn("deviation", deviation))
-    estimate = F.round(F.exp(F.col("level") + _clamp(adjustment, _MAX_DEVIATION)), 2)
-    return _with_level(latest, local).select(*output, estimate.alias("prix_m2_estime"))
+    deviation = _clamped(F.log("prix_m2") - F.col("level"))
+    weights = _ridge_weights(_with_level(past, medians).withColumn("deviation", deviation), list(traits), "deviation")
+    adjustment = _clamped(sum(weight * F.col(name) for name, weight in weights.items()))
+    estimate = F.round(F.exp(F.col("level") + adjustment), 2)
+    return _with_level(latest, medians).select(*output, estimate.alias("prix_m2_estime"))
 
 
-def _adjustments(last_year: int) -> Sequence[Column]:
-    """The regressors, centred on a typical dwelling so that zero can stand for a missing value."""
+def _traits(last_year: int) -> dict[str, Column]:
+    """The regressors. They are measured from a typical dwelling, so that zero can stand for an unknown."""
     is_house = (F.col("type_bien") == "maison").cast("double")
-    log_area = F.log(F.col("surface") / 70)
-    season = F.coalesce((F.dayofyear("date_mutation") - 183) / 365, F.lit(0.0))
-    return (
-        log_area,
-        F.coalesce(F.log(F.try_divide("surface", "nombre_pieces_principales") / 22), F.lit(0.0)),
-        F.coalesce(F.log(F.col("surface_terrain") / 600), F.lit(0.0)),
-        last_year - F.col("annee") - season,
-        is_house,
-        is_house * log_area,
-    )
+    area = F.log(F.col("surface") / _TYPICAL_AREA)
+    room_size = F.log(F.try_divide("surface", "nombre_pieces_principales") / _TYPICAL_ROOM)
+    share_of_year = F.coalesce(F.dayofyear("date_mutation") / 366, F.lit(0.5))
+    return {
+        "intercept": F.lit(1.0),
+        "is_house": is_house,
+        "area": area,
+        "house_area": is_house * area,
+        "room_size": F.coalesce(room_size, F.lit(0.0)),
+        "land": F.coalesce(F.log(F.col("surface_terrain") / _TYPICAL_LAND), F.lit(0.0)),
+        "time": F.col("annee") + share_of_year - last_year,
+    }
+
+
+def _with_level(sales: DataFrame, medians: DataFrame) -> DataFrame:
+    """Add ``level``, the log price that the sale's commune and type lead one to expect."""
+    own, weight = F.log("prix_m2_median"), F.col("nb_transactions")
+    departments = medians.groupBy("departement", "type_bien").agg(F.avg(own).alias("around"))
+    prior = F.coalesce("around", medians.select(F.avg(own)).scalar())
+    blended = (weight * own + _PRIOR_SALES * prior) / (weight + _PRIOR_SALES)
+    sales = sales.join(medians.drop("departement"), ["code_insee", "type_bien"], "left")
+    sales = join_on(sales, departments, ["departement", "type_bien"], "left")
+    return sales.withColumn("level", F.coalesce(blended, prior))
 
 
-def _with_level(sales: DataFrame, local: DataFrame) -> DataFrame:
-    """Add ``level``, the log price that the sale's commune and type lead one to expect."""
-    around = local.groupBy("departement", "type_bien").agg(F.avg("own").alias("around"))
-    country = local.select(F.avg("own")).scalar()
-    known = join_on(sales, local.drop("departement"), ["code_insee", "type_bien"], "left")
-    prior, weight = F.coalesce("around", country), F.col("nb_transactions")
-    blended = (weight * F.col("own") + _PRIOR_SALES * prior) / (weight + _PRIOR_SALES)
-    return join_on(known, around, ["departement", "type_bien"], "left").withColumn("level", F.coalesce(blended, prior))
-
-
-def _fit_adjustment(past: DataFrame) -> Column:
-    """Regress the deviation from the local level, in one pass, and return the prediction as a column."""
-    examples = past.select(
-        array_to_vector(F.array(*_ADJUSTMENTS)).alias("features"),
-        _clamp(F.col("deviation"), _MAX_DEVIATION).alias("label"),
-    )
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    return sum((float(w) * F.col(name) for w, name in zip(model.coefficients, _ADJUSTMENTS)), F.lit(model.intercept))
+def _ridge_weights(rows: DataFrame, regressors: list[str], target: str) -> dict[str, float]:
+    """Average the normal equations in one pass over the rows, and solve them."""
+    equations = (F.array(*(F.avg(F.col(a) * F.col(b)) for b in (*regressors, target))) for a in regressors)
+    moments = np.array(rows.agg(*equations).first())
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(regressors)), moments[:, -1])
+    return dict(zip(regressors, weights.tolist(), strict=True))
 
 
-def _clamp(value: Column, limit: float) -> Column:
-    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+def _clamped(deviation: Column) -> Column:
+    return clamp(deviation, -_MAX_DEVIATION, _MAX_DEVIATION)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import month_start, months_apart
-from maisonry.functions.numbers import exact_mean, round_float
+from maisonry.functions.numbers import clamp, exact_mean, round_float
 from maisonry.market import TERMS
 from maisonry.operators.frames import union_all
 from maisonry.operators.trend import HORIZON, MIN_MONTHS, fit_trends, forecast_intervals
@@ -26,7 +26,7 @@ def forecast_market_rates(
     """Forecast each term's mean rate over all publishers, in the precision of the forecast table."""
 
     def storable(name: str) -> Column:
-        return round_float(F.greatest(F.least(name, F.lit(_MAX_STORED_RATE)), F.lit(-_MAX_STORED_RATE)), 5, 3)
+        return round_float(clamp(name, -_MAX_STORED_RATE, _MAX_STORED_RATE), 5, 3)
 
     fitted = _fit(monthly_series(rates, yields, MARKET), MARKET, terms)
     return forecast_intervals(fitted, horizon).select(

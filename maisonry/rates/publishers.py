@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.columns import any_of
-from maisonry.functions.numbers import round_decimal
+from maisonry.functions.numbers import clamp, round_decimal
 from maisonry.market import TERMS
 from maisonry.operators.frames import top_k
 from maisonry.rates.series import PUBLISHER, monthly_rates, yields_by_month
@@ -89,7 +89,7 @@ def yield_lag_correlation(
         )
     )
     spread = F.stddev_pop("rate_move") * F.stddev_pop("yield_move")
-    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop("rate_move", "yield_move") / spread))
+    pearson = clamp(F.try_divide(F.covar_pop("rate_move", "yield_move"), spread), -1.0, 1.0)
     return (
         rate_moves.join(yield_moves, "mois")
         .groupBy(*PUBLISHER, "lag_months")

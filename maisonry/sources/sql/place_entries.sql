@@ -7,7 +7,8 @@ SELECT payload_id, fetched_at, entry_no::INTEGER AS entry_no,
        repeat('0', 2 - length(departement)) || departement AS departement,
        CASE WHEN json_type(item, '$.code') = 'VARCHAR' THEN item ->> '$.code' END AS code,
        CASE WHEN json_type(item, '$.nom') = 'VARCHAR' THEN item ->> '$.nom' END AS nom,
-       CASE WHEN json_type(item, '$.population') LIKE '%BIGINT' THEN (item ->> '$.population')::HUGEINT END AS population,
+       CASE WHEN json_type(item, '$.population') IN ('BIGINT', 'UBIGINT')
+            THEN (item ->> '$.population')::HUGEINT END AS population,
        CASE WHEN json_type(item, '$.centre.coordinates[0]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN (item ->> '$.centre.coordinates[0]')::DOUBLE END AS longitude,
        CASE WHEN json_type(item, '$.centre.coordinates[1]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')

@@ -43,7 +43,7 @@ class Store:
         """The table as it is now; empty if it does not exist yet."""
         paths = self._current_paths(table)
         if not paths:
-            return in_schema(self.spark.range(0).select(), table)
+            return in_schema(self.spark.range(0).select(), table).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:

@@ -67,7 +67,9 @@ def stream_price_files(store: Store, sale_files: DataFrame) -> None:
     catch_up(store, "price_files", sale_files, apply)
 
 
-def refresh_incremental(store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None) -> None:
+def refresh_incremental(
+    store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None
+) -> None:
     """The monthly refresh, reading only the pages and downloads that landed since the last one."""
     stream_rates(store, rate_pages)
     stream_yields(store, yield_payloads)

@@ -164,7 +164,7 @@ def stream_rate_moves(store: Store, rates: DataFrame) -> None:
 
 def _advance_board(board: DataFrame, arrivals: DataFrame) -> DataFrame:
     columns = (*PUBLISHER, "date_obs", "taux_moyen", "n_obs")
-    runners_up = board.where(F.isnotnull("previous_date")).select(*PUBLISHER, "previous_date", "previous_taux", F.lit(0))
+    runners_up = board.dropna(subset="previous_date").select(*PUBLISHER, "previous_date", "previous_taux", F.lit(0))
     rows = union_all([board.select(*columns), runners_up.toDF(*columns), arrivals.withColumn("n_obs", F.lit(1))])
 
     by_date = Window.partitionBy(*PUBLISHER).orderBy("date_obs")

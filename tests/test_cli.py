@@ -12,7 +12,8 @@ def test_downloaded_files_are_loaded_and_then_served_by_sql(spark, store, tmp_pa
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_bytes(content)
     main(["load-prices", "--store", store.root, "--landing", str(tmp_path), "--csv", "--years", "2024"])
-    main(["sql", "SELECT annee, prix_m2_median FROM v_prix_recents", "--store", store.root, "--output", f"{tmp_path}/out"])
+    question = "SELECT annee, prix_m2_median FROM v_prix_recents"
+    main(["sql", question, "--store", store.root, "--output", f"{tmp_path}/out"])
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(2024, 2000)]
 
 

@@ -33,7 +33,8 @@ def fit(spark, series: dict, regressor=None):
 
 
 def rate_rows(spark, values, source="bank"):
-    rows = [{"date_obs": month(n), "duree_ans": 20, "taux_moyen": round(y, 3), "source": source} for n, y in enumerate(values)]
+    series = {"source": source, "duree_ans": 20}
+    rows = [series | {"date_obs": month(n), "taux_moyen": round(y, 3)} for n, y in enumerate(values)]
     return frame(spark, RATES, rows)
 
 
@@ -52,7 +53,8 @@ def assert_sound(rows: list[tuple]) -> None:
 def test_lines_are_continued_across_gaps_and_short_series_skipped(spark):
     line = 4 - 0.3 * years(range(46))
     gappy = np.where(np.arange(40) % 3 == 0, line[:40], np.nan)
-    series = {"falling": line[:40], "gappy": gappy, "brief": line[:12], "flat": [2500] * 12, "zero": [0] * 12, "short": line[:11]}
+    series = {"falling": line[:40], "gappy": gappy, "brief": line[:12], "too short": line[:11]}
+    series |= {"flat": [2500] * 12, "zero": [0] * 12}
     points = defaultdict(list)
     for name, _, point in tuples(forecast_intervals(fit(spark, series)), "name", "horizon", "point"):
         points[name].append(point)
@@ -97,7 +99,8 @@ def test_intervals_cover_about_four_in_five_and_series_do_not_affect_each_other(
     together = tuples(forecast_intervals(fit(spark, series)), "name", "horizon", "lower", "upper")
     covered = [lower <= truth[int(name), 59 + ahead] <= upper for name, ahead, lower, upper in together]
     assert 0.74 < np.mean(covered) < 0.86
-    assert tuples(forecast_intervals(fit(spark, {"000": series["000"]})), "name", "horizon", "lower", "upper") == together[:6]
+    alone = forecast_intervals(fit(spark, {"000": series["000"]}))
+    assert tuples(alone, "name", "horizon", "lower", "upper") == together[:6]
 
 
 def test_publisher_forecasts_cover_the_prepared_series(spark, sample):
@@ -119,7 +122,8 @@ def test_department_forecasts_cover_every_series_of_twelve_months(spark, sample)
 
 
 def test_backtest_error_is_in_reach_of_the_no_change_forecast(spark, sample):
-    actual, baseline, point, lower, upper = np.array([row[4:] for row in tuples(queries.forecast_backtest(spark, sample))]).T
+    scored = tuples(queries.forecast_backtest(spark, sample))
+    actual, baseline, point, lower, upper = np.array([row[4:] for row in scored]).T
     assert len(actual) >= 500
     assert ((lower <= point) & (point <= upper)).all()
     assert np.abs(point - actual).mean() <= 3 * np.abs(baseline - actual).mean()
@@ -128,10 +132,12 @@ def test_backtest_error_is_in_reach_of_the_no_change_forecast(spark, sample):
 def test_backtest_never_looks_past_the_origin(spark):
     def backtest(later):
         bond = [{"date_obs": month(n), "valeur": n % 5 if n < 14 else later} for n in range(20)]
-        rates = rate_rows(spark, [1 + n % 3 / 10 for n in range(14)] + [later] * 6).where(F.col("date_obs") != month(15))
+        rates = rate_rows(spark, [1 + n % 3 / 10 for n in range(14)] + [later] * 6)
+        rates = rates.where(F.col("date_obs") != month(15))
         return forecasts.forecast_backtest(rates, frame(spark, YIELDS, bond))
 
-    assert tuples(backtest(9), "horizon", "origin", "actual", "baseline") == [(n, month(13), 9, 1.1) for n in (1, 3, 4, 5, 6)]
+    observed = [(horizon, month(13), 9, 1.1) for horizon in (1, 3, 4, 5, 6)]
+    assert tuples(backtest(9), "horizon", "origin", "actual", "baseline") == observed
     assert tuples(backtest(9).drop("actual")) == tuples(backtest(2).drop("actual"))
 
 

@@ -53,7 +53,8 @@ def files(sample):
 
 def merged_prices(sample, files) -> list[dict]:
     """The stored prices after applying the files one by one."""
-    table = {tuple(row[name] for name in PRICES.key): row for row in run_statement("compact_prices", sample).to_pylist()}
+    stored = run_statement("compact_prices", sample).to_pylist()
+    table = {tuple(row[name] for name in PRICES.key): row for row in stored}
     for row in by_hand.file_prices(files):
         key = (row["code_insee"], row["annee"], None, row["type_bien"])
         table[key] = table.get(key, {"trimestre": None, "source": "DVF"}) | row
@@ -73,7 +74,8 @@ def test_refresh_prices_equals_its_steps_by_hand(spark, sample, files):
     years = {row["page_id"]: row["annee"] for row in run_statement("target_year", sample).to_pylist()}
     pages = by_hand.distinct_pages(stored_records(sample, PORTAL_PAGES))
     year = [years[page["page_id"]] for page in pages if page["kind"] == "catalog"][-1]
-    listed = {(row["annee"], row["departement"], row["code"]) for row in run_statement("listing_codes", sample).to_pylist()}
+    links = run_statement("listing_codes", sample).to_pylist()
+    listed = {(link["annee"], link["departement"], link["code"]) for link in links}
     chosen = [file for file in files if file["annee"] == year and (year, file["departement"], file["code"]) in listed]
 
     communes = {row["code_insee"]: row for row in run_statement("load_places", sample).to_pylist()}
@@ -81,7 +83,8 @@ def test_refresh_prices_equals_its_steps_by_hand(spark, sample, files):
         code, name, department, *_ = ((text or "").strip() for text in line.values())
         communes.setdefault(code, {"nom": name or code, "departement": department})
 
-    yearly = [row for row in merged_prices(sample, chosen) if row["trimestre"] is None and row["code_insee"] in communes]
+    owned = [row for row in merged_prices(sample, chosen) if row["code_insee"] in communes]
+    yearly = [row for row in owned if row["trimestre"] is None]
     expected = [
         {name: row[name] for name in ("code_insee", "type_bien", "annee", *FIGURES)}
         | {name: communes[row["code_insee"]].get(name) for name in list(COMMUNES.columns)[1:7]}
@@ -146,7 +149,7 @@ def test_seeding_creates_every_table_and_stored_rows_win(spark, store):
 
 
 def test_load_places_patches_known_communes_and_reports_rejects(spark, store):
-    known = {"code_insee": "1", "nom": "Old", "departement": None, "population": 5, "latitude": 9, "revenu_annee_ref": 2020}
+    known = {"code_insee": "1", "nom": "Old", "population": 5, "latitude": 9, "revenu_annee_ref": 2020}
     store.replace(COMMUNES, frame(spark, COMMUNES, [known]))
     first = [{"code": "2", "nom": "A", "population": 7}, {"code": "2", "nom": "B"}, {"code": "3"}]
     second = [{"code": "1", "nom": "New", "centre": {"coordinates": [4.5]}}, {"code": "2", "nom": "C"}]
@@ -165,7 +168,8 @@ def test_registration_takes_the_first_line_and_skips_what_does_not_fit(spark, st
     lines = register(spark, [dict(zip(("code_commune", "nom_commune", "code_departement"), line)) for line in named])
     for _ in range(2):
         places.register_communes(store, lines)
-        assert tuples(store.read(COMMUNES).where("updated_at IS NOT NULL"), "code_insee", "nom", "departement") == [("7", "7", "")]
+        stamped = store.read(COMMUNES).where("updated_at IS NOT NULL")
+        assert tuples(stamped, "code_insee", "nom", "departement") == [("7", "7", "")]
 
 
 def test_whole_year_prices_can_be_merged_or_piled_up(spark):
@@ -193,13 +197,15 @@ def test_reload_warns_registers_and_logs(spark, store, caplog):
 def test_rebuild_forgets_stored_prices_and_logs_each_year(spark, store):
     store.replace(PRICES, frame(spark, PRICES, [price(1, "gone")]))
     prices.rebuild_prices(store, register(spark, 3 * [{}, {"annee": 2024}]))
-    assert tuples(store.read(PRICES), "code_insee", "annee", "source") == [("01001", 2024, "DVF"), ("01001", 2025, "DVF")]
+    rebuilt = tuples(store.read(PRICES), "code_insee", "annee", "source")
+    assert rebuilt == [("01001", 2024, "DVF"), ("01001", 2025, "DVF")]
     assert tuples(store.read(RUN_LOG), "source", "records") == [("DVF 2024", 1), ("DVF 2025", 1)]
 
 
 def test_rejected_sales_keep_their_raw_values(spark, store):
     prices.quarantine_sales(store, register(spark, [{}, {"valeur_fonciere": " 12 € "}]))
-    assert tuples(store.read(prices.REJECTED_SALES), "line_id", "valeur_fonciere", "outcome") == [(2, " 12 € ", "unreadable")]
+    rejected = store.read(prices.REJECTED_SALES)
+    assert tuples(rejected, "line_id", "valeur_fonciere", "outcome") == [(2, " 12 € ", "unreadable")]
 
 
 def test_stopped_clean_ups_neither_lose_nor_strand_prices(spark, store):
@@ -219,10 +225,11 @@ def test_stopped_clean_ups_neither_lose_nor_strand_prices(spark, store):
 def test_refresh_prices_survives_a_stop_after_each_stage(spark, store):
     listing = '<a href="01001.csv">01001.csv</a>'
     catalogues = [(n, "catalog", None, None, at(-n), json.dumps({"last_modified": f"202{n}"})) for n in (5, 6)]
+    other_year, unlisted = sale_file(2, 1, 3000), sale_file(3, 1, 4000, 2024, "01002")
     inputs = (
         frame(spark, PORTAL_PAGES, [(1, "index", 2024, "1", at(0), listing), *catalogues]),
         frame(spark, PLACE_PAYLOADS, [(1, "01", at(0), '[{"code": "01009", "nom": "Iota"}]')]),
-        frame(spark, MUTATION_FILES, [sale_file(1, 0, 1000, 2024), sale_file(2, 1, 3000), sale_file(3, 1, 4000, 2024, "01002")]),
+        frame(spark, MUTATION_FILES, [sale_file(1, 0, 1000, 2024), other_year, unlisted]),
     )
     for writes in (2, 3, 4):
         with pytest.raises(Stopped):
@@ -249,8 +256,12 @@ def test_a_page_overwrites_with_nulls_and_a_failed_one_falls_back(spark, store):
 def test_forecast_job_cuts_the_horizon_warns_and_keeps_other_rows(spark, store, caplog):
     year = [{"date_obs": date(2025, n, 1), "duree_ans": 20, "taux_moyen": 3, "source": "bank"} for n in range(1, 13)]
     store.replace(RATES, frame(spark, RATES, year + [row | {"duree_ans": 15} for row in year[1:]]))
-    earlier = [(date(2025, 12, 1), "piecewise_linear"), (date(2026, 1, 1), "piecewise_linear"), (date(2026, 1, 1), "other")]
-    store.replace(FORECASTS, frame(spark, FORECASTS, [(day, 20, 9, 9, 9, model, date(2025, 6, 1)) for day, model in earlier]))
+    earlier = [
+        (date(2025, 12, 1), 20, 9, 9, 9, "piecewise_linear", date(2025, 6, 1)),
+        (date(2026, 1, 1), 20, 9, 9, 9, "piecewise_linear", date(2025, 6, 1)),
+        (date(2026, 1, 1), 20, 9, 9, 9, "other", date(2025, 6, 1)),
+    ]
+    store.replace(FORECASTS, frame(spark, FORECASTS, earlier))
 
     with pytest.raises(ValueError, match="horizon"):
         rates.forecast_rates(store, horizon=0)
@@ -265,7 +276,8 @@ def test_forecast_job_cuts_the_horizon_warns_and_keeps_other_rows(spark, store,
 
 
 def test_no_forecast_is_made_after_a_failed_load(spark, store):
-    inputs = frame(spark, RATE_PAGES, [rate_page(1, 0, "3,10")]), frame(spark, YIELD_PAYLOADS, [yield_payload(1, 0, "2")])
+    pages = frame(spark, RATE_PAGES, [rate_page(1, 0, "3,10")])
+    inputs = pages, frame(spark, YIELD_PAYLOADS, [yield_payload(1, 0, "2")])
     with pytest.raises(Stopped):
         rates.refresh_rates(StoppingStore(store, writes=3), *inputs)
     assert not store.exists(FORECASTS)

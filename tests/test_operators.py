@@ -32,7 +32,10 @@ def test_upsert_follows_each_columns_rule_and_is_idempotent(spark, stored, incom
         (new_a, new_b, _), (_, old_b, old_c) = incoming[key], stored[key]
         expected[key] = (new_a, old_b if new_b is None else new_b, old_c)
 
-    target, batch = (frame(spark, "k int, a int, b int, c int", [(k, *v) for k, v in side.items()]) for side in (stored, incoming))
+    target, batch = (
+        frame(spark, "k int, a int, b int, c int", [(key, *values) for key, values in side.items()])
+        for side in (stored, incoming)
+    )
     for _ in range(2):
         target = upsert(target, batch, ["k"], overwrite=["a"], patch=["b"])
         merged = tuples(target)

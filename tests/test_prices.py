@@ -107,7 +107,8 @@ def test_estimated_activity_is_within_five_percent(spark, sample):
 
 
 def test_activity_without_ids_or_lines_is_zero(spark):
-    assert ("all", None, None, 1, 0, 0) in tuples(sketches.approx_market_activity(register(spark, [{"id_mutation": ""}])))
+    nameless = register(spark, [{"id_mutation": ""}])
+    assert ("all", None, None, 1, 0, 0) in tuples(sketches.approx_market_activity(nameless))
     assert tuples(sketches.approx_market_activity(register(spark, []))) == [("all", None, None, 0, 0, 0)]
 
 
@@ -120,8 +121,8 @@ def test_mix_adjusted_index_matches_a_full_regression(spark, sample, sales):
         dummies = np.hstack([np.eye(len(quarters))[quarter][:, 1:], np.eye(len(communes))[commune]])
         effects = np.r_[0, np.linalg.lstsq(dummies, np.log([sale["prix_m2"] for sale in members]))[0]]
         expected += [
-            {"type_bien": kind, "quarter_start": start, "nb_transactions": int(n), "price_index": 100 * math.exp(effect)}
-            for start, n, effect in zip(quarters, counts, effects)
+            {"type_bien": kind, "quarter_start": day, "nb_transactions": int(n), "price_index": 100 * math.exp(effect)}
+            for day, n, effect in zip(quarters, counts, effects)
         ]
     assert_same_rows(records(queries.mix_adjusted_index(spark, sample)), expected)
 
@@ -135,7 +136,8 @@ def test_a_quarter_that_shares_no_commune_has_no_index(spark):
 
 def test_repeat_sales_index_matches_a_full_regression(spark, sample, sales):
     by_line = {sale["line_id"]: sale for sale in sales}
-    pairs = [(by_line[p["previous_line_id"]], by_line[p["line_id"]]) for p in run_statement("repeat_sales", sample).to_pylist()]
+    repeats = run_statement("repeat_sales", sample).to_pylist()
+    pairs = [(by_line[repeat["previous_line_id"]], by_line[repeat["line_id"]]) for repeat in repeats]
     pairs = [pair for pair in pairs if pair[0]["mois"].year != pair[1]["mois"].year]
     expected = []
     for department, members in grouped(pairs, lambda pair: pair[1]["departement"]).items():

@@ -13,6 +13,7 @@ from maisonry.places import queries
 from tests.by_hand import haversine_km
 from tests.support import assert_same_rows, frame, records, run_statement, tuples
 
+POSITION = "latitude double, longitude double"
 NOWHERE = [(None, 2.0), (91.0, 0.0), (0.0, 180.5), (float("nan"), 1.0)]
 
 
@@ -36,7 +37,7 @@ def test_radius_join_misses_no_pair(spark, radius_km):
         if haversine_km(*point, *site) <= radius_km
     ]
     left, right = (
-        frame(spark, f"{name} int, latitude double, longitude double", [(n, *at) for n, at in enumerate(side + NOWHERE)])
+        frame(spark, f"{name} int, {POSITION}", [(n, *at) for n, at in enumerate(side + NOWHERE)])
         for name, side in (("point", points), ("site", sites))
     )
     assert_same_rows(records(radius_join(left, right, radius_km)), expected)
@@ -61,13 +62,14 @@ def test_nearest_sites_are_exact(spark, k, keys, max_block_rows):
             expected[point] = (candidates[best, 0].tolist(), pytest.approx(distances[best].tolist(), abs=1e-7))
 
     nowhere = [(-1, "usual", *position) for position in NOWHERE]
-    left, right = (frame(spark, "id int, kind string, latitude double, longitude double", s + nowhere) for s in (points, sites))
-    found = tuples(nearest_sites(left, right, k, keys, max_block_rows).selectExpr("id", "sites.id AS ids", "distances_km"))
+    left, right = (frame(spark, f"id int, kind string, {POSITION}", side + nowhere) for side in (points, sites))
+    matched = nearest_sites(left, right, k, keys, max_block_rows)
+    found = tuples(matched.selectExpr("id", "sites.id AS ids", "distances_km"))
     assert found == [(point, *nearest) for point, nearest in expected.items()]
 
 
 def test_without_sites_no_point_has_a_nearest(spark):
-    points = frame(spark, "id int, latitude double, longitude double", [(1, 0.0, 0.0)])
+    points = frame(spark, f"id int, {POSITION}", [(1, 0.0, 0.0)])
     assert nearest_sites(points, points.limit(0), k=1).count() == 0
 
 
@@ -83,7 +85,8 @@ def test_nearest_commune_matches_trying_every_centre(spark, sample):
                 known[position] = codes[distances.argmin()], float(distances.min())
             code, distance = known[position]
             agrees = line["code_insee"] and line["code_insee"] == code
-            expected.append({"line_id": line["line_id"], "nearest_code": code, "distance_km": distance, "agrees": agrees})
+            nearest = {"nearest_code": code, "distance_km": distance, "agrees": agrees}
+            expected.append({"line_id": line["line_id"], **nearest})
     assert_same_rows(records(queries.nearest_commune(spark, sample)), expected)
 
 
