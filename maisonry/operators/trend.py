@@ -28,8 +28,10 @@ _CHANGEPOINT_RANGE = 0.8
 # Standard deviations of the normal priors on the intercept, the first slope and the regressor's weight.
 _NORMAL_PRIORS = (5.0, 5.0, 10.0)
 _NOISE_PRIOR = 0.5
-# A perfect fit would otherwise drive the noise, and with it every prior's pull, to zero.
-_MIN_VARIANCE = 1e-8
+# A perfect fit would drive the noise, and with it every prior's pull, to zero. So the noise is at least what
+# the series moves in a few days, which also keeps the uneven length of months from passing for a change.
+_DATING_ERROR_DAYS = 3
+_MIN_NOISE = 1e-4
 _TOLERANCE = 1e-9
 _MAX_STEPS = 500
 
@@ -107,8 +109,10 @@ def _fit_batch(
     designs = [_design(*series, changepoints) for series in zip(days, regressors, change_days)]
     scales = np.array([np.abs(value).max() or 1.0 for value in values])
     spans = np.array([day[-1] - day[0] for day in days], dtype=float)
+    targets = [value / scale for value, scale in zip(values, scales)]
+    least_noise = np.maximum(_DATING_ERROR_DAYS * np.array([np.ptp(target) for target in targets]) / spans, _MIN_NOISE)
 
-    weights, variance = _posterior_mode(designs, [v / scale for v, scale in zip(values, scales)], prior_scale)
+    weights, variance = _posterior_mode(designs, targets, least_noise**2, prior_scale)
     per_day = weights * (scales / spans)[:, None]
     changes = per_day[:, len(_NORMAL_PRIORS) :]
     return pd.DataFrame(
@@ -143,7 +147,7 @@ def _design(days: np.ndarray, regressor: np.ndarray, change_days: np.ndarray, ch
 
 
 def _posterior_mode(
-    designs: list[np.ndarray], targets: list[np.ndarray], prior_scale: float
+    designs: list[np.ndarray], targets: list[np.ndarray], least_variance: np.ndarray, prior_scale: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and noise variance of each series, all solved side by side.
 
@@ -178,7 +182,7 @@ def _posterior_mode(
 
         pull = b - (g @ w[:, :, None])[:, :, 0]
         error = np.maximum(energy[live] - (w * (b + pull)).sum(axis=1), 0)
-        best_v = np.maximum(2 * error / (n + np.sqrt(n * n + 4 * error / _NOISE_PRIOR**2)), _MIN_VARIANCE)
+        best_v = np.maximum(2 * error / (n + np.sqrt(n * n + 4 * error / _NOISE_PRIOR**2)), least_variance[live])
         excess = np.where(used, 0, np.abs(pull) - best_v[:, None] / prior_scale)
         wanting = arrived & (excess.max(axis=1) > _TOLERANCE)
         joining = np.flatnonzero(wanting), excess.argmax(axis=1)[wanting]

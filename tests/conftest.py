@@ -1,10 +1,12 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from maisonry.catalog import QUERIES
 from maisonry.session import build_session
 from maisonry.store import Store
 
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "3g",
         # Thousands of tiny jobs finish sooner when the JVM compiles quickly rather than well.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -41,6 +45,25 @@ def sample(data_dir) -> str:
     return str(data_dir / "odd" if (data_dir / "odd").is_dir() else data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_runs(request, spark):
+    """Start the queries that the selected tests will ask for. Tiny jobs leave most cores idle, so they overlap."""
+    asked = (item.callspec.params["result"] for item in request.session.items if "result" in item.fixturenames)
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {name: pool.submit(run, name, request.getfixturevalue("sample")) for name in dict.fromkeys(asked)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, sample_runs):
+    """What the query named by ``on_sample`` returns for the sample, as an Arrow table."""
+    return sample_runs[request.param].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -9,6 +9,7 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +39,11 @@ class StoppingStore(Store):
             raise Stopped
 
 
+def on_sample(*names: str):
+    """Run a test once for each of these queries, with its outcome on the sample in the ``result`` fixture."""
+    return pytest.mark.parametrize("result", names, indirect=True)
+
+
 def at(hours: float) -> datetime:
     """An instant so many hours into 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
@@ -91,13 +97,13 @@ def yield_payload(payload_id: int, hour: int, value: str) -> tuple:
     return payload_id, at(hour), json.dumps({"observations": [{"date": "2020-01-15", "value": value}]})
 
 
-def records(rows: DataFrame) -> list[dict]:
-    return rows.toArrow().to_pylist()
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all, in a fixed order and with decimals as floats."""
-    found = records(rows.select(*columns) if columns else rows)
+    found = records(rows.select(list(columns)) if columns else rows)
     plain = (tuple(float(v) if isinstance(v, Decimal) else v for v in record.values()) for record in found)
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 

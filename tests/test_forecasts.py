@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from maisonry.operators.trend import fit_trends, forecast_intervals
-from maisonry.prices.queries import forecast_department_prices
-from maisonry.rates import forecasts, queries
+from maisonry.rates import forecasts
 from maisonry.schemas import RATES, YIELDS
-from tests.support import frame, records, run_statement, tuples
+from tests.support import frame, on_sample, records, run_statement, tuples
 
 
 def month(number: int) -> date:
@@ -62,6 +61,12 @@ def test_lines_are_continued_across_gaps_and_short_series_skipped(spark):
     assert points == {name: pytest.approx(list(values), abs=1e-3) for name, values in expected.items()}
 
 
+def test_equal_monthly_steps_are_not_mistaken_for_changes_of_slope(spark):
+    series = {f"{start:02d}": [np.nan] * start + [1 + n / 4 for n in range(12)] for start in range(12)}
+    for ahead, point in tuples(forecast_intervals(fit(spark, series)), "horizon", "point"):
+        assert point == pytest.approx(1 + (11 + ahead) / 4, abs=0.02)
+
+
 def test_the_regressor_explains_its_part_and_is_then_held(spark):
     bond = np.random.default_rng(1).normal(1, 0.5, 60)
     bond[:3] = bond[3]
@@ -103,26 +108,28 @@ def test_intervals_cover_about_four_in_five_and_series_do_not_affect_each_other(
     assert tuples(alone, "name", "horizon", "lower", "upper") == together[:6]
 
 
-def test_publisher_forecasts_cover_the_prepared_series(spark, sample):
-    found = queries.forecast_source_rates(spark, sample)
+@on_sample("forecast_source_rates")
+def test_publisher_forecasts_cover_the_prepared_series(result, sample):
     future = [row for row in run_statement("forecast_frame", sample).to_pylist() if row["is_future"]]
-    assert tuples(found, "source", "duree_ans", "date_prediction", "uses_oat") == sorted(
+    assert tuples(result, "source", "duree_ans", "date_prediction", "uses_oat") == sorted(
         (row["source"], row["duree_ans"], row["ds"], row["oat"] is not None) for row in future
     )
-    assert_sound(tuples(found.drop("n_months", "uses_oat")))
+    assert_sound(tuples(result.drop_columns(["n_months", "uses_oat"])))
 
 
-def test_department_forecasts_cover_every_series_of_twelve_months(spark, sample):
+@on_sample("forecast_department_prices")
+def test_department_forecasts_cover_every_series_of_twelve_months(result, sample):
     months = defaultdict(set)
     for sale in run_statement("valid_sales", sample).to_pylist():
         months[sale["departement"], sale["type_bien"]] |= {sale["mois"]} - {None}
-    found = tuples(forecast_department_prices(spark, sample))
+    found = tuples(result)
     assert {row[:2]: row[3] for row in found} == {key: len(seen) for key, seen in months.items() if len(seen) >= 12}
     assert_sound([row[:3] + row[4:] for row in found])
 
 
-def test_backtest_error_is_in_reach_of_the_no_change_forecast(spark, sample):
-    scored = tuples(queries.forecast_backtest(spark, sample))
+@on_sample("forecast_backtest")
+def test_backtest_error_is_in_reach_of_the_no_change_forecast(result):
+    scored = tuples(result)
     actual, baseline, point, lower, upper = np.array([row[4:] for row in scored]).T
     assert len(actual) >= 500
     assert ((lower <= point) & (point <= upper)).all()

@@ -7,10 +7,8 @@ from itertools import pairwise
 
 import pytest
 
-from maisonry.audits.queries import file_revisions
-from maisonry.catalog import QUERIES
 from maisonry.market import COVERED_DEPARTMENTS
-from maisonry.plans import bootstrap, places, prices, queries, rates, upserts
+from maisonry.plans import bootstrap, places, prices, rates, upserts
 from maisonry.schemas import (
     COMMUNES,
     FORECASTS,
@@ -33,6 +31,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    on_sample,
     rate_page,
     records,
     register,
@@ -66,11 +65,13 @@ def price(id, code, **others):
     return {"id": id, "code_insee": code, "annee": 2025, "type_bien": "maison", **others}
 
 
-def test_load_prices_equals_applying_files_one_by_one(spark, sample, files):
-    assert_same_rows(records(queries.load_prices(spark, sample)), merged_prices(sample, files))
+@on_sample("load_prices")
+def test_load_prices_equals_applying_files_one_by_one(result, sample, files):
+    assert_same_rows(records(result), merged_prices(sample, files))
 
 
-def test_refresh_prices_equals_its_steps_by_hand(spark, sample, files):
+@on_sample("refresh_prices")
+def test_refresh_prices_equals_its_steps_by_hand(result, sample, files):
     years = {row["page_id"]: row["annee"] for row in run_statement("target_year", sample).to_pylist()}
     pages = by_hand.distinct_pages(stored_records(sample, PORTAL_PAGES))
     year = [years[page["page_id"]] for page in pages if page["kind"] == "catalog"][-1]
@@ -90,10 +91,11 @@ def test_refresh_prices_equals_its_steps_by_hand(spark, sample, files):
         | {name: communes[row["code_insee"]].get(name) for name in list(COMMUNES.columns)[1:7]}
         for row in by_hand.last_per_key(sorted(yearly, key=lambda row: row["annee"]), ("code_insee", "type_bien"))
     ]
-    assert_same_rows(records(queries.refresh_prices(spark, sample)), expected)
+    assert_same_rows(records(result), expected)
 
 
-def test_file_revisions_equal_multiset_differences(spark, sample, files):
+@on_sample("file_revisions")
+def test_file_revisions_equal_multiset_differences(result, files):
     fetches = sorted((file for file in files if file["content"] is not None), key=lambda file: file["path"])
     expected = []
     for old, new in pairwise(fetches):
@@ -101,18 +103,20 @@ def test_file_revisions_equal_multiset_differences(spark, sample, files):
             before, now = (Counter(tuple(line.values()) for line in file["lines"]) for file in (old, new))
             counts = (now & before).total(), (now - before).total(), (before - now).total()
             expected.append((new["file_id"], new["path"], old["file_id"], *counts, old["content"] == new["content"]))
-    assert expected and tuples(file_revisions(spark, sample)) == sorted(expected)
+    assert expected and tuples(result) == sorted(expected)
 
 
-@pytest.mark.parametrize("name", ["load_rates", "stream_rates"])
-def test_rate_loads_equal_applying_pages_one_by_one(spark, sample, name):
+@on_sample("load_rates", "stream_rates")
+def test_rate_loads_equal_applying_pages_one_by_one(result, sample):
     applied = stored_records(sample, RATES) + by_hand.submitted_rates(stored_records(sample, RATE_PAGES))
-    assert_same_rows(records(QUERIES[name](spark, sample)), by_hand.last_per_key(applied, RATES.key))
+    assert_same_rows(records(result), by_hand.last_per_key(applied, RATES.key))
 
 
-def test_refresh_rates_serves_merged_history_and_new_forecasts(spark, sample):
-    served = records(queries.refresh_rates(spark, sample))
-    assert_same_rows(records(QUERIES["refresh_incremental"](spark, sample)), served)
+@on_sample("refresh_rates", "refresh_incremental")
+def test_both_monthly_refreshes_serve_merged_history_and_new_forecasts(result, sample, sample_runs):
+    served = records(result)
+    for twin in sample_runs.keys() & {"refresh_rates", "refresh_incremental"}:
+        assert_same_rows(served, records(sample_runs[twin].result()))
 
     def keyed(kind, value):
         return {(r["date_obs"], r["duree_ans"], r["origin"]): r[value] for r in served if r["type"] == kind}
@@ -129,8 +133,9 @@ def test_refresh_rates_serves_merged_history_and_new_forecasts(spark, sample):
         assert oat == (pytest.approx(sum(values) / len(values)) if values else None)
 
 
-def test_first_load_logs_the_rows_that_each_stage_submitted(spark, sample, files):
-    log = tuples(queries.first_load(spark, sample))
+@on_sample("first_load")
+def test_first_load_logs_the_rows_that_each_stage_submitted(result, sample, files):
+    log = tuples(result)
     assert [row[:3] for row in log] == [
         ("dvf", "success", len(by_hand.file_prices([file for file in files if file["annee"] == 2025]))),
         ("oat", "success", len(run_statement("monthly_yields", sample))),

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from maisonry.places.segments import commune_segments
-from maisonry.prices import cleaning, deeds, queries, sketches, trends, valuation
+from maisonry.prices import cleaning, deeds, sketches, trends, valuation
 from maisonry.prices.statistics import price_stats
 from maisonry.reporting import valid_sales
 from maisonry.schemas import COMMUNES
 from maisonry.sources.tables import read_table
-from tests.support import assert_same_rows, frame, records, register, run_statement, tuples
+from tests.support import assert_same_rows, frame, on_sample, records, register, run_statement, tuples
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +79,11 @@ def test_a_deed_is_priced_once_over_its_distinct_dwellings(spark):
     ]
 
 
-def test_estimated_quantiles_are_within_a_percent_of_their_rank(spark, sample, sales):
+@on_sample("approx_price_quantiles")
+def test_estimated_quantiles_are_within_a_percent_of_their_rank(result, sales):
     groups = grouped(sales, lambda sale: ("departement", sale["departement"], sale["annee"], sale["type_bien"]))
     groups |= grouped(sales, lambda sale: ("country", None, sale["annee"], sale["type_bien"]))
-    found = tuples(queries.approx_price_quantiles(spark, sample))
+    found = tuples(result)
     assert len(found) == len(groups)
     for row in found:
         prices = sorted(sale["prix_m2"] for sale in groups[row[:4]])
@@ -92,12 +93,13 @@ def test_estimated_quantiles_are_within_a_percent_of_their_rank(spark, sample, s
             assert prices[max(low - 1, 0)] <= estimate <= prices[min(high, len(prices) - 1)]
 
 
-def test_estimated_activity_is_within_five_percent(spark, sample):
+@on_sample("approx_market_activity")
+def test_estimated_activity_is_within_five_percent(result, sample):
     lines = run_statement("register_lines", sample).to_pylist()
     groups = grouped(lines, lambda line: ("departement_year", line["departement"], line["annee"]))
     groups |= grouped(lines, lambda line: ("departement", line["departement"], None))
     groups |= grouped(lines, lambda line: ("year", None, line["annee"])) | {("all", None, None): lines}
-    found = tuples(queries.approx_market_activity(spark, sample))
+    found = tuples(result)
     assert len(found) == len(groups)
     for *key, n_lines, n_deeds, n_parcels in found:
         members = groups[tuple(key)]
@@ -112,7 +114,8 @@ def test_activity_without_ids_or_lines_is_zero(spark):
     assert tuples(sketches.approx_market_activity(register(spark, []))) == [("all", None, None, 0, 0, 0)]
 
 
-def test_mix_adjusted_index_matches_a_full_regression(spark, sample, sales):
+@on_sample("mix_adjusted_index")
+def test_mix_adjusted_index_matches_a_full_regression(result, sales):
     expected = []
     for kind, members in grouped([sale for sale in sales if sale["mois"]], lambda sale: sale["type_bien"]).items():
         starts = [sale["mois"].replace(month=(sale["mois"].month - 1) // 3 * 3 + 1) for sale in members]
@@ -124,7 +127,7 @@ def test_mix_adjusted_index_matches_a_full_regression(spark, sample, sales):
             {"type_bien": kind, "quarter_start": day, "nb_transactions": int(n), "price_index": 100 * math.exp(effect)}
             for day, n, effect in zip(quarters, counts, effects)
         ]
-    assert_same_rows(records(queries.mix_adjusted_index(spark, sample)), expected)
+    assert_same_rows(records(result), expected)
 
 
 def test_a_quarter_that_shares_no_commune_has_no_index(spark):
@@ -134,7 +137,8 @@ def test_a_quarter_that_shares_no_commune_has_no_index(spark):
     assert [row[3] for row in index] == [100, pytest.approx(110), None, pytest.approx(220)]
 
 
-def test_repeat_sales_index_matches_a_full_regression(spark, sample, sales):
+@on_sample("repeat_sales_index")
+def test_repeat_sales_index_matches_a_full_regression(result, sample, sales):
     by_line = {sale["line_id"]: sale for sale in sales}
     repeats = run_statement("repeat_sales", sample).to_pylist()
     pairs = [(by_line[repeat["previous_line_id"]], by_line[repeat["line_id"]]) for repeat in repeats]
@@ -154,16 +158,17 @@ def test_repeat_sales_index_matches_a_full_regression(spark, sample, sales):
             }
             for slot, year in enumerate(years)
         ]
-    assert_same_rows(records(queries.repeat_sales_index(spark, sample)), expected)
+    assert_same_rows(records(result), expected)
 
 
-def test_valuation_beats_the_commune_median_on_the_held_out_year(spark, sample, sales):
+@on_sample("value_dwellings")
+def test_valuation_beats_the_commune_median_on_the_held_out_year(result, sales):
     by_age = grouped(sales, lambda sale: sale["annee"] == 2025)
     overall = statistics.median(sale["prix_m2"] for sale in by_age[False])
     markets = grouped(by_age[False], lambda sale: (sale["code_insee"], sale["type_bien"]))
     medians = {market: statistics.median(sale["prix_m2"] for sale in members) for market, members in markets.items()}
 
-    valued = tuples(queries.value_dwellings(spark, sample))
+    valued = tuples(result)
     assert [row[0] for row in valued] == sorted(sale["line_id"] for sale in by_age[True])
     error = sum(abs(math.log(estimate / price)) for *_, price, estimate in valued)
     assert error < sum(abs(math.log(medians.get((code, kind), overall) / price)) for _, code, kind, price, _ in valued)

@@ -9,9 +9,8 @@ import pytest
 from maisonry.operators.nearest import nearest_sites
 from maisonry.operators.radius import radius_join
 from maisonry.operators.similarity import similar_texts
-from maisonry.places import queries
 from tests.by_hand import haversine_km
-from tests.support import assert_same_rows, frame, records, run_statement, tuples
+from tests.support import assert_same_rows, frame, on_sample, records, run_statement, tuples
 
 POSITION = "latitude double, longitude double"
 NOWHERE = [(None, 2.0), (91.0, 0.0), (0.0, 180.5), (float("nan"), 1.0)]
@@ -73,7 +72,8 @@ def test_without_sites_no_point_has_a_nearest(spark):
     assert nearest_sites(points, points.limit(0), k=1).count() == 0
 
 
-def test_nearest_commune_matches_trying_every_centre(spark, sample):
+@on_sample("nearest_commune")
+def test_nearest_commune_matches_trying_every_centre(result, sample):
     centres = run_statement("located_communes", sample).sort_by("code_insee")
     codes, latitudes, longitudes = centres["code_insee"].to_pylist(), *(centres[c].to_numpy() for c in (1, 2))
     expected, known = [], {}
@@ -87,7 +87,7 @@ def test_nearest_commune_matches_trying_every_centre(spark, sample):
             agrees = line["code_insee"] and line["code_insee"] == code
             nearest = {"nearest_code": code, "distance_km": distance, "agrees": agrees}
             expected.append({"line_id": line["line_id"], **nearest})
-    assert_same_rows(records(queries.nearest_commune(spark, sample)), expected)
+    assert_same_rows(records(result), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.3, 0.6, 1.0])

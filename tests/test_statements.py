@@ -6,10 +6,12 @@ from maisonry import statements
 from maisonry.catalog import QUERIES
 from tests.support import assert_same_rows, records, run_statement
 
+STATED = [name for name in QUERIES if name in statements.names()]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in statements.names()])
-def test_query_matches_its_statement(spark, sample, name):
-    result, expected = QUERIES[name](spark, sample), run_statement(name, sample)
+
+@pytest.mark.parametrize(("name", "result"), [(name, name) for name in STATED], indirect=["result"], ids=STATED)
+def test_query_matches_its_statement(sample, name, result):
+    expected = run_statement(name, sample)
     assert len(expected) > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(records(result), expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert_same_rows(records(result), records(expected))
