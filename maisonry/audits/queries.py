@@ -17,7 +17,8 @@ def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which listed sale files have landed."""
-    return downloads.listing_coverage(*read_tables(spark, folder, PORTAL_PAGES, MUTATION_FILES))
+    pages, files = read_tables(spark, folder, PORTAL_PAGES, MUTATION_FILES)
+    return downloads.listing_coverage(spread(pages), files)
 
 
 def file_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,11 +42,6 @@ def trigrams(text: ColumnOrName) -> Column:
 
     Each word gets two spaces before and one after, so that its beginning weighs more than its middle.
     """
-
-    def pieces(word: Column) -> Column:
-        padded = F.concat(F.lit("  "), word, F.lit(" "))
-        starts = F.sequence(F.lit(1), F.length(word) + 1)
-        return F.transform(starts, lambda start: F.substring(padded, start, 3))
-
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]++"), 0)
-    return F.array_distinct(F.flatten(F.transform(words, pieces)))
+    framed = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
+    padded_words = F.regexp_replace(framed, r"[^\p{L}\p{Nd}]++", " |  ")
+    return F.array_distinct(F.regexp_extract_all(padded_words, F.lit(r"(?=([^|]{3}))."), 1))

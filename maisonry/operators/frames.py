@@ -56,6 +56,10 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan whose rows are costly to parse. A large one is not moved."""
+    """Deal the rows of a modest scan out to all cores before costly parsing. A large scan is not moved.
+
+    Spark splits files by bytes, but a Parquet row group cannot be split, so a scan with about one partition
+    per core may still have all its rows in one of them.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)

@@ -26,7 +26,7 @@ MAX_BLOCK_ROWS = 250_000
 _POSITION = ("latitude", "longitude")
 _AXES = ("_x", "_y", "_z")
 _CUTS_PER_SIDE = 4
-_BUCKETS_PER_CORE = 4
+_ROWS_PER_BUCKET = 50_000
 _BATCHES_PER_SEARCH = 16
 _MAX_COMPARISONS = 16_384
 # Added to every reach, so that rounding cannot lose a site that lies right on the edge.
@@ -90,9 +90,10 @@ def _search_blocks(rows: DataFrame, k: int, keys: Sequence[str], limit: int) ->
         return _match(bucket.filter(pc.invert(is_site)).drop_columns("_site"), bucket.filter(is_site), k, block)
 
     # Many small blocks share a bucket, which spares a call into Python for each.
-    buckets = max(math.ceil(total / limit), _BUCKETS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    buckets = total // _ROWS_PER_BUCKET + 1
     rows = union_all([*settled, rows]).withColumn("_bucket", F.pmod(F.xxhash64(*block), F.lit(buckets)))
-    found = rows.groupBy("_bucket").applyInArrow(search, _result_schema(rows.drop("_site"), rows))
+    dealt = rows.repartition(buckets, "_bucket").groupBy("_bucket")
+    found = dealt.applyInArrow(search, _result_schema(rows.drop("_site"), rows))
     return found.drop("_cell", "_bucket")
 
 

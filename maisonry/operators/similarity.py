@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.text import trigrams
-from maisonry.operators.frames import computed_once, join_on
+from maisonry.operators.frames import broadcast_if_small, computed_once, join_on
 from maisonry.session import materialize
 
 _BITS_PER_CHARACTER = 21
@@ -30,7 +30,7 @@ def similar_texts(queries: DataFrame, names: DataFrame, min_similarity: float) -
     largest_name = name_grams.select(F.max("size")).scalar()
     query_grams = _grams(queries).where(F.col("size") * min_similarity - _SLACK <= largest_name)
     left = _index(query_grams, frequencies, min_similarity, "query")
-    right = _index(name_grams, frequencies, min_similarity, "name")
+    right = broadcast_if_small(_index(name_grams, frequencies, min_similarity, "name"))
 
     sizes, shared = F.size("query_grams") + F.size("name_grams"), F.col("shared")
     needed = sizes * (min_similarity / (1 + min_similarity)) - _SLACK

@@ -25,7 +25,8 @@ HORIZON = 6
 
 # Changepoints lie in this first share of the history, so that the last slope rests on several months.
 _CHANGEPOINT_RANGE = 0.8
-# Standard deviations of the normal priors on the intercept, the first slope and the regressor's weight.
+# The columns of a design matrix, and the standard deviations of the normal priors on the first three.
+_INTERCEPT, _TIME, _REGRESSOR, _FIRST_CHANGE = range(4)
 _NORMAL_PRIORS = (5.0, 5.0, 10.0)
 _NOISE_PRIOR = 0.5
 # A perfect fit would drive the noise, and with it every prior's pull, to zero. So the noise is at least what
@@ -36,7 +37,7 @@ _TOLERANCE = 1e-9
 _MAX_STEPS = 500
 
 _FIT = (
-    "level double, slope double, noise double, span_days double, "
+    "level double, slope double, noise double, wander double, span_days double, "
     "change_days array<int>, slope_changes array<double>"
 )
 
@@ -52,9 +53,9 @@ def fit_trends(
     """Fit every series of at least ``min_months``, and return one row for each.
 
     ``origin`` is its last month, ``level`` the fitted value there, ``slope`` the last slope per day and
-    ``noise`` the standard deviation about the fit. ``change_days`` (since 1970) and ``slope_changes`` list
-    the changepoints. Missing regressor values take the series' first known one; a series with none is
-    fitted without.
+    ``noise`` the standard deviation about the fit. ``wander`` is the variance per day of the regressor's
+    share. ``change_days`` (since 1970) and ``slope_changes`` list the changepoints. Missing regressor values
+    take the series' first known one; a series with none is fitted without.
     """
     if min_months < 2:
         raise ValueError(f"a trend needs at least 2 months, got {min_months}")
@@ -80,8 +81,8 @@ def fit_trends(
 def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float = INTERVAL_WIDTH) -> DataFrame:
     """Continue each fit, with its regressor held, for ``horizon`` months: ``point``, ``lower`` and ``upper``.
 
-    The interval adds to the noise the drift that comes from slope changes as frequent and as large as the
-    fitted ones. Its variance grows with the cube of the time ahead.
+    The interval allows for the noise, for the regressor wandering off as it has in the past, and for the drift
+    from slope changes as frequent and as large as the fitted ones.
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1 month, got {horizon}")
@@ -92,7 +93,8 @@ def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float =
     total_change = F.aggregate("slope_changes", F.lit(0.0), lambda total, change: total + F.abs(change))
     changes = F.greatest(F.size("slope_changes"), F.lit(1))
     drift_variance = 2 * total_change**2 / (changes * F.col("span_days")) * days_ahead**3 / 3
-    margin = NormalDist().inv_cdf((1 + width) / 2) * F.sqrt(F.col("noise") ** 2 + drift_variance)
+    variance = F.col("noise") ** 2 + F.col("wander") * days_ahead + drift_variance
+    margin = NormalDist().inv_cdf((1 + width) / 2) * F.sqrt(variance)
     point = F.col("level") + F.col("slope") * days_ahead
     return months.withColumns({"point": point, "lower": point - margin, "upper": point + margin})
 
@@ -114,12 +116,14 @@ def _fit_batch(
 
     weights, variance = _posterior_mode(designs, targets, least_noise**2, prior_scale)
     per_day = weights * (scales / spans)[:, None]
-    changes = per_day[:, len(_NORMAL_PRIORS) :]
+    changes = per_day[:, _FIRST_CHANGE:]
+    regressor_steps = np.array([np.square(np.diff(design[:, _REGRESSOR])).sum() for design in designs])
     return pd.DataFrame(
         {
             "level": scales * (np.stack([design[-1] for design in designs]) * weights).sum(axis=1),
-            "slope": per_day[:, 1] + changes.sum(axis=1),
+            "slope": per_day[:, _TIME] + changes.sum(axis=1),
             "noise": scales * np.sqrt(variance),
+            "wander": (scales * weights[:, _REGRESSOR]) ** 2 * regressor_steps / spans,
             "span_days": spans,
             "change_days": change_days,
             "slope_changes": [change[: len(day)] for change, day in zip(changes, change_days)],
@@ -134,15 +138,15 @@ def _change_days(days: np.ndarray, changepoints: int) -> np.ndarray:
 
 def _design(days: np.ndarray, regressor: np.ndarray, change_days: np.ndarray, changepoints: int) -> np.ndarray:
     """Columns for the intercept, time, the standardised regressor and the changes; unused ones are zero."""
-    span, fixed = days[-1] - days[0], len(_NORMAL_PRIORS)
-    design = np.zeros((len(days), fixed + changepoints))
-    design[:, 0] = 1
-    design[:, 1] = (days - days[0]) / span
+    span = days[-1] - days[0]
+    design = np.zeros((len(days), _FIRST_CHANGE + changepoints))
+    design[:, _INTERCEPT] = 1
+    design[:, _TIME] = (days - days[0]) / span
     known = regressor[~np.isnan(regressor)]
     if len(known) and np.ptp(known) > 0:
         filled = np.where(np.isnan(regressor), known[0], regressor)
-        design[:, 2] = (filled - filled.mean()) / filled.std(ddof=1)
-    design[:, fixed : fixed + len(change_days)] = np.maximum(days[:, None] - change_days, 0) / span
+        design[:, _REGRESSOR] = (filled - filled.mean()) / filled.std(ddof=1)
+    design[:, _FIRST_CHANGE : _FIRST_CHANGE + len(change_days)] = np.maximum(days[:, None] - change_days, 0) / span
     return design
 
 
@@ -161,7 +165,7 @@ def _posterior_mode(
     energy = np.array([target @ target for target in targets])
     sizes = np.array([len(target) for target in targets])
     identity = np.eye(moment.shape[1])
-    is_change = np.arange(len(identity)) >= len(_NORMAL_PRIORS)
+    is_change = np.arange(len(identity)) >= _FIRST_CHANGE
     ridge = identity * np.r_[np.power(_NORMAL_PRIORS, -2.0), np.zeros(is_change.sum())]
 
     weights, signs, variance = np.zeros_like(moment), np.zeros_like(moment), np.ones(len(designs))

@@ -130,8 +130,7 @@ def rebuild_prices(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest prices after the half-yearly refresh."""
     store = Store.scratch(spark, base=folder)
-    pages = read_table(spark, folder, PORTAL_PAGES)
-    prices.refresh_prices(store, pages, *_landed(spark, folder, PLACE_PAYLOADS, MUTATION_FILES))
+    prices.refresh_prices(store, *_landed(spark, folder, PORTAL_PAGES, PLACE_PAYLOADS, MUTATION_FILES))
     return as_report(views.latest_prices(store.read(PRICES), store.read(COMMUNES)))
 
 

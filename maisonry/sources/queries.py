@@ -18,7 +18,7 @@ def read_sale_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The commune files that the portal lists for download."""
-    return portal.listing_codes(read_table(spark, folder, PORTAL_PAGES))
+    return portal.listing_codes(spread(read_table(spark, folder, PORTAL_PAGES)))
 
 
 def target_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,8 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [read_table(spark, folder, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as files land in it."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
+    """Follow a table as files land in it. A backlog is taken in batches, so that a stop loses little work."""
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only when its path is a pattern, which the braces make it.
     return reader.parquet(f"{str(folder).rstrip('/')}/{{{table.name}.parquet}}")

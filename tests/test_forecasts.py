@@ -75,6 +75,7 @@ def test_the_regressor_explains_its_part_and_is_then_held(spark):
     (found,) = records(fit(spark, {"a": values}, known))
     assert found["uses_regressor"]
     assert (found["level"], found["slope"] * 365.25) == pytest.approx((values[-1], 0.1), abs=1e-4)
+    assert found["wander"] * found["span_days"] == pytest.approx(np.sum(np.diff(0.8 * bond) ** 2), rel=1e-3)
 
 
 def test_the_fit_is_the_posterior_mode_that_gradient_steps_reach(spark):

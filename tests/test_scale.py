@@ -68,6 +68,8 @@ def test_only_counted_tables_are_broadcast(spark, plan_of, nothing_is_small):
         assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
-def test_a_scan_that_already_fills_the_cores_is_not_moved(spark):
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
+def test_only_a_modest_scan_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lopsided, large = spark.range(0, 100 * cores, 1, cores).where("id < 100"), spark.range(0, 100, 1, 10 * cores)
+    assert spread(lopsided).select(F.spark_partition_id()).distinct().count() == cores
+    assert spread(large) is large
