@@ -29,8 +29,10 @@ def similar_texts(queries: DataFrame, names: DataFrame, min_similarity: float) -
     frequencies = name_grams.groupBy("gram").agg(F.count("*").alias("frequency"))
     largest_name = name_grams.select(F.max("size")).scalar()
     query_grams = _grams(queries).where(F.col("size") * min_similarity - _SLACK <= largest_name)
-    left = _index(query_grams, frequencies, min_similarity, "query")
-    right = broadcast_if_small(_index(name_grams, frequencies, min_similarity, "name"))
+    # A few bytes of queries make much work, so they are dealt out to all cores whatever their size.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    left = _index(_rarest_first(query_grams, frequencies).repartition(cores), min_similarity, "query")
+    right = broadcast_if_small(_index(_rarest_first(name_grams, frequencies), min_similarity, "name"))
 
     sizes, shared = F.size("query_grams") + F.size("name_grams"), F.col("shared")
     needed = sizes * (min_similarity / (1 + min_similarity)) - _SLACK
@@ -55,16 +57,14 @@ def _as_number(gram: Column) -> Column:
     return F.shiftleft(F.shiftleft(first, _BITS_PER_CHARACTER) + second, _BITS_PER_CHARACTER) + third
 
 
-def _index(grams: DataFrame, frequencies: DataFrame, min_similarity: float, side: str) -> DataFrame:
+def _rarest_first(grams: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each text with its trigrams in the one order that both sides share."""
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"]
+    return join_on(grams, frequencies, ["gram"], "left").groupBy("text").agg(ordered.alias("grams"))
+
+
+def _index(ordered: DataFrame, min_similarity: float, side: str) -> DataFrame:
     """One row per text and trigram that could be the rarest it shares with a similar text."""
-    # Few bytes make much work here, so a stated count keeps the partitions from being merged for their size.
-    partitions = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        join_on(grams, frequencies, ["gram"], "left")
-        .repartition(partitions, "text")
-        .groupBy("text")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"))
-    )
     remaining = F.size("grams") - F.col("offset")
     return (
         ordered.select("*", F.posexplode("grams").alias("offset", "gram"))

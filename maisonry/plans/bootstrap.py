@@ -21,7 +21,10 @@ def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def seed_tables(store: Store, seeds: Mapping[str, DataFrame]) -> None:
-    """Create each stored table that is absent, and add the seed rows, by table name, whose key is new."""
+    """Create each stored table that is absent, and add the seed rows whose key is new.
+
+    ``seeds`` maps table names to rows, one per key.
+    """
     unknown = set(seeds) - {table.name for table in STORED_TABLES}
     if unknown:
         raise ValueError(f"seeds for unknown tables: {sorted(unknown)}")
@@ -42,7 +45,10 @@ def first_load(
     year: int = DEFAULT_YEAR,
     run_date: date | None = None,
 ) -> None:
-    """Fill a store from nothing. A stage that fails stops the job before it, or any later one, is logged."""
+    """Fill a store from nothing: seeds, places, one year of prices, yields, rates and forecasts.
+
+    A stage is logged once its table is written. One that fails is not logged, and stops the job.
+    """
     seed_tables(store, seeds)
     load_places(store, place_payloads)
     load_prices(store, sale_files, years=[year])

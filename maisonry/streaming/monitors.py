@@ -12,7 +12,7 @@ from maisonry.prices.stored import current_prices
 from maisonry.rates.series import PUBLISHER
 from maisonry.schemas import MONEY, MUTATIONS, PRICES, RATE, Table
 from maisonry.store import Store
-from maisonry.streaming.runner import catch_up
+from maisonry.streaming.runner import LARGE_STATE, SMALL_STATE, catch_up
 
 MONTHLY_SALES = Table(
     "monthly_sales",
@@ -89,7 +89,7 @@ def stream_monthly_sales(store: Store, lines: DataFrame, late_after_days: int =
         merged = upsert(store.read(MONTHLY_SALES), changed, MONTHLY_SALES.key, overwrite=MONTHLY_SALES.columns)
         store.replace(MONTHLY_SALES, merged)
 
-    catch_up(store, MONTHLY_SALES.name, figures, apply)
+    catch_up(store, MONTHLY_SALES.name, figures, apply, SMALL_STATE)
 
 
 def stream_repeated_lines(store: Store, lines: DataFrame) -> None:
@@ -111,7 +111,7 @@ def stream_repeated_lines(store: Store, lines: DataFrame) -> None:
     def apply(changed: DataFrame, _: int) -> None:
         store.append(REPEATED_LINES, changed.where(F.col("copies") > 1))
 
-    catch_up(store, REPEATED_LINES.name, sets, apply, large_state=True)
+    catch_up(store, REPEATED_LINES.name, sets, apply, LARGE_STATE)
 
 
 def repeated_lines(store: Store) -> DataFrame:

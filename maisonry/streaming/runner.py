@@ -1,28 +1,35 @@
 """Running a stream to the end of what has landed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from maisonry.session import changed_settings
 from maisonry.store import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+
+# For an aggregation with few keys. Every state partition writes a file per batch, however little it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+# For an aggregation whose state outgrows the heap. Counting its rows would cost a read for every write.
+LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Counting the state's rows would cost a read for every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def catch_up(
-    store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], large_state: bool = False
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``apply`` with each batch of new or changed rows and its number, until none is left.
 
     Progress is kept in the store, beside the tables that it describes. After a stop, the unfinished batch
-    comes again under the same number, so ``apply`` must bear being repeated. ``large_state`` keeps an
-    aggregation's state on disk instead of on the heap.
+    comes again under the same number, so ``apply`` must bear being repeated. ``settings`` hold for this
+    stream only, which copies them as it starts.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -30,17 +37,6 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(apply)
     )
-    (_start_with_state_on_disk(store, writer) if large_state else writer.start()).awaitTermination()
-
-
-def _start_with_state_on_disk(store: Store, writer: DataStreamWriter) -> StreamingQuery:
-    """Fill in what the session leaves unset, just for the moment in which the query copies its settings."""
-    settings = store.spark.conf
-    missing = {name: value for name, value in _STATE_ON_DISK.items() if settings.get(name, None) is None}
-    for name, value in missing.items():
-        settings.set(name, value)
-    try:
-        return writer.start()
-    finally:
-        for name in missing:
-            settings.unset(name)
+    with changed_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
+    query.awaitTermination()

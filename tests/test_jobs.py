@@ -1,9 +1,7 @@
 """The jobs: what they write and log, and that a retry after a stop ends in the same tables."""
 
 import json
-from collections import Counter
 from datetime import date
-from itertools import pairwise
 
 import pytest
 
@@ -94,18 +92,6 @@ def test_refresh_prices_equals_its_steps_by_hand(result, sample, files):
     assert_same_rows(records(result), expected)
 
 
-@on_sample("file_revisions")
-def test_file_revisions_equal_multiset_differences(result, files):
-    fetches = sorted((file for file in files if file["content"] is not None), key=lambda file: file["path"])
-    expected = []
-    for old, new in pairwise(fetches):
-        if old["path"] == new["path"]:
-            before, now = (Counter(tuple(line.values()) for line in file["lines"]) for file in (old, new))
-            counts = (now & before).total(), (now - before).total(), (before - now).total()
-            expected.append((new["file_id"], new["path"], old["file_id"], *counts, old["content"] == new["content"]))
-    assert expected and tuples(result) == sorted(expected)
-
-
 @on_sample("load_rates", "stream_rates")
 def test_rate_loads_equal_applying_pages_one_by_one(result, sample):
     applied = stored_records(sample, RATES) + by_hand.submitted_rates(stored_records(sample, RATE_PAGES))

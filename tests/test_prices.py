@@ -93,6 +93,16 @@ def test_estimated_quantiles_are_within_a_percent_of_their_rank(result, sales):
             assert prices[max(low - 1, 0)] <= estimate <= prices[min(high, len(prices) - 1)]
 
 
+def test_sales_without_a_department_are_not_the_country(spark):
+    lines = register(spark, [{"code_departement": " "}, {"valeur_fonciere": "300000"}])
+    found = sketches.approx_price_quantiles(cleaning.clean_sales(lines))
+    assert tuples(found, "geo_level", "departement", "nb_transactions", "p10", "p90") == [
+        ("country", None, 2, 2000, 3000),
+        ("departement", None, 1, 2000, 2000),
+        ("departement", "01", 1, 3000, 3000),
+    ]
+
+
 @on_sample("approx_market_activity")
 def test_estimated_activity_is_within_five_percent(result, sample):
     lines = run_statement("register_lines", sample).to_pylist()
@@ -161,6 +171,30 @@ def test_repeat_sales_index_matches_a_full_regression(result, sample, sales):
     assert_same_rows(records(result), expected)
 
 
+def test_a_year_that_no_pair_ties_to_the_first_has_no_index(spark):
+    histories = {
+        "a": {date(2020, 1, 1): "100000", date(2020, 6, 1): "200000", date(2022, 1, 1): "300000"},
+        "b": {date(2021, 1, 1): "100000", date(2023, 1, 1): "900000"},
+    }
+    lines = [
+        {"id_parcelle": parcel, "date_mutation": day, "valeur_fonciere": price, "code_departement": None}
+        for parcel, history in histories.items()
+        for day, price in history.items()
+    ]
+    index = trends.repeat_sales_index(cleaning.clean_sales(register(spark, 2 * lines)))
+    expected = {2020: 100, 2021: None, 2022: pytest.approx(150), 2023: None}
+    assert tuples(index) == [(None, year, 1, level) for year, level in expected.items()]
+
+
+def test_a_constant_department_price_is_continued(spark):
+    year = [{"date_mutation": date(2025, month, 9), "code_departement": ""} for month in range(1, 13)]
+    too_short = [line | {"code_departement": "1"} for line in year[1:]]
+    found = trends.forecast_department_prices(cleaning.clean_sales(register(spark, [*year, *too_short, {}])))
+    assert tuples(found, "departement", "date_prediction", "n_months", "prix_predit") == [
+        (None, date(2026, month, 1), 12, pytest.approx(2000)) for month in range(1, 7)
+    ]
+
+
 @on_sample("value_dwellings")
 def test_valuation_beats_the_commune_median_on_the_held_out_year(result, sales):
     by_age = grouped(sales, lambda sale: sale["annee"] == 2025)
