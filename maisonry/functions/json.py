@@ -19,6 +19,21 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     return F.get(F.filter(parsed, lambda envelope: envelope["complete"]), 0)["document"]
 
 
+def parse_objects(text: ColumnOrName, fields: str, under: str | None = None) -> Column:
+    """The entries of a document's array, at its top or ``under`` a key, as structs; null where not an object.
+
+    One entry that is not an object fails the whole array, which is then read again entry by entry.
+    """
+
+    def array_of(element: str) -> Column:
+        if under is None:
+            return parse_document(text, f"array<{element}>")
+        return parse_document(text, f"struct<{under}: array<{element}>>")[under]
+
+    one_by_one = F.transform(array_of("string"), lambda raw: F.when(raw.startswith("{"), F.from_json(raw, fields)))
+    return F.coalesce(array_of(f"struct<{fields}>"), one_by_one)
+
+
 def json_text(value: ColumnOrName) -> Column:
     """A variant's text, or null if it holds anything but a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import month_start, parse_date
-from maisonry.functions.json import parse_document
+from maisonry.functions.json import parse_objects
 from maisonry.functions.numbers import exact_mean, parse_decimal, round_decimal
 from maisonry.functions.text import strip_text
 from maisonry.operators.frames import computed_once
@@ -43,9 +43,8 @@ def monthly_yields(payloads: DataFrame, since: date = HISTORY_START) -> DataFram
 
 def _observations(payloads: DataFrame) -> DataFrame:
     """The entries with a real date and a plausible value. The missing marker ``.`` is not a number."""
-    answer = parse_document("payload", "struct<observations: array<string>>")
-    entries = payloads.select("payload_id", "fetched_at", F.posexplode(answer["observations"]).alias("offset", "json"))
-    entries = computed_once(entries, {"entry": F.from_json("json", "date string, value string")})
+    observations = parse_objects("payload", "date string, value string", under="observations")
+    entries = payloads.select("payload_id", "fetched_at", F.posexplode(observations).alias("offset", "entry"))
 
     written = F.col("entry.value")
     read = {"date_obs": parse_date("entry.date"), "valeur": F.when(~written.contains(","), parse_decimal(written))}

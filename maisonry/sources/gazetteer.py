@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.geo import make_point
-from maisonry.functions.json import json_number, json_text, parse_document
+from maisonry.functions.json import json_number, json_text, parse_objects
 from maisonry.functions.text import pad_department
 from maisonry.operators.frames import computed_once
 
@@ -21,9 +21,8 @@ def parse_places(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "fetched_at",
         pad_department("departement").alias("departement"),
-        F.posexplode(parse_document("payload", "array<string>")).alias("offset", "json"),
-    ).where(F.col("json").startswith("{"))
-    entries = computed_once(entries, {"entry": F.from_json("json", _ENTRY)})
+        F.posexplode(parse_objects("payload", _ENTRY)).alias("offset", "entry"),
+    ).where(F.isnotnull("entry"))
 
     is_whole = json_number("entry.population") % 1 == 0
     fields = {

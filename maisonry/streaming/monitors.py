@@ -1,10 +1,10 @@
 """Running figures and alerts, kept in tables of the store as lines and rates arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import utc_date
-from maisonry.operators.frames import broadcast_if_small, union_all
+from maisonry.operators.frames import broadcast_if_small, top_k, union_all
 from maisonry.operators.merge import resolve_batch, upsert
 from maisonry.prices.cleaning import clean_sales, line_department
 from maisonry.prices.statistics import dated
@@ -167,13 +167,16 @@ def _advance_board(board: DataFrame, arrivals: DataFrame) -> DataFrame:
     runners_up = board.dropna(subset="previous_date").select(*PUBLISHER, "previous_date", "previous_taux", F.lit(0))
     rows = union_all([board.select(*columns), runners_up.toDF(*columns), arrivals.withColumn("n_obs", F.lit(1))])
 
-    by_date = Window.partitionBy(*PUBLISHER).orderBy("date_obs")
-    walked = rows.withColumns(
-        {
-            "previous_date": F.lag("date_obs").over(by_date),
-            "previous_taux": F.lag("taux_moyen").over(by_date),
-            "n_obs": F.sum("n_obs").over(by_date),
-            "is_latest": F.lead("date_obs").over(by_date).isNull(),
-        }
-    )
-    return walked.where("is_latest").withColumn("rate_change", F.col("taux_moyen") - F.col("previous_taux"))
+    def at_place(place: int, name: str) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col(name)))
+
+    latest_two = top_k(rows.drop("n_obs"), PUBLISHER, [F.desc("date_obs")], 2)
+    totals = rows.groupBy(*PUBLISHER).agg(F.sum("n_obs").alias("n_obs"))
+    series = union_all([latest_two, totals]).groupBy(*PUBLISHER)
+    return series.agg(
+        at_place(1, "date_obs").alias("date_obs"),
+        at_place(1, "taux_moyen").alias("taux_moyen"),
+        at_place(2, "date_obs").alias("previous_date"),
+        at_place(2, "taux_moyen").alias("previous_taux"),
+        F.max("n_obs").alias("n_obs"),
+    ).withColumn("rate_change", F.col("taux_moyen") - F.col("previous_taux"))
