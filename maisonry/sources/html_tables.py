@@ -21,7 +21,7 @@ _MARKUP = re.compile(
            | [a-z!?/][^>]*+(?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ROW_ENDS = frozenset(("tr", "/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"))
+_ROW_ENDS = frozenset(("/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"))
 _ROWS = "array<struct<table_no: int, row_no: int, cells: array<string>, is_rate_table: boolean>>"
 _ARROW_ROW = {"table_no": pa.int32(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "is_rate_table": pa.bool_()}
 
@@ -88,12 +88,13 @@ def _read_tables(page: str) -> list[_Table]:
                     table.open_row.append(cell)
         elif tag in ("/td", "/th"):
             enclosing[-1].open_cell = None
-        elif tag in _ROW_ENDS:
+        elif tag == "tr":
+            row = enclosing[-1].open_row = []
+            enclosing[-1].open_cell = None
+            for table in enclosing:
+                table.rows.append(row)
+        elif tag in _ROW_ENDS and enclosing[-1].open_row is not None:
             enclosing[-1].open_row = enclosing[-1].open_cell = None
-            if tag == "tr":
-                row = enclosing[-1].open_row = []
-                for table in enclosing:
-                    table.rows.append(row)
         if text:
             text = html.unescape(text)
             for table in enclosing:

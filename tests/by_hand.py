@@ -79,6 +79,7 @@ class _Tree(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in ("td", "th", "tr"):
+            self.handle_endtag("td")
             self.handle_endtag(tag)
         if tag in ("td", "th", "tr", "table"):
             self.path.append(SubElement(self.path[-1], "td" if tag == "th" else tag))
