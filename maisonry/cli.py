@@ -21,6 +21,7 @@ from maisonry.views import register_views
 _BATCH_JOBS = (
     bootstrap.seed_tables,
     bootstrap.first_load,
+    bootstrap.export_tables,
     places.load_places,
     places.validate_places,
     places.register_communes,
@@ -70,6 +71,7 @@ _OPTIONS = {
     "run_date": {"type": date.fromisoformat},
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
+    "output": {"required": True},
 }
 
 

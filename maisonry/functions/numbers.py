@@ -4,29 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from maisonry.functions.columns import ColumnOrName, as_column
-from maisonry.functions.text import strip_text
 
 # A cast alone would also take '12d', 'nan' and 'Infinity'.
-_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 # A quoted rate: one or two digits, a decimal mark, two or three digits and a percent sign.
 _PERCENT = r"(?U)([0-9]{1,2}[,.][0-9]{2,3})\s*%"
 _SUM_GRID = 2.0**14
 
 
-def _with_decimal_point(text: Column) -> Column:
-    return F.replace(text, F.lit(","), F.lit("."))
+def _extract_number(text: ColumnOrName, pattern: str, data_type: str) -> Column:
+    found = F.replace(F.regexp_extract(text, pattern, 1), F.lit(","), F.lit("."))
+    return F.nullif(found, F.lit("")).cast(data_type)
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """Read a double written with a decimal point or comma; units and thousands separators give null."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), _with_decimal_point(strip_text(text)).cast("double"))
+    return _extract_number(text, _NUMBER, "double")
 
 
 def extract_percent(text: ColumnOrName) -> Column:
     """The first rate quoted in a text, such as ``3,41 %``, as ``decimal(5,3)``."""
-    found = F.nullif(F.regexp_extract(text, _PERCENT, 1), F.lit(""))
-    return _with_decimal_point(found).cast("decimal(5,3)")
+    return _extract_number(text, _PERCENT, "decimal(5,3)")
 
 
 def first_min_max(values: ColumnOrName) -> Column:

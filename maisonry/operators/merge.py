@@ -3,10 +3,9 @@
 from collections.abc import Collection, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.functions.columns import all_of
 from maisonry.operators.frames import join_on
 
 
@@ -43,16 +42,14 @@ def upsert(
     A new key is inserted whole. On a match, the ``overwrite`` columns take the batch's value even if it is
     null, the ``patch`` columns take it unless it is null, and all others stay.
     """
-    old, new = F.col("old"), F.col("new")
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         if name in overwrite:
-            return F.when(new.isNull(), old[name]).otherwise(new[name])
+            return f"if(new IS NULL, old.{name}, new.{name})"
         if name in patch:
-            return F.coalesce(new[name], old[name])
-        return F.when(old.isNull(), new[name]).otherwise(old[name])
+            return f"coalesce(new.{name}, old.{name})"
+        return f"if(old IS NULL, new.{name}, old.{name})"
 
-    pairs = target.select(F.struct("*").alias("old")).join(
-        batch.select(F.struct("*").alias("new")), all_of(old[key].eqNullSafe(new[key]) for key in keys), "full"
-    )
-    return pairs.select(*(merged(name).alias(name) for name in target.columns))
+    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+    pairs = target.selectExpr("struct(*) AS old").join(batch.selectExpr("struct(*) AS new"), same_key, "full")
+    return pairs.selectExpr(*(f"{merged(name)} AS {name}" for name in target.columns))

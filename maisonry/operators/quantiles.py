@@ -7,20 +7,19 @@ and only those bins' values, about a thousandth of a large group, are ever sorte
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.functions.columns import any_of
 from maisonry.functions.numbers import summable_parts
 
 # Bins are 0.1% wide, so their number follows the logarithm of the value range and not the row count.
-_BINS_PER_LOG_UNIT = 1024
+_BIN = "coalesce(floor(signum(value) * log1p(abs(value)) * 1024), 0)"
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count the ``copies`` of each distinct non-null ``value`` per key."""
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where(F.isnotnull("value"))
-    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    values = rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL")
+    return values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
 
 
 def exact_quantiles(
@@ -37,61 +36,50 @@ def exact_quantiles(
     Each key is a group, unless ``groups`` is given: an array of structs, computed from the keys, that lists
     the groups a key counts towards. Roll-ups and sliding spans then multiply the histogram, not the values.
     """
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError(f"need one or more fractions from 0 to 1, got {fractions}")
+    ranks = {name: f"((n - 1) * {float(fraction)}D)" for name, fraction in fractions.items()}
+
     # The histogram and the later look-up share this one shuffle. Its keys are never null, so that the join
     # between the two neither loses null groups nor adds a filter that would set them apart.
-    bins = F.coalesce(F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT), F.lit(0))
-    binned = tallies.select(F.struct(*keys).alias("_key"), "value", "copies")
-    binned = binned.repartition(bins, "_key").withColumn("_bin", bins)
+    binned = tallies.selectExpr(f"struct({', '.join(keys)}) AS _key", "value", "copies")
+    binned = binned.repartition(F.expr(_BIN), "_key").withColumn("_bin", F.expr(_BIN))
 
-    histogram = _histogram(binned)
-    histogram = histogram.select("*", "_key.*").select(
-        F.inline(F.array("_key") if groups is None else groups), *histogram.columns
-    )
+    histogram = _histogram(binned, F.array("_key") if groups is None else groups)
     group = [name for name in histogram.columns if not name.startswith("_")]
-    ranks = {name: (F.col("n") - 1) * fraction for name, fraction in fractions.items()}
-    wanted_bins = _with_running_counts(histogram, group).where(
-        (F.col("n") >= min_count)
-        & any_of((F.col("_below") <= F.ceil(r)) & (F.floor(r) < F.col("_through")) for r in ranks.values())
-    )
-    candidates = binned.join(wanted_bins.hint("shuffle_hash"), ["_bin", "_key"]).repartition(*group)
+    holds_a_rank = " OR ".join(f"_below <= ceil({rank}) AND floor({rank}) < _through" for rank in ranks.values())
+    wanted_bins = _with_running_counts(histogram, group).where(f"n >= {min_count} AND ({holds_a_rank})")
 
-    in_bin = Window.partitionBy(*group, "_bin").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = candidates.withColumn("_next_rank", F.col("_below") + F.sum("copies").over(in_bin))
-    return ranked.groupBy(*group).agg(
-        F.max("n").alias("n"),
-        F.max("mean").alias("mean"),
-        *(_value_at(rank).alias(name) for name, rank in ranks.items()),
-    )
+    candidates = binned.join(wanted_bins.hint("shuffle_hash"), ["_bin", "_key"]).repartition(*group)
+    in_bin = f"PARTITION BY {', '.join(group)}, _bin ORDER BY value ROWS UNBOUNDED PRECEDING"
+    ranked = candidates.selectExpr("*", f"_below + sum(copies) OVER ({in_bin}) AS _next_rank")
+    results = {"n": "max(n)", "mean": "max(mean)"} | {name: _value_at(rank) for name, rank in ranks.items()}
+    return ranked.groupBy(*group).agg(*(F.expr(f"{result} AS {name}") for name, result in results.items()))
 
 
-def _histogram(binned: DataFrame) -> DataFrame:
-    copies, (coarse, fine) = F.col("copies"), summable_parts("value")
-    return binned.groupBy("_bin", "_key").agg(
-        F.sum(copies).alias("_count"),
-        F.sum(coarse * copies).alias("_coarse_sum"),
-        F.sum(fine * copies).alias("_fine_sum"),
-    )
+def _histogram(binned: DataFrame, groups: Column) -> DataFrame:
+    """The count and the sum of each key's bins, once for every group that the key counts towards."""
+    totals = ("sum(copies) AS _count", "sum(coarse * copies) AS _coarse_sum", "sum(fine * copies) AS _fine_sum")
+    parts = dict(zip(("coarse", "fine"), summable_parts("value")))
+    bins = binned.withColumns(parts).groupBy("_bin", "_key").agg(*map(F.expr, totals))
+    return bins.selectExpr("*", "_key.*").select(F.inline(groups), *bins.columns)
 
 
 def _with_running_counts(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add the group's ``n`` and ``mean``, and how many of its values lie below and through each bin."""
-    by_bin = Window.partitionBy(*group).orderBy("_bin")
-    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.sum("_count")
-    return histogram.withColumns(
-        {
-            "_below": F.coalesce(count.over(by_bin.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "_through": count.over(by_bin.rangeBetween(Window.unboundedPreceding, 0)),
-            "n": count.over(whole),
-            "mean": (F.sum("_coarse_sum").over(whole) + F.sum("_fine_sum").over(whole)) / count.over(whole),
-        }
+    by_bin = f"PARTITION BY {', '.join(group)} ORDER BY _bin RANGE BETWEEN UNBOUNDED PRECEDING"
+    whole = f"OVER ({by_bin} AND UNBOUNDED FOLLOWING)"
+    return histogram.selectExpr(
+        "*",
+        f"coalesce(sum(_count) OVER ({by_bin} AND 1 PRECEDING), 0) AS _below",
+        f"sum(_count) OVER ({by_bin} AND CURRENT ROW) AS _through",
+        f"sum(_count) {whole} AS n",
+        f"(sum(_coarse_sum) {whole} + sum(_fine_sum) {whole}) / sum(_count) {whole} AS mean",
     )
 
 
-def _value_at(rank: Column) -> Column:
-    """Aggregate: the value at a zero-based, possibly fractional, rank."""
-    low, high = (
-        F.min(F.when(F.col("_next_rank") > whole, F.col("value"))) for whole in (F.floor(rank), F.ceil(rank))
-    )
-    share = F.max(rank - F.floor(rank))
-    return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+def _value_at(rank: str) -> str:
+    """The aggregate for the value at a zero-based, possibly fractional, rank."""
+    low, high = (f"min(if(_next_rank > {nearest}({rank}), value, NULL))" for nearest in ("floor", "ceil"))
+    share = f"max({rank} % 1)"
+    return f"if({low} = {high}, {low}, (1 - {share}) * {low} + {share} * {high})"

@@ -1,4 +1,4 @@
-"""Setting up a new store."""
+"""Setting up a store, and taking its tables out again."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -11,7 +11,7 @@ from maisonry.plans.prices import load_prices
 from maisonry.plans.rates import forecast_rates, load_rates, load_yields
 from maisonry.plans.upserts import insert_missing
 from maisonry.schemas import COMMUNES, RATES, STORED_TABLES, YIELDS
-from maisonry.sources.tables import read_table
+from maisonry.sources.tables import read_table, table_path
 from maisonry.store import Store
 
 
@@ -55,3 +55,12 @@ def first_load(
     load_yields(store, yield_payloads)
     load_rates(store, rate_pages)
     forecast_rates(store, run_date)
+
+
+def export_tables(store: Store, output: str) -> None:
+    """Copy the stored tables to a folder as plain Parquet, for dashboards, reports or a new store.
+
+    Tables that the folder already holds are never overwritten; the job fails instead.
+    """
+    for table in STORED_TABLES:
+        store.read(table).write.parquet(table_path(output, table))

@@ -76,13 +76,15 @@ def sale_lines(files: DataFrame) -> DataFrame:
 
     files = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     files = files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
-    slots = {f"_{name}_slot": F.array_position("header", name).cast("int") - 1 for name in REGISTER_COLUMNS}
+    slots = F.transform(F.lit(list(REGISTER_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
     body = F.when(F.array_contains("header", "code_commune"), F.slice("records", 2, F.size("records")))
 
-    lines = computed_once(files, slots).select(*kept, *slots, F.posexplode(body).alias("offset", "record"))
-    lines = computed_once(lines, {"fields": _fields(F.col("record"))})
-    lines = computed_once(lines, {name: _unquote(F.get("fields", f"_{name}_slot")) for name in REGISTER_COLUMNS})
-    return lines.select(*kept, (F.col("offset") + 1).alias("line_no"), *REGISTER_COLUMNS)
+    lines = files.withColumn("slots", slots).select(*kept, "slots", F.posexplode(body).alias("offset", "record"))
+    lines = lines.withColumn("fields", _fields(F.col("record")))
+    wanted = F.transform("slots", lambda slot: F.get("fields", slot))
+    lines = computed_once(lines, {"picked": F.transform(wanted, _unquote)})
+    named = (f"picked[{place}] AS {name}" for place, name in enumerate(REGISTER_COLUMNS))
+    return lines.selectExpr(*kept, "offset + 1 AS line_no", *named)
 
 
 def _fields(record: Column) -> Column:

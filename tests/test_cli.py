@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from maisonry.cli import main
@@ -17,14 +19,14 @@ def test_downloaded_files_are_loaded_and_then_served_by_sql(spark, store, tmp_pa
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(2024, 2000)]
 
 
-def test_an_incremental_job_follows_the_landing_folder(store, sample):
+def test_a_followed_load_can_be_exported_and_reported_on(store, sample, tmp_path, capsys):
     main(["stream-yields", "--store", store.root, "--landing", sample, "--since", "2025-01-01"])
-    assert {day.year for (day,) in tuples(store.read(YIELDS), "date_obs")} == {2025}
-
+    months = tuples(store.read(YIELDS), "date_obs")
+    assert {day.year for (day,) in months} == {2025}
 
-def test_a_report_is_shown(spark, sample, capsys):
-    main(["report", "data_freshness", "--tables", sample])
-    assert "DVF 2025" in capsys.readouterr().out
+    main(["export-tables", "--store", store.root, "--output", f"{tmp_path}/export"])
+    main(["report", "data_freshness", "--tables", f"{tmp_path}/export"])
+    assert re.search(rf"OAT .*\|{len(months)} ", capsys.readouterr().out)
 
 
 def test_a_flag_that_the_job_does_not_take_is_refused():
