@@ -7,37 +7,29 @@ however long the chains are.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.operators.frames import join_on
-from maisonry.session import materialize
+from maisonry.operators.frames import Counted, join_on
 
-MAX_TASK_EDGES = 250_000
 
-
-def connected_components(
-    edges: DataFrame, keys: Sequence[str] = (), max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is an arbitrary one of its members.
 
-    ``edges`` has the two ends ``a`` and ``b``, and ``keys`` tells separate graphs apart. Graphs are
-    contracted until none has more than ``max_task_edges`` left; those remainders are labelled in memory.
+    ``edges`` has the two ends ``a`` and ``b``, and ``keys`` tells separate graphs apart. Graphs are contracted
+    until no edge is left, and the labels are then handed back down through the passes.
     """
-    edges = materialize(_simplify(edges, keys))
-    passes = []
-    while not edges.groupBy(*keys).count().where(F.col("count") > max_task_edges).isEmpty():
-        leaders = materialize(_choose_leaders(edges, keys, seed=len(passes)))
-        passes.append(leaders)
-        edges = materialize(_simplify(_relabel(_relabel(edges, "a", leaders, keys), "b", leaders, keys), keys))
-
-    schema = edges.select(*keys, F.col("a").alias("node"), F.col("a").alias("component")).schema
-    labels = edges.groupBy(*keys).applyInPandas(lambda graph: _label_remainder(graph, keys), schema)
+    remaining, passes = Counted.of(_simplify(edges, keys)), []
+    while remaining.count or not passes:
+        passes.append(Counted.of(_choose_leaders(remaining.rows, keys, seed=len(passes))))
+        leaders = passes[-1].as_lookup()
+        contracted = _relabel(_relabel(remaining.rows, "a", leaders, keys), "b", leaders, keys)
+        remaining = Counted.of(_simplify(contracted, keys))
+
+    labels = passes.pop()
     for leaders in reversed(passes):
-        labels = _relabel(leaders, "component", materialize(labels), keys)
-    return materialize(labels)
+        labels = Counted.of(_relabel(leaders.rows, "component", labels.as_lookup(), keys))
+    return labels.rows
 
 
 def _simplify(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,15 +50,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, keys: Sequence[str
     lookup = labels.select(*keys, F.col("node").alias(column), F.col("component").alias("_label"))
     labelled = join_on(rows, lookup, [*keys, column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_remainder(graph: pd.DataFrame, keys: Sequence[str]) -> pd.DataFrame:
-    """Hook each edge's greater root under its lesser, and flatten the trees, until no edge joins two."""
-    ends, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]))
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({**{key: graph[key].iloc[0] for key in keys}, "node": nodes, "component": nodes[root]})

@@ -1,9 +1,10 @@
 """Recurring DataFrame idioms: joins, top-k and control over where work is done."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.columns import ColumnOrName, all_of
@@ -11,6 +12,28 @@ from maisonry.session import materialize
 
 # For rows of a few short columns, this keeps a broadcast under about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+# Fewer narrow rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 200_000
+
+
+@dataclass(frozen=True)
+class Counted:
+    """A scratch table of narrow rows and its size, which lets each step of a loop be planned for what is left."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Counted":
+        """Compute ``rows`` once, counting them on the way."""
+        written = Observation()
+        table = materialize(rows.observe(written, F.count("*").alias("rows")))
+        count = written.get["rows"]
+        return cls(table.coalesce(1 + count // _ROWS_PER_TASK), count)
+
+    def as_lookup(self, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+        """The table for one side of a join: broadcast if it is small, else left to a shuffle."""
+        return F.broadcast(self.rows) if self.count <= max_rows else self.rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,8 +54,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup table and count it: broadcast it if it is small, else leave it to a shuffle."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return Counted.of(rows).as_lookup(max_rows)
 
 
 def top_k(

@@ -53,11 +53,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="maisonry-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{tempfile.gettempdir()}"
     return f"{folder.rstrip('/')}/maisonry-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_uri(spark: SparkSession, purpose: str) -> str:
+    """A new scratch path as a full URI, for tasks that write files of their own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, purpose))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 

@@ -125,15 +125,14 @@ def test_sliced_history_equals_one_window(spark, settings):
     assert tuples(found, *expected.columns) == tuples(expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [60, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, max_task_edges):
+def test_components_follow_long_chains_and_hubs(spark):
     names = [f"n{n}" for n in random.Random(3).sample(range(1000), 500)]
     chain, star, pair = names[:200], names[200:498], names[498:]
     edges = [(1, *ends) for ends in [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]]
     edges.append((2, chain[0], star[0]))
 
     found = defaultdict(set)
-    labels = connected_components(frame(spark, "g int, a string, b string", edges), ["g"], max_task_edges)
+    labels = connected_components(frame(spark, "g int, a string, b string", edges), ["g"])
     for graph, node, component in tuples(labels, "g", "node", "component"):
         found[graph, component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, pair, [chain[0], star[0]]]))
