@@ -1,14 +1,15 @@
 """Near-duplicate detection with MinHash and tensored banding (Andoni and Indyk, 2006).
 
 Documents with the same shingle set become one *node*. Nodes that share a table key are candidates, and every link
-is confirmed on the full sets. A bucket is never expanded into all its pairs, and never capped. Instead its members
-are compared with a few *pivots*, the nodes that agree most with others, which settles a group of copies at once.
-The pivots then leave, and so does every member that provably has no link left to make: its bucket lies in one
-component, or too few of its shingles occur in other components. This repeats until no bucket is left.
+is confirmed on the full sets. A bucket is never expanded into all its pairs, and never capped. Its members are
+compared with one *pivot*, the node that agrees most with others, which settles a pair or a group of copies at once.
+
+The candidates that might still link two components get an exact search. They meet again in buckets of their rarest
+shingles (the prefix and position filters of Xiao et al., 2008), which tells apart documents that merely share a
+passage. Those buckets lose a few pivots at a time, until none holds two components that could be linked.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.llm.batches import by_bytes, id_and_text, longer_ngrams
+from maisonry.llm.batches import by_bytes, id_and_text, longer_ngrams, offsets_of
 from maisonry.llm.shards import Shards, as_keys, tally
 from maisonry.llm.shingles import TensoredBands, digests, shingle_sets
 from maisonry.operators.components import connected_components
@@ -25,9 +26,8 @@ from maisonry.session import materialize
 
 _BATCH_BYTES = 4 << 20
 _SHINGLES_PER_CELL = 2_000_000
-_PIVOT_GROWTH = 32
-# Up to this many, Spark picks a bucket's pivots in each task, before the shuffle.
-_MAX_PIVOTS = 1000
+# Pivots per bucket and pass of the exact search. Up to 1,000, Spark picks them in each task, before the shuffle.
+_FIRST_PIVOTS, _LATER_PIVOTS = 8, 1000
 
 
 def near_duplicate_groups(
@@ -54,8 +54,8 @@ def near_duplicate_groups(
     firsts = top_k(signed.where("n_shingles > 0"), ["digest"], ["doc_id"], 1).drop("place")
     nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
-    members = Counted.of(_bucket_members(nodes))
-    labels = _Linker(_texts_of(members.rows, nodes, texts, words), words, percent).components(members)
+    members = Counted.of(_bucket_members(nodes)).rows
+    labels = _Linker(_texts_of(members, nodes, texts, words), words, percent).components(members)
 
     labelled = nodes.join(labels, "node", "left").select("digest", "doc_id", F.coalesce("component", "node").alias("c"))
     smallest = labelled.groupBy("c").agg(F.min("doc_id").alias("smallest"))
@@ -87,11 +87,11 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     halves = nodes.select("node", "n_shingles", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     agreeing = join_on(halves, shared, ["half"]).groupBy("node", "n_shingles").agg(
-        F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("agreement")
+        F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("priority")
     )
     firsts = materialize(agreeing.where(F.size("halves") > 1)).selectExpr("*", "posexplode(halves) AS (at, first)")
     pairs = firsts.selectExpr("*", "explode(slice(halves, at + 2, size(halves))) AS second")
-    keys = pairs.selectExpr("xxhash64(first, second) AS bucket", "node", "n_shingles", "agreement")
+    keys = pairs.selectExpr("xxhash64(first, second) AS bucket", "node", "n_shingles", "priority")
 
     rosters = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
     buckets = rosters.where("size > 1").groupBy("roster", "size").agg(F.min("bucket").alias("bucket"))
@@ -110,30 +110,38 @@ def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int
     return materialize(texts.join(broadcast_if_small(wanted), "doc_id").mapInArrow(matching, "node long, text string"))
 
 
-@dataclass(frozen=True)
 class _Linker:
-    """Works through buckets. A member's ``reach`` is the size of the largest set that it can still be linked to."""
+    """Gathers links. A bucket member's ``reach`` is the size of the largest set that it can be linked to there."""
 
-    texts: DataFrame
-    words: int
-    percent: int
+    def __init__(self, texts: DataFrame, words: int, percent: int):
+        self.texts, self.words, self.percent = texts, words, percent
+        self.links: list[DataFrame] = []
+        self.labels: DataFrame | None = None
 
-    def components(self, members: Counted) -> DataFrame:
+    def components(self, members: DataFrame) -> DataFrame:
         """The ``component`` of every ``node`` that has a link."""
-        rows = members.rows.selectExpr("*", "node AS component", f"n_shingles * 100 DIV {self.percent} AS reach")
-        links, width = [], 1
-        while True:
-            pivots = Counted.of(top_k(rows, ["bucket"], [F.desc("agreement"), F.desc("node")], width)).as_lookup()
-            links.append(Counted.of(self._confirmed(_pairs(rows, pivots))))
-            if links[-1].count or len(links) == 1:
-                labels = broadcast_if_small(connected_components(union_all(found.rows for found in links)))
-            rest = rows.join(pivots, ["bucket", "node"], "left_anti").drop("component").join(labels, "node", "left")
-            members = _still_open(rest.withColumn("component", F.coalesce("component", "node")))
-            if members.count:
-                members = _still_open(members.rows.drop("reach").join(self._reaches(members.rows), "node"))
-            if not members.count:
-                return labels
-            rows, width = members.rows, min(width * _PIVOT_GROWTH, _MAX_PIVOTS)
+        unlinked = members.selectExpr("*", "node AS component", f"n_shingles * 100 DIV {self.percent} AS reach")
+        candidates = self._without_pivots(unlinked, 1).select("node").distinct()
+        undecided, pivots = _still_open(self._prefix_members(candidates)), _FIRST_PIVOTS
+        while undecided.count:
+            undecided, pivots = _still_open(self._labelled(self._without_pivots(undecided.rows, pivots))), _LATER_PIVOTS
+        return self.labels.drop("size")
+
+    def _without_pivots(self, members: DataFrame, count: int) -> DataFrame:
+        """Compare each bucket's first members with all its others, and return those others."""
+        pivots = broadcast_if_small(top_k(members, ["bucket"], [F.desc("priority"), F.desc("node")], count))
+        found = Counted.of(self._confirmed(_pairs(members, pivots)))
+        if found.count or self.labels is None:
+            self.links.append(found.rows)
+            labels = connected_components(union_all(self.links))
+            sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+            self.labels = broadcast_if_small(join_on(labels, sizes, ["component"]))
+        return members.join(pivots, ["bucket", "node"], "left_anti")
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """Bring ``component`` up to date. Small ones go first, so that a few strays never keep a crowd waiting."""
+        current = {"component": F.coalesce("component", "node"), "priority": -F.coalesce("size", F.lit(1))}
+        return rows.drop("component").join(self.labels, "node", "left").withColumns(current).drop("size")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are links. They are compared in cells of bounded size, which get each text once."""
@@ -145,25 +153,23 @@ class _Linker:
         shards = Shards(self.texts.join(broadcast_if_small(needed), "node"), cells)
         return shards.apply_with(pairs, lambda texts, cell: _similar(cell, texts, words, percent), "a long, b long")
 
-    def _reaches(self, members: DataFrame) -> DataFrame:
-        """The reach of the nodes that have any. A link needs common shingles, which must occur in another component."""
+    def _prefix_members(self, nodes: DataFrame) -> DataFrame:
+        """Put each node into a bucket for every shingle that could be the rarest one behind a new link."""
         words, percent = self.words, self.percent
-        texts = self.texts.join(broadcast_if_small(members.select("node", "component").distinct()), "node")
-        counts = Shards.of(texts, _BATCH_BYTES).apply_with_totals(
+        texts = self.texts.join(broadcast_if_small(self._labelled(nodes)), "node")
+        members = Shards.of(texts, _BATCH_BYTES).apply_with_totals(
             lambda shard: tally(_shingle_keys(shard, words)[0].ravel()),
-            lambda shard, totals: _count_foreign(shard, totals, words),
-            "node long, n_shingles long, foreign long",
+            lambda shard, totals: _prefixes(shard, totals, words, percent),
+            "bucket long, node long, component long, n_shingles long, reach long",
         )
-        linkable = counts.where(F.col("foreign") * 100 >= F.col("n_shingles") * percent)
-        reach = f"`foreign` * {100 + percent} DIV {percent} - n_shingles AS reach"
-        return broadcast_if_small(linkable.selectExpr("node", reach).distinct())
+        return Counted.of(members.withColumn("priority", F.col("reach") - F.col("n_shingles"))).rows
 
 
 def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """Each pivot ``a`` with the members ``b`` ranked after it, where a link is possible and would add something."""
     a, b = (rows.select("bucket", F.struct("*").alias(name)) for rows, name in ((pivots, "a"), (members, "b")))
     useful = b.join(a, "bucket").where(
-        "(a.agreement, a.node) > (b.agreement, b.node) AND a.component != b.component"
+        "(a.priority, a.node) > (b.priority, b.node) AND a.component != b.component"
         " AND a.n_shingles <= b.reach AND b.n_shingles <= a.reach"
     )
     return useful.selectExpr("a.node AS a", "b.node AS b", "a.n_shingles + b.n_shingles AS shingles").distinct()
@@ -201,8 +207,22 @@ def _shingle_keys(shard: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     return as_keys(np.stack([shingles, longer_ngrams(shingles, components)])), sizes
 
 
-def _count_foreign(shard: pa.Table, totals: np.ndarray, words: int) -> pa.Table:
+def _prefixes(shard: pa.Table, totals: np.ndarray, words: int, percent: int) -> pa.Table:
+    """Order each node's shingles that other components have, rarest first. From one on, only the rest can be common."""
     keys, sizes = _shingle_keys(shard, words)
     everywhere, within = totals[np.unique(keys, return_inverse=True)[1]]
-    foreign = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[everywhere != within], minlength=len(sizes))
-    return pa.table({"node": shard["node"], "n_shingles": sizes, "foreign": foreign})
+    foreign = everywhere != within
+    shingle, row = keys[0][foreign].view(np.int64), np.repeat(np.arange(len(sizes)), sizes)[foreign]
+    shingle = shingle[np.lexsort((shingle, everywhere[foreign], row))]
+    rest = offsets_of(np.bincount(row, minlength=len(sizes)))[row + 1] - np.arange(len(row))
+    enough = 100 * rest >= percent * sizes[row]
+    row = row[enough]
+    return pa.table(
+        {
+            "bucket": shingle[enough],
+            "node": shard["node"].take(row),
+            "component": shard["component"].take(row),
+            "n_shingles": sizes[row],
+            "reach": rest[enough] * (100 + percent) // percent - sizes[row],
+        }
+    )
