@@ -5,26 +5,21 @@ partitions' totals then give every document its offset in one corpus-wide stream
 where that stream crosses a window. Nothing is sorted, and no token is shuffled until sequences are assembled.
 """
 
-import os
 from collections.abc import Iterator
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from maisonry.llm.batches import by_bytes, cut_bytes, flat_bytes, id_and_text, offsets_of, ranges, run_starts
+from maisonry.llm.batches import by_bytes, cut_bytes, flat_bytes, id_and_text, offsets_of, ranges
+from maisonry.llm.encoder import Encoder
 from maisonry.operators.frames import MAX_BROADCAST_ROWS
 from maisonry.session import changed_settings, materialize
 
 _ID_BYTES = 4
 _BATCH_BYTES = 8 << 20
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def pack_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -42,9 +37,9 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id
     if length < 1:
         raise ValueError(f"length must be positive, got {length}")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_file))
     tokenised = id_and_text(docs).mapInArrow(
-        lambda batches: _tokenise(batches, definition.value, end_id),
+        lambda batches: _tokenise(batches, encoder.value, end_id),
         "doc_id long, part int, local_offset long, doc_tokens long, ids binary",
     )
     with changed_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
@@ -100,12 +95,10 @@ def _part_offsets(tokenised: DataFrame) -> DataFrame:
     return F.broadcast(table) if len(offsets) <= MAX_BROADCAST_ROWS else table
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, done = None, 0
+def _tokenise(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
+    done = 0
     for batch in by_bytes(batches, _BATCH_BYTES):
-        tokenizer = tokenizer or _load(definition)
-        ids, offsets = _encode(tokenizer, batch["text"])
+        ids, offsets = encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {
@@ -117,40 +110,3 @@ def _tokenise(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -
             }
         )
         done += offsets[-1]
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the offset of each text. Each distinct word is tokenised once."""
-    data, offsets = flat_bytes(texts)
-    cuts = np.sort(np.concatenate([offsets, _word_starts(tokenizer, data)]))
-    cuts = cuts[run_starts(cuts)]
-    words = cut_bytes(data, cuts).dictionary_encode()
-    distinct, word = words.dictionary.cast(pa.large_string()).to_numpy(False).tolist(), words.indices.to_numpy()
-
-    groups = (distinct[low : low + 1024] for low in range(0, len(distinct), 1024))
-    ids = [found.ids for group in groups for found in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())
-    return flat[ranges(offsets_of(sizes)[word], sizes[word])], offsets_of(sizes[word])[np.searchsorted(cuts, offsets)]
-
-
-def _word_starts(tokenizer: Tokenizer, data: np.ndarray) -> np.ndarray:
-    """Places where a text can be cut without changing its tokens; none for a tokenizer of an unknown kind.
-
-    The byte-level splitter always starts a new word at a space that anything but white space follows.
-    """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    takes_spaces = any(" " in token.content or token.lstrip or token.rstrip or token.single_word for token in added)
-    if not is_plain or takes_spaces or tokenizer.normalizer is not None:
-        return np.zeros(0, np.int64)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    following = data[spaces + 1]
-    return spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from maisonry.llm.packing import _encode, assemble_sequences, pack_pieces
+from maisonry.llm.encoder import Encoder
+from maisonry.llm.packing import assemble_sequences, pack_pieces
 from maisonry.llm.queries import PACKING_TOKENIZER, packed_pieces, vocabulary_file
 from tests.llm.corpus import documents, odd_rows, sample_rows
 from tests.support import records, tuples
@@ -23,14 +24,20 @@ def tokenizer():
     return Tokenizer.from_file(vocabulary_file(PACKING_TOKENIZER))
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(vocabulary_file(PACKING_TOKENIZER))
+
+
 def ids_of(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
-def test_tokenising_word_by_word_changes_no_id(tokenizer, texts):
-    ids, offsets = _encode(tokenizer, pa.array(texts))
+def test_tokenising_word_by_word_changes_no_id(tokenizer, encoder, texts):
+    assert encoder.token_bytes is not None
+    ids, offsets = encoder.encode(pa.array(texts))
     assert [[*part.tolist(), 1] for part in np.split(ids, offsets[1:-1])] == [ids_of(tokenizer, t) for t in texts]
 
 
