@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import month_start, months_apart
-from maisonry.operators.quantiles import exact_quantiles, tally
+from maisonry.operators.quantiles import exact_quantiles
 from maisonry.prices.cleaning import assess_lines, line_department
 from maisonry.prices.statistics import COMMUNE_YEAR, MIN_SALES, median_prices
 from maisonry.prices.stored import current_prices
@@ -59,7 +59,7 @@ def run_log_summary(log: DataFrame) -> DataFrame:
     """The health of each job and source: runs, what the successful ones loaded, and the latest outcome."""
     keys = ["dag_id", "source"]
     succeeded = F.col("status") == SUCCESS
-    durations = exact_quantiles(tally(log.where(succeeded), keys, "duration_s"), keys, {"median_duration_s": 0.5})
+    durations = exact_quantiles(log.where(succeeded), keys, "duration_s", {"median_duration_s": 0.5})
     runs = log.groupBy(*keys).agg(
         F.count("*").alias("n_runs"),
         F.count_if(succeeded).alias("n_success"),

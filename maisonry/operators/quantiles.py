@@ -1,85 +1,93 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``median`` and ``percentile`` hold all the distinct values of a group in one task's memory. Here a
-group is first reduced to a histogram of narrow bins. Running counts show which bins hold the wanted ranks,
-and only those bins' values, about a thousandth of a large group, are ever sorted together.
+Spark's ``percentile`` holds all the distinct values of a group in one task's memory. So each wanted rank first gets
+a *bracket*, a range of values known to hold it, and a bracket is cut into bins and narrowed until few values are
+left in it. Values outside their group's brackets are then moved onto a bracket's bound. That changes no wanted
+rank, and leaves every group a bounded number of distinct values, however tightly they were packed.
+
+Narrowing shuffles only counts. The values are shuffled once, after each task has tallied its own.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.numbers import summable_parts
+from maisonry.operators.frames import Counted, broadcast_if_small, join_on, union_all
+from maisonry.session import materialize
 
-# Bins are 0.1% wide, so their number follows the logarithm of the value range and not the row count.
-_BIN = "coalesce(floor(signum(value) * log1p(abs(value)) * 1024), 0)"
-
-
-def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count the ``copies`` of each distinct non-null ``value`` per key."""
-    values = rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL")
-    return values.groupBy(*keys, "value").agg(F.expr("count(*) AS copies"))
+MAX_BRACKET_VALUES = 4096
+_BINS = 1024
 
 
 def exact_quantiles(
-    tallies: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    value: str,
     fractions: Mapping[str, float],
     min_count: int = 1,
     groups: Column | None = None,
 ) -> DataFrame:
-    """Per group of at least ``min_count`` values: ``n``, ``mean`` and a column for each named fraction.
+    """Per group of at least ``min_count`` non-null values: ``n``, ``mean`` and a column for each named fraction.
 
-    ``tallies`` comes from :func:`tally`. Quantiles interpolate linearly between the two closest ranks.
+    Values must be finite. Quantiles interpolate linearly between the two closest ranks.
 
     Each key is a group, unless ``groups`` is given: an array of structs, computed from the keys, that lists
-    the groups a key counts towards. Roll-ups and sliding spans then multiply the histogram, not the values.
+    the groups a key counts towards, as in roll-ups and sliding spans.
     """
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"need one or more fractions from 0 to 1, got {fractions}")
-    ranks = {name: f"((n - 1) * {float(fraction)}D)" for name, fraction in fractions.items()}
-
-    # The histogram and the later look-up share this one shuffle. Its keys are never null, so that the join
-    # between the two neither loses null groups nor adds a filter that would set them apart.
-    binned = tallies.selectExpr(f"struct({', '.join(keys)}) AS _key", "value", "copies")
-    binned = binned.repartition(F.expr(_BIN), "_key").withColumn("_bin", F.expr(_BIN))
-
-    histogram = _histogram(binned, F.array("_key") if groups is None else groups)
-    group = [name for name in histogram.columns if not name.startswith("_")]
-    holds_a_rank = " OR ".join(f"_below <= ceil({rank}) AND floor({rank}) < _through" for rank in ranks.values())
-    wanted_bins = _with_running_counts(histogram, group).where(f"n >= {min_count} AND ({holds_a_rank})")
-
-    candidates = binned.join(wanted_bins.hint("shuffle_hash"), ["_bin", "_key"]).repartition(*group)
-    in_bin = f"PARTITION BY {', '.join(group)}, _bin ORDER BY value ROWS UNBOUNDED PRECEDING"
-    ranked = candidates.selectExpr("*", f"_below + sum(copies) OVER ({in_bin}) AS _next_rank")
-    results = {"n": "max(n)", "mean": "max(mean)"} | {name: _value_at(rank) for name, rank in ranks.items()}
-    return ranked.groupBy(*group).agg(*(F.expr(f"{result} AS {name}") for name, result in results.items()))
-
-
-def _histogram(binned: DataFrame, groups: Column) -> DataFrame:
-    """The count and the sum of each key's bins, once for every group that the key counts towards."""
-    totals = ("sum(copies) AS _count", "sum(coarse * copies) AS _coarse_sum", "sum(fine * copies) AS _fine_sum")
-    parts = dict(zip(("coarse", "fine"), summable_parts("value")))
-    bins = binned.withColumns(parts).groupBy("_bin", "_key").agg(*map(F.expr, totals))
-    return bins.selectExpr("*", "_key.*").select(F.inline(groups), *bins.columns)
-
-
-def _with_running_counts(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the group's ``n`` and ``mean``, and how many of its values lie below and through each bin."""
-    by_bin = f"PARTITION BY {', '.join(group)} ORDER BY _bin RANGE BETWEEN UNBOUNDED PRECEDING"
-    whole = f"OVER ({by_bin} AND UNBOUNDED FOLLOWING)"
-    return histogram.selectExpr(
-        "*",
-        f"coalesce(sum(_count) OVER ({by_bin} AND 1 PRECEDING), 0) AS _below",
-        f"sum(_count) OVER ({by_bin} AND CURRENT ROW) AS _through",
-        f"sum(_count) {whole} AS n",
-        f"(sum(_coarse_sum) {whole} + sum(_fine_sum) {whole}) / sum(_count) {whole} AS mean",
+    wanted = list(map(float, fractions.values()))
+    values = materialize(rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL"))
+    if groups is not None:
+        values = values.select(F.inline(groups), "value")
+    group = values.columns[:-1]
+
+    coarse, fine = summable_parts("value")
+    summary = with_few_values(values, group, wanted).groupBy(*group).agg(
+        F.count("*").alias("n"),
+        ((F.sum(coarse) + F.sum(fine)) / F.count("*")).alias("mean"),
+        F.percentile("moved", wanted).alias("found"),
     )
+    found = (f"found[{place}] AS {name}" for place, name in enumerate(fractions))
+    return summary.where(F.col("n") >= min_count).selectExpr(*group, "n", "mean", *found)
+
+
+def with_few_values(values: DataFrame, group: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Add ``moved``, which has the same quantiles as ``value`` at these fractions, but few distinct values."""
+    ranks = [f"{side}((n - 1) * {fraction}D)" for fraction in fractions for side in ("floor", "ceil")]
+    ranges = values.groupBy(*group).agg(*_extent()).where(_is_wide())
+    wide = Counted.of(ranges.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (slot, rank)"))
+    if not wide.count:
+        return values.withColumn("moved", F.col("value"))
+
+    narrow = []
+    while wide.count:
+        brackets = Counted.of(_narrowed(values, wide.as_lookup(), group)).rows
+        narrow.append(brackets.where(~_is_wide()))
+        wide = Counted.of(brackets.where(_is_wide()))
+
+    slots = range(len(ranks))
+    bounds = (F.expr(f"max(if(slot = {n}, {end}, NULL)) AS _{end}{n}") for n in slots for end in ("low", "high"))
+    bounded = join_on(values, broadcast_if_small(union_all(narrow).groupBy(*group).agg(*bounds)), group, "left")
+    nearest_below = ", ".join(f"if(value >= _low{n}, least(value, _high{n}), NULL)" for n in slots)
+    lowest = ", ".join(f"_low{n}" for n in slots)
+    return bounded.selectExpr(*values.columns, f"coalesce(greatest({nearest_below}), least({lowest}), value) AS moved")
+
+
+def _extent() -> list[Column]:
+    return [F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _is_wide() -> Column:
+    return F.expr(f"n > {MAX_BRACKET_VALUES} AND low < high")
 
 
-def _value_at(rank: str) -> str:
-    """The aggregate for the value at a zero-based, possibly fractional, rank."""
-    low, high = (f"min(if(_next_rank > {nearest}({rank}), value, NULL))" for nearest in ("floor", "ceil"))
-    share = f"max({rank} % 1)"
-    return f"if({low} = {high}, {low}, (1 - {share}) * {low} + {share} * {high})"
+def _narrowed(values: DataFrame, brackets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace each bracket by the bin that holds its rank, which is counted from the bracket's first value."""
+    inside = join_on(values, brackets, group).where("value BETWEEN low AND high")
+    number = F.expr(f"if(value = high, {_BINS + 1}, floor((value - low) / (high - low) * {_BINS})) AS bin")
+    bins = inside.groupBy(*group, "slot", "rank", number).agg(*_extent())
+    below = F.sum("n").over(Window.partitionBy(*group, "slot").orderBy("bin")) - F.col("n")
+    return bins.withColumn("rank", F.col("rank") - below).where("rank >= 0 AND rank < n")

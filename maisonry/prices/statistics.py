@@ -9,7 +9,7 @@ from maisonry.functions.dates import month_start
 from maisonry.functions.geo import is_located
 from maisonry.functions.numbers import round_float
 from maisonry.operators.frames import broadcast_if_small, join_on
-from maisonry.operators.quantiles import exact_quantiles, tally
+from maisonry.operators.quantiles import exact_quantiles
 from maisonry.prices.cleaning import line_department
 from maisonry.session import materialize
 
@@ -25,13 +25,13 @@ def median_prices(
     sales: DataFrame, keys: Sequence[str], min_count: int = 1, groups: Column | None = None
 ) -> DataFrame:
     """``nb_transactions`` and the unrounded ``prix_m2_median`` per key, or per group that it lists."""
-    medians = exact_quantiles(tally(sales, keys, "prix_m2"), keys, _MEDIAN, min_count, groups)
+    medians = exact_quantiles(sales, keys, "prix_m2", _MEDIAN, min_count, groups)
     return medians.withColumnRenamed("n", "nb_transactions").drop("mean")
 
 
 def price_stats(sales: DataFrame, keys: Sequence[str] = COMMUNE_YEAR, min_count: int = MIN_SALES) -> DataFrame:
     """The figures of the stored price table: mean and median to the cent, and the number of sales."""
-    return exact_quantiles(tally(sales, keys, "prix_m2"), keys, _MEDIAN, min_count).select(
+    return exact_quantiles(sales, keys, "prix_m2", _MEDIAN, min_count).select(
         *keys,
         round_float("mean", 10, 2).alias("prix_m2_moyen"),
         round_float("prix_m2_median", 10, 2).alias("prix_m2_median"),
@@ -66,23 +66,14 @@ def price_rollup(sales: DataFrame, communes: DataFrame) -> DataFrame:
 
     levels = F.array(level("departement", "region", "departement"), level("region", "region"), level("country"))
     keys = ["region", "departement", "annee", "type_bien"]
-    tallies = tally(sales, COMMUNE_YEAR, "prix_m2")
     places = communes.select("code_insee", "region", "departement")
+    placed = materialize(sales.select(*COMMUNE_YEAR, "prix_m2").join(places, "code_insee"))
 
-    medians = exact_quantiles(tallies.join(places, "code_insee"), keys, _MEDIAN, groups=levels).drop("n", "mean")
-    totals = (
-        tallies.groupBy(*COMMUNE_YEAR)
-        .agg(F.sum("copies").alias("sales"), F.sum(F.col("value") * F.col("copies")).alias("total"))
-        .join(places, "code_insee")
-        .select(F.inline(levels), "sales", "total")
-        .groupBy("geo_level", *keys)
-        .agg(
-            F.sum("sales").alias("nb_transactions"),
-            F.count("*").alias("nb_communes"),
-            (F.sum("total") / F.sum("sales")).alias("prix_m2_moyen"),
-        )
+    figures = exact_quantiles(placed, keys, "prix_m2", _MEDIAN, groups=levels)
+    selling = placed.drop("prix_m2").distinct().select(F.inline(levels)).groupBy("geo_level", *keys).count()
+    return join_on(figures, selling, ["geo_level", *keys]).selectExpr(
+        "geo_level", *keys, "n AS nb_transactions", "count AS nb_communes", "mean AS prix_m2_moyen", "prix_m2_median"
     )
-    return join_on(totals, medians, ["geo_level", *keys])
 
 
 def rolling_median_prices(sales: DataFrame, months: int = 12, min_count: int = MIN_SALES) -> DataFrame:
@@ -131,8 +122,7 @@ def price_histogram(sales: DataFrame, band_width: int = 500) -> DataFrame:
 
 def price_outliers(sales: DataFrame, min_count: int = 10, reach: float = 1.5) -> DataFrame:
     """Sales more than ``reach`` interquartile ranges outside the quartiles of their commune, year and type."""
-    tallies = tally(sales, COMMUNE_YEAR, "prix_m2")
-    quartiles = exact_quantiles(tallies, COMMUNE_YEAR, {"q1": 0.25, "q3": 0.75}, min_count).drop("n", "mean")
+    quartiles = exact_quantiles(sales, COMMUNE_YEAR, "prix_m2", {"q1": 0.25, "q3": 0.75}, min_count).drop("n", "mean")
     price, q1, q3 = F.col("prix_m2"), F.col("q1"), F.col("q3")
     side = F.when(price < q1 - reach * (q3 - q1), "low").when(price > q3 + reach * (q3 - q1), "high")
     return (

@@ -16,7 +16,7 @@ from maisonry.operators.components import connected_components
 from maisonry.operators.constraints import conform, with_verdict
 from maisonry.operators.history import slice_history, with_neighbours
 from maisonry.operators.merge import resolve_batch, upsert
-from maisonry.operators.quantiles import exact_quantiles, tally
+from maisonry.operators.quantiles import MAX_BRACKET_VALUES, exact_quantiles, with_few_values
 from maisonry.schemas import COMMUNES
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -72,9 +72,9 @@ def test_conform_gives_the_first_reason_and_fills_defaults(spark):
 def samples():
     draw = random.Random(1)
     return {
-        "spread": [draw.lognormvariate(8, 0.4) for _ in range(3000)],
-        "narrow": [2000 + draw.random() / 100 for _ in range(500)],
-        "tied": [draw.choice([1.0, 2.0, 2.0, 2.0, 9.0]) for _ in range(1000)],
+        "spread": [draw.lognormvariate(8, 0.4) for _ in range(30_000)],
+        "narrow": [2000 + draw.random() / 100 for _ in range(9000)] + [300.0, 1e9],
+        "tied": [draw.choice([1.0, 2.0, 2.0, 2.0, 9.0]) for _ in range(10_000)],
         "signed": [-1e12, -3.0, -0.0, 0.0, 1e-9, 4.0, 1e12],
         "pair": [1.0, 50_000.0],
         None: [7.5],
@@ -89,21 +89,29 @@ def test_exact_quantiles_match_numpy(spark, samples):
         | {name: float(np.quantile(values, fraction)) for name, fraction in fractions.items()}
         for k, values in samples.items()
     ]
-    assert_same_rows(records(exact_quantiles(tally(rows, ["k"], "x"), ["k"], fractions)), expected)
+    assert_same_rows(records(exact_quantiles(rows, ["k"], "x", fractions)), expected)
 
 
 def test_medians_and_means_are_exact_under_any_partitioning(spark, samples):
     values = samples["spread"]
     for partitions in (1, 7):
         rows = frame(spark, "k int, x double", [(1, x) for x in values]).repartition(partitions)
-        found = exact_quantiles(tally(rows, ["k"], "x"), ["k"], {"median": 0.5})
+        found = exact_quantiles(rows, ["k"], "x", {"median": 0.5})
         assert tuples(found, "mean", "median") == [(statistics.fmean(values), statistics.median(values))]
 
 
+def test_a_tightly_packed_group_leaves_any_task_few_of_its_values(spark):
+    packed = spark.range(0, 400_000, 1, 8).selectExpr("1 AS k", "if(id = 0, 50000, 3000 + id / 400000) AS value")
+    moved = with_few_values(packed, ["k"], [0.5])
+    assert moved.select("moved").distinct().count() <= MAX_BRACKET_VALUES
+    found = exact_quantiles(packed, ["k"], "value", {"median": 0.5})
+    assert tuples(found, "n", "median") == [(400_000, (3000.5 + (3000 + 200_001 / 400_000)) / 2)]
+
+
 def test_a_key_can_count_towards_several_groups(spark, samples):
     rows = frame(spark, "k string, x double", [(k, x) for k, values in samples.items() for x in values])
     groups = F.array(F.struct(F.col("k").alias("g")), F.struct(F.lit("all").alias("g")))
-    found = exact_quantiles(tally(rows, ["k"], "x"), ["k"], {"median": 0.5}, min_count=3, groups=groups)
+    found = exact_quantiles(rows, ["k"], "x", {"median": 0.5}, min_count=3, groups=groups)
     members = samples | {"all": [x for values in samples.values() for x in values]}
     assert dict(tuples(found, "g", "median")) == {g: statistics.median(v) for g, v in members.items() if len(v) >= 3}
 

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from maisonry.catalog import QUERIES
+from maisonry.operators import frames, quantiles
 from maisonry.operators.frames import broadcast_if_small, join_on, spread
+from maisonry.prices import statistics
+from maisonry.session import materialize
 
 
 @pytest.fixture
@@ -27,10 +30,17 @@ def nothing_is_small(settings):
 
 
 @pytest.mark.parametrize("name", ["department_prices_from_sales", "price_drift", "price_rollup", "price_map_cells"])
-def test_medians_read_the_register_once_and_gather_no_group(spark, data_dir, plan_of, nothing_is_small, name):
-    plan = plan_of(QUERIES[name](spark, str(data_dir / "sf0.001")))
+def test_medians_read_the_register_once_and_shuffle_its_prices_once(
+    spark, data_dir, plan_of, nothing_is_small, monkeypatch, name
+):
+    plans = []
+    for module in (frames, quantiles, statistics):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    plans.append(QUERIES[name](spark, str(data_dir / "sf0.001")))
+    plan = "".join(plan_of(rows) for rows in plans if rows.sparkSession is spark)
     assert len(re.findall(r"FileScan.*valeur_fonciere", plan)) == 1
-    assert not re.search("percentile|median\\(|collect_list|SinglePartition", plan)
+    assert re.findall(r"partial_percentile\((\w+)", plan) == ["moved"]
+    assert not re.search("Exchange.*(value|prix_m2)#|collect_list|SinglePartition", plan)
 
 
 def test_cleaning_is_a_pruned_and_filtered_scan(spark, data_dir, plan_of, nothing_is_small):
