@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maisonry.operators.frames import broadcast_if_small
 from maisonry.operators.history import slice_history, with_neighbours
 from maisonry.session import materialize
 from maisonry.sources.bond_yields import HISTORY_START, monthly_yields
@@ -31,8 +32,8 @@ def listing_coverage(pages: DataFrame, files: DataFrame) -> DataFrame:
 def file_revisions(files: DataFrame) -> DataFrame:
     """Count the lines kept, added and removed between successive downloads of each file.
 
-    Lines are compared as a multiset of their register columns, so order and quoting do not count. Only
-    digests and parsed lines are shuffled, never the files.
+    Lines are compared as a multiset of their register columns, so order and quoting do not count. Only files
+    that are part of a revision are parsed, and the lines of unchanged ones are merely counted.
     """
     fetches = register_files(files).where(F.isnotnull("content"))
     keys, order = ["path"], ["fetched_at", "file_id"]
@@ -43,20 +44,20 @@ def file_revisions(files: DataFrame) -> DataFrame:
         .selectExpr("file_id", "path", "previous_file_id", "digest = previous_digest AS same_bytes")
     )
 
-    # A fetch is the new side of its own revision and the old side of the next one.
-    sides = revisions.select(
-        F.col("file_id").alias("revision"), F.explode(F.array("file_id", "previous_file_id")).alias("file_id")
-    )
-    is_new = F.col("file_id") == F.col("revision")
+    # A fetch is the new side of its own revision and the old side of the next one. Of equal bytes, one side will do.
+    compared = F.when(F.col("same_bytes"), F.array("file_id")).otherwise(F.array("file_id", "previous_file_id"))
+    sides = revisions.select(F.col("file_id").alias("revision"), "same_bytes", F.explode(compared).alias("file_id"))
+    uses = sides.groupBy("file_id").agg(F.collect_list(F.struct("revision", "same_bytes")).alias("uses"))
+    lines = sale_lines(fetches.join(broadcast_if_small(uses), "file_id")).select("*", F.inline("uses"))
+
+    is_new, same = F.col("file_id") == F.col("revision"), F.col("same_bytes")
     now, before, kept = F.col("now"), F.col("before"), F.least("now", "before")
     counts = {"n_kept": kept, "n_added": now - kept, "n_removed": before - kept}
     changes = (
-        sale_lines(fetches)
-        .join(sides, "file_id")
-        .groupBy("revision", *REGISTER_COLUMNS)
-        .agg(F.count_if(is_new).alias("now"), F.count_if(~is_new).alias("before"))
+        lines.groupBy("revision", *(F.when(~same, F.col(name)) for name in REGISTER_COLUMNS))
+        .agg(F.count_if(is_new).alias("now"), F.count_if(~is_new | same).alias("before"))
         .groupBy(F.col("revision").alias("file_id"))
-        .agg(*(F.sum(lines).alias(name) for name, lines in counts.items()))
+        .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
     counted = revisions.join(changes, "file_id", "left").fillna(0, list(counts))
     return counted.select("file_id", "path", "previous_file_id", *counts, "same_bytes")

@@ -3,17 +3,18 @@
 It uses the filters of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection"
 (WWW 2008). With trigrams ordered rarest first, two similar texts must share one of their rarer trigrams, so
 the common ones, which would pair nearly everything with everything, need not be joined on. Every candidate
-is then scored on all of its trigrams.
+is then scored once, where it first meets, on all of its trigrams.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.functions.text import trigrams
-from maisonry.operators.frames import broadcast_if_small, computed_once, join_on
+from maisonry.operators.frames import Counted, broadcast_if_small, computed_once, join_on
 from maisonry.session import materialize
 
 _BITS_PER_CHARACTER = 21
+_QUERIES_PER_TASK = 20_000
 # Keeps rounding in the filters from losing a pair that lies right on the threshold.
 _SLACK = 1e-9
 
@@ -29,19 +30,20 @@ def similar_texts(queries: DataFrame, names: DataFrame, min_similarity: float) -
     frequencies = name_grams.groupBy("gram").agg(F.count("*").alias("frequency"))
     largest_name = name_grams.select(F.max("size")).scalar()
     query_grams = _grams(queries).where(F.col("size") * min_similarity - _SLACK <= largest_name)
-    # A few bytes of queries make much work, so they are dealt out to all cores whatever their size.
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    left = _index(_rarest_first(query_grams, frequencies).repartition(cores), min_similarity, "query")
+    # A few bytes of queries make much work, so they are dealt out by their number and not by their size.
+    ordered = Counted.of(_rarest_first(query_grams, frequencies))
+    tasks = max(queries.sparkSession.sparkContext.defaultParallelism, ordered.count // _QUERIES_PER_TASK)
+    left = _index(ordered.rows.repartition(tasks), min_similarity, "query")
     right = broadcast_if_small(_index(_rarest_first(name_grams, frequencies), min_similarity, "name"))
 
-    sizes, shared = F.size("query_grams") + F.size("name_grams"), F.col("shared")
+    sizes, shared = F.col("query_size") + F.col("name_size"), F.col("shared")
     needed = sizes * (min_similarity / (1 + min_similarity)) - _SLACK
-    candidates = left.join(right, "gram").where(F.least("query_remaining", "name_remaining") >= needed)
+    can_match = F.least(F.size("query_rest"), F.size("name_rest")) >= needed
+    candidates = left.join(right, "gram").where(can_match & ~F.arrays_overlap("query_rarer", "name_rarer"))
     return (
-        computed_once(candidates, {"shared": F.size(F.array_intersect("query_grams", "name_grams"))})
+        computed_once(candidates, {"shared": F.size(F.array_intersect("query_rest", "name_rest"))})
         .select("query", "name", (shared / (sizes - shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
-        .distinct()
     )
 
 
@@ -69,6 +71,6 @@ def _index(ordered: DataFrame, min_similarity: float, side: str) -> DataFrame:
     return (
         ordered.select("*", F.posexplode("grams").alias("offset", "gram"))
         .where(remaining >= min_similarity * F.size("grams") - _SLACK)
-        .select("gram", "text", "grams", remaining)
-        .toDF("gram", side, f"{side}_grams", f"{side}_remaining")
+        .selectExpr("gram", "text", "size(grams)", "slice(grams, 1, offset)", "slice(grams, offset + 1, size(grams))")
+        .toDF("gram", side, f"{side}_size", f"{side}_rarer", f"{side}_rest")
     )
