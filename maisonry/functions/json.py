@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from maisonry.functions.columns import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """Parse a whole JSON document as ``schema``; one that is cut, or followed by junk, gives null.
 
     ``from_json`` stops after the first value and keeps what it read before an error. Reaching a marker
-    placed behind the document shows that all of it was sound.
+    placed behind the document shows that all of it was sound. The marker is the document's own hash, which no
+    document can forge, and junk that reads as further members shows up among the envelope's keys.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"array<struct<document: {schema}, complete: boolean>>", _STRICT)
-    return F.get(F.filter(parsed, lambda envelope: envelope["complete"]), 0)["document"]
+    marker = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"marker":'), marker.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"array<struct<document: {schema}, marker: bigint>>", _STRICT)
+    is_alone = F.size(F.json_object_keys(wrapped)) == 2
+    return F.get(F.filter(parsed, lambda envelope: (envelope["marker"] == marker) & is_alone), 0)["document"]
 
 
 def parse_objects(text: ColumnOrName, fields: str, under: str | None = None) -> Column:

@@ -6,11 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.market import EXCLUDED_DEPARTMENTS
+from maisonry.market import EXCLUDED_DEPARTMENTS, normalise_departments
 from maisonry.operators.constraints import conform, violation, with_verdict
 from maisonry.places.identity import latest_details, place_identity
 from maisonry.plans.upserts import insert_missing, upsert_places
-from maisonry.prices.cleaning import normalise_departments
 from maisonry.schemas import COMMUNES, PRICES, Table
 from maisonry.session import materialize
 from maisonry.sources.gazetteer import incoming_communes
@@ -25,7 +24,7 @@ REJECTED_PLACES = Table(
         "departement": "string",
         "code_insee": "string",
         "nom": "string",
-        "population": "decimal(38,0)",
+        "population": "string",
         "longitude": "double",
         "latitude": "double",
         "verdict": "string",

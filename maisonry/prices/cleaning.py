@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from maisonry.functions.columns import ColumnOrName, any_of, as_column
 from maisonry.functions.numbers import parse_decimal
 from maisonry.functions.text import has_text, is_word, pad_department, strip_text, strip_to_null
-from maisonry.market import COVERED_DEPARTMENTS, EXCLUDED_DEPARTMENTS
+from maisonry.market import COVERED_DEPARTMENTS, EXCLUDED_DEPARTMENTS, normalise_departments
 from maisonry.operators.frames import computed_once
 
 PLAIN_SALE = "Vente"
@@ -36,11 +36,6 @@ def select_departments(rows: DataFrame, code: ColumnOrName, departments: Iterabl
     return rows.where(as_column(code).isin([name for name in asked if name not in EXCLUDED_DEPARTMENTS]))
 
 
-def normalise_departments(departments: Iterable[str]) -> list[str]:
-    """Department codes as the register writes them, from codes as people type them."""
-    return [str(code).strip().rjust(2, "0") for code in departments]
-
-
 def residential_sales(lines: DataFrame) -> DataFrame:
     """Keep plain sales of flats and houses in a named commune, and add ``code_insee`` and ``type_bien``."""
     return lines.where(_is_plain_sale() & _is_dwelling() & has_text("code_commune")).withColumns(_identity())

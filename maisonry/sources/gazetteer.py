@@ -15,7 +15,7 @@ _ENTRY = "code variant, nom variant, population variant, centre variant"
 def parse_places(payloads: DataFrame) -> DataFrame:
     """One row per object in a payload's array, numbered by position in ``entry_no``. Nothing is checked yet.
 
-    ``population`` is a wide decimal, so that an absurd figure can be told from a missing one.
+    ``population`` is a whole number as text, so that a figure too large for any type can be told from a missing one.
     """
     entries = payloads.select(
         "payload_id",
@@ -24,11 +24,13 @@ def parse_places(payloads: DataFrame) -> DataFrame:
         F.posexplode(parse_objects("payload", _ENTRY)).alias("offset", "entry"),
     ).where(F.isnotnull("entry"))
 
-    is_whole = json_number("entry.population") % 1 == 0
+    people = json_number("entry.population")
+    is_whole = (people % 1 == 0) | (F.abs(people) == float("inf"))
+    digits = F.coalesce(json_number("entry.population", "decimal(38,0)").cast("string"), people.cast("string"))
     fields = {
         "code": json_text("entry.code"),
         "nom": json_text("entry.nom"),
-        "population": F.when(is_whole, json_number("entry.population", "decimal(38,0)")),
+        "population": F.when(is_whole, digits),
         "longitude": json_number(F.try_variant_get("entry.centre", "$.coordinates[0]", "variant")),
         "latitude": json_number(F.try_variant_get("entry.centre", "$.coordinates[1]", "variant")),
     }

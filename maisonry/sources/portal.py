@@ -41,7 +41,7 @@ def target_year(pages: DataFrame, default: int = DEFAULT_YEAR) -> DataFrame:
     )
     modified = F.col("answer.last_modified")
     stated = F.regexp_extract(json_text(modified), r"\A[0-9]{4}", 0).try_cast("int") - 1
-    undated = F.isnotnull("answer") & modified.isNull()
+    undated = F.isnotnull("answer") & ~F.array_contains(F.json_object_keys("body"), "last_modified")
     year = F.coalesce(stated, F.when(undated, _UNDATED_CATALOGUE_YEAR), F.lit(default))
     basis = F.when(stated.isNotNull(), "catalog").when(undated, "missing").otherwise("default")
     return answers.select("page_id", "fetched_at", year.cast("smallint").alias("annee"), basis.alias("basis"))
