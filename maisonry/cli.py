@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maisonry import schemas
 from maisonry.catalog import QUERIES
-from maisonry.plans import bootstrap, places, prices, rates
+from maisonry.plans import bootstrap, migration, places, prices, rates, register
 from maisonry.session import build_session
 from maisonry.sources.sale_files import landed_files
 from maisonry.sources.tables import read_table, stream_table
@@ -22,6 +22,8 @@ _BATCH_JOBS = (
     bootstrap.seed_tables,
     bootstrap.first_load,
     bootstrap.export_tables,
+    migration.import_store,
+    register.build_register,
     places.load_places,
     places.validate_places,
     places.register_communes,
@@ -72,6 +74,7 @@ _OPTIONS = {
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
     "output": {"required": True},
+    "folder": {"required": True, "help": "folder of YEAR/communes/DEPT/CODE.csv files"},
 }
 
 
@@ -118,6 +121,8 @@ def _add_job(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--csv", action="store_true", help="the landing folder holds YEAR/communes/DEPT/CODE.csv")
     if "seeds" in parameters:
         command.add_argument("--seeds", help="folder of communes, rates and yields to start with")
+    if "tables" in parameters:
+        command.add_argument("--tables", required=True, help="folder of the six NAME.parquet tables to import")
     for name in (name for name in parameters if name in _OPTIONS):
         command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[name])
     command.set_defaults(run=_run_job, job=job)
@@ -129,8 +134,10 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
     for name in inspect.signature(given.job).parameters:
         if name == "seeds":
             values[name] = bootstrap.read_seeds(spark, given.seeds) if given.seeds else {}
+        elif name == "tables":
+            values[name] = {table.name: read_table(spark, given.tables, table) for table in schemas.STORED_TABLES}
         elif name == "sale_files" and getattr(given, "csv", False):
-            values[name] = landed_files(spark, given.landing, values.get("years"))
+            values[name] = landed_files(spark, given.landing, values.get("years"), values.get("departments"))
         elif name in _INPUTS:
             values[name] = read(spark, given.landing, _INPUTS[name])
     given.job(Store(spark, given.store, given.base), **values)

@@ -9,19 +9,25 @@ A series has one row per month, in ``ds``, with its value in ``y``. Its length i
 however many rows were averaged into it.
 """
 
+import logging
 from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from maisonry.session import materialize
+
+logger = logging.getLogger(__name__)
+
 CHANGEPOINTS = 10
 CHANGEPOINT_PRIOR_SCALE = 0.05
 INTERVAL_WIDTH = 0.8
 MIN_MONTHS = 12
 HORIZON = 6
+MAX_STEPS = 500
 
 # Changepoints lie in this first share of the history, so that the last slope rests on several months.
 _CHANGEPOINT_RANGE = 0.8
@@ -34,11 +40,11 @@ _NOISE_PRIOR = 0.5
 _DATING_ERROR_DAYS = 3
 _MIN_NOISE = 1e-4
 _TOLERANCE = 1e-9
-_MAX_STEPS = 500
 
 _FIT = (
     "level double, slope double, noise double, wander double, span_days double, "
-    "change_days array<int>, slope_changes array<double>"
+    "level_variance double, covariance double, slope_variance double, "
+    "change_days array<int>, slope_changes array<double>, settled boolean"
 )
 
 
@@ -49,6 +55,7 @@ def fit_trends(
     min_months: int = MIN_MONTHS,
     changepoints: int = CHANGEPOINTS,
     prior_scale: float = CHANGEPOINT_PRIOR_SCALE,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit every series of at least ``min_months``, and return one row for each.
 
@@ -56,13 +63,15 @@ def fit_trends(
     ``noise`` the standard deviation about the fit. ``wander`` is the variance per day of the regressor's
     share. ``change_days`` (since 1970) and ``slope_changes`` list the changepoints. Missing regressor values
     take the series' first known one; a series with none is fitted without.
+
+    A fit that is still moving after ``max_steps`` is returned with ``settled`` false, and a warning is logged.
     """
     if min_months < 2:
         raise ValueError(f"a trend needs at least 2 months, got {min_months}")
 
     @F.pandas_udf(_FIT)
     def fit(days: pd.Series, values: pd.Series, regressors: pd.Series) -> pd.DataFrame:
-        return _fit_batch(list(days), list(values), list(regressors), changepoints, prior_scale)
+        return _fit_batch(list(days), list(values), list(regressors), changepoints, prior_scale, max_steps)
 
     x = (F.col(regressor) if regressor else F.lit(None)).cast("double")
     point = F.struct(F.unix_date("ds").alias("day"), F.col("y").cast("double").alias("y"), x.alias("x"))
@@ -72,17 +81,20 @@ def fit_trends(
         (F.count(x) > 0).alias("uses_regressor"),
         F.sort_array(F.collect_list(point)).alias("points"),
     )
-    # Marked so that the optimizer does not fit a second time in order to push a later filter down.
-    fit_once = fit.asNondeterministic()("points.day", "points.y", "points.x")
-    fitted = gathered.where(F.col("n_months") >= min_months).withColumn("fit", fit_once)
-    return fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*")
+    fitted = gathered.where(f"n_months >= {min_months}").withColumn("fit", fit("points.day", "points.y", "points.x"))
+    fitted, progress = fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*"), Observation()
+    unsettled = F.when(~F.col("settled"), F.concat_ws(" ", *keys))
+    fitted = materialize(fitted.observe(progress, F.count(unsettled).alias("series"), F.min(unsettled).alias("first")))
+    if (found := progress.get).get("series"):
+        logger.warning("%s trends did not settle in %s steps, such as %s", found["series"], max_steps, found["first"])
+    return fitted
 
 
 def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float = INTERVAL_WIDTH) -> DataFrame:
     """Continue each fit, with its regressor held, for ``horizon`` months: ``point``, ``lower`` and ``upper``.
 
-    The interval allows for the noise, for the regressor wandering off as it has in the past, and for the drift
-    from slope changes as frequent and as large as the fitted ones.
+    The interval allows for the noise, for the error of the fitted line, for the regressor wandering off as it has
+    in the past, and for the drift from slope changes as frequent and as large as the fitted ones.
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1 month, got {horizon}")
@@ -93,7 +105,8 @@ def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float =
     total_change = F.aggregate("slope_changes", F.lit(0.0), lambda total, change: total + F.abs(change))
     changes = F.greatest(F.size("slope_changes"), F.lit(1))
     drift_variance = 2 * total_change**2 / (changes * F.col("span_days")) * days_ahead**3 / 3
-    variance = F.col("noise") ** 2 + F.col("wander") * days_ahead + drift_variance
+    per_day = 2 * F.col("covariance") + F.col("slope_variance") * days_ahead + F.col("wander")
+    variance = F.col("noise") ** 2 + F.col("level_variance") + per_day * days_ahead + drift_variance
     margin = NormalDist().inv_cdf((1 + width) / 2) * F.sqrt(variance)
     point = F.col("level") + F.col("slope") * days_ahead
     return months.withColumns({"point": point, "lower": point - margin, "upper": point + margin})
@@ -105,6 +118,7 @@ def _fit_batch(
     regressors: list[np.ndarray],
     changepoints: int,
     prior_scale: float,
+    max_steps: int,
 ) -> pd.DataFrame:
     """Fit on time scaled to [0, 1] and values scaled to [-1, 1], and report in the series' own units."""
     change_days = [_change_days(day, changepoints) for day in days]
@@ -114,7 +128,8 @@ def _fit_batch(
     targets = [value / scale for value, scale in zip(values, scales)]
     least_noise = np.maximum(_DATING_ERROR_DAYS * np.array([np.ptp(target) for target in targets]) / spans, _MIN_NOISE)
 
-    weights, variance = _posterior_mode(designs, targets, least_noise**2, prior_scale)
+    weights, variance, settled = _posterior_mode(designs, targets, least_noise**2, prior_scale, max_steps)
+    errors = np.stack(list(map(_line_covariance, designs, targets, weights, variance))) * scales[:, None, None] ** 2
     per_day = weights * (scales / spans)[:, None]
     changes = per_day[:, _FIRST_CHANGE:]
     regressor_steps = np.array([np.square(np.diff(design[:, _REGRESSOR])).sum() for design in designs])
@@ -125,12 +140,32 @@ def _fit_batch(
             "noise": scales * np.sqrt(variance),
             "wander": (scales * weights[:, _REGRESSOR]) ** 2 * regressor_steps / spans,
             "span_days": spans,
+            "level_variance": errors[:, 0, 0],
+            "covariance": errors[:, 0, 1] / spans,
+            "slope_variance": errors[:, 1, 1] / spans**2,
             "change_days": change_days,
             "slope_changes": [change[: len(day)] for change, day in zip(changes, change_days)],
+            "settled": settled,
         }
     )
 
 
+def _line_covariance(design: np.ndarray, target: np.ndarray, weights: np.ndarray, variance: float) -> np.ndarray:
+    """The covariance of the last level and slope, given the changes in use.
+
+    Residuals that persist from month to month are worth fewer independent observations, by the usual factor for
+    a first-order autoregression.
+    """
+    column = np.arange(len(weights))
+    used = (column < _FIRST_CHANGE) | (weights != 0)
+    priors = np.r_[np.power(_NORMAL_PRIORS, -2.0), np.zeros(used.sum() - _FIRST_CHANGE)]
+    precision = design[:, used].T @ design[:, used] / variance + np.diag(priors)
+    line = np.stack([design[-1], (column == _TIME) | (column >= _FIRST_CHANGE)])[:, used]
+    residuals = target - design @ weights
+    persistence = max(residuals[1:] @ residuals[:-1], 0) / max(residuals @ residuals, len(target) * variance)
+    return line @ np.linalg.solve(precision, line.T) * (1 + persistence) / (1 - persistence)
+
+
 def _change_days(days: np.ndarray, changepoints: int) -> np.ndarray:
     last = int(_CHANGEPOINT_RANGE * len(days)) - 1
     return days[np.linspace(0, last, min(changepoints, last) + 1).round().astype(int)[1:]]
@@ -151,9 +186,9 @@ def _design(days: np.ndarray, regressor: np.ndarray, change_days: np.ndarray, ch
 
 
 def _posterior_mode(
-    designs: list[np.ndarray], targets: list[np.ndarray], least_variance: np.ndarray, prior_scale: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and noise variance of each series, all solved side by side.
+    designs: list[np.ndarray], targets: list[np.ndarray], least_variance: np.ndarray, prior_scale: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights and noise variance of each series, all solved side by side, and whether they settled.
 
     This is an active-set method for the lasso. Each step solves for the changes now in use, with their signs
     fixed, and stops short if one would cross zero, which leaves the set. After a full step the variance is
@@ -170,7 +205,7 @@ def _posterior_mode(
 
     weights, signs, variance = np.zeros_like(moment), np.zeros_like(moment), np.ones(len(designs))
     live = np.arange(len(designs))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         g, b, w, s, v, n = gram[live], moment[live], weights[live], signs[live], variance[live], sizes[live]
         used = ~is_change | (s != 0)
         system = np.where(used[:, :, None] & used[:, None, :], g + v[:, None, None] * ridge, identity)
@@ -196,4 +231,4 @@ def _posterior_mode(
         live = live[~arrived | wanting | (np.abs(np.sqrt(best_v) - np.sqrt(v)) > _TOLERANCE)]
         if not len(live):
             break
-    return weights, variance
+    return weights, variance, ~np.isin(np.arange(len(designs)), live)

@@ -23,7 +23,7 @@ def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def seed_tables(store: Store, seeds: Mapping[str, DataFrame]) -> None:
     """Create each stored table that is absent, and add the seed rows whose key is new.
 
-    ``seeds`` maps table names to rows, one per key.
+    ``seeds`` maps table names to rows.
     """
     unknown = set(seeds) - {table.name for table in STORED_TABLES}
     if unknown:

@@ -4,15 +4,17 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.market import COVERED_DEPARTMENTS, DEFAULT_DEPARTMENTS, DEFAULT_YEAR
-from maisonry.operators.frames import broadcast_if_small
+from maisonry.market import COVERED_DEPARTMENTS, DEFAULT_DEPARTMENTS, DEFAULT_YEAR, normalise_departments
+from maisonry.operators.frames import Counted, broadcast_if_small
+from maisonry.operators.merge import upsert
 from maisonry.plans.places import load_places, register_communes
 from maisonry.plans.run_log import append_run_log, from_one_source
-from maisonry.plans.upserts import insert_missing, price_rows, upsert_prices
+from maisonry.plans.upserts import COMPACT, insert_missing, merge_prices, price_rows
 from maisonry.prices import cleaning
 from maisonry.prices.files import FILE_ORDER, newest_file_prices, select_files, summarise_files
 from maisonry.prices.statistics import yearly_prices
@@ -33,9 +35,12 @@ _REGISTER, _KIND = "DVF", "dvf"
 def load_prices(
     store: Store, sale_files: DataFrame, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
 ) -> None:
-    """Merge the yearly commune prices of fetched sale files; by default all years and covered departments."""
+    """Merge the yearly commune prices of fetched sale files; by default all years and covered departments.
+
+    A price whose commune is neither stored nor fit to be registered goes to ``orphan_prices``, with a warning.
+    """
     started = time.monotonic()
-    _warn_of_uncovered(departments)
+    warn_of_uncovered(departments)
     batch = register_and_price(store, select_files(sale_files, years, departments))
     _merge_file_prices(store, "load_prices", batch, years, started)
 
@@ -54,7 +59,7 @@ def refresh_prices(
     Returns that year. A price is loaded only if its commune is stored or could be registered.
     """
     started = time.monotonic()
-    _warn_of_uncovered(departments)
+    warn_of_uncovered(departments)
     newest = F.max_by("annee", F.struct("fetched_at", "page_id"))
     year = target_year(portal_pages, default_year).agg(F.coalesce(newest, F.lit(default_year))).first()[0]
     if not skip_places:
@@ -64,8 +69,7 @@ def refresh_prices(
     fetched = select_files(sale_files, [year], departments)
     offered = fetched.join(broadcast_if_small(listed), listed.columns, "left_semi")
     batch = register_and_price(store, offered)
-    owned, _ = check_references(batch, store.read(COMMUNES))
-    _merge_file_prices(store, "refresh_prices", owned, [year], started)
+    _merge_file_prices(store, "refresh_prices", batch, [year], started)
     return year
 
 
@@ -74,11 +78,12 @@ def reload_departments(
 ) -> None:
     """Recompute one year's prices for some departments from the register, and leave all others as stored."""
     started = time.monotonic()
-    _warn_of_uncovered(departments)
+    warn_of_uncovered(departments)
     chosen = cleaning.select_departments(lines.where(F.col("annee") == year), cleaning.line_department(), departments)
     register_communes(store, chosen)
     batch = materialize(yearly_prices(cleaning.clean_sales(chosen)))
-    store.replace(PRICES, upsert_prices(store.read(PRICES), batch))
+    warn_of_orphans(store, batch)
+    merge_prices(store, batch)
     append_run_log(store, "reload_departments", _KIND, from_one_source(batch, _source([year]), F.count("*")), started)
 
 
@@ -89,7 +94,7 @@ def rebuild_prices(store: Store, lines: DataFrame) -> None:
     """
     started = time.monotonic()
     covered = cleaning.select_departments(lines, cleaning.line_department())
-    store.replace(PRICES, price_rows(yearly_prices(cleaning.clean_sales(covered))))
+    store.replace(PRICES, price_rows(yearly_prices(cleaning.clean_sales(covered))), COMPACT)
     years = store.read(PRICES).groupBy(F.concat_ws(" ", F.lit(_REGISTER), "annee").alias("source"))
     append_run_log(store, "rebuild_prices", _KIND, years.agg(F.count("*").alias("records")), started)
 
@@ -97,7 +102,7 @@ def rebuild_prices(store: Store, lines: DataFrame) -> None:
 def compact_prices(store: Store) -> DataFrame:
     """Keep only the newest row of each key, and return those rows with the ``copies`` that each had."""
     survivors = materialize(newest_prices(store.read(PRICES)))
-    store.replace(PRICES, survivors)
+    store.replace(PRICES, survivors, COMPACT)
     return survivors
 
 
@@ -117,19 +122,33 @@ def register_and_price(store: Store, sale_files: DataFrame) -> DataFrame:
     """Parse the files once, add the communes that they name, and return their prices."""
     summary = materialize(summarise_files(sale_files))
     register_communes(store, summary, order=(*FILE_ORDER, "line_no"))
-    return newest_file_prices(summary)
+    return materialize(newest_file_prices(summary))
+
+
+def warn_of_orphans(store: Store, batch: DataFrame) -> Counted:
+    """The prices of a batch whose commune could not be registered, after a warning if there are any."""
+    orphans = Counted.of(check_references(batch, store.read(COMMUNES))[1])
+    if orphans.count:
+        logger.warning("%s prices belong to communes that could not be registered", orphans.count)
+    return orphans
+
+
+def warn_of_uncovered(departments: Sequence[str] | None) -> None:
+    """Warn of each requested department that has no sales in the register."""
+    for code in normalise_departments(departments or ()):
+        if code not in COVERED_DEPARTMENTS:
+            logger.warning("department %s is not covered by the sales register", code)
 
 
 def _merge_file_prices(store: Store, job: str, batch: DataFrame, years: Sequence[int] | None, started: float) -> None:
-    store.replace(PRICES, upsert_prices(store.read(PRICES), batch))
+    owned, orphans = batch, warn_of_orphans(store, batch)
+    if orphans.count:
+        newest = partial(upsert, keys=ORPHAN_PRICES.key, overwrite=PRICES.columns)
+        store.merge(ORPHAN_PRICES, price_rows(orphans.rows), newest)
+        owned = batch.join(orphans.as_lookup(), "code_insee", "left_anti")
+    merge_prices(store, owned)
     append_run_log(store, job, _KIND, from_one_source(batch, _source(years), F.sum("copies")), started)
 
 
 def _source(years: Sequence[int] | None) -> str:
     return " ".join([_REGISTER, *map(str, years or ())])
-
-
-def _warn_of_uncovered(departments: Sequence[str] | None) -> None:
-    for code in cleaning.normalise_departments(departments or ()):
-        if code not in COVERED_DEPARTMENTS:
-            logger.warning("department %s is not covered by the sales register", code)

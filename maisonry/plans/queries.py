@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maisonry import views
 from maisonry.audits.tables import sale_outcomes
 from maisonry.operators.frames import spread, union_all
-from maisonry.plans import bootstrap, places, prices, rates
+from maisonry.plans import bootstrap, migration, places, prices, rates
 from maisonry.plans.run_log import totals_by_type
 from maisonry.rates.forecasts import history_and_forecasts
 from maisonry.reporting import as_report, key_first
@@ -76,6 +76,30 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every row of the six stored tables, on importing them into an empty store."""
+    given = {table.name: read_table(spark, folder, table) for table in STORED_TABLES}
+    return migration.import_store(Store.scratch(spark), given)
+
+
+def watch_views(spark: SparkSession, folder: str) -> DataFrame:
+    """How three loads change each view, as seen by a reader that was opened before them and is told nothing."""
+    reader = Store.scratch(spark, base=folder)
+    names = [name for name, kind in views.register_views(reader).items() if kind == "view"]
+
+    def look() -> dict[str, DataFrame]:
+        return {name: reader.sql(f"SELECT * FROM {name}").drop("derniere_maj") for name in names}
+
+    loads = {prices.load_prices: MUTATION_FILES, rates.load_yields: YIELD_PAYLOADS, rates.load_rates: RATE_PAGES}
+    before, after = look(), {}
+    for load, landed in loads.items():
+        load(Store(spark, reader.root, reader.base), *_landed(spark, folder, landed))
+        after[load.__name__] = look()
+    changes = {name: views.view_changes(before[name], {job: after[job][name] for job in after}) for name in names}
+    named = union_all(rows.withColumn("view_name", F.lit(name)) for name, rows in changes.items())
+    return named.select("job", "view_name", "n_rows", "n_added", "n_removed")
+
+
 def load_places(spark: SparkSession, folder: str) -> DataFrame:
     """The communes after loading the gazetteer's answers."""
     store = Store.scratch(spark, base=folder)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.market import TERMS
+from maisonry.operators.constraints import in_schema, violation
 from maisonry.operators.merge import resolve_batch
 from maisonry.operators.trend import HORIZON, MIN_MONTHS
 from maisonry.plans.run_log import append_run_log, from_one_source
 from maisonry.plans.upserts import upsert_forecasts, upsert_rates, upsert_yields
-from maisonry.rates.forecasts import TREND_MODEL, baseline_forecasts, forecast_market_rates
-from maisonry.schemas import FORECASTS, RATES, YIELDS
+from maisonry.rates.forecasts import TREND_MODEL, WIDE_RATE, baseline_forecasts, forecast_market_rates
+from maisonry.schemas import FORECASTS, RATES, YIELDS, Table
 from maisonry.session import materialize
 from maisonry.sources.bond_yields import HISTORY_START, PAYLOAD_ORDER, YIELD_SOURCE, monthly_yields
 from maisonry.sources.rate_pages import FALLBACK_RATES, QUOTE_ORDER, FallbackRate, incoming_rates
@@ -22,46 +23,71 @@ from maisonry.store import Store
 
 logger = logging.getLogger(__name__)
 
+REJECTED_FORECASTS = Table(
+    "rejected_forecasts", {**FORECASTS.columns, **dict.fromkeys(("taux_predit", "taux_lower", "taux_upper"), WIDE_RATE)}
+)
+
 
 def load_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_START) -> None:
     """Merge monthly bond yields from ``since`` on. For each month, the newest download that has it wins."""
     started = time.monotonic()
     batch = materialize(resolve_batch(monthly_yields(yield_payloads, since), YIELDS.key, PAYLOAD_ORDER))
-    store.replace(YIELDS, upsert_yields(store.read(YIELDS), batch))
-    append_run_log(store, "load_yields", "oat", from_one_source(batch, YIELD_SOURCE, F.sum("copies")), started)
+    store.merge(YIELDS, batch, upsert_yields)
+    log_yields(store, "load_yields", batch, started)
 
 
 def load_rates(store: Store, rate_pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
     """Merge the rates on fetched pages, the month's last quote winning, and log each source that was used."""
     started = time.monotonic()
     batch = materialize(resolve_batch(incoming_rates(rate_pages, fallback), RATES.key, QUOTE_ORDER))
-    store.replace(RATES, upsert_rates(store.read(RATES), batch))
+    store.merge(RATES, batch, upsert_rates)
+    log_rates(store, "load_rates", batch, started)
+
+
+def log_yields(store: Store, job: str, batch: DataFrame, started: float, label: str = "") -> None:
+    """Record a load of yields, each of which stands for so many submitted ``copies``."""
+    append_run_log(store, job, "oat", from_one_source(batch, YIELD_SOURCE, F.sum("copies")), started, label)
+
+
+def log_rates(store: Store, job: str, batch: DataFrame, started: float, label: str = "") -> None:
+    """Record a load of rates, source by source."""
     if batch.isEmpty():
         submitted = from_one_source(batch, "none", F.count("*"))
     else:
         submitted = batch.groupBy("source").agg(F.sum("copies").alias("records"))
-    append_run_log(store, "load_rates", "taux", submitted, started)
+    append_run_log(store, job, "taux", submitted, started, label)
 
 
 def forecast_rates(
-    store: Store, run_date: date | None = None, terms: Sequence[int] = TERMS, horizon: int = HORIZON
+    store: Store, run_date: date | None = None, terms: Sequence[int] = TERMS, horizon: int = HORIZON, label: str = ""
 ) -> DataFrame:
-    """Forecast each term's market rate from the stored rates and yields; merge and return the forecasts."""
+    """Forecast each term's market rate from the stored rates and yields; merge and return the forecasts.
+
+    A term whose forecast does not fit the table goes to ``rejected_forecasts`` as it is, with a warning.
+    """
     started = time.monotonic()
-    horizon, run_date = _usable_horizon(horizon), run_date or date.today()
-    batch = materialize(forecast_market_rates(store.read(RATES), store.read(YIELDS), terms, horizon))
-    for term in sorted(set(terms) - set(batch.agg(F.collect_set("duree_ans")).first()[0])):
+    horizon, run_date = usable_horizon(horizon), run_date or date.today()
+    made = forecast_market_rates(store.read(RATES), store.read(YIELDS), terms, horizon)
+    made = made.withColumn("run_date", F.lit(run_date))
+    offences = dict(made.groupBy("duree_ans").agg(F.count(violation(made, FORECASTS))).collect())
+    for term in sorted(set(terms) - offences.keys()):
         logger.warning("no forecast for %s-year loans: fewer than %s months of rates", term, MIN_MONTHS)
+    if runaway := sorted(term for term, count in offences.items() if count):
+        logger.warning("the forecasts for terms %s are out of range, and were set aside", runaway)
+        store.replace(REJECTED_FORECASTS, made.where(F.col("duree_ans").isin(runaway)))
+
+    batch = in_schema(made.where(~F.col("duree_ans").isin(runaway)), FORECASTS)
     store.replace(FORECASTS, upsert_forecasts(store.read(FORECASTS), batch, run_date))
-    append_run_log(store, "forecast_rates", "prediction", from_one_source(batch, TREND_MODEL, F.count("*")), started)
-    return batch.withColumn("run_date", F.lit(run_date))
+    submitted = from_one_source(batch, TREND_MODEL, F.count("*"))
+    append_run_log(store, "forecast_rates", "prediction", submitted, started, label)
+    return batch
 
 
 def upsert_baseline_forecasts(
     store: Store, run_date: date | None = None, terms: Sequence[int] = TERMS, horizon: int = HORIZON
 ) -> None:
     """Store the no-change forecast beside the other models."""
-    batch = baseline_forecasts(store.read(RATES), terms, _usable_horizon(horizon))
+    batch = baseline_forecasts(store.read(RATES), terms, usable_horizon(horizon))
     store.replace(FORECASTS, upsert_forecasts(store.read(FORECASTS), batch, run_date or date.today()))
 
 
@@ -69,13 +95,14 @@ def refresh_rates(
     store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None, horizon: int = HORIZON
 ) -> None:
     """The monthly refresh: load rates and yields and, only if both succeed, forecast every term."""
-    horizon = _usable_horizon(horizon)
+    horizon = usable_horizon(horizon)
     load_rates(store, rate_pages)
     load_yields(store, yield_payloads)
     forecast_rates(store, run_date, horizon=horizon)
 
 
-def _usable_horizon(horizon: int) -> int:
+def usable_horizon(horizon: int) -> int:
+    """The horizon, cut with a warning to what the model can bear."""
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1 month, got {horizon}")
     if horizon > HORIZON:

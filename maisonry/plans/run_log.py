@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from maisonry.schemas import RUN_LOG, SUCCESS
 from maisonry.store import Store
 
+_MAX_RECORDS = 2**31 - 1
 
-def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, started: float) -> None:
+
+def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, started: float, label: str = "") -> None:
     """Record a job that began at ``time.monotonic()`` ``started`` and has now written its tables.
 
-    ``submitted`` gives the ``records`` per ``source``: the rows that the job offered, changed or not.
+    ``submitted`` gives the ``records`` per ``source``: the rows that the job offered, changed or not. A count
+    too large for the column is spread over several entries. A run with a ``label`` is recorded only once.
     """
+    if label and store.has_commit(RUN_LOG, label):
+        return
+    shares = submitted.selectExpr("*", f"explode(sequence(0L, greatest(records - 1, 0), {_MAX_RECORDS})) AS logged")
     entry = {
-        "id": F.shiftrightunsigned(F.xxhash64(F.current_timestamp(), F.lit(job), "source"), 1),
+        "id": F.shiftrightunsigned(F.xxhash64(F.current_timestamp(), F.lit(job), "source", "logged"), 1),
+        "records": F.least(F.col("records") - F.col("logged"), F.lit(_MAX_RECORDS)),
         "dag_id": F.lit(job),
         "type": F.lit(kind),
         "status": F.lit(SUCCESS),
         "duration_s": F.lit(time.monotonic() - started),
     }
-    store.append(RUN_LOG, submitted.withColumns(entry))
+    store.append(RUN_LOG, shares.withColumns(entry), label)
 
 
 def from_one_source(rows: DataFrame, source: str, records: Column) -> DataFrame:

@@ -7,19 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.operators.constraints import in_schema
-from maisonry.operators.merge import missing_rows, upsert
+from maisonry.operators.merge import missing_rows, resolve_batch, upsert
 from maisonry.places.identity import OPTIONAL_DETAILS
 from maisonry.prices.stored import newest_prices
 from maisonry.schemas import COMMUNES, FORECASTS, PRICES, RATES, YIELDS, Table
 from maisonry.sources.bond_yields import YIELD_SOURCE
 from maisonry.store import Store
 
+# The label of a write after which no price key repeats.
+COMPACT = "compact"
+
+_RELOADED = ("prix_m2_moyen", "prix_m2_median", "nb_transactions", "loaded_at")
+
 
 def insert_missing(store: Store, table: Table, batch: DataFrame) -> None:
-    """Add the rows whose key is new. A stored row always wins, and is not written again."""
+    """Add the rows whose key is new. A stored row always wins, and is not written again.
+
+    Of a key that the batch repeats, the first row in the order of the table's columns is taken.
+    """
+    batch = resolve_batch(in_schema(batch, table), table.key, list(table.columns), keep="first")
     store.append(table, missing_rows(store.read(table), batch, table.key) if store.exists(table) else batch)
 
 
+def merge_prices(store: Store, batch: DataFrame) -> None:
+    """Merge prices into the years that they touch. A table whose keys may repeat is compacted whole, once."""
+    if store.version(PRICES).endswith(COMPACT):
+        store.merge(PRICES, batch, _upsert_compact_prices, COMPACT)
+    else:
+        store.replace(PRICES, upsert_prices(store.read(PRICES), batch), COMPACT)
+
+
 def upsert_places(communes: DataFrame, batch: DataFrame) -> DataFrame:
     """Take the new name, and whichever details the batch knows. Department, region and income stay."""
     batch = in_schema(batch, COMMUNES)
@@ -38,9 +55,8 @@ def upsert_prices(
     load adds its whole-year rows beside the earlier ones.
     """
     batch = price_rows(batch, now)
-    changed = ("prix_m2_moyen", "prix_m2_median", "nb_transactions", "loaded_at")
     if null_keys == "equal":
-        return upsert(in_schema(newest_prices(prices), PRICES), batch, PRICES.key, changed)
+        return upsert(in_schema(newest_prices(prices), PRICES), batch, PRICES.key, _RELOADED)
     if null_keys != "distinct":
         raise ValueError(f"null_keys must be 'equal' or 'distinct', got {null_keys!r}")
     yearly = F.isnull("trimestre")
@@ -70,3 +86,7 @@ def upsert_forecasts(forecasts: DataFrame, batch: DataFrame, run_date: date) ->
     """Overwrite point, bounds and run date. Months and models that the batch lacks stay, for scoring later."""
     batch = in_schema(batch.withColumn("run_date", F.lit(run_date)), FORECASTS)
     return upsert(forecasts, batch, FORECASTS.key, overwrite=FORECASTS.columns)
+
+
+def _upsert_compact_prices(prices: DataFrame, batch: DataFrame) -> DataFrame:
+    return upsert(prices, price_rows(batch), PRICES.key, _RELOADED)

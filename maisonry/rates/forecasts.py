@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import month_start, months_apart
-from maisonry.functions.numbers import clamp, exact_mean, round_float
+from maisonry.functions.numbers import exact_mean, round_float
 from maisonry.market import TERMS
 from maisonry.operators.frames import union_all
 from maisonry.operators.trend import HORIZON, MIN_MONTHS, fit_trends, forecast_intervals
@@ -14,25 +14,21 @@ from maisonry.rates.series import MARKET, PUBLISHER, fill_regressor, monthly_rat
 
 TREND_MODEL = "piecewise_linear"
 BASELINE_MODEL = "last_value"
+WIDE_RATE = "decimal(18,3)"
 
 _FORECAST_COLUMNS = {"point": "taux_predit", "lower": "taux_lower", "upper": "taux_upper"}
-_MAX_STORED_RATE = 99.999
 _DAYS_PER_YEAR = 365.25
 
 
 def forecast_market_rates(
     rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON
 ) -> DataFrame:
-    """Forecast each term's mean rate over all publishers, in the precision of the forecast table."""
-
-    def storable(name: str) -> Column:
-        return round_float(clamp(name, -_MAX_STORED_RATE, _MAX_STORED_RATE), 5, 3)
-
+    """Forecast each term's mean rate over all publishers, to three decimals, however far it runs."""
     fitted = _fit(monthly_series(rates, yields, MARKET), MARKET, terms)
     return forecast_intervals(fitted, horizon).select(
         "date_prediction",
         "duree_ans",
-        *(storable(name).alias(stored) for name, stored in _FORECAST_COLUMNS.items()),
+        *(round_float(name, 18, 3).alias(stored) for name, stored in _FORECAST_COLUMNS.items()),
         F.lit(TREND_MODEL).alias("modele"),
     )
 

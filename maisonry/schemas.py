@@ -6,7 +6,10 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. ``columns`` holds Spark type names and ``defaults`` SQL expressions."""
+    """A table's declaration. ``columns`` holds Spark type names and ``defaults`` SQL expressions.
+
+    ``part`` is SQL for the number of a row's calendar period. A merge rewrites only the periods that it touches.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -14,6 +17,7 @@ class Table:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    part: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -130,6 +134,7 @@ PRICES = Table(
     required=("code_insee", "annee", "type_bien"),
     max_lengths={"code_insee": 10, "type_bien": 20, "source": 50},
     defaults={"source": "'DVF'", "loaded_at": _NOW},
+    part="annee",
 )
 
 RATES = Table(
@@ -148,6 +153,7 @@ RATES = Table(
     required=("date_obs", "duree_ans", "taux_moyen", "source"),
     max_lengths={"source": 100},
     defaults={"scraped_at": _NOW},
+    part="year(date_obs) * 100 + month(date_obs)",
 )
 
 YIELDS = Table(

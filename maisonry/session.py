@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from maisonry.folders import full_uri
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs one more shuffle.
@@ -59,8 +61,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def scratch_uri(spark: SparkSession, purpose: str) -> str:
     """A new scratch path as a full URI, for tasks that write files of their own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, purpose))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return full_uri(spark, scratch_path(spark, purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

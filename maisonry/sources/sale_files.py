@@ -4,12 +4,18 @@ Spark's CSV reader binds columns by position, so it cannot read files of differe
 functions treat a file as one row and find its columns by name, with built-in expressions and no shuffle.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maisonry.folders import glob, literal
+from maisonry.market import normalise_departments
 from maisonry.operators.frames import computed_once
+from maisonry.schemas import MUTATION_FILES
+
+logger = logging.getLogger(__name__)
 
 REGISTER_COLUMNS = (
     "code_commune",
@@ -35,11 +41,18 @@ def landed_files(
 ) -> DataFrame:
     """A download folder laid out ``YEAR/communes/DEPT/CODE.csv``, in the shape of ``mutation_files``.
 
-    Only the folders of the given years and departments are listed.
+    Only the folders of the given years and departments are listed. Absent ones are skipped with a warning.
     """
-    year, department = ("*" if names is None else f"{{{','.join(map(str, names))}}}" for names in (years, departments))
+    years = years and [f"{year:04d}" for year in years]
+    departments = departments and normalise_departments(departments)
+    year, department = ("*" if names is None else f"{{{literal(','.join(names))}}}" for names in (years, departments))
+    pattern = f"{literal(root.rstrip('/'))}/{year}/communes/{department}"
+    folders = [] if "{}" in (year, department) else sorted(set(glob(spark, pattern)))
+    _warn_of_absent(root, [folder.split("/")[-3::2] for folder in folders], years, departments)
+    if not folders:
+        return spark.createDataFrame([], MUTATION_FILES.ddl)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    return files.load(f"{root.rstrip('/')}/{year}/communes/{department}").select(
+    return files.load(list(map(literal, folders))).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_extract("path", _LAYOUT, 0).alias("path"),
         F.col("modificationTime").alias("fetched_at"),
@@ -63,8 +76,8 @@ def register_files(files: DataFrame) -> DataFrame:
     )
 
 
-def sale_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per record: ``line_no`` and the register columns, as text.
+def sale_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """Replace each file's ``content`` by one row per record: ``line_no`` and these ``columns``, as text.
 
     Bytes that are not UTF-8 become U+FFFD. A field that is empty or missing is null. A file whose header
     lacks ``code_commune``, such as an error page, gives no rows.
@@ -76,17 +89,28 @@ def sale_lines(files: DataFrame) -> DataFrame:
 
     files = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     files = files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
-    slots = F.transform(F.lit(list(REGISTER_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1)
+    slots = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
     body = F.when(F.array_contains("header", "code_commune"), F.slice("records", 2, F.size("records")))
 
     lines = files.withColumn("slots", slots).select(*kept, "slots", F.posexplode(body).alias("offset", "record"))
     lines = lines.withColumn("fields", _fields(F.col("record")))
     wanted = F.transform("slots", lambda slot: F.get("fields", slot))
     lines = computed_once(lines, {"picked": F.transform(wanted, _unquote)})
-    named = (f"picked[{place}] AS {name}" for place, name in enumerate(REGISTER_COLUMNS))
+    named = (f"picked[{place}] AS {name}" for place, name in enumerate(columns))
     return lines.selectExpr(*kept, "offset + 1 AS line_no", *named)
 
 
+def _warn_of_absent(
+    root: str, present: list[list[str]], years: Sequence[str] | None, departments: Sequence[str] | None
+) -> None:
+    for year in years or [None]:
+        found = {department for of_year, department in present if year in (None, of_year)}
+        if not found:
+            logger.warning("no sale files for %s in %s", year or "any year", root)
+        elif absent := sorted(set(departments or ()) - found):
+            logger.warning("no sale files for %s in departments %s", year or "any year", ", ".join(absent))
+
+
 def _fields(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))

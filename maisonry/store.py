@@ -1,15 +1,22 @@
 """A folder of Parquet tables that jobs can change safely while others read them."""
 
+import logging
 import uuid
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from maisonry.operators.constraints import in_schema
+from maisonry.folders import glob, literal, make_folder
+from maisonry.operators.constraints import in_schema, violation
 from maisonry.schemas import Table
 from maisonry.session import scratch_path
 from maisonry.sources.tables import table_path
 
-_FULL, _ADDED = "full", "added"
+logger = logging.getLogger(__name__)
+
+# A write replaces the whole table, replaces the parts that it holds, or adds rows.
+_FULL, _PARTS, _ADDED = "full", "parts", "added"
 
 
 class Store:
@@ -17,8 +24,9 @@ class Store:
 
     Parquet can neither be merged into nor overwritten while it is read. So every write goes to a new
     numbered folder, which counts only once Spark has marked it ``_SUCCESS``. A job that stops midway leaves
-    the earlier table in place, and a DataFrame keeps showing the table as it was when it was read. Nothing
-    is ever deleted. One job at a time may replace a table.
+    the earlier table in place, and a DataFrame keeps showing the table as it was when it was read. A table
+    that declares a ``part`` has a subfolder per year or month, and the newest of each counts. Nothing is ever
+    deleted. One job at a time may replace a table.
 
     ``base`` names an optional folder of ``NAME.parquet`` tables, which the store starts from and never
     changes.
@@ -28,7 +36,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._published: set[str] = set()
+        self._published: dict[str, tuple[Table, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -37,14 +45,24 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, be it empty."""
-        return bool(self._current_paths(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; empty if it does not exist yet."""
-        paths = self._current_paths(table)
-        if not paths:
-            return in_schema(self.spark.range(0).select(), table).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return bool(self._commits(table) or self._base_paths(table))
+
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its parts; empty if it does not exist yet."""
+        whole, by_part, replaced = self._base_paths(table), {}, set()
+        for name, held in self._current_commits(table).items():
+            folder, kind = f"{self.root}/{table.name}/{name}", name.split("-")[1]
+            whole = (whole if kind != _FULL else []) + ([] if held else [folder])
+            replaced.update(held if kind == _PARTS else ())
+            for part in held:
+                by_part[part] = [*(by_part.get(part, ()) if kind == _ADDED else ()), f"{folder}/part={part}"]
+        rows = self._scan(table, whole)
+        if parts is not None:
+            rows = rows.where(_part(table).isin(list(parts)))
+        if not by_part:
+            return rows
+        paths = [path for part in by_part if parts is None or part in parts for path in by_part[part]]
+        return self._scan(table, paths).union(rows.where(~_part(table).isin(list(replaced))))
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table, in one step."""
@@ -54,37 +72,76 @@ class Store:
         """Add ``rows`` to the table, in one step, without rewriting what it holds."""
         self._commit(table, rows, _ADDED, label)
 
+    def merge(
+        self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
+    ) -> list[int] | None:
+        """Replace the parts that ``batch`` touches by ``combine(their rows, batch)``, in one step, and name them.
+
+        No other part is read or written. A table without parts is replaced whole.
+        """
+        if not table.part:
+            return self.replace(table, combine(self.read(table), batch), label)
+        if parts := batch.agg(F.collect_set(_part(table))).first()[0]:
+            self._commit(table, combine(self.read(table, parts), batch), _PARTS, label, parts)
+        return parts
+
     def has_commit(self, table: Table, label: str) -> bool:
         """Whether a write with this label has finished, so that a retry can skip it."""
         return any(name.split("-", 3)[3] == label for name in self._commits(table))
 
+    def version(self, table: Table) -> str:
+        """The name of the last finished write, which ends in its label; empty before the first."""
+        return max(self._commits(table), default="")
+
     def publish(self, table: Table) -> None:
-        """Let SQL read the table under its name, now and after each later write through this store."""
-        self._published.add(table.name)
+        """Let SQL read the table under its name."""
+        self._published[table.name] = table, self.version(table)
         self.read(table).createOrReplaceTempView(table.name)
 
-    def _commit(self, table: Table, rows: DataFrame, kind: str, label: str) -> None:
-        number = 1 + max((int(name.split("-")[0]) for name in self._commits(table)), default=0)
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL on the published tables as they are now, whichever process wrote them last."""
+        for table, version in self._published.values():
+            if self.version(table) != version:
+                self.publish(table)
+        return self.spark.sql(statement)
+
+    def _commit(self, table: Table, rows: DataFrame, kind: str, label: str, parts: Collection[int] = ()) -> None:
+        """Write a folder. Rows that break the table's constraints are written as they are, and reported."""
+        number = 1 + int(self.version(table).split("-")[0] or 0)
         path = f"{self.root}/{table.name}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        writer = in_schema(rows, table).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows, checked = in_schema(rows, table), Observation()
+        breach = violation(rows, table)
+        rows = rows.observe(checked, F.count(breach).alias("rows"), F.min(breach).alias("example"))
+        for part in parts:
+            make_folder(self.spark, f"{path}/part={part}")
+        writer = rows.withColumn("part", _part(table)).write.partitionBy("part") if table.part else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="append")
+        if (found := checked.get).get("rows"):
+            logger.warning("%s rows break a constraint of %s, such as %s", found["rows"], table.name, found["example"])
         if table.name in self._published:
             self.publish(table)
 
-    def _current_paths(self, table: Table) -> list[str]:
-        """The last full copy of the table, and the rows added since."""
-        paths = self._glob(table_path(self.base, table)) if self.base else []
-        for name in self._commits(table):
-            if name.split("-")[1] == _FULL:
-                paths = []
-            paths.append(f"{self.root}/{table.name}/{name}")
-        return paths
+    def _current_commits(self, table: Table) -> dict[str, list[int]]:
+        """The last full copy of the table and the writes since, each with the parts that it holds."""
+        names = self._commits(table)
+        first = max((place for place, name in enumerate(names) if name.split("-")[1] == _FULL), default=0)
+        held = {name: self._list(table, f"{name}/part=*") if table.part else () for name in names[first:]}
+        return {name: [int(path.rpartition("=")[2]) for path in paths] for name, paths in held.items()}
 
     def _commits(self, table: Table) -> list[str]:
-        return sorted(marker.split("/")[-2] for marker in self._glob(f"{self.root}/{table.name}/*/_SUCCESS"))
+        return [marker.split("/")[-2] for marker in self._list(table, "*/_SUCCESS")]
+
+    def _list(self, table: Table, pattern: str) -> list[str]:
+        return glob(self.spark, f"{literal(self.root)}/{table.name}/{pattern}")
+
+    def _base_paths(self, table: Table) -> list[str]:
+        return glob(self.spark, literal(table_path(self.base, table))) if self.base else []
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return in_schema(self.spark.range(0).select(), table).limit(0)
+        return self.spark.read.schema(table.ddl).parquet(*map(literal, paths))
+
 
-    def _glob(self, pattern: str) -> list[str]:
-        """List through Hadoop's file system, so that ``root`` may be any location that Spark can write."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or ()]
+def _part(table: Table) -> Column:
+    return F.coalesce(F.expr(table.part), F.lit(-1))

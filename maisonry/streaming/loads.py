@@ -5,6 +5,8 @@ So each load keeps a ledger of the winning download per key, and merges only wha
 result equals the batch load's for any arrival order.
 """
 
+import hashlib
+import time
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 from maisonry.operators.constraints import in_schema
 from maisonry.operators.frames import spread
 from maisonry.operators.merge import resolve_batch
-from maisonry.plans.prices import register_and_price
-from maisonry.plans.rates import forecast_rates
-from maisonry.plans.upserts import upsert_prices, upsert_rates, upsert_yields
+from maisonry.operators.trend import HORIZON
+from maisonry.plans.prices import register_and_price, warn_of_orphans
+from maisonry.plans.rates import forecast_rates, log_rates, log_yields, usable_horizon
+from maisonry.plans.upserts import merge_prices, upsert_rates, upsert_yields
 from maisonry.prices.files import FILE_ORDER, select_files
 from maisonry.prices.statistics import COMMUNE_YEAR
-from maisonry.schemas import PRICES, RATES, YIELDS, Table
+from maisonry.schemas import PRICES, RATES, RUN_LOG, YIELDS, Table
+from maisonry.session import materialize
 from maisonry.sources.bond_yields import HISTORY_START, PAYLOAD_ORDER, monthly_yields
 from maisonry.sources.rate_pages import FALLBACK_RATES, QUOTE_ORDER, FallbackRate, incoming_rates
 from maisonry.store import Store
@@ -28,7 +32,8 @@ from maisonry.streaming.runner import catch_up
 
 def _ledger(table: Table, key: tuple[str, ...], values: Sequence[str], **origin: str) -> Table:
     columns = {name: table.columns[name] for name in (*key, *values)}
-    return Table(f"{table.name}_ledger", {**columns, "fetched_at": "timestamp", **origin, "batch_no": "bigint"}, key)
+    columns |= {"fetched_at": "timestamp", **origin, "batch_no": "bigint"}
+    return Table(f"{table.name}_ledger", columns, key, part=table.part)
 
 
 RATE_LEDGER = _ledger(RATES, RATES.key, FallbackRate._fields, page_id="bigint", table_no="int", row_no="int")
@@ -37,21 +42,25 @@ PRICE_LEDGER = _ledger(PRICES, COMMUNE_YEAR, ["prix_m2_moyen", "prix_m2_median",
 
 
 def stream_rates(store: Store, rate_pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
-    """Merge the rates of newly landed pages into the stored rates."""
+    """Merge the rates of newly landed pages into the stored rates, and log each batch once."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        won = _contend(store, RATE_LEDGER, incoming_rates(spread(batch), fallback), QUOTE_ORDER, batch_no)
-        store.replace(RATES, upsert_rates(store.read(RATES), won))
+        started = time.monotonic()
+        rates = materialize(resolve_batch(incoming_rates(spread(batch), fallback), RATES.key, QUOTE_ORDER))
+        store.merge(RATES, _contend(store, RATE_LEDGER, rates, QUOTE_ORDER, batch_no), upsert_rates)
+        log_rates(store, "stream_rates", rates, started, f"rates{batch_no}")
 
     catch_up(store, "rates", rate_pages, apply)
 
 
 def stream_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_START) -> None:
-    """Merge the monthly yields of newly landed downloads into the stored yields."""
+    """Merge the monthly yields of newly landed downloads into the stored yields, and log each batch once."""
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        won = _contend(store, YIELD_LEDGER, monthly_yields(spread(batch), since), PAYLOAD_ORDER, batch_no)
-        store.replace(YIELDS, upsert_yields(store.read(YIELDS), won))
+        started = time.monotonic()
+        yields = materialize(resolve_batch(monthly_yields(spread(batch), since), YIELDS.key, PAYLOAD_ORDER))
+        store.merge(YIELDS, _contend(store, YIELD_LEDGER, yields, PAYLOAD_ORDER, batch_no), upsert_yields)
+        log_yields(store, "stream_yields", yields, started, f"yields{batch_no}")
 
     catch_up(store, "yields", yield_payloads, apply)
 
@@ -61,23 +70,34 @@ def stream_price_files(store: Store, sale_files: DataFrame) -> None:
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         prices = register_and_price(store, select_files(spread(batch)))
-        won = _contend(store, PRICE_LEDGER, prices, FILE_ORDER, batch_no)
-        store.replace(PRICES, upsert_prices(store.read(PRICES), won))
+        warn_of_orphans(store, prices)
+        merge_prices(store, _contend(store, PRICE_LEDGER, prices, FILE_ORDER, batch_no))
 
     catch_up(store, "price_files", sale_files, apply)
 
 
 def refresh_incremental(
-    store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None
+    store: Store, rate_pages: DataFrame, yield_payloads: DataFrame, run_date: date | None = None, horizon: int = HORIZON
 ) -> None:
-    """The monthly refresh, reading only the pages and downloads that landed since the last one."""
+    """The monthly refresh, reading only the pages and downloads that landed since the last one.
+
+    The forecast is skipped if one was logged for the same rates, yields, date and horizon, so an idle run writes
+    nothing, while a run that follows a stop still ends with a forecast.
+    """
+    horizon, run_date = usable_horizon(horizon), run_date or date.today()
     stream_rates(store, rate_pages)
     stream_yields(store, yield_payloads)
-    forecast_rates(store, run_date)
+    inputs = f"{store.version(RATES)} {store.version(YIELDS)} {run_date} {horizon}"
+    label = f"forecast{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+    if not store.has_commit(RUN_LOG, label):
+        forecast_rates(store, run_date, horizon=horizon, label=label)
 
 
 def _contend(store: Store, ledger: Table, rows: DataFrame, order: Sequence[str], batch_no: int) -> DataFrame:
     """Enter a batch's rows in the ledger, and return those that are now the newest of their key."""
-    entries = store.read(ledger).unionByName(in_schema(rows.withColumn("batch_no", F.lit(batch_no)), ledger))
-    store.replace(ledger, resolve_batch(entries, ledger.key, [*order, "batch_no"]))
-    return store.read(ledger).where(F.col("batch_no") == batch_no)
+
+    def newest(stored: DataFrame, entries: DataFrame) -> DataFrame:
+        return resolve_batch(stored.unionByName(entries), ledger.key, [*order, "batch_no"])
+
+    parts = store.merge(ledger, in_schema(rows.withColumn("batch_no", F.lit(batch_no)), ledger), newest)
+    return store.read(ledger, parts).where(F.col("batch_no") == batch_no)

@@ -1,14 +1,16 @@
 """The five views that dashboards read.
 
-They are SQL over the stored tables' names. Published, they therefore follow those tables and hold no rows;
-the functions below run the same text on DataFrames.
+They are SQL over the stored tables' names. Published, they therefore follow those tables and hold no rows, and
+``Store.sql`` shows them with the loads of other processes too. The functions below run the same text on DataFrames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from maisonry.market import DEFAULT_YEAR
+from maisonry.operators.frames import union_all
 from maisonry.schemas import STORED_TABLES
 from maisonry.store import Store
 
@@ -126,6 +128,23 @@ def register_views(store: Store, years: Sequence[int] = MONITORED_YEARS) -> dict
     return dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
 
 
+def view_changes(before: DataFrame, after: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``job``, the rows that a view had after it, and those gained and lost since the state before.
+
+    ``after`` has the view's states in the order of the jobs. Whole rows are compared, and repeats count.
+    """
+    states = union_all(rows.withColumn("_state", F.lit(n)) for n, rows in enumerate([before, *after.values()]))
+    copies = (F.count_if(F.col("_state") == n).alias(f"_{n}") for n in range(len(after) + 1))
+
+    def change(job: str, was: Column, now: Column) -> Column:
+        counts = {"n_rows": now, "n_added": now - F.least(was, now), "n_removed": was - F.least(was, now)}
+        totals = (F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items())
+        return F.struct(F.lit(job).alias("job"), *totals)
+
+    changes = F.array(*(change(job, F.col(f"_{n}"), F.col(f"_{n + 1}")) for n, job in enumerate(after)))
+    return states.groupBy(*before.columns).agg(*copies).agg(changes.alias("changes")).select(F.inline("changes"))
+
+
 def _data_freshness(years: Sequence[int]) -> str:
     if not years:
         raise ValueError("at least one register year must be monitored")

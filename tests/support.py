@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -112,6 +113,12 @@ def stored_records(folder: str, table: Table) -> list[dict]:
     return pq.read_table(table_path(folder, table)).to_pylist()
 
 
+def written_parts(store: Store, table: Table) -> list[int]:
+    """The years or months that the table's last write holds."""
+    folder = Path(store.root, table.name, store.version(table))
+    return sorted(int(part.name.removeprefix("part=")) for part in folder.glob("part=*"))
+
+
 def run_statement(name: str, folder: str) -> pa.Table:
     """What one of the library's DuckDB statements gives on a folder of tables."""
     with duckdb.connect() as database:

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from maisonry.catalog import QUERIES
 from maisonry.operators.trend import fit_trends, forecast_intervals
+from maisonry.plans import rates as jobs
 from maisonry.rates import forecasts
-from maisonry.schemas import RATES, YIELDS
+from maisonry.schemas import FORECASTS, RATES, YIELDS
 from tests.support import frame, on_sample, records, run_statement, tuples
 
 
@@ -137,6 +139,11 @@ def test_backtest_error_is_in_reach_of_the_no_change_forecast(result):
     assert np.abs(point - actual).mean() <= 3 * np.abs(baseline - actual).mean()
 
 
+def test_backtest_intervals_cover_about_four_in_five(spark, data_dir):
+    scored = tuples(QUERIES["forecast_backtest"](spark, str(data_dir / "sf0.1")), "taux_lower", "actual", "taux_upper")
+    assert 0.7 <= np.mean([lower <= actual <= upper for lower, actual, upper in scored]) <= 0.9
+
+
 def test_backtest_never_looks_past_the_origin(spark):
     def backtest(later):
         bond = [{"date_obs": month(n), "valeur": n % 5 if n < 14 else later} for n in range(20)]
@@ -157,6 +164,18 @@ def test_a_trend_break_is_found_where_the_slope_turns(spark):
     assert tuples(breaks) == [("bank", 20, month(20), *slopes, False)]
 
 
-def test_a_runaway_market_forecast_still_fits_its_table(spark):
-    found = forecasts.forecast_market_rates(rate_rows(spark, [9 * n for n in range(12)]), frame(spark, YIELDS, []))
-    assert set(tuples(found, "taux_predit", "taux_lower", "taux_upper")) == {(99.999, 99.999, 99.999)}
+def test_a_runaway_market_forecast_is_set_aside_with_its_true_values(spark, store, caplog):
+    steady = rate_rows(spark, [3] * 12).withColumn("duree_ans", F.lit(15))
+    store.replace(RATES, rate_rows(spark, 90 * years(range(12))).union(steady))
+    assert set(tuples(jobs.forecast_rates(store), "duree_ans", "taux_predit")) == {(15, 3)}
+    assert "terms [20] are out of range" in caplog.text and store.read(FORECASTS).count() == 6
+    set_aside = tuples(store.read(jobs.REJECTED_FORECASTS), "taux_predit")
+    assert [point for (point,) in set_aside] == pytest.approx(90 * years(range(12, 18)), abs=0.02)
+
+
+def test_a_fit_that_has_not_settled_is_reported(spark, caplog):
+    rows = [(name, month(n), value) for n in range(40) for name, value in (("bent", abs(n - 20.0)), ("flat", 1.0))]
+    series = frame(spark, "name string, ds date, y double", rows)
+    assert tuples(fit_trends(series, ["name"]), "settled") == [(True,), (True,)] and "settle" not in caplog.text
+    assert tuples(fit_trends(series, ["name"], max_steps=1), "settled") == [(False,), (False,)]
+    assert "2 trends did not settle in 1 steps, such as bent" in caplog.text

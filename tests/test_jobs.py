@@ -7,6 +7,7 @@ import pytest
 
 from maisonry.market import COVERED_DEPARTMENTS
 from maisonry.plans import bootstrap, places, prices, rates, upserts
+from maisonry.plans.run_log import append_run_log
 from maisonry.schemas import (
     COMMUNES,
     FORECASTS,
@@ -37,6 +38,7 @@ from tests.support import (
     sale_file,
     stored_records,
     tuples,
+    written_parts,
     yield_payload,
 )
 
@@ -154,6 +156,51 @@ def test_load_places_patches_known_communes_and_reports_rejects(spark, store):
         assert tuples(store.read(places.REJECTED_PLACES), "code_insee", "verdict") == [("3", "null_value")]
 
 
+def test_a_key_repeated_within_the_seeds_is_stored_once(spark, store):
+    seeds = frame(spark, YIELDS, [{"date_obs": date(2025, 1, 1), "valeur": value} for value in (2, 1, 1)])
+    bootstrap.seed_tables(store, {YIELDS.name: seeds})
+    assert tuples(store.read(YIELDS), "valeur") == [(1,)]
+
+
+def test_a_population_too_large_for_any_type_is_out_of_range(spark, store):
+    figures = ["2147483647", "2147483648", "1" + "0" * 39, "1e40", "-1e999", "1e3"]
+    entries = ",".join(f'{{"code":"{n}","nom":"A","population":{figure}}}' for n, figure in enumerate(figures))
+    judged = places.validate_places(store, frame(spark, PLACE_PAYLOADS, [(1, "01", at(0), f"[{entries}]")]))
+    assert [row[1] for row in tuples(judged, "entry_no", "verdict")] == ["valid", *["out_of_range"] * 4, "valid"]
+    assert tuples(store.read(places.VALID_PLACES), "population") == [(1000,), (2**31 - 1,)]
+
+
+def test_a_count_beyond_the_log_column_is_spread_over_entries(spark, store):
+    submitted = frame(spark, "source string, records long", [("huge", 2**32), ("full", 2**31 - 1), ("none", 0)])
+    append_run_log(store, "job", "dvf", submitted, started=0)
+    logged = tuples(store.read(RUN_LOG), "source", "records", "id")
+    assert [row[:2] for row in logged] == [("full", 2**31 - 1), ("huge", 2), *[("huge", 2**31 - 1)] * 2, ("none", 0)]
+    assert len({row[2] for row in logged}) == 5
+
+
+def test_a_price_whose_commune_cannot_be_registered_is_quarantined(spark, store, caplog):
+    store.replace(PRICES, frame(spark, PRICES, [price(1, "orphan")]))
+    for unit_price in (1000, 2000):
+        files = [sale_file(1, 0, 3000), sale_file(2, 0, unit_price, code="01002 too long")]
+        prices.load_prices(store, frame(spark, MUTATION_FILES, files))
+        assert tuples(store.read(PRICES), "code_insee") == [("01001",), ("orphan",)]
+        assert tuples(store.read(prices.ORPHAN_PRICES), "prix_m2_median") == [(unit_price,)]
+    assert "1 prices belong to communes that could not be registered" in caplog.text
+
+
+def test_after_the_first_load_has_compacted_all_years_a_reload_writes_only_its_own(spark, store):
+    def reload():
+        prices.reload_departments(store, register(spark, 3 * [{}]), 2025, ["01"])
+        assert tuples(store.read(PRICES), "annee", "code_insee") == [(2020, "a"), (2025, "01001"), (2025, "b")]
+        return written_parts(store, PRICES)
+
+    repeated = frame(spark, PRICES, [price(1, "a", annee=2020), price(2, "a", annee=2020), price(3, "b")])
+    store.replace(PRICES, repeated)
+    assert [reload(), reload()] == [[2020, 2025], [2025]]
+    store.append(PRICES, repeated)
+    assert reload() == [2020, 2025]
+
+
 def test_registration_takes_the_first_line_and_skips_what_does_not_fit(spark, store):
     named = [(" 7 ", " ", None), ("7", "Later", "01"), ("8", "x" * 201, "01"), ("8", "Short", "01"), ("", "None", "01")]
     lines = register(spark, [dict(zip(("code_commune", "nom_commune", "code_departement"), line)) for line in named])

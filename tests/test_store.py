@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from maisonry import views
 from maisonry.catalog import QUERIES
-from maisonry.schemas import RATES, STORED_TABLES, YIELDS
+from maisonry.schemas import PRICES, RATES, STORED_TABLES, YIELDS
 from maisonry.session import materialize, scratch_path
 from maisonry.store import Store
-from tests.support import frame, run_statement, stored_records, tuples
+from tests.support import frame, on_sample, run_statement, stored_records, tuples
+
+VIEW_QUERIES = {
+    "v_prix_recents": "latest_prices",
+    "v_prix_departement": "department_prices",
+    "v_taux_avec_oat": "rate_spread",
+    "v_taux_et_predictions": "rate_timeline",
+    "v_data_freshness": "data_freshness",
+}
 
 
 def yields(spark, *values):
@@ -49,6 +57,36 @@ def test_a_store_starts_from_its_base_and_never_changes_it(spark, sample, tmp_pa
     assert stored_records(sample, YIELDS) == given
 
 
+def test_a_merge_reads_and_replaces_only_the_parts_that_it_touches(spark, sample, tmp_path):
+    store, given = Store(spark, str(tmp_path), base=sample), [row["annee"] for row in stored_records(sample, PRICES)]
+
+    def prices(*years):
+        return frame(spark, PRICES, [{"annee": year} for year in years])
+
+    store.merge(PRICES, prices(2020, None), lambda stored, batch: batch)
+    store.append(PRICES, prices(2020, 2021))
+    store.merge(PRICES, prices(2022), lambda stored, batch: stored.limit(0))
+    expected = [year for year in given if year not in (2020, 2022)] + [2020, 2020, 2021]
+    assert tuples(store.read(PRICES), "annee") == [(None,), *((year,) for year in sorted(expected))]
+
+    store.replace(PRICES, store.read(PRICES))
+    assert {Path(path).parent.name for path in store.read(PRICES, [2021]).inputFiles()} == {"part=2021"}
+
+
+def test_a_root_may_look_like_a_pattern(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a[1] {b,c}*"))
+    store.replace(YIELDS, yields(spark, 1))
+    assert tuples(store.read(YIELDS), "valeur") == [(1,)]
+
+
+@pytest.mark.parametrize("table", STORED_TABLES, ids=lambda table: table.name)
+def test_a_breach_of_any_tables_constraints_is_reported_and_changes_no_row(spark, store, caplog, table):
+    name = next(iter(table.max_lengths))
+    store.append(table, frame(spark, table, [{name: "x" * 300}]))
+    assert f"1 rows break a constraint of {table.name}" in caplog.text
+    assert tuples(store.read(table), name) == [("x" * 300,)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
@@ -75,15 +113,40 @@ def test_published_views_follow_the_store(spark, store):
     assert tuples(spark.sql("SELECT taux_moyen, spread_oat FROM v_taux_avec_oat")) == [(3.0, -0.001)]
 
 
-def test_every_published_object_has_the_size_of_its_query(spark, sample):
-    sources = {
-        "v_prix_recents": "latest_prices",
-        "v_prix_departement": "department_prices",
-        "v_taux_avec_oat": "rate_spread",
-        "v_taux_et_predictions": "rate_timeline",
-        "v_data_freshness": "data_freshness",
+def test_an_open_reader_sees_what_another_writer_has_finished(spark, store):
+    views.register_views(store)
+    writer = Store(spark.newSession(), store.root)
+    question = "SELECT transactions FROM v_data_freshness WHERE source = 'OAT'"
+    for count in (1, 5):
+        earlier = store.sql(question)
+        writer.replace(YIELDS, yields(writer.spark, *range(1, count + 1)))
+        assert tuples(store.sql(question)) == [(count,)] != tuples(earlier)
+
+
+def test_changes_of_a_view_count_repeats_and_match_nulls(spark):
+    before, *after = (frame(spark, "x int", zip(values)) for values in ([1, 1, None], [1, None, 2, 2], []))
+    assert tuples(views.view_changes(before, dict(zip("ab", after)))) == [("a", 4, 2, 1), ("b", 0, 0, 4)]
+
+
+@on_sample("watch_views")
+def test_each_load_changes_just_the_views_over_its_tables(result, sample):
+    touched = {
+        "load_prices": {"v_prix_recents", "v_prix_departement", "v_data_freshness"},
+        "load_yields": {"v_taux_avec_oat", "v_data_freshness"},
+        "load_rates": {"v_taux_avec_oat", "v_taux_et_predictions", "v_data_freshness"},
     }
-    expected = [(name, "view", *run_statement(query, sample).shape) for name, query in sources.items()]
+    changes = {row[:2]: row[2:] for row in tuples(result)}
+    assert len(changes) == 15
+    for view, query in VIEW_QUERIES.items():
+        size = len(run_statement(query, sample))
+        for job, changed in touched.items():
+            rows, added, removed = changes[job, view]
+            assert rows == size + added - removed and (added + removed > 0) == (view in changed)
+            size = rows
+
+
+def test_every_published_object_has_the_size_of_its_query(spark, sample):
+    expected = [(name, "view", *run_statement(query, sample).shape) for name, query in VIEW_QUERIES.items()]
     expected += [(t.name, "table", len(stored_records(sample, t)), len(t.columns)) for t in STORED_TABLES]
     assert tuples(QUERIES["publish_views"](spark, sample)) == sorted(expected)
 
