@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.llm.batches import cut_bytes, flat_bytes, run_starts, scramble
-from maisonry.operators.frames import join_on
+from maisonry.operators.frames import broadcast_if_small, join_on
 from maisonry.session import materialize
 
 # A hash sets one bit in each quarter of one 64-bit word.
 _BITS_PER_HASH = 4
 _SLICE_WORDS = 1 << 20
 _HASHES_AT_ONCE = 1 << 20
+_MAX_BROADCAST_GROUPS = 250_000
 _WORD = np.dtype([("index", "<u8"), ("once", "<u8"), ("twice", "<u8")])
 _MARKS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -51,9 +52,10 @@ def mark_exact_duplicates(
 
     serial = F.monotonically_increasing_id().alias("serial")
     suspects = materialize(docs.where(may_repeat).select(F.struct("*").alias("row"), "doc_id", serial, digest))
-    pick, loses = (F.max, F.isnotnull("doc_id")) if keep == "last" else (F.min, F.isnull("doc_id"))
-    winner = pick(F.struct(loses, "doc_id", "serial")).alias("winner")
+    pick, nulls_lose = (F.max, F.isnotnull("doc_id")) if keep == "last" else (F.min, F.isnull("doc_id"))
+    winner = pick(F.struct(nulls_lose, "doc_id", "serial")).alias("winner")
     groups = suspects.groupBy("text_sha256").agg(winner, F.count("*").alias("group_size"))
+    groups = broadcast_if_small(groups, _MAX_BROADCAST_GROUPS)
     marks = F.col("winner.doc_id").alias("keep_id"), "group_size", F.expr("serial = winner.serial").alias("kept")
     grouped = join_on(suspects, groups, ["text_sha256"], "left").select("row.*", *marks, "text_sha256")
     return unique.union(grouped)
