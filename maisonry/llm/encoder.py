@@ -6,11 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from maisonry.llm.batches import cut_bytes, flat_bytes, offsets_of, run_starts
 
 _WORDS_PER_CALL = 256
+# Words and ids are remembered from batch to batch, until they take this much.
+_REMEMBERED_BYTES = 32 << 20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -26,6 +29,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.token_bytes = _token_bytes(Tokenizer.from_str(self.definition))
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -43,9 +47,19 @@ class Encoder:
         cuts = np.sort(np.concatenate([offsets, _word_starts(data)]))
         cuts = cuts[run_starts(cuts)]
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // 4
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones are tokenised."""
+        rows = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words go in many at a time, and the tokens' lengths tell them apart again."""
         data, offsets = flat_bytes(words)
