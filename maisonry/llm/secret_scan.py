@@ -92,9 +92,8 @@ def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
     """Add ``secrets`` to every row, replacing a column so named: the spans found in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and for a learned one its
-    ``log_odds``. Spans are ordered by start, then as in ``RULES``, learned ones last. Those of different rules may
-    overlap; a learned one is reported only if no rule's covers it. A null or empty text has none. Rows are judged
-    alone, so null and repeated ids make no difference.
+    ``log_odds``. Spans are ordered by start, then as in ``RULES``, learned ones last. Spans of different kinds may
+    overlap. A null or empty text has none. Rows are judged alone, so null and repeated ids make no difference.
     """
 
     @F.arrow_udf(_SPANS)
@@ -134,20 +133,10 @@ def _scan(texts: pa.Array, model: FormatModel) -> list[list[Span]]:
             spans[row].append((kind, *match.span(1), None))
         for row, span in _format_matches(batch["text"], model):
             spans[row].append(span)
-        found += map(_in_order, spans)
+        found += (sorted(of_row, key=lambda span: span[1]) for of_row in spans)
     return found
 
 
-def _in_order(spans: list[Span]) -> list[Span]:
-    """Sort spans by start, and leave out the learned ones that add nothing."""
-    kept, covered = [], 0
-    for span in sorted(spans, key=lambda span: span[1]):
-        if span[0] != LEARNED_KIND or span[2] > covered:
-            kept.append(span)
-            covered = max(covered, span[2])
-    return kept
-
-
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
     """Arrow's regular expressions pick the few texts in which Python's then locate the matches."""
     for rule in RULES:

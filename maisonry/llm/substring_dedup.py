@@ -32,12 +32,14 @@ _HASHED_BYTES = 1 << 16
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20, crowded: int = 20_000
+    docs: DataFrame, width: int = 50, shard_bytes: int = 4 << 20, crowded: int = 20_000, scratch: str | None = None
 ) -> DataFrame:
     """Remove every byte covered by ``width`` UTF-8 bytes that a document with a smaller ``doc_id`` also holds.
 
     Matches are judged on the input and never cross documents. Repeats inside one document stay. An anchor with
-    more than ``crowded`` segments is spread over all collections, window by window, which loses no match.
+    more than ``crowded`` segments is spread over all collections, window by window, which loses no match. The
+    files of the indexing passes go under the URI ``scratch``, which PyArrow must be able to write; by default that
+    is the session's shared scratch space.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans (end exclusive) and the ``kept``
     bytes, which may end inside a character. A null text is empty. Rows without a ``doc_id`` have no place in the
@@ -45,7 +47,7 @@ def remove_repeated_passages(
     """
     if width < 1:
         raise ValueError(f"width must be positive, got {width}")
-    scratch = scratch_uri(docs.sparkSession, "collections")
+    scratch = scratch or scratch_uri(docs.sparkSession, "collections")
     # A later copy of a whole text is covered from end to end, and is never the first to hold anything.
     marked = mark_exact_duplicates(id_and_text(docs).where("doc_id IS NOT NULL"), keep="first")
     is_copy = F.col("doc_id") != F.col("keep_id")

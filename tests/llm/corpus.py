@@ -42,7 +42,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def run_statement(name: str, folder: str) -> list[dict]:

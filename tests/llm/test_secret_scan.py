@@ -45,7 +45,7 @@ def rule_spans(text):
 
 def test_the_sample_keeps_every_rule_span_and_leaves_clean_documents_alone(spark, sample):
     texts, found = dict(sample_rows(sample, "documents", "doc_id", "text")), records(secret_spans(spark, sample))
-    assert len(found) == len(texts) and any(row["n_hex"] for row in found)
+    assert len(found) == len(texts) and sum(row["n_format"] for row in found) >= sum(row["n_hex"] for row in found) > 0
     for row in found:
         spans = [":".join(map(str, span)) for span in rule_spans(texts[row["doc_id"]])]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()

@@ -59,7 +59,8 @@ def test_a_query_with_empty_buckets_still_gets_all_other_rows(spark):
     table = embeddings(spark, [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.5]), (3, [0.0, 1.0, 2.0])])
     index = VectorIndex(table)
     too_fine = HashTables.draw(index.dimension, index.radius, width=1e-3, tables=1, hashes=8, seed=0)
-    assert tuples(index.search(table.where("vec_id = 0"), 20, too_fine)) == [(0, 1, 2, 0.5), (0, 2, 3, 0), (0, 3, 1, -1)]
+    found = index.search(table.where("vec_id = 0"), 20, too_fine)
+    assert tuples(found) == [(0, 1, 2, 0.5), (0, 2, 3, 0), (0, 3, 1, -1)]
 
 
 def test_probes_cross_the_nearest_boundaries_first_and_never_repeat():
