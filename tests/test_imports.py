@@ -34,8 +34,8 @@ def test_a_rerun_replaces_the_lines_of_the_files_that_it_reads(store, tmp_path,
     build_register(store, str(folder), [2024])
     assert "no sale files for 2024" in caplog.text and store.read(REGISTER).isEmpty()
 
-    for path in ("2023/communes/01/01001", "2024/communes/01/01001", "2024/communes/02/02001", "2024/communes/57/57001"):
-        land(folder, f"{path}.csv", "code_commune\nold\nold")
+    for year, department in ((2023, "01"), (2024, "01"), (2024, "02"), (2024, "57")):
+        land(folder, f"{year}/communes/{department}/{department}001.csv", "code_commune\nold\nold")
     land(folder, "2025/communes/01/01001.csv", "code_commune\nold")
     build_register(store, str(folder), departments=["1", "2", "3", "57"])
     assert "departments 03" in caplog.text and "department 57 is not covered" in caplog.text

@@ -128,7 +128,8 @@ def test_price_map_cells(ask):
 
 def test_price_histogram(ask):
     lines = sales("A", 499.99, 500, 999.99, 2000, code_departement=" 1") + sales("A", 300, code_departement="")
-    assert ask("price_histogram", "departement", "band_start", "nb_transactions", "cumulative_share", mutations=lines) == [
+    shown = "departement", "band_start", "nb_transactions", "cumulative_share"
+    assert ask("price_histogram", *shown, mutations=lines) == [
         (None, 0, 1, 1),
         ("01", 0, 1, 0.25),
         ("01", 500, 2, 0.75),
@@ -231,7 +232,8 @@ def test_forecast_frame(ask):
     observed = {"six": [*range(1, 8), *range(9, 14)], "five": [1, *range(3, 8), *range(9, 15)], "short": range(1, 12)}
     rates = [rate(month(n), 3, source) for source, months in observed.items() for n in months]
     yields = [bond(month(n), n) for n in (*range(2, 9), 16)]
-    assert ask("forecast_frame", "source", "ds", "is_future", "y", "oat", taux_nationaux=rates, oat_historique=yields) == [
+    shown = "source", "ds", "is_future", "y", "oat"
+    assert ask("forecast_frame", *shown, taux_nationaux=rates, oat_historique=yields) == [
         *(("five", month(n), False, 3, None) for n in observed["five"]),
         *(("five", month(n), True, None, None) for n in range(15, 21)),
         *(("six", month(n), False, 3, oat) for n, oat in zip(observed["six"], [None, 2, 3, 4, 5, 6, *[7] * 6])),
@@ -271,8 +273,9 @@ def test_usury_headroom(ask):
 def test_yield_lag_correlation(ask):
     yields = [bond(month(n), n * n % 7) for n in range(1, 14)]
     rates = [rate(month(n + 2), 9 - n * n % 7, "mirror") for n in range(1, 14)]
-    rates += [rate(month(n), 3, source) for source in ("flat", "gappy") for n in range(1, 14)][:-1]
-    assert ask("yield_lag_correlation", taux_nationaux=[*rates, rate(month(14), 3, "gappy")], oat_historique=yields) == [
+    rates += [rate(month(n), 3, "flat") for n in range(1, 14)]
+    rates += [rate(month(n), 3, "gappy") for n in (*range(1, 13), 14)]
+    assert ask("yield_lag_correlation", taux_nationaux=rates, oat_historique=yields) == [
         ("flat", 20, 0, 12, None),
         ("mirror", 20, 2, 12, -1),
     ]
@@ -369,7 +372,7 @@ def test_listing_coverage(ask):
     body = "".join(f"<a>{code}.csv</a>" for code in ("01001", "01001", "01002", "01003"))
     pages = [{"kind": "index", "annee": 2025, "departement": code, "body": body} for code in ("1", "01", None)]
     fetches = [("01001", 1, b"x"), ("01001", 2, b""), ("01002", 3, None), ("01004", 4, b"x")]
-    files = [{"path": f"2025/communes/01/{code}.csv", "fetched_at": at(n), "content": data} for code, n, data in fetches]
+    files = [{"path": f"2025/communes/01/{code}.csv", "fetched_at": at(n), "content": raw} for code, n, raw in fetches]
     assert ask("listing_coverage", portal_pages=pages, mutation_files=files) == [
         (2025, "01", "01001", 2, 2, at(1), "landed"),
         (2025, "01", "01002", 2, 1, None, "empty"),
