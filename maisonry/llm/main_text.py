@@ -6,7 +6,10 @@ the heaviest varying region is its article. A page that departs from the templat
 alone, so no page is refused.
 """
 
+import zlib
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,12 +19,18 @@ from maisonry.llm import wrappers
 from maisonry.llm.batches import by_bytes, whole_text
 from maisonry.llm.markup import FURNITURE, parse_page
 from maisonry.llm.wrappers import PROSE, TEXT, Term, generalise
-from maisonry.operators.frames import top_k
 from maisonry.session import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_WRAPPERS = "host string, wrapper string"
+_BATCH_BYTES = 4 << 20
+_HOSTS_IN_MEMORY = 1000
+_TASKS_PER_MERGE = 256
+_ALIGNED_BETWEEN_TRIMS = 32
+_MAX_OPTIONAL_TERMS = 128
+
 # Text belongs to the template if it was the same on this many pages besides the one being read.
 _TEMPLATE_SIGHTINGS = 3
 # Shares of a region's weight at which one part is taken for the article: any part, and an article element.
@@ -29,11 +38,17 @@ _DOMINANT_SHARE, _ARTICLE_SHARE = 0.7, 0.2
 _MENU_LINK_SHARE = 0.7
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = 24) -> DataFrame:
-    """One ``wrapper`` per ``host``, as JSON, fitted on at most ``pages_per_host`` pages that are chosen by hash."""
-    drawn = _with_host(pages).where("host != ''").select("host", "html", F.xxhash64("url", "html").alias("draw"))
-    sample = top_k(drawn, ["host"], ["draw"], pages_per_host)
-    return sample.groupBy("host").applyInArrow(_infer, "host string, wrapper string")
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One ``wrapper`` per ``host``, as JSON, inferred from all its pages.
+
+    Each task aligns the pages that it reads, so no page is shuffled. The tasks' wrappers are then aligned with each
+    other in two steps, which spreads a crowded host.
+    """
+    sources = _with_host(pages).where("host != ''").select("host", "html")
+    partial = sources.mapInArrow(_align_pages, _WRAPPERS)
+    salted = partial.withColumn("salt", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    merged = salted.groupBy("host", "salt").applyInArrow(_align_wrappers, _WRAPPERS)
+    return merged.groupBy("host").applyInArrow(_align_wrappers, _WRAPPERS)
 
 
 def extract_main_text(
@@ -70,16 +85,38 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", whole_text("html").alias("html"), host)
 
 
-def _infer(sample: pa.Table) -> pa.Table:
-    wrapper = None
-    for source in sample.sort_by("place")["html"].unique():
-        page = parse_page(source.as_py())
-        wrapper = generalise([wrapper, page]) if wrapper else page
-    return pa.table({"host": sample["host"][:1], "wrapper": [wrappers.dumps(wrapper)]})
+def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_host: dict[str, Term] = {}
+
+    def flush() -> pa.RecordBatch:
+        columns = {"host": list(by_host), "wrapper": list(map(wrappers.dumps, by_host.values()))}
+        by_host.clear()
+        return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+
+    for batch in by_bytes(batches, _BATCH_BYTES, "html"):
+        for host, rows in groupby(batch.sort_by("host").to_pylist(), itemgetter("host")):
+            by_host[host] = _align_all((parse_page(row["html"]) for row in rows), by_host.get(host))
+        if len(by_host) > _HOSTS_IN_MEMORY:
+            yield flush()
+    yield flush()
+
+
+def _align_wrappers(partial: pa.Table) -> pa.Table:
+    wrapper = _align_all(map(wrappers.loads, sorted(partial["wrapper"].to_pylist())))
+    return pa.table({"host": partial["host"][:1], "wrapper": [wrappers.dumps(wrapper)]})
+
+
+def _align_all(expressions: Iterator[Term], wrapper: Term | None = None) -> Term:
+    """Widen a wrapper by one expression after another, shedding the pages' own texts as it goes."""
+    for some in batched(expressions, _ALIGNED_BETWEEN_TRIMS):
+        for expression in some:
+            wrapper = generalise([wrapper, expression]) if wrapper else expression
+        wrapper = wrappers.trimmed(wrapper, _MAX_OPTIONAL_TERMS)
+    return wrapper
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, 4 << 20, "html"):
+    for batch in by_bytes(batches, _BATCH_BYTES, "html"):
         stored = batch["wrapper"].to_pylist()
         loaded = {text: wrappers.loads(text) for text in set(stored) - {None}}
         texts = [read_page(source.as_py(), loaded.get(text)) for source, text in zip(batch["html"], stored)]
@@ -111,7 +148,13 @@ def _is_present(term: Term) -> bool:
 
 
 def _is_template(text: Term) -> bool:
-    return text.literal is not None and text.seen > _TEMPLATE_SIGHTINGS
+    is_fixed = text.is_literal and text.seen > _TEMPLATE_SIGHTINGS
+    return is_fixed and all(zlib.crc32(block.encode()) == text.literal for _, block in text.blocks)
+
+
+def _repeats(group: Term) -> float:
+    """How often a group's body occurs in a row, on average."""
+    return max((part.seen for part in group.parts), default=group.seen) / group.seen
 
 
 def _weight(term: Term) -> float:
@@ -120,7 +163,7 @@ def _weight(term: Term) -> float:
         return 0 if _is_template(term) else term.chars - term.link_chars
     total = sum(map(_weight, _content(term)))
     is_record = term.is_repeated and term.label != PROSE and sum(inner.label == TEXT for inner in _terms(term)) > 1
-    return total * term.seen / term.parts[0].seen if is_record else total
+    return total / _repeats(term) if is_record else total
 
 
 def _article_region(page: Term) -> Term:
@@ -135,7 +178,7 @@ def _article_region(page: Term) -> Term:
     while parts := list(filter(_is_present, _content(region))):
         weights = list(map(_weight, parts))
         heaviest = parts[weights.index(max(weights))]
-        is_leaf = heaviest.label == TEXT or heaviest.is_repeated or _tag(heaviest) == "p"
+        is_leaf = _tag(heaviest) in (TEXT, PROSE, "p") or heaviest.is_repeated and round(_repeats(heaviest)) > 1
         if is_leaf or max(weights) <= _DOMINANT_SHARE * sum(weights):
             break
         region = heaviest
@@ -143,12 +186,12 @@ def _article_region(page: Term) -> Term:
 
 
 def _article_blocks(region: Term, varies: bool, is_article: bool) -> Iterator[tuple[int, str]]:
-    """The blocks of a region, less template text and menus. A run of prose stays or goes as a whole."""
+    """The blocks of a region, less template text and menus. The prose of an article element always stays."""
     yield from region.blocks
     for part in _content(region):
         texts = [term for term in _terms(part) if term.label == TEXT]
         is_prose = part.label in (PROSE, TEXT) or _tag(part) in ("p", "h1")
         is_menu = sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * sum(text.chars for text in texts)
         is_template = varies and _tag(part) != "h1" and all(map(_is_template, texts))
-        if not is_template and (not is_menu or is_prose and is_article):
+        if is_prose and is_article or not (is_template or is_menu):
             yield from _blocks(part) if is_prose else _article_blocks(part, varies, is_article)

@@ -19,15 +19,19 @@ _MAX_CELLS = 40_000
 # Terms are compared by their paths down to this depth, and are copies if this share of the paths is common.
 _SHAPE_DEPTH = 4
 _COPY_OVERLAP = 0.6
+# A part that occurs less often than this per occurrence of its parent is an accident, and no part of the shape.
+_RARE_SHARE = 0.1
+# This lead means that at least nine in ten occurrences are equal.
+_LITERAL_LEAD = 0.8
 
 
 @dataclass(slots=True)
 class Term:
     """An element, a text, or a repeated group, whose label is in brackets.
 
-    ``seen`` counts the occurrences that it stands for, and ``chars`` and ``link_chars`` their text. A text that was
-    always the same has its checksum in ``literal``. ``blocks`` are the numbered texts that it matches in the page
-    being read, and are not stored.
+    ``seen`` counts the occurrences that it stands for, and ``chars`` and ``link_chars`` their text. ``literal``
+    is the checksum of the text that leads a majority vote, by ``lead`` occurrences. ``blocks`` are the numbered
+    texts that the term matches in the page being read, and are not stored.
     """
 
     label: str
@@ -37,16 +41,22 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     literal: int | None = None
+    lead: int = 1
     blocks: Sequence[tuple[int, str]] = ()
 
     @property
     def is_repeated(self) -> bool:
         return self.label.startswith("(")
 
+    @property
+    def is_literal(self) -> bool:
+        """Whether this is a text that hardly ever differs, rather than a slot."""
+        return self.literal is not None and self.lead >= _LITERAL_LEAD * self.seen
+
     def __str__(self) -> str:
         inner = "".join(map(str, self.parts))
         if self.label == TEXT:
-            inner = "#slot" if self.literal is None else "#literal"
+            inner = "#literal" if self.is_literal else "#slot"
         elif self.is_repeated:
             return f"({inner})" + "+*"[self.optional]
         elif self.label:
@@ -58,7 +68,7 @@ def dumps(wrapper: Term) -> str:
     """A wrapper as JSON."""
 
     def fields(term: Term) -> list:
-        return [term.label, term.parts, term.optional, term.seen, term.chars, term.link_chars, term.literal]
+        return [term.label, term.parts, term.optional, term.seen, term.chars, term.link_chars, term.literal, term.lead]
 
     return json.dumps(wrapper, default=fields, separators=(",", ":"))
 
@@ -80,7 +90,7 @@ def generalise(terms: Sequence[Term]) -> Term:
     merged = Term(first.label, (), any(term.optional for term in terms), sum(term.seen for term in terms))
     if first.label == TEXT:
         merged.chars, merged.link_chars = sum(t.chars for t in terms), sum(t.link_chars for t in terms)
-        merged.literal = first.literal if all(term.literal == first.literal for term in terms) else None
+        merged.literal, merged.lead = _vote(terms)
         merged.blocks = [block for term in terms for block in term.blocks]
     elif first.label == PROSE:
         merged.parts = any_order(chain.from_iterable(term.parts for term in terms)).parts
@@ -94,13 +104,44 @@ def generalise(terms: Sequence[Term]) -> Term:
 
 def any_order(terms: Iterable[Term]) -> Term:
     """The group ``(a? b? ...)+``, which is how an expression without unions allows terms in any order."""
-    by_label = {}
+    by_label, terms = {}, list(terms)
     for term in terms:
-        by_label.setdefault(term.label, []).append(term)
+        if term.is_repeated:
+            terms += term.parts
+        else:
+            by_label.setdefault(term.label, []).append(term)
     parts = list(map(generalise, by_label.values()))
     return Term(PROSE, parts if len(parts) == 1 else list(map(_optional, parts)))
 
 
+def trimmed(wrapper: Term, most: int) -> Term:
+    """The wrapper without any page's blocks, and with at most ``most`` optional terms, the commonest ones.
+
+    A page that has one of the others brings it back when it is aligned, so nothing is lost but its statistics.
+    """
+    terms = [wrapper]
+    for term in terms:
+        terms += term.parts
+    counts = sorted((term.seen for term in terms if term.optional), reverse=True)
+    too_rare = max(counts[most:], default=0)
+
+    def trim(term: Term) -> Term:
+        parts = (trim(part) for part in term.parts if not part.optional or part.seen > too_rare)
+        return replace(term, parts=[part for part in parts if part.parts or part.label == TEXT], blocks=())
+
+    return trim(wrapper)
+
+
+def _vote(texts: Sequence[Term]) -> tuple[int | None, int]:
+    """The Boyer-Moore majority vote, in which differing texts cancel out."""
+    literal, lead = None, 0
+    for text in texts:
+        lead += text.lead if text.literal == literal else -text.lead
+        if lead < 0:
+            literal, lead = text.literal, -lead
+    return literal, lead
+
+
 def _labels(terms: Sequence[Term]) -> list[str]:
     return [term.label for term in terms]
 
@@ -153,16 +194,17 @@ def _body(term: Term) -> Term:
 
 def _shape(term: Term, depth: int = _SHAPE_DEPTH) -> set[str]:
     """The paths of tags from a term down to its texts. Groups are looked through, and links are told from text."""
-    if term.is_repeated:
-        return {path for part in term.parts for path in _shape(part, depth)}
-    if not term.parts or not depth:
+    parts = [part for part in term.parts if part.seen >= _RARE_SHARE * term.seen]
+    if not parts or not depth:
         return {"#link" if 2 * term.link_chars > term.chars else term.label}
-    return {f"{term.label}/{path}" for part in term.parts for path in _shape(part, depth - 1)}
+    if term.is_repeated:
+        return {path for part in parts for path in _shape(part, depth)}
+    return {f"{term.label}/{path}" for part in parts for path in _shape(part, depth - 1)}
 
 
 def _traits(term: Term) -> set[str | int]:
     """A term's shape and its own literal texts."""
-    return _shape(term) | {part.literal for part in term.parts if part.literal is not None}
+    return _shape(term) | {part.literal for part in term.parts if part.is_literal}
 
 
 def _overlap(a: set, b: set) -> float:

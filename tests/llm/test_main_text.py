@@ -1,6 +1,7 @@
 """Wrapper inference and article extraction. The sites and their broken markup are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from maisonry.llm import wrappers
-from maisonry.llm.main_text import extract_main_text, read_page
+from maisonry.llm.main_text import extract_main_text, infer_wrappers, read_page
 from maisonry.llm.markup import parse_page
 from maisonry.llm.queries import page_texts
 from tests.llm.corpus import prose, sample_rows, with_clashes
@@ -83,6 +84,18 @@ def test_each_host_is_read_through_its_own_wrapper(spark, broadcast_bytes):
     assert read_page(unmarked_page(7)) != "\n".join(article(7))
 
 
+def test_a_wrapper_counts_every_page_and_stays_small_among_stray_ones(spark):
+    def stray(n):
+        return "".join(f"<div class={name}>{n}</div>" for name in prose(n, 40).split()) + unmarked_page(n).upper()
+
+    rows = [(n, "http://h/", unmarked_page(n) if n % 20 else stray(n)) for n in range(1, 1001)]
+    inferred = infer_wrappers(pages(spark, rows).repartition(7))
+    ((_, stored),) = tuples(inferred)
+    assert wrappers.loads(stored).seen == len(rows) and len(stored) < 20_000
+    found = tuples(extract_main_text(pages(spark, rows), inferred), "page_id", "text")
+    assert [row for row in found if row[0] % 20] == [(n, "\n".join(article(n))) for n, _, _ in rows if n % 20]
+
+
 def test_a_page_that_departs_from_the_template_is_still_read():
     assert read_page(marked_page(3), wrapper_of([unmarked_page(n) for n in range(1, 9)])) == "\n".join(article(3))
 
@@ -124,6 +137,14 @@ def test_alignment_gives_every_block_of_any_page_one_slot(sources):
     assert set(read_page(last, wrapper).splitlines()) <= {text for _, text in blocks(page)}
 
 
+def test_a_wrapper_of_pages_without_any_template_stays_bounded():
+    draw, wrapper = random.Random(1), parse_page("")
+    for _ in range(500):
+        page = parse_page("".join(draw.choices(_SOUP, k=200)).replace("_", " "))
+        wrapper = wrappers.trimmed(wrappers.generalise([wrapper, page]), 20)
+    assert wrapper.seen == 501 and len(wrappers.dumps(wrapper)) < 3000
+
+
 def test_odd_and_very_large_pages(spark):
     lines = [f"line {n}" for n in range(5000)]
     wide, deep = ("<article>" + "".join(f"<div>{line}{end}" for line in lines) for end in ("</div>", ""))
