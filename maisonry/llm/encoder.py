@@ -1,8 +1,6 @@
 """Token ids for a batch of texts, from a ``tokenizers`` file, with each distinct word tokenised only once."""
 
 import os
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +21,16 @@ class Encoder:
 
     A plain byte-level tokenizer always starts a new word at a space that anything but white space follows. Its
     texts can therefore be cut there, and their distinct words strung together, without changing any id. Any other
-    tokenizer gets the texts whole. An encoder carries its file's content, so executors need not see the file.
+    tokenizer gets the texts whole.
     """
 
-    def __init__(self, tokenizer_file: str):
-        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.token_bytes = _token_bytes(Tokenizer.from_str(self.definition))
-        self._words = self._ids = pa.array([], pa.large_binary())
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.token_bytes = _token_bytes(self._tokenizer)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, as unsigned 32-bit numbers, and the offset of each text's first id."""

@@ -6,6 +6,8 @@ where that stream crosses a window. Nothing is sorted, and no token is shuffled
 """
 
 from collections.abc import Iterator
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,10 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id
     if length < 1:
         raise ValueError(f"length must be positive, got {length}")
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_file))
+    # A worker keeps its copy of a broadcast, and with it the encoder and its words, from one task to the next.
+    shared = spark.sparkContext.broadcast(SimpleNamespace(file=Path(tokenizer_file).read_text("utf-8"), encoder=None))
     tokenised = id_and_text(docs).mapInArrow(
-        lambda batches: _tokenise(batches, encoder.value, end_id),
+        lambda batches: _tokenise(batches, shared.value, end_id),
         "doc_id long, part int, local_offset long, doc_tokens long, ids binary",
     )
     with changed_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
@@ -95,10 +98,11 @@ def _part_offsets(tokenised: DataFrame) -> DataFrame:
     return F.broadcast(table) if len(offsets) <= MAX_BROADCAST_ROWS else table
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
+def _tokenise(batches: Iterator[pa.RecordBatch], worker: SimpleNamespace, end_id: int) -> Iterator[pa.RecordBatch]:
     done = 0
     for batch in by_bytes(batches, _BATCH_BYTES):
-        ids, offsets = encoder.encode(batch["text"])
+        worker.encoder = worker.encoder or Encoder(worker.file)
+        ids, offsets = worker.encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(
             {

@@ -25,8 +25,8 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return Encoder(vocabulary_file(PACKING_TOKENIZER))
+def encoder(tokenizer):
+    return Encoder(tokenizer.to_str())
 
 
 def ids_of(tokenizer, text):
