@@ -63,6 +63,7 @@ def mark_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Literal["first", "last"] = "last") -> DataFrame:
     """The rows that :func:`mark_exact_duplicates` keeps, with their columns unchanged."""
+    # Other columns travel under numbers, so that none is taken for one of the marks.
     others = [f"_{number}" for number in range(len(docs.columns))]
     names = [name if name.lower() in ("doc_id", "text") else other for name, other in zip(docs.columns, others)]
     return mark_exact_duplicates(docs.toDF(*names), keep).where("kept").select(*names).toDF(*docs.columns)
