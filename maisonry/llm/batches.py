@@ -24,12 +24,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text besides its first row."""
+    """Cut batches so that each holds at most ``limit`` bytes of text besides its first row.
+
+    Memory that Arrow has freed goes back to the system after each incoming batch, since workers outlive their tasks.
+    """
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch[column]).to_numpy() + 1
             bounds = [*np.flatnonzero(run_starts(np.cumsum(sizes) // limit)), batch.num_rows]
             yield from (batch.slice(low, high - low) for low, high in zip(bounds, bounds[1:]))
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

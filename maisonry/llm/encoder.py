@@ -11,7 +11,7 @@ from maisonry.llm.batches import cut_bytes, flat_bytes, offsets_of, run_starts
 
 _WORDS_PER_CALL = 256
 # Words and ids are remembered from batch to batch, until they take this much.
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
