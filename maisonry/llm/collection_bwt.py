@@ -1,13 +1,16 @@
 """The Burrows-Wheeler transform, common prefixes and suffix array of a collection of short strings.
 
 They are built column by column, after Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for
-next-generation sequencing datasets" (2012). Pass ``j`` inserts every string's suffix of length ``j``, which is one
-symbol per string. A pass streams the arrays so far out of one file, merges the new symbols in, and streams the
-result into the next file. Besides the strings, it holds one chunk and a few numbers per string.
+next-generation sequencing datasets" (2012). Going from the last column to the first, a pass inserts the suffixes
+that begin in its column, which is one symbol per string. So a short string joins late, and its records are not
+carried through passes that add nothing to it. A pass streams the arrays so far out of one file, merges the new
+symbols in, and streams the result into the next file. Besides the strings, it holds one chunk and a few numbers per
+string.
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from maisonry.llm.batches import offsets_of, run_starts
 
 # Stands before a string's first symbol. The byte never occurs in UTF-8.
 START = 0xFF
+# A record is sorted by a 32-bit key: its symbol, its row in the chunk, and a last bit that says whether it is new.
+_ROW_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,8 @@ def index_collection(data: np.ndarray, offsets: np.ndarray, scratch: str, chunk_
 
     The files of the passes go to a new folder under the URI ``scratch``, which is removed at the end.
     """
+    if not 0 < chunk_rows <= 1 << _ROW_BITS:
+        raise ValueError(f"a chunk must have from 1 to {1 << _ROW_BITS} rows, got {chunk_rows}")
     files, root = pyarrow.fs.FileSystem.from_uri(scratch)
     folder = f"{root}/{uuid.uuid4().hex}"
     files.create_dir(folder)
@@ -52,27 +59,29 @@ def _insert_columns(
     lengths = np.diff(offsets)
     longest = int(lengths.max(initial=0))
     record = np.dtype(np.uint16 if longest < 255 else np.uint32)
-    strings = np.arange(len(lengths))
-    changes = _Changes(strings, strings[:0], strings[:0])
+    strings = np.zeros(0, np.int64)
+    changes = _Changes(strings, strings, strings)
     symbol_counts, size = np.zeros(256, np.int64), 0
-    files.open_output_stream(f"{folder}/0").close()
-    for column in range(longest + 1):
-        symbols = np.full(len(strings), START, np.uint8)
-        continues = lengths[strings] > column
-        symbols[continues] = data[offsets[strings[continues] + 1] - column - 1]
+    files.open_output_stream(f"{folder}/{longest + 1}").close()
+    for column in range(longest, -1, -1):
+        # The strings that end here join with their empty suffixes, which sort before all others.
+        strings = np.append(np.flatnonzero(lengths == column), strings)
+        empty_rows = np.flatnonzero(lengths[lengths >= column] == column)
+        changes = replace(changes, new_rows=np.append(empty_rows, changes.new_rows))
+        symbols = data[offsets[strings] + column - 1] if column else np.full(len(strings), START, np.uint8)
         symbol_counts += np.bincount(symbols, minlength=256)
         size += len(strings)
-        scan = _Scan(len(lengths) + offsets_of(symbol_counts)[:-1])
-        with files.open_input_stream(f"{folder}/{column}") as source:
-            with files.open_output_stream(f"{folder}/{column + 1}") as sink:
+        scan = _Scan(np.count_nonzero(lengths >= column - 1) + offsets_of(symbol_counts)[:-1])
+        with files.open_input_stream(f"{folder}/{column + 1}") as source:
+            with files.open_output_stream(f"{folder}/{column}") as sink:
                 for low in range(0, size, chunk_rows):
                     records, is_new = changes.merged(source, record, symbols, low, min(size, low + chunk_rows))
                     sink.write(records.view(np.uint8))
-                    scan.advance(records, is_new)
-        files.delete_file(f"{folder}/{column}")
-        strings = strings[continues][np.argsort(symbols[continues], kind="stable")]
-        changes = scan.changes()
-    with files.open_input_stream(f"{folder}/{longest + 1}") as source:
+                    if column:
+                        scan.advance(records, is_new)
+        files.delete_file(f"{folder}/{column + 1}")
+        strings, changes = strings[np.argsort(symbols, kind="stable")], scan.changes()
+    with files.open_input_stream(f"{folder}/0") as source:
         return np.frombuffer(source.read(), record)
 
 
@@ -114,28 +123,32 @@ class _Scan:
         self.found = [[np.zeros(0, np.int64)] * 3]
 
     def advance(self, records: np.ndarray, is_new: np.ndarray) -> None:
-        symbols = records.astype(np.uint8)
-        by_symbol = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), sorter=by_symbol)
+        keys = records.astype(np.uint32) << _ROW_BITS + 1
+        keys |= np.arange(0, 2 * len(records), 2, np.uint32)
+        keys |= is_new
+        keys.sort()
+        bounds = keys.searchsorted(np.arange(256, dtype=np.uint32) << _ROW_BITS + 1)
         present = np.flatnonzero(np.diff(bounds))
-        by_symbol = by_symbol[: bounds[START]]
 
-        is_new = is_new[by_symbol]
+        def row_after(places: np.ndarray) -> np.ndarray:
+            return (keys[places] >> 1 & (1 << _ROW_BITS) - 1).astype(np.int64) + 1
+
+        is_new = (keys[: bounds[START]].astype(np.uint8) & 1).view(bool)
         changed = is_new.copy()
         changed[1:] |= is_new[:-1]
         changed[bounds[present]] = True
         changed = np.flatnonzero(changed)
-        positions = by_symbol[changed]
-        symbol = symbols[positions]
-        is_first = run_starts(symbol)
-        least = _least_prefix(records, np.where(is_first, 0, by_symbol[changed - 1] + 1), positions + 1)
-        least[is_first] = np.minimum(least[is_first], self.least_since[present])
-        rows = (self.next_row - bounds)[symbol] + changed
+        firsts = changed.searchsorted(bounds[present])
+        after_previous = row_after(changed - 1)
+        after_previous[firsts] = 0
+        prefixes = _RangeMinima((records >> 8).astype(np.uint8 if records.dtype == np.uint16 else np.uint32))
+        least = prefixes.least(after_previous, row_after(changed))
+        least[firsts] = np.minimum(least[firsts], self.least_since[present])
+        rows = np.repeat((self.next_row - bounds)[present], np.diff(firsts, append=len(changed))) + changed
         self.found.append([rows[is_new[changed]], rows, least + 1])
 
-        after_last = by_symbol[bounds[present + 1] - 1] + 1
         self.least_since = np.minimum(self.least_since, records.min() >> 8)
-        self.least_since[present] = _least_prefix(records, after_last, np.full(len(present), len(records)))
+        self.least_since[present] = prefixes.least(row_after(bounds[present + 1] - 1), len(records) + 1)
         self.next_row[:START] += np.diff(bounds)
 
     def changes(self) -> _Changes:
@@ -144,14 +157,26 @@ class _Scan:
         return _Changes(np.sort(new_rows), pairs >> 24, pairs & 0xFFFFFF)
 
 
-def _least_prefix(records: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    """The least common prefix in each range of rows. An empty range at the very end gives the greatest value."""
-    # Taken from right to left, the gaps between the ranges are empty, so that no time goes into them.
-    order = np.sort(lows << 32 | np.arange(len(lows)))[::-1] & 0xFFFFFFFF
-    padded = np.append(records, ~records.dtype.type(0))
-    least = np.empty(len(lows), np.int64)
-    least[order] = np.minimum.reduceat(padded, np.column_stack([lows[order], highs[order]]).ravel())[::2] >> 8
-    return least
+class _RangeMinima:
+    """A sparse table: level ``k`` has the least of the ``2**k`` values from each one on. Any range is two of those.
+
+    One more place at the end holds the greatest value, so that the range after the last one is not empty.
+    """
+
+    def __init__(self, values: np.ndarray):
+        size = len(values) + 1
+        self.table = np.empty((size.bit_length(), size), values.dtype)
+        self.table[0, :-1], self.table[0, -1] = values, np.iinfo(values.dtype).max
+        for level, (below, above) in enumerate(pairwise(self.table)):
+            step = 1 << level
+            size -= step
+            np.minimum(below[:size], below[step : step + size], out=above[:size])
+
+    def least(self, lows: np.ndarray, highs: np.ndarray | int) -> np.ndarray:
+        """The least value in each range, whose end is exclusive."""
+        levels = np.frexp((highs - lows).astype(np.float32))[1].astype(np.int64) - 1
+        starts, flat = levels * self.table.shape[1], self.table.ravel()
+        return np.minimum(flat[starts + lows], flat[starts + highs - (1 << levels)]).astype(np.int64)
 
 
 def _suffix_array(bwt: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

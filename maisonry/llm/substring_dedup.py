@@ -5,8 +5,9 @@ One suffix array of a whole corpus fits no task, so the corpus is split into col
 1. A *window* is any ``width`` bytes of a document. Its *anchor* is the least hash of its half-width substrings,
    so equal windows have equal anchors. Consecutive windows with one anchor make a short *segment*.
 2. Anchors are counted over the corpus. A segment whose anchor is in no other document cannot repeat, and stays.
-3. The other segments are collected by anchor, and every collection is indexed column by column (see
-   :mod:`maisonry.llm.collection_bwt`). Equal windows are runs of suffixes with a long enough common prefix.
+3. The other segments are collected by anchor, and equal ones become one string. The strings that still share their
+   anchor are indexed column by column (see :mod:`maisonry.llm.collection_bwt`). Equal windows are runs of suffixes
+   with a long enough common prefix.
 4. The spans to remove go back to their documents.
 
 Hashes only decide where bytes go. Every match is made on the bytes themselves.
@@ -28,7 +29,7 @@ from maisonry.session import scratch_uri
 _SEGMENTS = "shard int, segment binary, length int, doc_id long, home int, row int, starts array<int>"
 _SPANS = "shard int, row int, start int, end int"
 _SPAN_LIST = "array<struct<start:long,end:long>>"
-_HASHED_BYTES = 1 << 16
+_HASHED_BYTES = 1 << 14
 
 
 def remove_repeated_passages(
@@ -203,16 +204,25 @@ def _earliest_holders(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For every window of every segment, the least id that holds it; and where each segment's windows begin."""
     data, offsets = flat_bytes(segments)
-    index = index_collection(data, offsets, scratch)
+    windows = np.diff(offsets) - width + 1
+    earliest, first_window = np.repeat(first_ids, windows), offsets_of(windows)
+    rivals = _sharing_an_anchor(data, offsets, width)
+    index = index_collection(*flat_bytes(segments.take(rivals)), scratch)
     is_window = index.length >= width
-    string, begins_run = index.string[is_window], index.lcp[is_window] < width
+    string, begins_run = rivals[index.string[is_window]], index.lcp[is_window] < width
     least = np.minimum.reduceat(first_ids[string], np.flatnonzero(begins_run))
-    first_window = offsets_of(np.diff(offsets) - width + 1)
-    earliest = np.empty(len(string), np.int64)
     earliest[first_window[string + 1] - 1 - (index.length[is_window] - width)] = least[np.cumsum(begins_run) - 1]
     return earliest, first_window
 
 
+def _sharing_an_anchor(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The segments whose anchor another one has too. No window of the rest can be in a second segment."""
+    changes, anchors = _anchor_changes(data, width)
+    own = anchors[np.searchsorted(changes, offsets[:-1], "right") - 1]
+    _, anchor, counts = np.unique(own, return_inverse=True, return_counts=True)
+    return np.flatnonzero(counts[anchor] > 1)
+
+
 def _without_spans(shard: pa.Table, spans: pa.Table) -> pa.Table:
     """Merge the spans of each document, and cut them out."""
     shard = _in_order(shard)
