@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.numbers import summable_parts
-from maisonry.operators.frames import Counted, broadcast_if_small, join_on, union_all
+from maisonry.operators.frames import MAX_BROADCAST_ROWS, Counted, broadcast_if_small, join_on, union_all
 from maisonry.session import materialize
 
 MAX_BRACKET_VALUES = 4096
@@ -36,10 +36,7 @@ def exact_quantiles(
     Each key is a group, unless ``groups`` is given: an array of structs, computed from the keys, that lists
     the groups a key counts towards, as in roll-ups and sliding spans.
     """
-    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
-        raise ValueError(f"need one or more fractions from 0 to 1, got {fractions}")
-    wanted = list(map(float, fractions.values()))
-    values = materialize(rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL"))
+    wanted, values = _checked(fractions), _values(rows, keys, value)
     if groups is not None:
         values = values.select(F.inline(groups), "value")
     group = values.columns[:-1]
@@ -50,30 +47,82 @@ def exact_quantiles(
         ((F.sum(coarse) + F.sum(fine)) / F.count("*")).alias("mean"),
         F.percentile("moved", wanted).alias("found"),
     )
-    found = (f"found[{place}] AS {name}" for place, name in enumerate(fractions))
-    return summary.where(F.col("n") >= min_count).selectExpr(*group, "n", "mean", *found)
+    return summary.where(F.col("n") >= min_count).selectExpr(*group, "n", "mean", *_named(fractions))
+
+
+def trailing_quantiles(
+    rows: DataFrame, keys: Sequence[str], month: str, value: str, fractions: Mapping[str, float], months: int
+) -> DataFrame:
+    """Per key and ``month``: ``n`` and the named quantiles of the values in the ``months`` that end with it.
+
+    Values must be finite, and null ones do not count. A crowded month's values are moved onto the brackets of all its
+    spans, so only the calendar decides how many distinct values a key can have. They are brought together by key and
+    only then copied into their spans, so what is shuffled does not grow with the length of a span.
+    """
+    if months < 1:
+        raise ValueError(f"a span must have one month or more, got {months}")
+    group = [*keys, month]
+    wanted, values = _checked(fractions), _values(rows, group, value)
+    span_end = F.explode(F.array(*(F.add_months(month, ahead) for ahead in range(months))))
+
+    crowded = values.groupBy(*group).agg(*_extent()).where(_is_wide())
+    spans = Counted.of(crowded.select(*keys, F.col(month).alias("_crowded"), span_end.alias(month)))
+    if spans.count:
+        spanned = join_on(values.withColumn(month, span_end), spans.as_lookup(), group, "left_semi")
+        brackets = join_on(_brackets(spanned, group, wanted), spans.as_lookup(), group)
+        bounds = brackets.groupBy(*keys, F.col("_crowded").alias(month)).agg(
+            F.collect_set(F.struct("low", "high")).alias("_bounds")
+        )
+        nearest_below = "array_max(transform(_bounds, b -> if(value >= b.low, least(value, b.high), NULL)))"
+        bounded = join_on(values, broadcast_if_small(bounds, MAX_BROADCAST_ROWS // months), group, "left")
+        values = bounded.selectExpr(*group, f"coalesce({nearest_below}, array_min(_bounds.low), value) AS value")
+
+    tallied = values.groupBy(*group, "value").count().repartition(*keys)
+    summary = tallied.withColumn(month, span_end).groupBy(*group).agg(
+        F.sum("count").alias("n"), F.percentile("value", wanted, F.col("count")).alias("found")
+    )
+    return summary.selectExpr(*group, "n", *_named(fractions))
 
 
 def with_few_values(values: DataFrame, group: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """Add ``moved``, which has the same quantiles as ``value`` at these fractions, but few distinct values."""
+    brackets = _brackets(values, group, fractions)
+    if brackets is None:
+        return values.withColumn("moved", F.col("value"))
+
+    slots = range(2 * len(fractions))
+    bounds = (F.expr(f"max(if(slot = {n}, {end}, NULL)) AS _{end}{n}") for n in slots for end in ("low", "high"))
+    bounded = join_on(values, broadcast_if_small(brackets.groupBy(*group).agg(*bounds)), group, "left")
+    nearest_below = ", ".join(f"if(value >= _low{n}, least(value, _high{n}), NULL)" for n in slots)
+    lowest = ", ".join(f"_low{n}" for n in slots)
+    return bounded.selectExpr(*values.columns, f"coalesce(greatest({nearest_below}), least({lowest}), value) AS moved")
+
+
+def _checked(fractions: Mapping[str, float]) -> list[float]:
+    if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError(f"need one or more fractions from 0 to 1, got {fractions}")
+    return list(map(float, fractions.values()))
+
+
+def _named(fractions: Mapping[str, float]) -> list[str]:
+    return [f"found[{place}] AS {name}" for place, name in enumerate(fractions)]
+
+
+def _values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return materialize(rows.selectExpr(*keys, f"CAST({value} AS double) AS value").where("value IS NOT NULL"))
+
+
+def _brackets(values: DataFrame, group: Sequence[str], fractions: Sequence[float]) -> DataFrame | None:
+    """A narrow bracket for the two ranks around each fraction, in every crowded group; nothing if there is none."""
     ranks = [f"{side}((n - 1) * {fraction}D)" for fraction in fractions for side in ("floor", "ceil")]
     ranges = values.groupBy(*group).agg(*_extent()).where(_is_wide())
     wide = Counted.of(ranges.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (slot, rank)"))
-    if not wide.count:
-        return values.withColumn("moved", F.col("value"))
-
     narrow = []
     while wide.count:
         brackets = Counted.of(_narrowed(values, wide.as_lookup(), group)).rows
         narrow.append(brackets.where(~_is_wide()))
         wide = Counted.of(brackets.where(_is_wide()))
-
-    slots = range(len(ranks))
-    bounds = (F.expr(f"max(if(slot = {n}, {end}, NULL)) AS _{end}{n}") for n in slots for end in ("low", "high"))
-    bounded = join_on(values, broadcast_if_small(union_all(narrow).groupBy(*group).agg(*bounds)), group, "left")
-    nearest_below = ", ".join(f"if(value >= _low{n}, least(value, _high{n}), NULL)" for n in slots)
-    lowest = ", ".join(f"_low{n}" for n in slots)
-    return bounded.selectExpr(*values.columns, f"coalesce(greatest({nearest_below}), least({lowest}), value) AS moved")
+    return union_all(narrow) if narrow else None
 
 
 def _extent() -> list[Column]:

@@ -9,7 +9,7 @@ from maisonry.functions.dates import month_start
 from maisonry.functions.geo import is_located
 from maisonry.functions.numbers import round_float
 from maisonry.operators.frames import broadcast_if_small, join_on
-from maisonry.operators.quantiles import exact_quantiles
+from maisonry.operators.quantiles import exact_quantiles, trailing_quantiles
 from maisonry.prices.cleaning import line_department
 from maisonry.session import materialize
 
@@ -78,11 +78,9 @@ def price_rollup(sales: DataFrame, communes: DataFrame) -> DataFrame:
 
 def rolling_median_prices(sales: DataFrame, months: int = 12, min_count: int = MIN_SALES) -> DataFrame:
     """Each commune's median over the sales of the trailing ``months``, up to the register's last month."""
-    spans = F.array(
-        *(F.struct("code_insee", "type_bien", F.add_months("mois", ahead).alias("mois")) for ahead in range(months))
-    )
+    spans = trailing_quantiles(dated(sales), ("code_insee", "type_bien"), "mois", "prix_m2", _MEDIAN, months)
     # Thin spans are dropped last: the final one, however thin, shows where the register ends.
-    medians = materialize(median_prices(dated(sales), ("code_insee", "type_bien", "mois"), groups=spans))
+    medians = materialize(spans.withColumnRenamed("n", "nb_transactions"))
     last_month = medians.select(F.add_months(F.max("mois"), 1 - months)).scalar()
     return medians.where((F.col("nb_transactions") >= min_count) & (F.col("mois") <= last_month))
 

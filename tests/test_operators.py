@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from maisonry.operators.components import connected_components
 from maisonry.operators.constraints import conform, with_verdict
 from maisonry.operators.history import slice_history, with_neighbours
 from maisonry.operators.merge import resolve_batch, upsert
-from maisonry.operators.quantiles import MAX_BRACKET_VALUES, exact_quantiles, with_few_values
+from maisonry.operators.quantiles import MAX_BRACKET_VALUES, exact_quantiles, trailing_quantiles, with_few_values
 from maisonry.schemas import COMMUNES
 from tests.support import assert_same_rows, frame, records, tuples
 
@@ -116,6 +117,19 @@ def test_a_key_can_count_towards_several_groups(spark, samples):
     assert dict(tuples(found, "g", "median")) == {g: statistics.median(v) for g, v in members.items() if len(v) >= 3}
 
 
+def test_trailing_quantiles_match_numpy_over_crowded_thin_and_missing_months(spark, samples):
+    by_month = {("hot", month): values for month, values in zip((1, 2, 3, 4, 5, 9), samples.values())}
+    by_month |= {(None, 2): samples["narrow"], (None, 3): samples["signed"], ("calm", 2): samples["pair"]}
+    dated = [(k, date(2025, month, 1), x) for (k, month), values in by_month.items() for x in [*values, None]]
+    fractions, expected = {"lowest": 0, "middle": 0.5, "p93": 0.93}, []
+    for k, end in {(k, month + ahead) for k, month in by_month for ahead in range(3)}:
+        span = [x for month in range(end - 2, end + 1) for x in by_month.get((k, month), ())]
+        quantiles = {name: float(np.quantile(span, fraction)) for name, fraction in fractions.items()}
+        expected.append({"k": k, "m": date(2025, end, 1), "n": len(span), **quantiles})
+    found = trailing_quantiles(frame(spark, "k string, m date, x double", dated), ["k"], "m", "x", fractions, 3)
+    assert_same_rows(records(found), expected)
+
+
 def test_sliced_history_equals_one_window(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)

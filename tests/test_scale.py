@@ -43,6 +43,12 @@ def test_medians_read_the_register_once_and_shuffle_its_prices_once(
     assert not re.search("Exchange.*(value|prix_m2)#|collect_list|SinglePartition", plan)
 
 
+def test_prices_are_copied_into_their_spans_after_the_last_shuffle(spark, plan_of):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id % 7 AS k", "add_months('2020-01-01', id % 30) AS m", "id AS x")
+    plan = plan_of(quantiles.trailing_quantiles(rows, ["k"], "m", "x", {"median": 0.5}, 12))
+    assert plan.rindex("Generate explode") < plan.index("Exchange")
+
+
 def test_cleaning_is_a_pruned_and_filtered_scan(spark, data_dir, plan_of, nothing_is_small):
     plan = plan_of(QUERIES["clean_sales"](spark, str(data_dir / "sf0.001")))
     assert re.search(r"PushedFilters: \[.*nature_mutation.*type_local", plan)
