@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -13,7 +14,7 @@ FURNITURE = "!"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?"
     rf"|<(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -40,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter subscribe signup login ad ads advert adverts advertisement sponsor sponsored promo comment comments "
     "reply replies".split()
 )
+# Classes that say what an element has or is filed under, rather than what it is.
+_DESCRIPTIVE = ("has-", "with-", "no-", "category-", "tag-")
 # As in browsers, an element nested deeper than this becomes a sibling.
 _MAX_DEPTH = 64
 
@@ -49,14 +52,15 @@ def parse_page(source: str) -> Term:
 
     Inline markup vanishes, and so do comments, scripts, styles and elements without text. A line break ends a block.
     """
-    reader = _Reader()
     tokens = _TOKEN.split(source)
+    slashes, tags = tokens[2::5], [tag and tag.lower() for tag in tokens[3::5]]
+    reader = _Reader(Counter(zip(slashes, tags)))
     reader.text(tokens[0])
-    for slash, tag, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
+    for slash, tag, attributes, text in zip(slashes, tags, tokens[4::5], tokens[5::5]):
         if tag and slash:
-            reader.end(tag.lower())
+            reader.end(tag)
         elif tag:
-            reader.start(tag.lower(), attributes)
+            reader.start(tag, attributes)
         if text:
             reader.text(text)
     return reader.finish()
@@ -71,18 +75,28 @@ class _Element:
     holds: set[str] = field(default_factory=set)
 
 
+@dataclass(slots=True)
+class _Muted:
+    """Inline furniture: its tag, how many elements lie around it, and how many with its tag are open from it on."""
+
+    tag: str
+    depth: int
+    nesting: int = 1
+
+
 class _Reader:
     """The open elements, and the block of text being gathered."""
 
-    def __init__(self):
+    def __init__(self, tag_counts: Counter[tuple[str, str]]):
+        self.tag_counts = tag_counts
         self.open = [_Element("")]
         self.pieces: list[str] = []
         self.blocks = self.link_chars = 0
         self.in_link = False
-        self.muted_by: str | None = None
+        self.muted: _Muted | None = None
 
     def text(self, text: str) -> None:
-        if not self.muted_by:
+        if not self.muted:
             self.pieces.append(html.unescape(_LONG_NUMBER.sub(r"\1", text) if "&#" in text else text))
             self.link_chars += len(self.pieces[-1]) if self.in_link else 0
 
@@ -92,12 +106,16 @@ class _Reader:
             while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()) or len(self.open) > _MAX_DEPTH:
                 self._close()
             self.open.append(_Element(tag, *_describe(tag, attributes)))
+            if tag in ("main", "article", "h1"):
+                self.muted = None
         elif tag in _BREAKS:
             self._end_block()
+        elif self.muted:
+            self.muted.nesting += tag == self.muted.tag
+        elif self._is_inline_furniture(tag, attributes):
+            self.muted = _Muted(tag, len(self.open))
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
-        elif tag not in _VOID and not self.muted_by and _describe(tag, attributes)[1] and self.open[-1].tag != "pre":
-            self.muted_by = tag
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
@@ -106,19 +124,33 @@ class _Reader:
             if any(element.tag == tag for element in reversed(self.open)):
                 while self._close() != tag:
                     pass
+        elif self.muted and tag == self.muted.tag:
+            self.muted.nesting -= 1
+            if not self.muted.nesting:
+                self.muted = None
         elif tag == "a":
             self.in_link = False
-        elif tag == self.muted_by:
-            self.muted_by = None
 
     def finish(self) -> Term:
         self._end_block()
         while len(self.open) > 1:
+            # Furniture that is never closed has swallowed the article if it holds a headline and paragraphs.
+            if {"h1", "p"} <= self.open[-1].holds:
+                self.open[-1].holds.add("main")
             self._close()
         return Term("", _with_prose_folded(self.open[0].parts))
 
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """Hints count neither in preformatted text, where they colour code, nor on the links of prose."""
+        around = self.open[-1].tag
+        if tag in _VOID or around == "pre" or tag == "a" and (around in _PROSE or "class" not in attributes.lower()):
+            return False
+        return bool(_describe(tag, attributes)[1])
+
     def _end_block(self) -> None:
-        self.muted_by = None
+        # Inline furniture reaches past a block only on a page that closes every element with its tag.
+        if self.muted and self.tag_counts["", self.muted.tag] != self.tag_counts["/", self.muted.tag]:
+            self.muted = None
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             counts = {"chars": len(text), "link_chars": min(self.link_chars, len(text))}
             block = Term(TEXT, literal=zlib.crc32(text.encode()), blocks=[(self.blocks, text)], **counts)
@@ -128,6 +160,8 @@ class _Reader:
 
     def _close(self) -> str:
         element = self.open.pop()
+        if self.muted and len(self.open) < self.muted.depth:
+            self.muted = None
         if element.parts:
             element.holds.add("main" if element.tag == "article" and "h1" in element.holds else element.tag)
             label = f"{element.tag}.{element.name}" if element.name else element.tag
@@ -153,11 +187,14 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     if not attributes:
         return "", hints
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # The id of a heading repeats its words, and to call a heading a header says nothing new.
+    naming, obvious = (("class", "role"), {"header"}) if tag in _HEADINGS else (("class", "id", "role"), set())
+    given = (name for attribute in naming for name in values.get(attribute, "").split())
+    names = " ".join(name for name in given if not name.startswith(_DESCRIPTIVE))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         hints |= {"hidden"}
     name = re.sub("[^a-z_-]", "", next(iter(names.split()), ""))
-    return name, hints | _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
+    return name, hints | _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) - obvious
 
 
 def _with_prose_folded(parts: list[Term]) -> list[Term]:

@@ -122,6 +122,37 @@ def test_markup_details(source, text):
     assert read_page(source) == text
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class=ad><span>no</span> no</span>",
+        "<button>no<br><div>no</div></button>",
+        "<ins class=ad><p>no</p><p>no</p></ins>",
+        "<a class=sponsored href=x>no</a>",
+        "<span class=ad>never closed",
+        "<div><span class=ad>closed too late</div></span>",
+        "<!-->",
+        "<!-- no --!>",
+    ],
+)
+def test_inline_furniture_goes_whole_and_takes_nothing_along(furniture):
+    assert read_page(f"<article><h1>t</h1><p>a</p>{furniture}<p>b</p></article>") == "t\na\nb"
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        '<article class="post category-social tag-cookies has-comments"><h2>t</h2><p>a</p></article>',
+        '<article><h1 class="page-header">t</h1><h2 id="related-work">a</h2></article>',
+        "<article><h1>t</h1><p><a class=related href=x>a</a></p></article>",
+        "<x-frame class=sidebar><article><h1>t</h1><p>a</p></article></x-frame>",
+        "<header><nav>no</nav><div><h1>t</h1><p>a</p></div>",
+    ],
+)
+def test_an_article_is_not_mistaken_for_furniture(source):
+    assert read_page(source) == "t\na"
+
+
 _SOUP = "<div> </div> <p> </p> <li> <article> <h1> <nav> <header> <td> <a_href=x> <div_class=a> <br> x y < &".split()
 
 
