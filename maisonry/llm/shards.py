@@ -14,15 +14,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from maisonry.llm.batches import offsets_of, run_starts
+from maisonry.operators.frames import Counted
 
 KEY_BITS = 56
 # With more partitions than this, runs get too short to compress, so counts are summed in several levels instead.
 MAX_FAN_OUT = 8192
 
+# Equal rows are dealt out one by one if they would fill more than this share of a shard.
+_CROWDED_SHARE = 0.25
+_COPIES_AT_ONCE = 100_000
 _RUNS = "shard int, sender int, keys binary, counts binary"
 _TOTALS = "shard int, sender int, totals binary"
 
@@ -50,20 +54,30 @@ class Shards:
 
     @classmethod
     def of(cls, texts: DataFrame, shard_bytes: int) -> "Shards":
-        """Shards of about ``shard_bytes`` of ``text`` each, and at least one per core.
+        """Shards of about ``shard_bytes`` of ``text`` each, and at least one per core."""
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return cls.deal(texts, F.octet_length("text") + 8, shard_bytes, cores)
 
-        Rows are dealt by their hash, so a shard is the same whenever Spark has to compute it again.
+    @classmethod
+    def deal(cls, rows: DataFrame, weight: Column, room: int, least: int = 1) -> "Shards":
+        """At least ``least`` shards, in each of which the rows' ``weight`` adds up to about ``room`` at most.
+
+        Rows are dealt by their hash, so a shard is the same whenever Spark has to compute it again. Equal rows have
+        one hash. Where they would crowd a shard, they are counted, and that many copies go to the shards in turn.
         """
-        total = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / shard_bytes))
-        shard = F.pmod(F.xxhash64(*texts.columns), F.lit(count)).cast("int")
-        return cls(texts.withColumn("shard", shard), count)
+        drawn, weighed = rows.withColumn("draw", F.xxhash64(*rows.columns)), Observation()
+        loads = drawn.groupBy("draw").agg(F.count("*").alias("copies"), F.sum(weight).alias("load"))
+        loads = loads.observe(weighed, F.sum("load").alias("total"))
+        crowds = Counted.of(loads.where((F.col("copies") > 1) & (F.col("load") > _CROWDED_SHARE * room)).select("draw"))
+        count = max(least, math.ceil((weighed.get.get("total") or 0) / room))
+        if crowds.count:
+            calm, crowded = (drawn.join(crowds.as_lookup(), "draw", how) for how in ("left_anti", "left_semi"))
+            drawn = calm.unionByName(_in_turn(crowded, count))
+        return cls(drawn.select(*rows.columns, F.pmod("draw", F.lit(count)).cast("int").alias("shard")), count)
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Any rows with a ``shard`` number, grouped by it and dealt to tasks in turn."""
-        spark = rows.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionById(min(tasks, self.count), "shard").groupBy("shard")
+        return rows.repartitionById(min(_task_count(rows), self.count), "shard").groupBy("shard")
 
     def apply_with(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -98,6 +112,20 @@ class Shards:
         return partitions.cogroup(answers).applyInArrow(lambda runs, got: _answer(runs, _joined(got)), _TOTALS)
 
 
+def _task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _in_turn(crowded: DataFrame, shards: int) -> DataFrame:
+    """The same rows, with consecutive draws for equal ones. Many tasks share the work of copying a single row."""
+    blocks = crowded.groupBy(*crowded.columns).agg(F.count("*").alias("copies"))
+    blocks = blocks.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}L)) AS first_turn")
+    turns = f"explode(sequence(first_turn, least(first_turn + {_COPIES_AT_ONCE}, copies) - 1)) AS turn"
+    copies = blocks.repartition(_task_count(blocks), "draw", "first_turn").selectExpr("*", turns)
+    return copies.withColumn("draw", F.col("draw") % shards + F.col("turn")).select(*crowded.columns)
+
+
 @dataclass(frozen=True)
 class _Route:
     """Where keys go. A shard's number has one digit per level, which that level replaces by a digit of the key."""

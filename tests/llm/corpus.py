@@ -15,7 +15,7 @@ _SYLLABLES = "ba ko mi ré su tan vel ör ni cha pu lo wex zi".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "shard row serial node key part score kept keep_id group_size digest label draw secrets start length ids host "
-    "vector rank counted n_words sample"
+    "vector rank counted n_words sample id text_hash first stays count copies turn"
 ).split()
 
 

@@ -69,6 +69,12 @@ def test_shared_passages_bounds_and_odd_rows(spark, crowded):
     assert_same_rows(records(found), removal_by_hand(rows, 50))
 
 
+def test_a_row_repeated_across_all_shards_takes_nothing_from_itself(spark):
+    rows = [(1, prose(80, 12)), *[(2, f"{prose(80, 12)} {prose(81, 20)}")] * 100, (3, prose(81, 15))]
+    found = remove_repeated_passages(documents(spark, rows), shard_bytes=6000)
+    assert_same_rows(records(found), removal_by_hand(rows, 50))
+
+
 @pytest.mark.parametrize("width", [1, 11, 12])
 def test_dense_random_matches(spark, width):
     draw = random.Random(width)
