@@ -13,17 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.llm.batches import by_bytes, id_and_text, longer_ngrams, offsets_of
+from maisonry.llm.batches import by_bytes, id_and_text, longer_ngrams, offsets_of, whole_text
 from maisonry.llm.shards import Shards, as_keys, tally
 from maisonry.llm.shingles import TensoredBands, digests, shingle_sets
 from maisonry.operators.components import connected_components
 from maisonry.operators.frames import Counted, broadcast_if_small, join_on, top_k, union_all
 from maisonry.session import materialize
 
+# Ids may repeat, so a row is known by its id and its text.
+_ROW_KEY = ["doc_id", "text_hash"]
 _BATCH_BYTES = 4 << 20
 _SHINGLES_PER_CELL = 2_000_000
 # Pivots per bucket and pass of the exact search. Up to 1,000, Spark picks them in each task, before the shuffle.
@@ -42,41 +43,57 @@ def near_duplicate_groups(
     A null or blank text has no shingles and is linked with nothing. Rows without a ``doc_id`` are left out. A
     repeated row is answered as often as it occurs, each time alike. Other columns are ignored.
     """
+    component = F.coalesce("first.doc_id", "doc_id")
+    return _with_first_of_group(docs, words, percent, bands).select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 75, bands: TensoredBands = TensoredBands()
+) -> DataFrame:
+    """Of each group of :func:`near_duplicate_groups`, exactly one row with the smallest id, its columns unchanged.
+
+    Rows that share an id are each judged by their own text, and a repeated row stays once. Rows without words or
+    without an id are in no group, and all stay.
+    """
+    grouped = _with_first_of_group(docs, words, percent, bands).where("n_shingles > 0")
+    judged = grouped.groupBy(*_ROW_KEY, (F.struct(*_ROW_KEY) == F.col("first")).alias("stays")).count()
+    surplus = broadcast_if_small(judged.where("NOT stays OR count > 1").withColumnRenamed("doc_id", "id"))
+    is_listed = (docs["doc_id"] == surplus["id"]) & (F.xxhash64(whole_text()) == surplus["text_hash"])
+    repeated = docs.join(surplus, is_listed & surplus["stays"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(surplus, is_listed, "left_anti").union(repeated)
+
+
+def _with_first_of_group(docs: DataFrame, words: int, percent: int, bands: TensoredBands) -> DataFrame:
+    """The key and ``n_shingles`` of every row with an id, and the ``first`` key of its group; null without words."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError(f"need one word or more and a percentage from 1 to 100, got {words} and {percent}")
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
     signed = materialize(
         texts.mapInArrow(
             lambda batches: _sign(batches, words, bands),
-            "doc_id long, n_shingles long, digest binary, half_keys array<long>",
+            "doc_id long, text_hash long, n_shingles long, digest binary, half_keys array<long>",
         )
     )
-    firsts = top_k(signed.where("n_shingles > 0"), ["digest"], ["doc_id"], 1).drop("place")
+    firsts = top_k(signed.where("n_shingles > 0"), ["digest"], _ROW_KEY, 1).drop("place")
     nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
     members = Counted.of(_bucket_members(nodes)).rows
-    labels = _Linker(_texts_of(members, nodes, texts, words), words, percent).components(members)
-
-    labelled = nodes.join(labels, "node", "left").select("digest", "doc_id", F.coalesce("component", "node").alias("c"))
-    smallest = labelled.groupBy("c").agg(F.min("doc_id").alias("smallest"))
-    by_digest = materialize(join_on(labelled, smallest, ["c"]).select("digest", "smallest"))
-    component = F.coalesce("smallest", "doc_id")
-    return signed.join(by_digest, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
-
+    labels = _Linker(_texts_of(members, nodes, texts), words, percent).components(members)
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """The rows of ``docs``, unchanged, less those that :func:`near_duplicate_groups` does not keep."""
-    dropped = near_duplicate_groups(docs, words, percent).where("NOT kept").select("doc_id")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs["*"])
+    labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = labelled.groupBy("component").agg(F.min(F.struct(*_ROW_KEY)).alias("first"))
+    by_digest = materialize(join_on(labelled, smallest, ["component"]).select("digest", "first"))
+    return signed.join(by_digest, "digest", "left").select(*_ROW_KEY, "n_shingles", "first")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, bands: TensoredBands) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, _BATCH_BYTES):
         sets = shingle_sets(batch["text"], words)
-        columns = batch["doc_id"], pa.array(map(len, sets), pa.int64()), digests(sets), bands.half_keys(sets)
-        yield pa.record_batch(list(columns), ["doc_id", "n_shingles", "digest", "half_keys"])
+        sizes = pa.array(map(len, sets), pa.int64())
+        signature = {"n_shingles": sizes, "digest": digests(sets), "half_keys": bands.half_keys(sets)}
+        yield pa.record_batch({name: batch[name] for name in _ROW_KEY} | signature)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -98,16 +115,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return keys.join(broadcast_if_small(buckets.select("bucket")), "bucket", "left_semi")
 
 
-def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """A text for each candidate node. The digest picks it out should several rows have its id."""
-
-    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, _BATCH_BYTES):
-            is_own = pc.equal(digests(shingle_sets(batch["text"], words)), batch["digest"].cast(pa.binary()))
-            yield batch.filter(is_own).select(["node", "text"])
-
-    wanted = nodes.join(members.select("node").distinct(), "node").select("doc_id", "node", "digest")
-    return materialize(texts.join(broadcast_if_small(wanted), "doc_id").mapInArrow(matching, "node long, text string"))
+def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each candidate node, however often its row repeats."""
+    wanted = nodes.join(members.select("node").distinct(), "node").select(*_ROW_KEY, "node")
+    return materialize(texts.join(broadcast_if_small(wanted), _ROW_KEY).select("node", "text").dropDuplicates(["node"]))
 
 
 class _Linker:

@@ -80,5 +80,22 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(None,), (3,), (7,), (8,)]
 
 
+def test_rows_that_share_an_id_are_dropped_or_kept_by_their_own_texts(spark):
+    first, second, unrelated = prose(31, 100), prose(32, 100), prose(33, 100)
+    twins = {second, edited(second, 2, 1)}
+    rows = [*[(1, first)] * 3, (2, edited(first, 1, 1)), (2, unrelated), *((3, text) for text in twins)]
+    *others, (last_id, last_text) = tuples(drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert others == [(1, first), (2, unrelated)] and last_id == 3 and last_text in twins
+
+
+def test_a_repeated_row_is_compared_as_one_text(spark, monkeypatch):
+    held, find = [], near_dedup._Linker.components
+    monkeypatch.setattr(
+        near_dedup._Linker, "components", lambda self, members: held.append(self.texts.count()) or find(self, members)
+    )
+    rows = [*[(4, prose(34, 100))] * 500, (9, edited(prose(34, 100), 1, 1))]
+    assert tuples(near_duplicate_groups(documents(spark, rows))) == groups_by_hand(rows) and held == [2]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert records(near_duplicate_groups(documents(spark, []))) == []
