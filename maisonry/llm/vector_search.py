@@ -6,21 +6,21 @@ slots. A query visits its own bucket and then those across the nearest slot boun
 estimated chance of success (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are merged and ranked
 by their exact inner product.
 
-Rows are dealt to shards by id, not by bucket, so a crowded bucket is spread evenly. A task indexes one shard and
+Rows are dealt to shards by hash, not by bucket, so a crowded bucket is spread evenly. A task indexes one shard and
 answers one block of queries; only its best rows are shuffled.
 """
 
 import heapq
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from maisonry.llm.batches import offsets_of, ranges
+from maisonry.llm.shards import Shards
 from maisonry.operators.frames import top_k
 from maisonry.session import materialize
 
@@ -104,8 +104,8 @@ class VectorIndex:
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
         count, dimension, radius = self.rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
         self.dimension, self.radius = dimension or 1, radius or 1.0
-        self.shards = max(1, math.ceil(count * self.dimension / shard_values))
-        self.shard_rows = count / self.shards
+        self.shards = Shards.deal(self.rows, F.lit(self.dimension), shard_values)
+        self.shard_rows = count / self.shards.count
 
     def search(self, queries: DataFrame, k: int, tables: HashTables) -> DataFrame:
         """The ``k`` best rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
@@ -159,15 +159,13 @@ class VectorIndex:
     def _ranked(self, queries: DataFrame, k: int, tables: HashTables | None) -> DataFrame:
         """Meet each block of queries with each shard, and keep the best ``k`` of all shards."""
         shards, dimension = self.shards, self.dimension
-        blocks = max(1, math.ceil(queries.count() / self.block_queries))
+        blocks = Shards.deal(queries.distinct(), F.lit(1), self.block_queries)
 
-        def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-            copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-            return copied.groupBy("shard", "block")
+        def in_cells(rows: DataFrame, other: str, count: int) -> GroupedData:
+            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).groupBy("shard", "block")
 
-        stored = in_cells(self.rows, "shard", shards, "block", blocks)
-        asking = in_cells(queries, "block", blocks, "shard", shards)
+        stored = in_cells(shards.rows, "block", blocks.count)
+        asking = in_cells(blocks.rows.withColumnRenamed("shard", "block"), "shard", shards.count)
         matches = stored.cogroup(asking).applyInArrow(
             lambda rows, block: _search_cell(rows, block, dimension, k, tables), _MATCHES
         )

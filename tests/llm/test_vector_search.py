@@ -55,6 +55,15 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found == [row[:3] for row in nearest_by_hand(rows, 5, 4)]
 
 
+def test_a_crowded_id_is_spread_over_the_shards_and_found_once(spark):
+    rows = [*((n, [1.0, n / 64]) for n in range(1, 60)), *[(0, [2.0, 2.0])] * 200]
+    table = embeddings(spark, rows)
+    index = VectorIndex(table, shard_values=100)
+    assert max(count for _, count in tuples(index.shards.rows.groupBy("shard").count())) < 70
+    found = tuples(index.search_exactly(table.where("vec_id < 2"), 2), "query_id", "rank", "vec_id")
+    assert found == [(0, 1, 59), (0, 2, 58), (1, 1, 0), (1, 2, 59)]
+
+
 def test_a_query_with_empty_buckets_still_gets_all_other_rows(spark):
     table = embeddings(spark, [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.5]), (3, [0.0, 1.0, 2.0])])
     index = VectorIndex(table)
