@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.llm.batches import id_and_text, whole_text
+from maisonry.operators.frames import top_k
 from maisonry.session import materialize
 
 # A text is compressed block by block. Otherwise a long one would learn from itself, and the dictionaries would
@@ -68,13 +69,15 @@ def train_classifier(
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id. A hash of the text sends half
     to the dictionaries, as far as they have room, and half to the calibration, so copies stay on one side.
 
-    Null and other labels are ignored, and so is a document with both labels. Without examples of both kinds, every
-    text gets the same score: the smoothed share of good labels, 0.5 if there are none.
+    Null and other labels are ignored, and so is a document with both labels. Of rows that share an id, one is used.
+    Without examples of both kinds, every text gets the same score: the smoothed share of good labels, 0.5 if there
+    are none.
     """
     agreed = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = agreed.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    sample = materialize(id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    sample = materialize(top_k(labelled, ["doc_id"], [F.xxhash64("text")], 1).select("text", "label"))
 
     for_dictionaries = F.xxhash64("text") % 2 == 0
     good, bad = _train_dictionaries(sample.where(for_dictionaries), dictionary_bytes, level)

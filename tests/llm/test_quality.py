@@ -59,6 +59,12 @@ def test_without_both_kinds_of_label_every_text_gets_the_prior(spark, labels, sc
     assert [row["score"] for row in scored] == pytest.approx([score] * 3)
 
 
+def test_a_label_counts_once_however_many_rows_have_its_id(spark):
+    docs = documents(spark, [*((1, f"version {n}") for n in range(50)), *[(2, "two")] * 50])
+    classifier = train_classifier(docs, frame(spark, _LABELS, [(1, 1), (2, 1)]))
+    assert [row["score"] for row in records(score_quality(docs, classifier))] == pytest.approx([0.75] * 100)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert records(score_quality(docs, train_classifier(docs, frame(spark, _LABELS, [(1, 1)])))) == []
