@@ -82,7 +82,7 @@ def learn_formats(
     """
     bare = credentials.select("kind", F.rtrim("value", F.lit("=.")).alias("value"))
     usable = bare.where(F.isnotnull("kind") & F.length("value").between(*lengths))
-    examples = top_k(usable.distinct(), ["kind"], [F.xxhash64("value"), "value"], max_examples)
+    examples = _least_hashes(usable.distinct(), max_examples)
     by_kind = examples.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect()
     formats = {kind: infer_automaton(values) for kind, values in sorted(by_kind)}
     return FormatModel(formats, _ordinary_text(docs), lengths[0], min_log_odds)
@@ -115,6 +115,17 @@ def redacted(text: Column, model: FormatModel, mark: str = "[REDACTED]") -> Colu
     return redact(F.make_valid_utf8(text))
 
 
+def _least_hashes(values: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` values of least hash of each kind.
+
+    Hashes are uniform, so a kind's size tells how low they will be. Only about twice as many are ranked. The sizes
+    that are broadcast have one row per format of the model.
+    """
+    sizes, draw = F.broadcast(values.groupBy("kind").count()), F.xxhash64("value")
+    contenders = values.join(sizes, "kind").where(draw / 2.0**64 + 0.5 <= (2 * wanted + 100) / F.col("count"))
+    return top_k(contenders, ["kind"], [draw, "value"], wanted).select("kind", "value")
+
+
 def _blank_out(text: str, spans: list[Span], mark: str) -> str:
     parts, done = [], 0
     for _, start, end, _ in spans:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from maisonry.llm.automata import infer_automaton
 from maisonry.llm.queries import secret_spans
-from maisonry.llm.secret_scan import find_secrets, learn_formats, redacted, rule_credentials
+from maisonry.llm.secret_scan import _least_hashes, find_secrets, learn_formats, redacted, rule_credentials
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import frame, records, tuples
 
@@ -84,6 +84,13 @@ def test_learned_formats_find_and_blank_out_bare_credentials_but_no_prose(spark)
     assert caught >= 95
 
 
+def test_examples_are_the_least_hashes_of_common_and_rare_kinds_alike(spark):
+    labelled = [(kind, made_up(kind, seed)) for kind, count in (("access", 3), ("hex", 3000)) for seed in range(count)]
+    values = frame(spark, "kind string, value string", labelled)
+    by_hash = sorted(tuples(values.select("kind", F.xxhash64("value"), "value")))
+    assert set(tuples(_least_hashes(values, 20))) == {(kind, value) for kind, _, value in by_hash[: 3 + 20]}
+
+
 def test_merging_keeps_a_fixed_prefix_and_folds_the_random_tail():
     automaton = infer_automaton(made_up("vendor", seed) for seed in range(500))
     unseen = made_up("vendor", 9999)
