@@ -4,27 +4,37 @@ A host's wrapper (see :mod:`maisonry.llm.wrappers`) shows which text is the same
 links, and where the text that varies lies. Each page is aligned with its wrapper, and what falls into the slots of
 the heaviest varying region is its article. A page that departs from the template widens the wrapper for itself
 alone, so no page is refused.
+
+A wrapper holds a host's commonest structure only. So every text is also counted over all the pages of its host,
+which finds the fixed texts of every layout, however many there are and wherever their pages lie in the input.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.llm import wrappers
 from maisonry.llm.batches import by_bytes, whole_text
 from maisonry.llm.markup import FURNITURE, parse_page
 from maisonry.llm.wrappers import PROSE, TEXT, Term, generalise
+from maisonry.operators.frames import join_on
 from maisonry.session import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _WRAPPERS = "host string, wrapper string"
+_SIGHTINGS = "page_key long, path long, checksum long, blocks array<int>, opens_path boolean"
+_ARROW_SIGHTINGS = pa.struct(
+    dict.fromkeys(["page_key", "path", "checksum"], pa.int64())
+    | {"blocks": pa.list_(pa.int32()), "opens_path": pa.bool_()}
+)
 _BATCH_BYTES = 4 << 20
 _HOSTS_IN_MEMORY = 1000
 _TASKS_PER_MERGE = 256
@@ -33,6 +43,8 @@ _MAX_OPTIONAL_TERMS = 128
 
 # Text belongs to the template if it was the same on this many pages besides the one being read.
 _TEMPLATE_SIGHTINGS = 3
+# A text is the usual one of its tag path if this share of the pages with that path have it there.
+_USUAL_SHARE = 0.9
 # Shares of a region's weight at which one part is taken for the article: any part, and an article element.
 _DOMINANT_SHARE, _ARTICLE_SHARE = 0.7, 0.2
 _MENU_LINK_SHARE = 0.7
@@ -56,22 +68,30 @@ def extract_main_text(
 ) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every row, its blocks in page order and one to a line.
 
-    Wrappers are inferred from ``pages`` unless given. They are broadcast if they are measured to be small, so that
-    no page moves; otherwise the join shuffles, and adaptive execution splits a crowded host.
+    Wrappers are inferred from ``pages`` unless given, and recurring texts are always counted in ``pages``. Both are
+    broadcast if they are measured to be small, so that no page moves; otherwise the join shuffles, and adaptive
+    execution splits a crowded host.
 
     Null or empty HTML, and a page without an article, give an empty text. A page without a URL or without a
     wrapper is judged on its own. Null ids and repeated rows are carried along, and other columns are ignored.
     """
     known = materialize(infer_wrappers(pages) if host_wrappers is None else host_wrappers.select("host", "wrapper"))
-    size = known.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    joined = _with_host(pages).join(F.broadcast(known) if size <= max_broadcast_bytes else known, "host", "left")
+    known = _as_lookup(known, F.octet_length("host") + F.octet_length("wrapper"), max_broadcast_bytes)
+    keyed = _with_host(pages).withColumn("page_key", F.xxhash64("host", "html"))
+    recurring = _as_lookup(materialize(_recurring_blocks(keyed)), 64 + 8 * F.size("recurring"), max_broadcast_bytes)
+    joined = keyed.join(recurring, "page_key", "left").join(known, "host", "left")
     return joined.mapInArrow(_extract, "page_id long, url string, text string")
 
 
-def read_page(source: str, wrapper: Term | None = None) -> str:
-    """The main text of one page."""
+def read_page(source: str, wrapper: Term | None = None, recurring: Mapping[int, bool] | None = None) -> str:
+    """The main text of one page.
+
+    ``recurring`` has the numbers of the blocks that recur on the host, and whether each is the usual text of its path.
+    """
     page = parse_page(source)
     aligned = generalise([wrapper, page]) if wrapper else page
+    if recurring:
+        _mark_fixed(aligned, page, recurring)
     region = _article_region(aligned)
     blocks = sorted(_article_blocks(region, _weight(region) > 0, _tag(region) == "article"))
     if blocks and not any(_tag(term) == "h1" and _is_present(term) for term in _terms(region)):
@@ -85,6 +105,49 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", whole_text("html").alias("html"), host)
 
 
+def _as_lookup(table: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else table
+
+
+def _recurring_blocks(pages: DataFrame) -> DataFrame:
+    """What :func:`read_page` takes as ``recurring``, per ``page_key``. No row grows with the size of a host."""
+    sources = pages.where("host != ''").select("page_key", "host", "html")
+    sightings = materialize(sources.mapInArrow(_sight, _SIGHTINGS))
+    texts = sightings.groupBy("path", "checksum").count().where(F.col("count") > _TEMPLATE_SIGHTINGS)
+    paths = sightings.where("opens_path").groupBy("path").agg(F.count("*").alias("pages"))
+    judged = join_on(texts, paths, ["path"]).withColumn("is_usual", F.col("count") >= _USUAL_SHARE * F.col("pages"))
+    found = join_on(sightings, judged, ["path", "checksum"])
+    blocks = found.select("page_key", F.explode("blocks").alias("block"), "is_usual")
+    entries = F.collect_set(F.struct("block", "is_usual"))
+    return blocks.groupBy("page_key").agg(F.map_from_entries(entries).alias("recurring"))
+
+
+def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per page, tag path and text. A path's hash includes the host, and a page's first row on it opens it."""
+    for batch in by_bytes(batches, _BATCH_BYTES, "html"):
+        rows = [
+            (row["page_key"], _hash(row["host"] + path), _hash(text), numbers, not at)
+            for row in batch.to_pylist()
+            for path, texts in _texts_by_path(parse_page(row["html"])).items()
+            for at, (text, numbers) in enumerate(texts.items())
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_SIGHTINGS))
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _texts_by_path(page: Term) -> dict[str, dict[str, list[int]]]:
+    """The numbers of a page's blocks by tag path and text, furniture left out."""
+    found, terms = {}, [("", page)]
+    for path, term in terms:
+        terms += [(f"{path}/{part.label}", part) for part in _content(term)]
+        for number, text in term.blocks:
+            found.setdefault(path, {}).setdefault(text, []).append(number)
+    return found
+
+
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_host: dict[str, Term] = {}
 
@@ -119,7 +182,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, _BATCH_BYTES, "html"):
         stored = batch["wrapper"].to_pylist()
         loaded = {text: wrappers.loads(text) for text in set(stored) - {None}}
-        texts = [read_page(source.as_py(), loaded.get(text)) for source, text in zip(batch["html"], stored)]
+        rows = zip(batch["html"], stored, batch["recurring"].to_pylist())
+        texts = [read_page(source.as_py(), loaded.get(text), dict(recurring or ())) for source, text, recurring in rows]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -147,9 +211,25 @@ def _is_present(term: Term) -> bool:
     return any(inner.blocks for inner in _terms(term))
 
 
+def _mark_fixed(aligned: Term, page: Term, recurring: Mapping[int, bool]) -> None:
+    """Mark the page's texts that the host's counts show to be template.
+
+    The usual text of a path always is. Any other may be an optional notice or a reprinted article, so it is template
+    only outside the wrapper's slots, and beside a greater amount of text that does not recur.
+    """
+    texts = (term for term in _terms(page) if term.link_chars <= _MENU_LINK_SHARE * term.chars)
+    sizes = [(recurring.get(number), len(text)) for term in texts for number, text in term.blocks]
+    own, occasional = (sum(size for is_usual, size in sizes if is_usual is wanted) for wanted in (None, False))
+    for term in _terms(aligned):
+        if term.blocks and all(number in recurring for number, _ in term.blocks):
+            usual = [recurring[number] for number, _ in term.blocks]
+            is_slot = not term.is_literal and term.seen > len(term.blocks) and not any(usual)
+            term.is_fixed = all(usual) or own > occasional and not is_slot
+
+
 def _is_template(text: Term) -> bool:
-    is_fixed = text.is_literal and text.seen > _TEMPLATE_SIGHTINGS
-    return is_fixed and all(zlib.crc32(block.encode()) == text.literal for _, block in text.blocks)
+    is_common = text.is_literal and text.seen > _TEMPLATE_SIGHTINGS
+    return text.is_fixed or is_common and all(zlib.crc32(block.encode()) == text.literal for _, block in text.blocks)
 
 
 def _repeats(group: Term) -> float:

@@ -31,7 +31,8 @@ class Term:
 
     ``seen`` counts the occurrences that it stands for, and ``chars`` and ``link_chars`` their text. ``literal``
     is the checksum of the text that leads a majority vote, by ``lead`` occurrences. ``blocks`` are the numbered
-    texts that the term matches in the page being read, and are not stored.
+    texts that the term matches in the page being read, and ``is_fixed`` says that they are known to be template
+    from counts over the whole host. Neither is stored.
     """
 
     label: str
@@ -43,6 +44,7 @@ class Term:
     literal: int | None = None
     lead: int = 1
     blocks: Sequence[tuple[int, str]] = ()
+    is_fixed: bool = False
 
     @property
     def is_repeated(self) -> bool:

@@ -96,6 +96,32 @@ def test_a_wrapper_counts_every_page_and_stays_small_among_stray_ones(spark):
     assert [row for row in found if row[0] % 20] == [(n, "\n".join(article(n))) for n, _, _ in rows if n % 20]
 
 
+def layout_page(layout: int, n: int, extra: str = "") -> str:
+    """A fixed notice inside the article's box, and a fixed block beside it that is longer than any article."""
+    name = "x" + "".join(chr(ord("a") + int(digit)) for digit in str(layout))
+    title, *paragraphs = article(n)
+    body = f"<h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}<div>Notice {layout}</div>{extra}"
+    return f"<div class={name}><div>{body}</div><div>{prose(-layout, 900)}</div></div>"
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_fixed_texts_go_from_every_layout_of_a_host_that_has_hundreds(spark, broadcast_bytes):
+    def page(n):
+        return layout_page(n // 8, n, "<div>Closed on Sundays.</div>" * (n % 2))
+
+    rows = [(n, "http://h/", page(n)) for n in range(8, 8 * 201)]
+    found = extract_main_text(pages(spark, rows), max_broadcast_bytes=broadcast_bytes)
+    assert tuples(found, "page_id", "text") == [(n, "\n".join(article(n))) for n, _, _ in rows]
+
+
+def test_a_reprinted_article_is_no_template_even_in_a_layout_that_the_wrapper_lacks(spark):
+    numbers = [*range(10, 30), *[30] * 6]
+    rows = [(at, "http://h/", f"{layout_page(1, n)}<div>Visitor {at}</div>") for at, n in enumerate(numbers)]
+    other = frame(spark, "host string, wrapper string", [("h", wrappers.dumps(parse_page(marked_page(1))))])
+    found = extract_main_text(pages(spark, rows), other)
+    assert tuples(found, "page_id", "text") == [(at, "\n".join(article(n))) for at, n in enumerate(numbers)]
+
+
 def test_a_page_that_departs_from_the_template_is_still_read():
     assert read_page(marked_page(3), wrapper_of([unmarked_page(n) for n in range(1, 9)])) == "\n".join(article(3))
 
