@@ -7,15 +7,18 @@ end tags nest, so an expression is kept as a tree and aligned level by level.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 
+import numpy as np
+
 TEXT, PROSE = "#text", "(prose)"
 
-# The most terms in a repeated group, and the most cells in an alignment table.
+# The most terms in a repeated group.
 _MAX_PERIOD = 6
-_MAX_CELLS = 40_000
+# So many cells of an alignment table are held at once. The others are computed again, with the same result.
+_CELLS_IN_MEMORY = 1 << 21
 # Terms are compared by their paths down to this depth, and are copies if this share of the paths is common.
 _SHAPE_DEPTH = 4
 _COPY_OVERLAP = 0.6
@@ -154,8 +157,6 @@ def _optional(term: Term) -> Term:
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     """Match two sequences as far as possible, and resolve each mismatch into a repeated or an optional group."""
-    if len(left) * len(right) > _MAX_CELLS:
-        return [any_order([*left, *right])]
     left, right = _with_groups_of(left, right), _with_groups_of(right, left)
     merged, done_left, done_right = [], 0, 0
     for i, j in [*_best_matches(left, right), (len(left), len(right))]:
@@ -171,24 +172,66 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
 
 def _best_matches(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[int, int]]:
     """The common subsequence of most likeness. Of equally good ones the earliest, so that extras come last."""
-    best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    in_left, in_right = ([(body.label, _traits(body)) for body in map(_body, side)] for side in (left, right))
-    gains = [[1 + _overlap(a, b) if label == other else -1 for other, b in in_right] for label, a in in_left]
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            best[i][j] = max(best[i + 1][j + 1] + gains[i][j], best[i + 1][j], best[i][j + 1])
-    matches, i, j = [], 0, 0
-    while i < len(left) and j < len(right):
-        if best[i][j] == best[i + 1][j + 1] + gains[i][j]:
+    matches, j = [], 0
+    rows = _table_rows(_gains(left, right), range(len(left)), np.zeros(len(right) + 1))
+    for i, (best, if_matched, below) in enumerate(rows):
+        while j < len(right) and best[j] != if_matched[j] and best[j] != below[j]:
+            j += 1
+        if j == len(right):
+            break
+        if best[j] == if_matched[j]:
             matches.append((i, j))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
             j += 1
     return matches
 
 
+def _gains(left: Sequence[Term], right: Sequence[Term]) -> Callable[[int], np.ndarray]:
+    """A function that tells what matching one term of ``left`` with each term of ``right`` is worth."""
+    in_left, in_right = ([(body.label, _traits(body)) for body in map(_body, side)] for side in (left, right))
+    codes, holders = {}, {}
+    for j, (label, traits) in enumerate(in_right):
+        codes.setdefault(label, j)
+        for trait in traits:
+            holders.setdefault(trait, []).append(j)
+    holders = {trait: np.array(places) for trait, places in holders.items()}
+    labels, sizes = np.array([codes[label] for label, _ in in_right]), np.array([len(own) for _, own in in_right])
+
+    def row(i: int) -> np.ndarray:
+        label, traits = in_left[i]
+        if label not in codes:
+            return np.full(len(right), -1.0)
+        common = np.zeros(len(right))
+        for trait in holders.keys() & traits:
+            common[holders[trait]] += 1
+        return np.where(labels == codes[label], 1 + common / (len(traits) + sizes - common), -1.0)
+
+    return row
+
+
+def _table_rows(gains: Callable[[int], np.ndarray], rows: range, below: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each row of the table, top down: the best likeness from each cell on, that with a match, and the next row.
+
+    A row follows from the one below it. A large table is halved, and only one row is kept per halving.
+    """
+
+    def above(i: int, below: np.ndarray) -> tuple[np.ndarray, ...]:
+        best, if_matched = np.zeros(len(below)), below[1:] + gains(i)
+        best[:-1] = np.maximum.accumulate(np.maximum(if_matched, below[:-1])[::-1])[::-1]
+        return best, if_matched, below
+
+    if len(rows) > 1 and len(rows) * len(below) > _CELLS_IN_MEMORY:
+        upper, lower, middle = rows[: len(rows) // 2], rows[len(rows) // 2 :], below
+        for i in reversed(lower):
+            middle = above(i, middle)[0]
+        yield from _table_rows(gains, upper, middle)
+        yield from _table_rows(gains, lower, below)
+    else:
+        held = []
+        for i in reversed(rows):
+            held.append(above(i, held[-1][0] if held else below))
+        yield from reversed(held)
+
+
 def _body(term: Term) -> Term:
     """The one term that a group repeats, which a single occurrence can match; any other term is its own body."""
     return term.parts[0] if term.is_repeated and term.label != PROSE and len(term.parts) == 1 else term

@@ -202,6 +202,25 @@ def test_a_wrapper_of_pages_without_any_template_stays_bounded():
     assert wrapper.seen == 501 and len(wrappers.dumps(wrapper)) < 3000
 
 
+@pytest.mark.parametrize("links", [20, 290, 310, 25_000])
+def test_a_flat_page_keeps_the_same_article_at_any_length(links):
+    def page(n, links):
+        title, *paragraphs = article(n)
+        notices = "".join(f"<div class=fixed>Notice {at}</div>" for at in range(98))
+        menu = "".join(f"<div class=row><a href=/{at}>Page {n} {at}</a></div>" for at in range(links))
+        return f"{notices}<div class=story><h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}</div>{menu}"
+
+    assert read_page(page(9, links), wrapper_of([page(n, n) for n in range(1, 7)])) == "\n".join(article(9))
+
+
+def test_an_alignment_does_not_depend_on_how_much_of_its_table_is_held(monkeypatch):
+    draw = random.Random(2)
+    sources = ["".join(draw.choices(_SOUP, k=200)).replace("_", " ") + unmarked_page(n) for n in range(30)]
+    whole = wrapper_of(sources)
+    monkeypatch.setattr(wrappers, "_CELLS_IN_MEMORY", 1)
+    assert wrapper_of(sources) == whole
+
+
 def test_odd_and_very_large_pages(spark):
     lines = [f"line {n}" for n in range(5000)]
     wide, deep = ("<article>" + "".join(f"<div>{line}{end}" for line in lines) for end in ("</div>", ""))
