@@ -12,7 +12,8 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 # Any other character is a class of its own.
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
@@ -36,18 +37,27 @@ class Automaton:
         return total + self.log_ends[state]
 
 
-@dataclass(eq=False)
 class _State:
-    visits: int = 0
-    ends: int = 0
-    leaving: Counter = field(default_factory=Counter)
-    emitted: Counter = field(default_factory=Counter)
-    children: dict[str, "_State"] = field(default_factory=dict)
+    """Where ``examples`` are after ``depth`` characters. Children are made on demand, to spare memory."""
+
+    def __init__(self, examples: list[str], depth: int = 0):
+        self.visits, self.depth = len(examples), depth
+        self.emitted = Counter(example[depth] for example in examples if len(example) > depth)
+        self.ends = self.visits - self.emitted.total()
+        self.onward: dict[str, list[str]] = {}
+        for example in examples:
+            if len(example) > depth:
+                self.onward.setdefault(_CLASS_OF.get(example[depth], example[depth]), []).append(example)
+        self.leaving = Counter({members: len(group) for members, group in self.onward.items()})
+
+    @cached_property
+    def children(self) -> dict[str, "_State"]:
+        return {members: _State(group, self.depth + 1) for members, group in self.onward.items()}
 
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
     """Generalise ``examples``. A smaller ``significance`` merges more. Without examples, nothing is accepted."""
-    settled = [_prefix_tree(examples)]
+    settled = [_State(list(examples))]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     while frontier := _first_unsettled(settled):
         parent, members = frontier
@@ -60,23 +70,6 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
     return _with_probabilities(settled)
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example in examples:
-        state = root
-        for character in example:
-            members = _CLASS_OF.get(character, character)
-            state.visits += 1
-            state.leaving[members] += 1
-            state.emitted[character] += 1
-            if members not in state.children:
-                state.children[members] = _State()
-            state = state.children[members]
-        state.visits += 1
-        state.ends += 1
-    return root
-
-
 def _first_unsettled(settled: list[_State]) -> tuple[_State, str] | None:
     known = set(settled)
     edges = ((state, members) for state in settled for members in sorted(state.children))
@@ -98,7 +91,7 @@ def _compatible(settled: _State, candidate: _State, tolerance: float) -> bool:
 
 
 def _fold(settled: _State, merged: _State) -> None:
-    """Add the tree under ``merged`` to the states that the same strings reach from ``settled``."""
+    """Move the tree under ``merged`` to the states that the same strings reach from ``settled``."""
     pairs = [(settled, merged)]
     while pairs:
         a, b = pairs.pop()
@@ -111,6 +104,7 @@ def _fold(settled: _State, merged: _State) -> None:
                 pairs.append((a.children[members], child))
             else:
                 a.children[members] = child
+        b.children.clear()
 
 
 def _with_probabilities(states: list[_State]) -> Automaton:

@@ -1,8 +1,8 @@
 """Finding and redacting credentials, by fixed rules and by formats learned from labelled credentials.
 
 Rules catch what announces itself. The learned formats also catch a credential that stands bare in a text: every
-long token is a candidate, and it is reported if some format's automaton makes it far likelier than ordinary text
-does. Ordinary text is a chain of character pairs counted over the whole corpus.
+token long enough to be one is a candidate, and it is reported if some format's automaton makes it far likelier than
+ordinary text does. Ordinary text is a chain of character pairs counted over the whole corpus.
 """
 
 import re
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from maisonry.llm.automata import Automaton, infer_automaton
 from maisonry.llm.batches import by_bytes, cut_bytes, flat_bytes, offsets_of, ranges, whole_text
 from maisonry.operators.frames import top_k
+from maisonry.session import materialize
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_.=-]"
 _BATCH_BYTES = 4 << 20
@@ -71,21 +72,23 @@ def learn_formats(
     credentials: DataFrame,
     docs: DataFrame,
     max_examples: int = 1000,
-    lengths: tuple[int, int] = (16, 128),
+    long_token: int = 16,
     min_log_odds: float = 16.0,
 ) -> FormatModel:
     """Infer a format for each ``kind`` of ``credentials``, and count what ordinary text looks like in ``docs``.
 
-    Each format is fitted on at most ``max_examples`` distinct values within ``lengths``, chosen by hash; null kinds
-    and values are ignored. Tokens from the least of ``lengths`` upward will be candidates. Ordinary text passes
-    ``min_log_odds`` with a probability of at most ``exp(-min_log_odds)`` per candidate and format.
+    Each format is fitted on at most ``max_examples`` distinct values of any length, chosen by hash; null kinds and
+    null or empty values are ignored. A token will be a candidate if it is as long as the shortest of all the values,
+    or has ``long_token`` characters, since a format also covers shorter strings than its examples. Ordinary text
+    passes ``min_log_odds`` with a probability of at most ``exp(-min_log_odds)`` per candidate and format.
     """
     bare = credentials.select("kind", F.rtrim("value", F.lit("=.")).alias("value"))
-    usable = bare.where(F.isnotnull("kind") & F.length("value").between(*lengths))
-    examples = _least_hashes(usable.distinct(), max_examples)
+    usable = materialize(bare.where("kind IS NOT NULL AND value != ''").distinct())
+    shortest = usable.agg(F.least(F.min(F.length("value")), F.lit(long_token))).first()[0]
+    examples = _least_hashes(usable, max_examples)
     by_kind = examples.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect()
     formats = {kind: infer_automaton(values) for kind, values in sorted(by_kind)}
-    return FormatModel(formats, _ordinary_text(docs), lengths[0], min_log_odds)
+    return FormatModel(formats, _ordinary_text(docs), shortest, min_log_odds)
 
 
 def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:

@@ -84,6 +84,18 @@ def test_learned_formats_find_and_blank_out_bare_credentials_but_no_prose(spark)
     assert caught >= 95
 
 
+@pytest.mark.parametrize("length", [6, 12, 200])
+def test_short_and_long_formats_are_learned_and_blanked_out(spark, length):
+    def credential(seed):
+        return "ZQ_" + "".join(random.Random(seed).choices(string.digits, k=length - 3))
+
+    labelled = frame(spark, "kind string, value string", [("vendor", credential(seed)) for seed in range(300)])
+    texts = [f"{prose(1, 30)} {credential(1000)} end", *(f"{prose(n, 50)} ZAP QUIT a_b 20{n}" for n in range(300))]
+    docs = documents(spark, enumerate(texts))
+    clean = docs.select("doc_id", redacted(F.col("text"), learn_formats(labelled, docs)))
+    assert tuples(clean) == list(enumerate([f"{prose(1, 30)} [REDACTED] end", *texts[1:]]))
+
+
 def test_examples_are_the_least_hashes_of_common_and_rare_kinds_alike(spark):
     labelled = [(kind, made_up(kind, seed)) for kind, count in (("access", 3), ("hex", 3000)) for seed in range(count)]
     values = frame(spark, "kind string, value string", labelled)
