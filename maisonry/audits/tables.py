@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.dates import month_start, months_apart
+from maisonry.operators.frames import join_on
 from maisonry.operators.quantiles import exact_quantiles
-from maisonry.prices.cleaning import assess_lines, line_department
+from maisonry.prices.cleaning import assess_lines, clean_sales, line_department
 from maisonry.prices.statistics import COMMUNE_YEAR, MIN_SALES, median_prices
 from maisonry.prices.stored import current_prices
 from maisonry.rates.series import PUBLISHER
-from maisonry.schemas import SUCCESS
+from maisonry.schemas import FOLDER_DEPARTMENT, SUCCESS
 
 
 def sale_outcomes(lines: DataFrame) -> DataFrame:
@@ -23,6 +24,14 @@ def sale_outcomes(lines: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_lines") / total)
 
 
+def register_contents(register: DataFrame) -> DataFrame:
+    """What a stored register holds per year and department folder: files, lines, valid sales and their median."""
+    folder = ["annee", "departement"]
+    lines = register.withColumn("departement", F.expr(FOLDER_DEPARTMENT))
+    sizes = lines.groupBy(*folder).agg(F.count_distinct("path").alias("n_files"), F.count("*").alias("n_lines"))
+    return join_on(sizes, median_prices(clean_sales(lines), folder), folder, "left").fillna(0, "nb_transactions")
+
+
 def price_drift(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Set the stored yearly medians against what the register gives today, to show what needs reloading."""
     stored = current_prices(prices).withColumnRenamed("prix_m2_median", "stored_median")

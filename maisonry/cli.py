@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from maisonry import schemas
 from maisonry.catalog import QUERIES
-from maisonry.plans import bootstrap, migration, places, prices, rates, register
-from maisonry.session import build_session
+from maisonry.plans import bootstrap, compaction, migration, places, prices, rates, register
+from maisonry.session import build_session, scratch_scope
 from maisonry.sources.sale_files import landed_files
 from maisonry.sources.tables import read_table, stream_table
 from maisonry.store import Store
@@ -23,7 +23,9 @@ _BATCH_JOBS = (
     bootstrap.first_load,
     bootstrap.export_tables,
     migration.import_store,
+    compaction.compact_store,
     register.build_register,
+    register.load_national_files,
     places.load_places,
     places.validate_places,
     places.register_communes,
@@ -31,6 +33,7 @@ _BATCH_JOBS = (
     prices.load_prices,
     prices.refresh_prices,
     prices.reload_departments,
+    prices.backfill_prices,
     prices.rebuild_prices,
     prices.compact_prices,
     prices.quarantine_orphans,
@@ -74,7 +77,9 @@ _OPTIONS = {
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
     "output": {"required": True},
-    "folder": {"required": True, "help": "folder of YEAR/communes/DEPT/CODE.csv files"},
+    "folder": {"required": True, "help": "folder of downloaded CSV files"},
+    "names": {"nargs": "+", "metavar": "TABLE"},
+    "whole": {"action": "store_true"},
 }
 
 
@@ -82,7 +87,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments.run(build_session(), arguments)
+    with scratch_scope():
+        arguments.run(build_session(), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="Run a ready-made query on a folder of tables.")
     report.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--tables", required=True, help="folder of NAME.parquet tables")
+    report.add_argument("--tables", required=True, help="a store, or any folder of NAME.parquet tables")
     report.set_defaults(run=lambda spark, given: _deliver(QUERIES[given.name](spark, given.tables), given.output))
 
     sql = commands.add_parser("sql", help="Run SQL on a store's tables and views.")
@@ -116,7 +122,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     _add_store(command)
     if parameters.keys() & _INPUTS.keys():
-        command.add_argument("--landing", required=True, help="folder of landed NAME.parquet tables")
+        command.add_argument("--landing", required=True, help="folder of NAME.parquet tables; a store has the register")
     if "sale_files" in parameters and job in _BATCH_JOBS:
         command.add_argument("--csv", action="store_true", help="the landing folder holds YEAR/communes/DEPT/CODE.csv")
     if "seeds" in parameters:

@@ -1,10 +1,26 @@
-"""Looking at folders through Hadoop's file systems, so that they may lie wherever Spark can read."""
+"""Files and folders through Hadoop's file systems, so that they may lie wherever Spark can read."""
 
+import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
 
+class NewFolder:
+    """A place under ``parent`` that nothing has used before. Such folders are all that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def discard(self) -> None:
+        """Remove the folder with whatever has been written into it."""
+        path, files = _locate(self.spark, self.path)
+        files.delete(path, True)
+
+
 def literal(path: str) -> str:
     """A pattern that matches only this path. Spark's readers, too, take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -12,8 +28,18 @@ def literal(path: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match, in order."""
-    path, files = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match, each with its size in bytes."""
+    return {status.getPath().toString(): status.getLen() for status in _matches(spark, pattern)}
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of this very name. Nothing is listed."""
+    path, files = _locate(spark, location)
+    return files.exists(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -22,12 +48,49 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    path, files = _locate(spark, location)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, location: str, text: str, draft: str) -> bool:
+    """Let a whole file appear in one step unless the name is taken, and say whether it was free.
+
+    The text is first written to the unused path ``draft``. Of several processes that want one name, one gets it.
+    """
+    (source, files), (target, _) = _locate(spark, draft), _locate(spark, location)
+    stream = files.create(source, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    files.mkdirs(target.getParent())
+    if files.getUri().getScheme() != "file":
+        return not files.exists(target) and files.rename(source, target)
+    # On a mounted disk a rename would replace the other process's file, which a link refuses to do.
+    try:
+        os.link(*(files.makeQualified(path).toUri().getPath() for path in (source, target)))
+    except FileExistsError:
+        return False
+    return True
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A path as an absolute URI with its scheme."""
     path, files = _locate(spark, location)
     return files.makeQualified(path).toUri().toASCIIString()
 
 
+def _matches(spark: SparkSession, pattern: str):
+    path, files = _locate(spark, pattern)
+    return files.globStatus(path) or ()
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -77,6 +77,12 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Into how many tasks to cut costly work: the session's shuffle partitions, and at least one per core."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a modest scan out to all cores before costly parsing. A large scan is not moved.
 

@@ -9,6 +9,7 @@ Narrowing shuffles only counts. The values are shuffled once, after each task ha
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from maisonry.session import materialize
 
 MAX_BRACKET_VALUES = 4096
 _BINS = 1024
+# Counts per period and bin are summed anew for every later period, so an expanding quantile takes fewer bins.
+_EXPANDING_BINS = 128
+_BIN_EXTENT = {"low": F.min, "high": F.max, "n": F.sum}
 
 
 def exact_quantiles(
@@ -84,6 +88,49 @@ def trailing_quantiles(
     return summary.selectExpr(*group, "n", *_named(fractions))
 
 
+def expanding_quantile(
+    rows: DataFrame, asked: DataFrame, keys: Sequence[str], period: str, value: str, fraction: float
+) -> DataFrame:
+    """For each key and ``period`` in ``asked``: the number ``n`` of values up to that period, and their ``quantile``.
+
+    The quantile is the value of ascending rank ``fraction * n``, rounded up. Values must be finite, and null ones do
+    not count. A key and period without any has no row.
+
+    Values are never copied to the later periods that they count in. All periods of a key narrow down the same nest
+    of bins, so a value falls into at most one open bin, and only counts per bin and period are combined.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"need a fraction above 0 and up to 1, got {fraction}")
+    share, cell = Fraction(str(fraction)), [*keys, "low", "high"]
+    values = _values(rows, [*keys, period], value)
+    asked = asked.select(*keys, F.col(period).alias("until")).distinct()
+    extents = materialize(values.groupBy(*keys, period).agg(*_extent()))
+    sizes = join_on(asked, extents, keys).groupBy(*keys, "until").agg(
+        F.sum(F.when(F.col(period) <= F.col("until"), F.col("n"))).alias("known"),
+        *(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")),
+    )
+    rank = F.expr(f"(known * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+    targets, found = materialize(sizes.withColumn("rank", rank).where("known > 0")), []
+    while True:
+        found.append(targets.where("low = high"))
+        cells = Counted.of(targets.where("low < high").select(*cell, "n").distinct())
+        if not cells.count:
+            return union_all(found).selectExpr(*keys, f"until AS {period}", "known AS n", "low AS quantile")
+        inside = join_on(values, cells.as_lookup(), keys).where("value BETWEEN low AND high")
+        even = f"if(value = high, {_EXPANDING_BINS + 1}, floor((value - low) / (high - low) * {_EXPANDING_BINS}))"
+        counts = inside.groupBy(*cell, F.expr(f"if(n > {MAX_BRACKET_VALUES}, {even}, value) AS bin"), period)
+        in_bin = Window.partitionBy(*cell, "bin")
+        bins = counts.agg(F.struct(*_extent()).alias("own")).select(
+            *(*cell, period, F.col("own.n").alias("count")),
+            F.struct(*(of(f"own.{name}").over(in_bin).alias(name) for name, of in _BIN_EXTENT.items())).alias("bin"),
+        )
+        visible = join_on(bins, broadcast_if_small(targets), cell).where(F.col(period) <= F.col("until"))
+        totals = visible.groupBy(*keys, "until", "known", "rank", "bin").agg(F.sum("count").alias("count"))
+        below = F.sum("count").over(Window.partitionBy(*keys, "until").orderBy("bin")) - F.col("count")
+        holding = totals.withColumn("rank", F.col("rank") - below).where("rank BETWEEN 1 AND count")
+        targets = materialize(holding.select(*keys, "until", "known", "rank", "bin.*"))
+
+
 def with_few_values(values: DataFrame, group: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """Add ``moved``, which has the same quantiles as ``value`` at these fractions, but few distinct values."""
     brackets = _brackets(values, group, fractions)

@@ -15,9 +15,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from maisonry.operators.frames import task_count
 from maisonry.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -66,28 +67,37 @@ def fit_trends(
 
     A fit that is still moving after ``max_steps`` is returned with ``settled`` false, and a warning is logged.
     """
-    if min_months < 2:
-        raise ValueError(f"a trend needs at least 2 months, got {min_months}")
-
-    @F.pandas_udf(_FIT)
-    def fit(days: pd.Series, values: pd.Series, regressors: pd.Series) -> pd.DataFrame:
-        return _fit_batch(list(days), list(values), list(regressors), changepoints, prior_scale, max_steps)
-
-    x = (F.col(regressor) if regressor else F.lit(None)).cast("double")
-    point = F.struct(F.unix_date("ds").alias("day"), F.col("y").cast("double").alias("y"), x.alias("x"))
-    gathered = series.groupBy(*keys).agg(
-        F.count("*").cast("int").alias("n_months"),
+    point = _point(regressor)
+    histories = series.groupBy(*keys).agg(
         F.max("ds").alias("origin"),
-        (F.count(x) > 0).alias("uses_regressor"),
+        (F.count(point["x"]) > 0).alias("uses_regressor"),
         F.sort_array(F.collect_list(point)).alias("points"),
     )
-    fitted = gathered.where(f"n_months >= {min_months}").withColumn("fit", fit("points.day", "points.y", "points.x"))
-    fitted, progress = fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*"), Observation()
-    unsettled = F.when(~F.col("settled"), F.concat_ws(" ", *keys))
-    fitted = materialize(fitted.observe(progress, F.count(unsettled).alias("series"), F.min(unsettled).alias("first")))
-    if (found := progress.get).get("series"):
-        logger.warning("%s trends did not settle in %s steps, such as %s", found["series"], max_steps, found["first"])
-    return fitted
+    return _fit_histories(histories, keys, min_months, changepoints, prior_scale, max_steps)
+
+
+def replay_trends(
+    series: DataFrame,
+    keys: Sequence[str],
+    regressor: str | None = None,
+    min_regressor_months: int = 1,
+    min_months: int = MIN_MONTHS,
+) -> DataFrame:
+    """What :func:`fit_trends` would have returned in each month of each series, from its ``min_months``-th on.
+
+    A fit sees nothing after its ``origin``. It uses the regressor, with gaps carried forward, if that was known in
+    ``min_regressor_months`` by then. The rows are shuffled once, and grow into histories in the task that fits them.
+    """
+    so_far = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
+    x = _point(regressor)["x"]
+    # Fitting costs far more than the rows' size suggests, so adaptive execution must not merge these partitions.
+    known = series.repartition(task_count(series), *keys).select(
+        *(*keys, "ds", "y"),
+        F.last(x, ignorenulls=True).over(so_far).alias("x"),
+        (F.count(x).over(so_far) >= min_regressor_months).alias("uses_regressor"),
+    )
+    histories = known.withColumns({"origin": F.col("ds"), "points": F.collect_list(_point("x")).over(so_far)})
+    return _fit_histories(histories, keys, min_months, CHANGEPOINTS, CHANGEPOINT_PRIOR_SCALE, MAX_STEPS)
 
 
 def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float = INTERVAL_WIDTH) -> DataFrame:
@@ -112,6 +122,32 @@ def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float =
     return months.withColumns({"point": point, "lower": point - margin, "upper": point + margin})
 
 
+def _point(regressor: str | None) -> Column:
+    x = (F.col(regressor) if regressor else F.lit(None)).cast("double")
+    return F.struct(F.unix_date("ds").alias("day"), F.col("y").cast("double").alias("y"), x.alias("x"))
+
+
+def _fit_histories(
+    histories: DataFrame, keys: Sequence[str], min_months: int, changepoints: int, prior_scale: float, max_steps: int
+) -> DataFrame:
+    if min_months < 2:
+        raise ValueError(f"a trend needs at least 2 months, got {min_months}")
+
+    @F.pandas_udf(_FIT)
+    def fit(days: pd.Series, values: pd.Series, regressors: pd.Series) -> pd.DataFrame:
+        return _fit_batch(list(days), list(values), list(regressors), changepoints, prior_scale, max_steps)
+
+    long_enough = histories.withColumn("n_months", F.size("points")).where(f"n_months >= {min_months}")
+    x = F.expr("if(uses_regressor, points.x, array_repeat(CAST(NULL AS double), n_months))")
+    fitted = long_enough.withColumn("fit", fit("points.day", "points.y", x))
+    fitted, progress = fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*"), Observation()
+    unsettled = F.when(~F.col("settled"), F.concat_ws(" ", *keys))
+    fitted = materialize(fitted.observe(progress, F.count(unsettled).alias("series"), F.min(unsettled).alias("first")))
+    if (found := progress.get).get("series"):
+        logger.warning("%s trends did not settle in %s steps, such as %s", found["series"], max_steps, found["first"])
+    return fitted
+
+
 def _fit_batch(
     days: list[np.ndarray],
     values: list[np.ndarray],

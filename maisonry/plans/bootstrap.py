@@ -13,6 +13,7 @@ from maisonry.plans.upserts import insert_missing
 from maisonry.schemas import COMMUNES, RATES, STORED_TABLES, YIELDS
 from maisonry.sources.tables import read_table, table_path
 from maisonry.store import Store
+from maisonry.views import served_tables
 
 
 def read_seeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -32,7 +33,7 @@ def seed_tables(store: Store, seeds: Mapping[str, DataFrame]) -> None:
         if table.name in seeds:
             insert_missing(store, table, seeds[table.name])
         elif not store.exists(table):
-            store.replace(table, store.read(table))
+            store.rewrite(table, lambda rows: rows)
 
 
 def first_load(
@@ -58,9 +59,9 @@ def first_load(
 
 
 def export_tables(store: Store, output: str) -> None:
-    """Copy the stored tables to a folder as plain Parquet, for dashboards, reports or a new store.
+    """Copy the stored tables, and the register if there is one, to a folder as plain Parquet for other engines.
 
     Tables that the folder already holds are never overwritten; the job fails instead.
     """
-    for table in STORED_TABLES:
+    for table in served_tables(store):
         store.read(table).write.parquet(table_path(output, table))

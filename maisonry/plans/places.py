@@ -11,7 +11,7 @@ from maisonry.operators.constraints import conform, violation, with_verdict
 from maisonry.places.identity import latest_details, place_identity
 from maisonry.plans.upserts import insert_missing, upsert_places
 from maisonry.schemas import COMMUNES, PRICES, Table
-from maisonry.session import materialize
+from maisonry.session import materialize, scratch_scope
 from maisonry.sources.gazetteer import incoming_communes
 from maisonry.store import Store
 
@@ -32,6 +32,7 @@ REJECTED_PLACES = Table(
 )
 
 
+@scratch_scope()
 def load_places(store: Store, place_payloads: DataFrame, departments: Iterable[str] | None = None) -> None:
     """Merge gazetteer answers, oldest first, into the communes; by default those of every department.
 
@@ -42,7 +43,7 @@ def load_places(store: Store, place_payloads: DataFrame, departments: Iterable[s
         entries = entries.where(F.col("departement").isin(normalise_departments(departments)))
     entries = materialize(entries.withColumn("verdict", violation(entries, COMMUNES)))
     store.replace(REJECTED_PLACES, entries.where(F.isnotnull("verdict")))
-    store.replace(COMMUNES, upsert_places(store.read(COMMUNES), latest_details(entries.where(F.isnull("verdict")))))
+    store.merge(COMMUNES, latest_details(entries.where(F.isnull("verdict"))), upsert_places)
 
 
 def validate_places(store: Store, place_payloads: DataFrame) -> DataFrame:
@@ -66,7 +67,6 @@ def delete_communes(store: Store, departments: Iterable[str] = EXCLUDED_DEPARTME
 
     Prices go first, so that a stop in between leaves none without its commune.
     """
-    communes = store.read(COMMUNES)
     doomed = F.coalesce(F.col("departement").isin(list(departments)), F.lit(False))
-    store.replace(PRICES, store.read(PRICES).join(communes.where(doomed), "code_insee", "left_anti"))
-    store.replace(COMMUNES, communes.where(~doomed))
+    store.rewrite(PRICES, lambda prices: prices.join(store.read(COMMUNES).where(doomed), "code_insee", "left_anti"))
+    store.rewrite(COMMUNES, lambda communes: communes.where(~doomed))

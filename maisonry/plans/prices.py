@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
@@ -14,14 +15,15 @@ from maisonry.operators.frames import Counted, broadcast_if_small
 from maisonry.operators.merge import upsert
 from maisonry.plans.places import load_places, register_communes
 from maisonry.plans.run_log import append_run_log, from_one_source
-from maisonry.plans.upserts import COMPACT, insert_missing, merge_prices, price_rows
+from maisonry.plans.upserts import insert_missing, merge_prices, price_rows
 from maisonry.prices import cleaning
 from maisonry.prices.files import FILE_ORDER, newest_file_prices, select_files, summarise_files
 from maisonry.prices.statistics import yearly_prices
 from maisonry.prices.stored import check_references, newest_prices
 from maisonry.schemas import COMMUNES, MUTATIONS, PRICES, Table
-from maisonry.session import materialize
+from maisonry.session import materialize, scratch_scope, separate_session
 from maisonry.sources.portal import listing_codes, target_year
+from maisonry.sources.tables import read_table
 from maisonry.store import Store
 
 logger = logging.getLogger(__name__)
@@ -32,6 +34,7 @@ REJECTED_SALES = Table("rejected_sales", {**MUTATIONS.columns, "outcome": "strin
 _REGISTER, _KIND = "DVF", "dvf"
 
 
+@scratch_scope()
 def load_prices(
     store: Store, sale_files: DataFrame, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
 ) -> None:
@@ -45,6 +48,7 @@ def load_prices(
     _merge_file_prices(store, "load_prices", batch, years, started)
 
 
+@scratch_scope()
 def refresh_prices(
     store: Store,
     portal_pages: DataFrame,
@@ -73,20 +77,53 @@ def refresh_prices(
     return year
 
 
+@scratch_scope()
 def reload_departments(
     store: Store, lines: DataFrame, year: int = DEFAULT_YEAR, departments: Sequence[str] = DEFAULT_DEPARTMENTS
 ) -> None:
-    """Recompute one year's prices for some departments from the register, and leave all others as stored."""
+    """Recompute one year's prices for some departments from the register, and leave all others as stored.
+
+    A price whose commune is neither stored nor fit to be registered goes to ``orphan_prices``, with a warning.
+    """
     started = time.monotonic()
     warn_of_uncovered(departments)
     chosen = cleaning.select_departments(lines.where(F.col("annee") == year), cleaning.line_department(), departments)
-    register_communes(store, chosen)
-    batch = materialize(yearly_prices(cleaning.clean_sales(chosen)))
-    warn_of_orphans(store, batch)
-    merge_prices(store, batch)
+    batch = _load_lines(store, chosen)
     append_run_log(store, "reload_departments", _KIND, from_one_source(batch, _source([year]), F.count("*")), started)
 
 
+@scratch_scope()
+def backfill_prices(store: Store, lines: DataFrame, departments: Sequence[str] = COVERED_DEPARTMENTS) -> None:
+    """Recompute every year's prices for the communes of some departments, and log each year.
+
+    A line is chosen by how its commune's code begins, so loads of different departments share no commune and no
+    price. They can run at the same time, from any number of processes, and leave what they would one by one.
+    """
+    started = time.monotonic()
+    warn_of_uncovered(departments)
+    batch = _load_lines(store, cleaning.select_departments(lines, cleaning.commune_department(), departments))
+    submitted = from_one_source(batch, _REGISTER, F.count("*")) if batch.isEmpty() else _per_year(batch)
+    append_run_log(store, "backfill_prices", _KIND, submitted, started)
+
+
+def backfill_side_by_side(store: Store, folder: str, shares: Sequence[Sequence[str]]) -> None:
+    """Run one :func:`backfill_prices` of a folder's register per list of departments, all at once.
+
+    Each load has a session of its own and knows only where the store is. One that fails does not stop the others,
+    and all failures are raised at the end.
+    """
+
+    def load(departments: Sequence[str]) -> None:
+        own = Store(separate_session(store.spark), store.root, store.base, store.attempts)
+        backfill_prices(own, read_table(own.spark, folder, MUTATIONS), departments)
+
+    with ThreadPoolExecutor(max(len(shares), 1)) as pool:
+        loads = [pool.submit(load, departments) for departments in shares]
+    if failures := [error for started in loads if (error := started.exception())]:
+        raise ExceptionGroup(f"{len(failures)} of {len(shares)} loads failed", failures)
+
+
+@scratch_scope()
 def rebuild_prices(store: Store, lines: DataFrame) -> None:
     """Replace the price table by what the register's whole history gives.
 
@@ -94,23 +131,31 @@ def rebuild_prices(store: Store, lines: DataFrame) -> None:
     """
     started = time.monotonic()
     covered = cleaning.select_departments(lines, cleaning.line_department())
-    store.replace(PRICES, price_rows(yearly_prices(cleaning.clean_sales(covered))), COMPACT)
-    years = store.read(PRICES).groupBy(F.concat_ws(" ", F.lit(_REGISTER), "annee").alias("source"))
-    append_run_log(store, "rebuild_prices", _KIND, years.agg(F.count("*").alias("records")), started)
+    store.replace(PRICES, price_rows(yearly_prices(cleaning.clean_sales(covered))), unique_keys=True)
+    append_run_log(store, "rebuild_prices", _KIND, _per_year(store.read(PRICES)), started)
 
 
 def compact_prices(store: Store) -> DataFrame:
     """Keep only the newest row of each key, and return those rows with the ``copies`` that each had."""
-    survivors = materialize(newest_prices(store.read(PRICES)))
-    store.replace(PRICES, survivors, COMPACT)
-    return survivors
+    attempts = []
+
+    def survivors(prices: DataFrame) -> DataFrame:
+        attempts.append(materialize(newest_prices(prices)))
+        return attempts[-1]
+
+    store.rewrite(PRICES, survivors, unique_keys=True)
+    return attempts[-1]
 
 
 def quarantine_orphans(store: Store) -> None:
     """Move prices without a commune to ``orphan_prices``. They are copied first, so a stop loses none."""
-    owned, orphans = check_references(store.read(PRICES), store.read(COMMUNES))
-    insert_missing(store, ORPHAN_PRICES, orphans)
-    store.replace(PRICES, owned)
+
+    def without_orphans(prices: DataFrame) -> DataFrame:
+        owned, orphans = check_references(prices, store.read(COMMUNES))
+        insert_missing(store, ORPHAN_PRICES, orphans)
+        return owned
+
+    store.rewrite(PRICES, without_orphans)
 
 
 def quarantine_sales(store: Store, lines: DataFrame) -> None:
@@ -125,12 +170,23 @@ def register_and_price(store: Store, sale_files: DataFrame) -> DataFrame:
     return materialize(newest_file_prices(summary))
 
 
-def warn_of_orphans(store: Store, batch: DataFrame) -> Counted:
-    """The prices of a batch whose commune could not be registered, after a warning if there are any."""
-    orphans = Counted.of(check_references(batch, store.read(COMMUNES))[1])
+def merge_or_quarantine(store: Store, batch: DataFrame) -> None:
+    """Merge the prices whose commune is stored, and keep the others in ``orphan_prices``, with a warning.
+
+    A quarantined price is known by a hash of its key, and leaves the quarantine only after that key has been merged.
+    So a batch can be applied again after a stop at any point, and neither loses nor doubles a price.
+    """
+    owned, orphans = batch, Counted.of(check_references(batch, store.read(COMMUNES))[1])
+    was_in_use = store.exists(ORPHAN_PRICES)
     if orphans.count:
         logger.warning("%s prices belong to communes that could not be registered", orphans.count)
-    return orphans
+        newest = partial(upsert, keys=ORPHAN_PRICES.key, overwrite=PRICES.columns)
+        store.merge(ORPHAN_PRICES, price_rows(orphans.rows), newest)
+        owned = batch.join(orphans.as_lookup(), "code_insee", "left_anti")
+    merge_prices(store, owned)
+    if was_in_use:
+        released = store.read(ORPHAN_PRICES).join(price_rows(owned), "id", "left_semi")
+        store.merge(ORPHAN_PRICES, released, lambda held, merged: held.join(merged, "id", "left_anti"))
 
 
 def warn_of_uncovered(departments: Sequence[str] | None) -> None:
@@ -140,15 +196,23 @@ def warn_of_uncovered(departments: Sequence[str] | None) -> None:
             logger.warning("department %s is not covered by the sales register", code)
 
 
+def _load_lines(store: Store, lines: DataFrame) -> DataFrame:
+    """Write the communes of register lines and then their prices, and return those."""
+    register_communes(store, lines)
+    batch = materialize(yearly_prices(cleaning.clean_sales(lines)))
+    merge_or_quarantine(store, batch)
+    return batch
+
+
 def _merge_file_prices(store: Store, job: str, batch: DataFrame, years: Sequence[int] | None, started: float) -> None:
-    owned, orphans = batch, warn_of_orphans(store, batch)
-    if orphans.count:
-        newest = partial(upsert, keys=ORPHAN_PRICES.key, overwrite=PRICES.columns)
-        store.merge(ORPHAN_PRICES, price_rows(orphans.rows), newest)
-        owned = batch.join(orphans.as_lookup(), "code_insee", "left_anti")
-    merge_prices(store, owned)
+    merge_or_quarantine(store, batch)
     append_run_log(store, job, _KIND, from_one_source(batch, _source(years), F.sum("copies")), started)
 
 
+def _per_year(prices: DataFrame) -> DataFrame:
+    years = prices.groupBy(F.concat_ws(" ", F.lit(_REGISTER), "annee").alias("source"))
+    return years.agg(F.count("*").alias("records"))
+
+
 def _source(years: Sequence[int] | None) -> str:
     return " ".join([_REGISTER, *map(str, years or ())])

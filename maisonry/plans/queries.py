@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from maisonry import views
 from maisonry.audits.tables import sale_outcomes
-from maisonry.operators.frames import spread, union_all
-from maisonry.plans import bootstrap, migration, places, prices, rates
-from maisonry.plans.run_log import totals_by_type
+from maisonry.market import COVERED_DEPARTMENTS
+from maisonry.operators.frames import join_on, spread, union_all
+from maisonry.plans import bootstrap, compaction, migration, places, prices, rates
+from maisonry.plans.run_log import deliver_batches, monthly_batches, run_month, totals_by_type
 from maisonry.rates.forecasts import history_and_forecasts
 from maisonry.reporting import as_report, key_first
 from maisonry.schemas import (
@@ -33,6 +34,8 @@ from maisonry.store import Store
 
 # Trial runs date their forecasts alike, so that they can be compared.
 RUN_DATE = date(2026, 1, 1)
+# The first and last department of each of the loads that share a backfill. Corsica sorts between 29 and 30.
+BACKFILL_SHARES = (("01", "19"), ("21", "56"), ("58", "74"), ("75", "974"))
 
 
 def init_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +91,7 @@ def watch_views(spark: SparkSession, folder: str) -> DataFrame:
     names = [name for name, kind in views.register_views(reader).items() if kind == "view"]
 
     def look() -> dict[str, DataFrame]:
-        return {name: reader.sql(f"SELECT * FROM {name}").drop("derniere_maj") for name in names}
+        return {name: spark.sql(f"SELECT * FROM {name}").drop("derniere_maj") for name in names}
 
     loads = {prices.load_prices: MUTATION_FILES, rates.load_yields: YIELD_PAYLOADS, rates.load_rates: RATE_PAGES}
     before, after = look(), {}
@@ -100,6 +103,36 @@ def watch_views(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("job", "view_name", "n_rows", "n_added", "n_removed")
 
 
+def concurrent_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table, with commune names, after four loads of different departments have backfilled it at once."""
+    store = Store.scratch(spark, base=folder)
+    shares = [[code for code in COVERED_DEPARTMENTS if first <= code <= last] for first, last in BACKFILL_SHARES]
+    prices.backfill_side_by_side(store, folder, shares)
+    return _stored_prices(store).join(store.read(COMMUNES).select("code_insee", "nom"), "code_insee", "left")
+
+
+def compact_store(spark: SparkSession, folder: str, before: date = date(2025, 7, 1)) -> DataFrame:
+    """Deliver the run log's months ``before`` a day, then all to the reopened store, and compact after each pass.
+
+    Each delivery is reported with its ``outcome``, and with what the store holds of that month after the pass.
+    """
+    root, batches = Store.scratch(spark).root, monthly_batches(read_table(spark, folder, RUN_LOG))
+    early = {month: rows for month, rows in batches.items() if month and month < before}
+    reports = []
+    for pass_no, due in enumerate((early, batches), 1):
+        store = Store(spark, root)
+        appended = deliver_batches(store, due)
+        compaction.compact_store(store)
+        outcomes = spark.createDataFrame(
+            [(pass_no, month, "appended" if appended[month] else "skipped") for month in due],
+            "pass_no int, mois date, outcome string",
+        )
+        held = store.read(RUN_LOG).groupBy(run_month().alias("mois"))
+        counts = held.agg(F.count("*").alias("n_runs"), F.sum(F.zeroifnull("records")).alias("total_records"))
+        reports.append(join_on(outcomes, counts, ["mois"], "left"))
+    return union_all(reports)
+
+
 def load_places(spark: SparkSession, folder: str) -> DataFrame:
     """The communes after loading the gazetteer's answers."""
     store = Store.scratch(spark, base=folder)

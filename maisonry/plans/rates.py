@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from maisonry.plans.run_log import append_run_log, from_one_source
 from maisonry.plans.upserts import upsert_forecasts, upsert_rates, upsert_yields
 from maisonry.rates.forecasts import TREND_MODEL, WIDE_RATE, baseline_forecasts, forecast_market_rates
 from maisonry.schemas import FORECASTS, RATES, YIELDS, Table
-from maisonry.session import materialize
+from maisonry.session import materialize, scratch_scope
 from maisonry.sources.bond_yields import HISTORY_START, PAYLOAD_ORDER, YIELD_SOURCE, monthly_yields
 from maisonry.sources.rate_pages import FALLBACK_RATES, QUOTE_ORDER, FallbackRate, incoming_rates
 from maisonry.store import Store
@@ -28,6 +29,7 @@ REJECTED_FORECASTS = Table(
 )
 
 
+@scratch_scope()
 def load_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_START) -> None:
     """Merge monthly bond yields from ``since`` on. For each month, the newest download that has it wins."""
     started = time.monotonic()
@@ -36,6 +38,7 @@ def load_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY_S
     log_yields(store, "load_yields", batch, started)
 
 
+@scratch_scope()
 def load_rates(store: Store, rate_pages: DataFrame, fallback: Sequence[FallbackRate] = FALLBACK_RATES) -> None:
     """Merge the rates on fetched pages, the month's last quote winning, and log each source that was used."""
     started = time.monotonic()
@@ -77,7 +80,7 @@ def forecast_rates(
         store.replace(REJECTED_FORECASTS, made.where(F.col("duree_ans").isin(runaway)))
 
     batch = in_schema(made.where(~F.col("duree_ans").isin(runaway)), FORECASTS)
-    store.replace(FORECASTS, upsert_forecasts(store.read(FORECASTS), batch, run_date))
+    store.merge(FORECASTS, batch, partial(upsert_forecasts, run_date=run_date))
     submitted = from_one_source(batch, TREND_MODEL, F.count("*"))
     append_run_log(store, "forecast_rates", "prediction", submitted, started, label)
     return batch
@@ -88,7 +91,7 @@ def upsert_baseline_forecasts(
 ) -> None:
     """Store the no-change forecast beside the other models."""
     batch = baseline_forecasts(store.read(RATES), terms, usable_horizon(horizon))
-    store.replace(FORECASTS, upsert_forecasts(store.read(FORECASTS), batch, run_date or date.today()))
+    store.merge(FORECASTS, batch, partial(upsert_forecasts, run_date=run_date or date.today()))
 
 
 def refresh_rates(

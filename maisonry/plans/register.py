@@ -1,7 +1,12 @@
-"""The job that turns a folder of downloaded CSV files into the line-level register that the analyses read."""
+"""The jobs that turn downloaded CSV files into the line-level register that SQL users and the analyses read.
 
-from collections.abc import Sequence
+The register is stored by year and department. A load neither reads nor writes the lines of other departments, so
+loads of different ones can run at the same time.
+"""
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,43 +14,84 @@ from maisonry.functions.dates import parse_date
 from maisonry.functions.numbers import parse_decimal
 from maisonry.functions.text import strip_text
 from maisonry.market import COVERED_DEPARTMENTS, EXCLUDED_DEPARTMENTS, normalise_departments
-from maisonry.operators.frames import broadcast_if_small
+from maisonry.operators.frames import Counted
 from maisonry.plans.prices import warn_of_uncovered
-from maisonry.schemas import MUTATIONS, Table
-from maisonry.sources.sale_files import landed_files, register_files, sale_lines
-from maisonry.store import Store
+from maisonry.schemas import MUTATIONS, REGISTER, Table
+from maisonry.session import scratch_scope
+from maisonry.sources.sale_files import Downloads
+from maisonry.store import Store, by_part
 
-REGISTER = Table(
-    MUTATIONS.name, {**MUTATIONS.columns, "path": "string", "line_no": "int"}, key=("path", "line_no"), part="annee"
-)
 FILE_COLUMNS = tuple(name for name in MUTATIONS.columns if name not in ("line_id", "annee", "received_at"))
+# Every file that a load reads gets a new serial number. A ``line_id`` is that number followed by the ``line_no``.
+REGISTER_LOADS = Table(
+    "register_loads",
+    {"first_file_no": "bigint", "n_files": "bigint", "started_at": "timestamp"},
+    defaults={"started_at": "current_timestamp()"},
+)
+_LINES_PER_FILE = 2**31
 
 
+@scratch_scope()
 def build_register(
     store: Store, folder: str, years: Sequence[int] | None = None, departments: Sequence[str] = COVERED_DEPARTMENTS
 ) -> None:
-    """Load a folder laid out ``YEAR/communes/DEPT/CODE.csv`` into the store's ``mutations``, line by line.
+    """Load or revise the store's ``mutations`` from a folder laid out ``YEAR/communes/DEPT/CODE.csv``.
 
-    A file that is read again replaces its earlier lines, and all other lines stay. Only the years read are
-    rewritten. Repeats and invalid sales are kept, and a field that cannot be read as its type is null. Absent
-    folders and departments outside the register are skipped with a warning.
+    A file that is read again replaces its earlier lines, even by none, and all other lines stay. Repeats and invalid
+    sales are kept, and a field that cannot be read as its type is null. Absent folders and departments outside the
+    register are skipped with a warning. Readers see all of a load or nothing of it.
     """
     warn_of_uncovered(departments)
     wanted = [code for code in normalise_departments(departments) if code not in EXCLUDED_DEPARTMENTS]
-    files = register_files(landed_files(store.spark, folder, years, wanted)).select("path", "annee", "content")
-    last_id = store.read(REGISTER).agg(F.max("line_id")).first()[0] or 0
-    lines = sale_lines(files, FILE_COLUMNS).withColumns(
+    downloads = Downloads.per_commune(store.spark, folder, years, wanted)
+    # A task reads files of many departments, and would otherwise leave a small file in each.
+    _replace_files(store, downloads.paths(), downloads.lines(FILE_COLUMNS), lambda rows: by_part(rows, REGISTER))
+
+
+@scratch_scope()
+def load_national_files(store: Store, folder: str, years: Sequence[int] | None = None) -> None:
+    """Load the store's ``mutations`` from a folder with one ``YEAR.csv`` of the whole country per year.
+
+    Every file is read in byte ranges by many tasks, however large it is. No department or invalid sale is left out.
+    Fields and reruns are treated as by ``build_register``.
+    """
+    downloads = Downloads.national(store.spark, folder, years)
+    _replace_files(store, downloads.paths(), downloads.lines(FILE_COLUMNS, whole_bytes=0), lambda rows: rows)
+
+
+def _replace_files(
+    store: Store, paths: Sequence[str], lines: DataFrame, arrange: Callable[[DataFrame], DataFrame]
+) -> None:
+    if not paths:
+        return
+    first = _reserve_file_numbers(store, len(paths))
+    listed = store.spark.createDataFrame(pa.table({"path": paths, "file_no": range(first, first + len(paths))}))
+    files = Counted(listed.withColumn("annee", F.left("path", F.lit(4)).cast("smallint")), len(paths)).as_lookup()
+    lines = lines.join(files, "path").withColumns(
         {
             **{name: _typed(name, MUTATIONS.columns[name]) for name in FILE_COLUMNS},
-            "line_id": F.monotonically_increasing_id() + (last_id + 1),
+            "line_id": F.col("file_no") * _LINES_PER_FILE + F.col("line_no"),
             "received_at": F.current_timestamp(),
         }
     )
 
     def with_new_lines(stored: DataFrame, read: DataFrame) -> DataFrame:
-        return stored.join(read, "path", "left_anti").unionByName(lines)
+        return arrange(stored.join(read, "path", "left_anti").unionByName(lines.select(*REGISTER.columns)))
+
+    store.merge(REGISTER, files, with_new_lines)
+
+
+def _reserve_file_numbers(store: Store, count: int) -> int:
+    """The first of ``count`` numbers that no other load has, not even one that runs right now."""
+    first = 0
+
+    def next_load(loads: DataFrame) -> DataFrame:
+        nonlocal first
+        first = loads.agg(F.max(F.col("first_file_no") + F.col("n_files"))).first()[0] or 0
+        return store.spark.sql(f"SELECT {first} AS first_file_no, {count} AS n_files")
 
-    store.merge(REGISTER, broadcast_if_small(files.drop("content")), with_new_lines)
+    store.append(REGISTER_LOADS, next_load)
+    return first
 
 
 def _typed(name: str, data_type: str) -> Column:

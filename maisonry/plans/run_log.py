@@ -1,11 +1,16 @@
 """The audit trail of the loads."""
 
 import time
+import uuid
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maisonry.functions.dates import month_start, utc_date
 from maisonry.schemas import RUN_LOG, SUCCESS
+from maisonry.session import materialize
 from maisonry.store import Store
 
 _MAX_RECORDS = 2**31 - 1
@@ -17,11 +22,9 @@ def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, star
     ``submitted`` gives the ``records`` per ``source``: the rows that the job offered, changed or not. A count
     too large for the column is spread over several entries. A run with a ``label`` is recorded only once.
     """
-    if label and store.has_commit(RUN_LOG, label):
-        return
     shares = submitted.selectExpr("*", f"explode(sequence(0L, greatest(records - 1, 0), {_MAX_RECORDS})) AS logged")
     entry = {
-        "id": F.shiftrightunsigned(F.xxhash64(F.current_timestamp(), F.lit(job), "source", "logged"), 1),
+        "id": F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), "source", "logged"), 1),
         "records": F.least(F.col("records") - F.col("logged"), F.lit(_MAX_RECORDS)),
         "dag_id": F.lit(job),
         "type": F.lit(kind),
@@ -36,6 +39,23 @@ def from_one_source(rows: DataFrame, source: str, records: Column) -> DataFrame:
     return rows.agg(F.lit(source).alias("source"), F.coalesce(records, F.lit(0)).alias("records"))
 
 
+def run_month() -> Column:
+    """The UTC month of an entry; null if it has no time."""
+    return month_start(utc_date("ran_at"))
+
+
+def monthly_batches(log: DataFrame) -> dict[date | None, DataFrame]:
+    """The entries of a log by month, the undated ones first. The log is read once, however many months it has."""
+    dated = materialize(log.withColumn("mois", run_month()), apart="mois")
+    months = dated.select("mois").distinct().orderBy("mois").collect()
+    return {month: dated.where(F.col("mois").eqNullSafe(month)).drop("mois") for (month,) in months}
+
+
+def deliver_batches(store: Store, batches: Mapping[date | None, DataFrame]) -> dict[date | None, bool]:
+    """Append each month's entries as they are, unless the store has had that month; and say which were appended."""
+    return {month: store.append(RUN_LOG, rows, label=f"month {month}") for month, rows in batches.items()}
+
+
 def totals_by_type(log: DataFrame) -> DataFrame:
     """Records and elapsed seconds per kind of load. A run that logged several sources is timed once."""
     runs = log.groupBy("type", "status", "dag_id", "ran_at").agg(

@@ -1,15 +1,3 @@
 -- The price table after reloading 2025 for three departments.
-WITH versions AS (
-    SELECT *, false AS is_fresh FROM $compact_prices
-    UNION ALL BY NAME
-    SELECT code_insee, annee, type_bien, unnest($price_figures), 'DVF' AS source, true AS is_fresh
-    FROM $valid_sales
-    WHERE annee = 2025 AND departement IN ('75', '69', '13')
-    GROUP BY code_insee, annee, type_bien
-    HAVING count(*) >= 3
-)
-SELECT code_insee, annee, trimestre, type_bien,
-       last(COLUMNS(['prix_m2_moyen', 'prix_m2_median', 'nb_transactions']) ORDER BY is_fresh),
-       first(source ORDER BY is_fresh) AS source
-FROM versions
-GROUP BY ALL
+WITH chosen AS (SELECT * FROM $register_lines WHERE annee = 2025 AND departement IN ('75', '69', '13'))
+SELECT * EXCLUDE (nom) FROM $merged_line_prices

@@ -14,9 +14,6 @@ from maisonry.schemas import COMMUNES, FORECASTS, PRICES, RATES, YIELDS, Table
 from maisonry.sources.bond_yields import YIELD_SOURCE
 from maisonry.store import Store
 
-# The label of a write after which no price key repeats.
-COMPACT = "compact"
-
 _RELOADED = ("prix_m2_moyen", "prix_m2_median", "nb_transactions", "loaded_at")
 
 
@@ -26,15 +23,12 @@ def insert_missing(store: Store, table: Table, batch: DataFrame) -> None:
     Of a key that the batch repeats, the first row in the order of the table's columns is taken.
     """
     batch = resolve_batch(in_schema(batch, table), table.key, list(table.columns), keep="first")
-    store.append(table, missing_rows(store.read(table), batch, table.key) if store.exists(table) else batch)
+    store.append(table, lambda stored: missing_rows(stored, batch, table.key))
 
 
 def merge_prices(store: Store, batch: DataFrame) -> None:
     """Merge prices into the years that they touch. A table whose keys may repeat is compacted whole, once."""
-    if store.version(PRICES).endswith(COMPACT):
-        store.merge(PRICES, batch, _upsert_compact_prices, COMPACT)
-    else:
-        store.replace(PRICES, upsert_prices(store.read(PRICES), batch), COMPACT)
+    store.merge(PRICES, batch, _upsert_compact_prices, deduplicate=_one_per_key)
 
 
 def upsert_places(communes: DataFrame, batch: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def upsert_prices(
     """
     batch = price_rows(batch, now)
     if null_keys == "equal":
-        return upsert(in_schema(newest_prices(prices), PRICES), batch, PRICES.key, _RELOADED)
+        return upsert(_one_per_key(prices), batch, PRICES.key, _RELOADED)
     if null_keys != "distinct":
         raise ValueError(f"null_keys must be 'equal' or 'distinct', got {null_keys!r}")
     yearly = F.isnull("trimestre")
@@ -88,5 +82,9 @@ def upsert_forecasts(forecasts: DataFrame, batch: DataFrame, run_date: date) ->
     return upsert(forecasts, batch, FORECASTS.key, overwrite=FORECASTS.columns)
 
 
+def _one_per_key(prices: DataFrame) -> DataFrame:
+    return in_schema(newest_prices(prices), PRICES)
+
+
 def _upsert_compact_prices(prices: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(prices, price_rows(batch), PRICES.key, _RELOADED)

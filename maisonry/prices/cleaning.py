@@ -27,6 +27,12 @@ def line_department() -> Column:
     return pad_department(strip_to_null("code_departement"))
 
 
+def commune_department() -> Column:
+    """The department that a line's commune code begins with: three characters overseas, else two."""
+    code = strip_text("code_commune")
+    return F.left(code, F.when(code.startswith("97"), 3).otherwise(2))
+
+
 def select_departments(rows: DataFrame, code: ColumnOrName, departments: Iterable[str] | None = None) -> DataFrame:
     """Keep the rows of the given departments, by default all that the register covers.
 

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from maisonry.functions.dates import month_start, months_apart
 from maisonry.functions.numbers import exact_mean, round_float
 from maisonry.market import TERMS
+from maisonry.operators.calibration import calibrated_intervals
 from maisonry.operators.frames import union_all
-from maisonry.operators.trend import HORIZON, MIN_MONTHS, fit_trends, forecast_intervals
-from maisonry.rates.series import MARKET, PUBLISHER, fill_regressor, monthly_rates, monthly_series, rates_with_yields
+from maisonry.operators.trend import HORIZON, INTERVAL_WIDTH, MIN_MONTHS, fit_trends, forecast_intervals, replay_trends
+from maisonry.rates.series import (
+    MARKET,
+    MIN_REGRESSOR_MONTHS,
+    PUBLISHER,
+    fill_regressor,
+    monthly_rates,
+    monthly_series,
+    rates_with_yields,
+)
 
 TREND_MODEL = "piecewise_linear"
 BASELINE_MODEL = "last_value"
@@ -84,6 +93,35 @@ def forecast_backtest(
     )
 
 
+def calibrate_forecasts(
+    rates: DataFrame,
+    yields: DataFrame,
+    terms: Sequence[int] = TERMS,
+    horizon: int = HORIZON,
+    width: float = INTERVAL_WIDTH,
+) -> DataFrame:
+    """Replay each publisher's forecasts from every month on, with intervals sized by the errors known by then.
+
+    An interval reaches as far as ``width`` of all publishers' earlier errors at that horizon, and is null before the
+    first is known. ``n_errors`` counts them. Nothing after a row's ``origin`` affects it, except ``actual``.
+    """
+    return calibrated_intervals(replay_forecasts(rates, yields, terms, horizon), width).select(
+        *(*PUBLISHER, "origin", "horizon", "actual", "n_errors"),
+        *(F.col(name).alias(stored) for name, stored in _FORECAST_COLUMNS.items()),
+    )
+
+
+def replay_forecasts(
+    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON
+) -> DataFrame:
+    """Every forecast that :func:`forecast_source_rates` would have made so far, beside the ``actual`` rate if any."""
+    series = monthly_series(rates, yields, PUBLISHER).where(F.col("duree_ans").isin(list(terms)))
+    made = forecast_intervals(replay_trends(series, PUBLISHER, "oat", MIN_REGRESSOR_MONTHS), horizon)
+    observed = series.select(*PUBLISHER, F.col("ds").alias("date_prediction"), F.col("y").alias("actual"))
+    forecasts = made.select(*PUBLISHER, "origin", "horizon", "date_prediction", *_FORECAST_COLUMNS)
+    return forecasts.join(observed, [*PUBLISHER, "date_prediction"], "left")
+
+
 def rate_trend_breaks(
     rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, min_change: float = 0.01
 ) -> DataFrame:

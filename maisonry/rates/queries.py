@@ -70,6 +70,11 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.forecast_backtest(*read_tables(spark, folder, RATES, YIELDS))
 
 
+def calibrate_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publisher's forecasts from every month so far, with intervals sized by the errors known by then."""
+    return forecasts.calibrate_forecasts(*read_tables(spark, folder, RATES, YIELDS))
+
+
 def rate_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which each publisher's trend turns."""
     return forecasts.rate_trend_breaks(*read_tables(spark, folder, RATES, YIELDS))

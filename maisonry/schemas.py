@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 class Table:
     """A table's declaration. ``columns`` holds Spark type names and ``defaults`` SQL expressions.
 
-    ``part`` is SQL for the number of a row's calendar period. A merge rewrites only the periods that it touches.
+    ``part`` has SQL for each level by which the rows are stored apart, such as the year and then the department.
+    A merge reads and rewrites only the parts that it touches.
     """
 
     name: str
@@ -17,7 +18,7 @@ class Table:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
-    part: str | None = None
+    part: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -134,7 +135,7 @@ PRICES = Table(
     required=("code_insee", "annee", "type_bien"),
     max_lengths={"code_insee": 10, "type_bien": 20, "source": 50},
     defaults={"source": "'DVF'", "loaded_at": _NOW},
-    part="annee",
+    part=("annee",),
 )
 
 RATES = Table(
@@ -153,7 +154,7 @@ RATES = Table(
     required=("date_obs", "duree_ans", "taux_moyen", "source"),
     max_lengths={"source": 100},
     defaults={"scraped_at": _NOW},
-    part="year(date_obs) * 100 + month(date_obs)",
+    part=("year(date_obs) * 100 + month(date_obs)",),
 )
 
 YIELDS = Table(
@@ -203,3 +204,14 @@ RUN_LOG = Table(
 SUCCESS = "success"
 
 STORED_TABLES = (COMMUNES, PRICES, RATES, YIELDS, FORECASTS, RUN_LOG)
+
+# The department whose folder a line's file lay in; null for a file of the whole country.
+FOLDER_DEPARTMENT = "nullif(split_part(path, '/', 3), '')"
+
+# The line-level register that a store keeps once it has been loaded from CSV files.
+REGISTER = Table(
+    MUTATIONS.name,
+    {**MUTATIONS.columns, "path": "string", "line_no": "int"},
+    key=("path", "line_no"),
+    part=("annee", FOLDER_DEPARTMENT),
+)

@@ -1,13 +1,13 @@
 """The Spark session, and the shared scratch space where jobs keep intermediate tables."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maisonry.folders import full_uri
+from maisonry.folders import NewFolder, full_uri
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +21,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The scratch folders of this thread's innermost open scope.
+_scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs are tuned for. The library also works on any other."""
@@ -28,6 +31,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same SQL settings, but with views and streams of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside a ``with`` block, and put them back as they were."""
@@ -44,6 +56,22 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside a ``with`` block, or a decorated job, when it ends or fails.
+
+    Whatever is to last must be in a store by then. Other threads' scratch tables are not touched.
+    """
+    made = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``.
 
@@ -56,7 +84,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = f"file:{tempfile.gettempdir()}"
-    return f"{folder.rstrip('/')}/maisonry-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    new = NewFolder(spark, f"{folder.rstrip('/')}/maisonry-{context.applicationId}", f"{purpose}-")
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(new)
+    return new.path
 
 
 def scratch_uri(spark: SparkSession, purpose: str) -> str:
@@ -64,12 +95,12 @@ def scratch_uri(spark: SparkSession, purpose: str) -> str:
     return full_uri(spark, scratch_path(spark, purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table.
+def materialize(rows: DataFrame, apart: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table; with a folder per value of the column ``apart``, if one is named.
 
     Unlike a cache, the table outlives executors, cuts the lineage, and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=apart)
     return spark.read.schema(rows.schema).parquet(path)

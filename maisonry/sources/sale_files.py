@@ -1,19 +1,25 @@
-"""The register's per-commune CSV files.
+"""The register's CSV files, per commune or for the whole country.
 
-Spark's CSV reader binds columns by position, so it cannot read files of different layouts together. These
-functions treat a file as one row and find its columns by name, with built-in expressions and no shuffle.
+Spark's CSV reader binds columns by position, so it cannot read files of different layouts together. These functions
+find each file's columns by name, with built-in expressions. A small file is treated as one row and needs no shuffle.
+A large one is cut into byte ranges (see :mod:`maisonry.sources.split_csv`), and gives the same lines.
 """
 
 import logging
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maisonry.folders import glob, literal
 from maisonry.market import normalise_departments
-from maisonry.operators.frames import computed_once
+from maisonry.operators.frames import broadcast_if_small, computed_once
 from maisonry.schemas import MUTATION_FILES
+from maisonry.sources.split_csv import MAX_FIELD_BYTES, QUOTED_TEXT, split_records
 
 logger = logging.getLogger(__name__)
 
@@ -26,50 +32,106 @@ REGISTER_COLUMNS = (
     "valeur_fonciere",
     "surface_reelle_bati",
 )
+WHOLE_FILE_BYTES = MAX_FIELD_BYTES
 
-_LAYOUT = r"([0-9]{4})/communes/([^/]+)/([^/]+)\.csv\z"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_LAYOUT = r"([0-9]{4})/communes/([^/]+)/([^/]+)\.csv"
+_NATIONAL_LAYOUT = r"[0-9]{4}\.csv"
 # A record runs to the next line break outside quotes. A quote opens only at the start of a field, and one
 # that never closes is plain text, so that it cannot swallow the rest of the file.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|"|\r(?!\n))++'
-_FIELD = rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{QUOTED_TEXT}"|"|\r(?!\n|\z))++'
+_FIELD = rf',((?:"{QUOTED_TEXT}")?+[^,]*+)'
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
+@dataclass(frozen=True)
+class Downloads:
+    """The CSV files in some ``places``, listed once. A file's ``path`` is the end of its name that fits ``layout``."""
+
+    spark: SparkSession
+    places: Sequence[str]
+    layout: str
+
+    @classmethod
+    def per_commune(
+        cls, spark: SparkSession, root: str, years: Sequence[int] | None, departments: Sequence[str] | None
+    ) -> "Downloads":
+        """A folder laid out ``YEAR/communes/DEPT/CODE.csv``.
+
+        Only the folders of the given years and departments are listed. Absent ones are skipped with a warning.
+        """
+        years = years and [f"{year:04d}" for year in years]
+        departments = departments and normalise_departments(departments)
+        year, department = ("*" if of is None else f"{{{literal(','.join(of))}}}" for of in (years, departments))
+        pattern = f"{literal(root.rstrip('/'))}/{year}/communes/{department}"
+        folders = [] if "{}" in (year, department) else sorted(set(glob(spark, pattern)))
+        _warn_of_absent(root, [folder.split("/")[-3::2] for folder in folders], years, departments)
+        return cls(spark, folders, _LAYOUT)
+
+    @classmethod
+    def national(cls, spark: SparkSession, root: str, years: Sequence[int] | None) -> "Downloads":
+        """A folder with one ``YEAR.csv`` per year. Absent years are skipped with a warning."""
+        files = {int(file[-8:-4]): file for file in glob(spark, f"{literal(root.rstrip('/'))}/{'[0-9]' * 4}.csv")}
+        for year in sorted(set(years or ()) - files.keys()) or ([] if files else ["any year"]):
+            logger.warning("no sale files for %s in %s", year, root)
+        return cls(spark, [file for year, file in files.items() if years is None or year in years], _NATIONAL_LAYOUT)
+
+    def paths(self) -> list[str]:
+        """The path of every file in order, also of the empty ones, which a scan leaves out."""
+        fitting = (re.search(rf"{self.layout}\Z", unquote(file)) for file in self._scan.inputFiles())
+        return sorted(match[0] for match in fitting if match)
+
+    def files(self) -> DataFrame:
+        """One row per file, in the shape of ``mutation_files``. No file may reach 2 GB."""
+        return self._scan.select(*MUTATION_FILES.columns)
+
+    def lines(self, columns: Sequence[str] = REGISTER_COLUMNS, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The :func:`sale_lines` of files of any size. Those over ``whole_bytes`` are each read by several tasks."""
+        is_large = F.col("length") > whole_bytes
+        lines = sale_lines(self._scan.where(~is_large).select(*MUTATION_FILES.columns), columns)
+        large = self._scan.where(is_large).drop("content", "length")
+        if not (locations := [row.location for row in large.select("location").collect()]):
+            return lines
+        records = split_records(self.spark, locations).withColumnRenamed("record_no", "line_no")
+        headers = records.where("line_no = 0").select("file", _slots(F.col("record"), columns).alias("slots"))
+        readable = broadcast_if_small(large.drop("location").join(headers.dropna(), "file"))
+        body = records.where("line_no > 0").withColumn("line_no", F.col("line_no").cast("int"))
+        return lines.unionByName(_by_name(body.join(readable, "file").drop("file"), columns))
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        if not self.places:
+            return self.spark.createDataFrame([], f"{MUTATION_FILES.ddl}, length long, location string, file string")
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+        named = files.load(list(map(literal, self.places))).select(
+            F.xxhash64("path", "modificationTime").alias("file_id"),
+            F.regexp_extract("path", rf"{self.layout}\z", 0).alias("path"),
+            F.col("modificationTime").alias("fetched_at"),
+            *("content", "length", F.col("path").alias("location"), F.col("_metadata.file_path").alias("file")),
+        )
+        return named.where("path != ''")
+
+
 def landed_files(
     spark: SparkSession, root: str, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
 ) -> DataFrame:
-    """A download folder laid out ``YEAR/communes/DEPT/CODE.csv``, in the shape of ``mutation_files``.
-
-    Only the folders of the given years and departments are listed. Absent ones are skipped with a warning.
-    """
-    years = years and [f"{year:04d}" for year in years]
-    departments = departments and normalise_departments(departments)
-    year, department = ("*" if names is None else f"{{{literal(','.join(names))}}}" for names in (years, departments))
-    pattern = f"{literal(root.rstrip('/'))}/{year}/communes/{department}"
-    folders = [] if "{}" in (year, department) else sorted(set(glob(spark, pattern)))
-    _warn_of_absent(root, [folder.split("/")[-3::2] for folder in folders], years, departments)
-    if not folders:
-        return spark.createDataFrame([], MUTATION_FILES.ddl)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-    return files.load(list(map(literal, folders))).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_extract("path", _LAYOUT, 0).alias("path"),
-        F.col("modificationTime").alias("fetched_at"),
-        "content",
-    )
+    """A download folder laid out ``YEAR/communes/DEPT/CODE.csv``, in the shape of ``mutation_files``."""
+    return Downloads.per_commune(spark, root, years, departments).files()
 
 
 def read_sales(
-    spark: SparkSession, root: str, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] | None = None,
+    departments: Sequence[str] | None = None,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The sale lines in a download folder."""
-    return sale_lines(register_files(landed_files(spark, root, years, departments)))
+    """The sale lines in a download folder, whatever the size of its files."""
+    return register_files(Downloads.per_commune(spark, root, years, departments).lines(whole_bytes=whole_bytes))
 
 
 def register_files(files: DataFrame) -> DataFrame:
     """Drop stray paths, and add the ``annee``, ``departement`` and ``code`` that the others spell out."""
-    pattern = rf"\A{_LAYOUT}"
+    pattern = rf"\A{_LAYOUT}\z"
     year, department, code = (F.regexp_extract("path", pattern, group) for group in (1, 2, 3))
     return files.where(F.col("path").rlike(pattern)).withColumns(
         {"annee": year.try_cast("smallint"), "departement": department, "code": code}
@@ -88,16 +150,28 @@ def sale_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> D
     text = F.make_valid_utf8(F.coalesce(unmarked, content).cast("string"))
 
     files = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    files = files.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
-    slots = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    body = F.when(F.array_contains("header", "code_commune"), F.slice("records", 2, F.size("records")))
+    files = files.withColumn("slots", _slots(F.get("records", 0), columns))
+    body = F.when(F.isnotnull("slots"), F.slice("records", 2, F.size("records")))
+    records = files.select(*kept, "slots", F.posexplode(body).alias("line_no", "record"))
+    return _by_name(records.withColumn("line_no", F.col("line_no") + 1), columns)
+
+
+def _slots(header: Column, columns: Sequence[str]) -> Column:
+    """Where each column lies under this header, -1 if nowhere; null if it is not the header of a sale file."""
+
+    def places(names: Column) -> Column:
+        slots = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1)
+        return F.when(F.array_contains(names, "code_commune"), slots)
+
+    return F.transform(F.array(F.transform(_fields(header), _unquote)), places)[0]
+
 
-    lines = files.withColumn("slots", slots).select(*kept, "slots", F.posexplode(body).alias("offset", "record"))
-    lines = lines.withColumn("fields", _fields(F.col("record")))
-    wanted = F.transform("slots", lambda slot: F.get("fields", slot))
-    lines = computed_once(lines, {"picked": F.transform(wanted, _unquote)})
-    named = (f"picked[{place}] AS {name}" for place, name in enumerate(columns))
-    return lines.selectExpr(*kept, "offset + 1 AS line_no", *named)
+def _by_name(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``record`` and ``slots`` by the named fields."""
+    kept = [name for name in records.columns if name not in ("record", "slots")]
+    picked = F.transform(F.transform("slots", lambda slot: F.get("fields", slot)), _unquote)
+    lines = computed_once(records.withColumn("fields", _fields(F.col("record"))), {"picked": picked})
+    return lines.selectExpr(*kept, *(f"picked[{place}] AS {name}" for place, name in enumerate(columns)))
 
 
 def _warn_of_absent(
@@ -117,5 +191,5 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+    inside = F.replace(F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

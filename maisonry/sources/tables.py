@@ -11,8 +11,8 @@ def table_path(folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read one table."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    """Read one table. The folder may be a store's, which gives the table as of its last finished write."""
+    return spark.read.schema(table.ddl).parquet(table_path(folder, table)).selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

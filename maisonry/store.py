@@ -1,147 +1,253 @@
-"""A folder of Parquet tables that jobs can change safely while others read them."""
+"""A folder of Parquet tables that several jobs can change at once, while others read them."""
 
 import logging
-import uuid
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from maisonry.folders import glob, literal, make_folder
+from maisonry.folders import NewFolder, exists, file_sizes, glob, literal
+from maisonry.manifests import MANIFEST_FOLDER, Manifest, ManifestLog, part_of
 from maisonry.operators.constraints import in_schema, violation
 from maisonry.schemas import Table
 from maisonry.session import scratch_path
-from maisonry.sources.tables import table_path
+from maisonry.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-# A write replaces the whole table, replaces the parts that it holds, or adds rows.
-_FULL, _PARTS, _ADDED = "full", "parts", "added"
+# A part is given by its value, or by a tuple with one value per level.
+Part = int | str | tuple
+Change = Callable[[DataFrame], DataFrame]
+
+_ALL_PARTS, _NO_PARTS = None, frozenset()
+
+
+class WriteConflict(RuntimeError):
+    """Other writers kept changing the rows that a write depends on. None of that write was stored."""
+
+
+@dataclass(frozen=True)
+class _Write:
+    """New rows, the parts that they were computed from, and the parts that they take the place of.
+
+    A write that ``is_copy`` of what it read stays valid when others add rows to those parts meanwhile.
+    """
+
+    rows: DataFrame
+    reads: Collection[str] | None
+    replaces: Collection[str] | None
+    unique_keys: bool = False
+    is_copy: bool = False
+
+    def outdated_files(self, seen: Manifest, now: Manifest) -> set[str] | None:
+        """The files that the write, planned on ``seen``, takes out of ``now``; nothing if it no longer applies."""
+        read, current = seen.files_of(self.reads), now.files_of(self.reads)
+        if self.is_copy:
+            return read if read <= current else None
+        return now.files_of(self.replaces) if read == current else None
 
 
 class Store:
-    """Tables under ``root``, each a series of write-once folders.
+    """Tables under ``root``, each a folder ``NAME.parquet`` that any Spark session can read as it is.
+
+    Parquet can neither be merged into nor overwritten while it is read. So every write goes to a new subfolder, and
+    counts once the table's next manifest lists its files. A job that stops midway leaves the earlier table in place,
+    and a DataFrame keeps showing the table as it was when it was read. Files that were ever listed are never deleted.
 
-    Parquet can neither be merged into nor overwritten while it is read. So every write goes to a new
-    numbered folder, which counts only once Spark has marked it ``_SUCCESS``. A job that stops midway leaves
-    the earlier table in place, and a DataFrame keeps showing the table as it was when it was read. A table
-    that declares a ``part`` has a subfolder per year or month, and the newest of each counts. Nothing is ever
-    deleted. One job at a time may replace a table.
+    Writers take no locks. One that finds the parts it read changed by another computes its write again, up to
+    ``attempts`` times, and then raises :class:`WriteConflict`. Writers of different parts never wait for each other.
+    A write with a ``label`` is applied once, however often it is tried.
 
-    ``base`` names an optional folder of ``NAME.parquet`` tables, which the store starts from and never
-    changes.
+    ``base`` names an optional folder of ``NAME.parquet`` tables, which the store starts from and never changes.
+    The first write to a table takes over the base's rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = base
-        self._published: dict[str, tuple[Table, str]] = {}
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, attempts: int = 16):
+        self.spark, self.root, self.base, self.attempts = spark, root.rstrip("/"), base, attempts
+        self._logs: dict[str, ManifestLog] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
         """A new store in the shared scratch space, for trying a job without touching real tables."""
         return cls(spark, scratch_path(spark, "store"), base)
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written, with its columns and parts."""
+        folders = glob(self.spark, f"{literal(self.root)}/*.parquet/{MANIFEST_FOLDER}")
+        names = (folder.split("/")[-2].removesuffix(".parquet") for folder in folders)
+        layouts = {name: self.manifest(Table(name, {})).layout for name in names}
+        return [Table(name, of["columns"], part=tuple(of["part"])) for name, of in layouts.items() if of]
+
+    def manifest(self, table: Table) -> Manifest:
+        """What the table's last finished write left."""
+        return self._log(table).newest()
+
+    def version(self, table: Table) -> int:
+        """How many writes the table has had."""
+        return self.manifest(table).version
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, be it empty."""
-        return bool(self._commits(table) or self._base_paths(table))
+        return self.version(table) > 0 or self._is_in_base(table, Manifest())
+
+    def has_commit(self, table: Table, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return self._log(table).has_label(self.manifest(table), label)
 
-    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
         """The table as it is now, or only some of its parts; empty if it does not exist yet."""
-        whole, by_part, replaced = self._base_paths(table), {}, set()
-        for name, held in self._current_commits(table).items():
-            folder, kind = f"{self.root}/{table.name}/{name}", name.split("-")[1]
-            whole = (whole if kind != _FULL else []) + ([] if held else [folder])
-            replaced.update(held if kind == _PARTS else ())
-            for part in held:
-                by_part[part] = [*(by_part.get(part, ()) if kind == _ADDED else ()), f"{folder}/part={part}"]
-        rows = self._scan(table, whole)
-        if parts is not None:
-            rows = rows.where(_part(table).isin(list(parts)))
-        if not by_part:
-            return rows
-        paths = [path for part in by_part if parts is None or part in parts for path in by_part[part]]
-        return self._scan(table, paths).union(rows.where(~_part(table).isin(list(replaced))))
-
-    def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table, in one step."""
-        self._commit(table, rows, _FULL, label)
-
-    def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` to the table, in one step, without rewriting what it holds."""
-        self._commit(table, rows, _ADDED, label)
+        return self._rows(table, self.manifest(table), parts if parts is None else set(map(_part_name, parts)))
 
-    def merge(
-        self, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
-    ) -> list[int] | None:
-        """Replace the parts that ``batch`` touches by ``combine(their rows, batch)``, in one step, and name them.
+    def replace(self, table: Table, rows: DataFrame, label: str = "", unique_keys: bool = False) -> bool:
+        """Make ``rows`` the whole table, whatever it held. Like all writes, say whether anything was written."""
+        return self._commit(table, lambda _: _Write(rows, _NO_PARTS, _ALL_PARTS, unique_keys), label)
+
+    def rewrite(self, table: Table, change: Change, label: str = "", unique_keys: bool = False) -> bool:
+        """Replace the table by ``change(its rows)``."""
+        return self._commit(
+            table, lambda seen: _Write(change(self._rows(table, seen)), _ALL_PARTS, _ALL_PARTS, unique_keys), label
+        )
+
+    def append(self, table: Table, rows: DataFrame | Change, label: str = "") -> bool:
+        """Add rows without rewriting the stored ones. Rows that depend on those are given as a function of them."""
+
+        def plan(seen: Manifest) -> _Write:
+            new, reads = (rows(self._rows(table, seen)), _ALL_PARTS) if callable(rows) else (rows, _NO_PARTS)
+            if self._is_in_base(table, seen):
+                return _Write(in_schema(new, table).union(self._rows(table, seen)), _ALL_PARTS, _ALL_PARTS)
+            return _Write(new, reads, _NO_PARTS)
 
-        No other part is read or written. A table without parts is replaced whole.
+        return self._commit(table, plan, label)
+
+    def merge(
+        self,
+        table: Table,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str = "",
+        deduplicate: Change | None = None,
+    ) -> set[str] | None:
+        """Replace the parts that ``batch`` touches by ``combine(their rows, batch)``, and name those parts.
+
+        No other part is read or written. If ``combine`` needs and keeps one row per key, pass ``deduplicate``: a table
+        whose last write did not vouch for that goes through it whole.
         """
-        if not table.part:
-            return self.replace(table, combine(self.read(table), batch), label)
-        if parts := batch.agg(F.collect_set(_part(table))).first()[0]:
-            self._commit(table, combine(self.read(table, parts), batch), _PARTS, label, parts)
+        parts = set(batch.agg(F.collect_set(_part(table))).first()[0]) if table.part else _ALL_PARTS
+
+        def plan(seen: Manifest) -> _Write | None:
+            in_base = self._is_in_base(table, seen)
+            repeats = deduplicate is not None and not seen.unique_keys and (in_base or seen.version > 0)
+            scope = _ALL_PARTS if in_base or repeats else parts
+            if scope == _NO_PARTS:
+                return None
+            prepare = deduplicate if repeats else lambda rows: rows
+            rows = combine(prepare(self._rows(table, seen, parts)), batch)
+            if scope != parts:
+                untouched = self._rows(table, seen).where(~_part(table).isin(list(parts)))
+                rows = in_schema(rows, table).union(prepare(untouched))
+            return _Write(rows, scope, scope, unique_keys=deduplicate is not None)
+
+        self._commit(table, plan, label)
         return parts
 
-    def has_commit(self, table: Table, label: str) -> bool:
-        """Whether a write with this label has finished, so that a retry can skip it."""
-        return any(name.split("-", 3)[3] == label for name in self._commits(table))
+    def compact(self, table: Table, whole: bool = False) -> bool:
+        """Fold each part that lies in several writes into one, or with ``whole`` all parts. No row changes."""
 
-    def version(self, table: Table) -> str:
-        """The name of the last finished write, which ends in its label; empty before the first."""
-        return max(self._commits(table), default="")
+        def plan(seen: Manifest) -> _Write | None:
+            writes = Counter(map(part_of, {dirname(path) for path in seen.files}))
+            scope = {part for part, count in writes.items() if whole or count > 1}
+            if not scope:
+                return None
+            rows = by_part(self._rows(table, seen, scope), table)
+            return _Write(rows, scope, scope, seen.unique_keys, is_copy=True)
+
+        return self._commit(table, plan, "")
 
     def publish(self, table: Table) -> None:
-        """Let SQL read the table under its name."""
-        self._published[table.name] = table, self.version(table)
-        self.read(table).createOrReplaceTempView(table.name)
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run SQL on the published tables as they are now, whichever process wrote them last."""
-        for table, version in self._published.values():
-            if self.version(table) != version:
-                self.publish(table)
-        return self.spark.sql(statement)
-
-    def _commit(self, table: Table, rows: DataFrame, kind: str, label: str, parts: Collection[int] = ()) -> None:
-        """Write a folder. Rows that break the table's constraints are written as they are, and reported."""
-        number = 1 + int(self.version(table).split("-")[0] or 0)
-        path = f"{self.root}/{table.name}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        rows, checked = in_schema(rows, table), Observation()
+        """Let the session's SQL read the table by name, each statement as of its newest write by any process.
+
+        A table that has never been written is created first, from the base or empty.
+        """
+        if not self.version(table):
+            self.rewrite(table, lambda rows: rows, label="created")
+        # Taken from the folder's name, a column lets a filter skip the files of all other parts.
+        from_part = {
+            name: f"CAST(nullif(split_part(part, '_', {level}), 'null') AS {table.columns[name]}) AS {name}"
+            for level, name in enumerate(table.part, 1)
+            if name in table.columns
+        }
+        columns = ", ".join(from_part.get(name, name) for name in table.columns)
+        folder = table_path(self.root, table).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT {columns} FROM parquet.`{folder}`")
+
+    def _commit(self, table: Table, plan: Callable[[Manifest], _Write | None], label: str) -> bool:
+        """Write what ``plan`` makes of the newest manifest, and list it in the next one if what it read still holds."""
+        log, layout = self._log(table), {"columns": dict(table.columns), "part": table.part}
+        for _ in range(self.attempts):
+            seen = log.newest()
+            if log.has_label(seen, label) or (write := plan(seen)) is None:
+                return False
+            folder = NewFolder(self.spark, log.folder, "write=w")
+            files = self._write_files(table, write, folder)
+            while not log.has_label(now := log.newest(), label):
+                if (outdated := write.outdated_files(seen, now)) is None:
+                    break
+                kept = {path: size for path, size in now.files.items() if path not in outdated}
+                unique = write.unique_keys and (now.unique_keys or not kept)
+                if log.add(Manifest(now.version + 1, kept | files, folder.name, label, unique, layout), now):
+                    return True
+            folder.discard()
+            logger.info("another writer has changed %s", table.name)
+        raise WriteConflict(f"other writers changed {table.name} during each of {self.attempts} attempts")
+
+    def _write_files(self, table: Table, write: _Write, folder: NewFolder) -> dict[str, int]:
+        """Rows that break the table's constraints are written as they are, and reported."""
+        rows, checked = in_schema(write.rows, table), Observation()
+        if table.part and write.replaces is _ALL_PARTS:
+            rows = by_part(rows, table)
         breach = violation(rows, table)
         rows = rows.observe(checked, F.count(breach).alias("rows"), F.min(breach).alias("example"))
-        for part in parts:
-            make_folder(self.spark, f"{path}/part={part}")
         writer = rows.withColumn("part", _part(table)).write.partitionBy("part") if table.part else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="append")
+        writer.parquet(folder.path)
         if (found := checked.get).get("rows"):
             logger.warning("%s rows break a constraint of %s, such as %s", found["rows"], table.name, found["example"])
-        if table.name in self._published:
-            self.publish(table)
 
-    def _current_commits(self, table: Table) -> dict[str, list[int]]:
-        """The last full copy of the table and the writes since, each with the parts that it holds."""
-        names = self._commits(table)
-        first = max((place for place, name in enumerate(names) if name.split("-")[1] == _FULL), default=0)
-        held = {name: self._list(table, f"{name}/part=*") if table.part else () for name in names[first:]}
-        return {name: [int(path.rpartition("=")[2]) for path in paths] for name, paths in held.items()}
+        pattern = f"{literal(folder.path)}/{'part=*/' if table.part else ''}*.parquet"
+        if not (sizes := file_sizes(self.spark, pattern)):
+            # Readers learn the columns from a file, so a write always leaves one.
+            part = min(write.replaces or [_part_name((None,) * len(table.part))])
+            self._no_rows(table).write.parquet(f"{folder.path}/part={part}")
+            sizes = file_sizes(self.spark, pattern)
+        return {path[path.index(folder.name) :]: size for path, size in sizes.items()}
+
+    def _rows(self, table: Table, manifest: Manifest, parts: Collection[str] | None = _ALL_PARTS) -> DataFrame:
+        if self._is_in_base(table, manifest):
+            rows = read_table(self.spark, literal(str(self.base)), table)
+            return rows if parts is _ALL_PARTS else rows.where(_part(table).isin(list(parts)))
+        folders = {literal(f"{table_path(self.root, table)}/{dirname(path)}") for path in manifest.files_of(parts)}
+        return self.spark.read.schema(table.ddl).parquet(*sorted(folders)) if folders else self._no_rows(table)
 
-    def _commits(self, table: Table) -> list[str]:
-        return [marker.split("/")[-2] for marker in self._list(table, "*/_SUCCESS")]
+    def _no_rows(self, table: Table) -> DataFrame:
+        return in_schema(self.spark.range(0).select(), table).limit(0)
 
-    def _list(self, table: Table, pattern: str) -> list[str]:
-        return glob(self.spark, f"{literal(self.root)}/{table.name}/{pattern}")
+    def _is_in_base(self, table: Table, manifest: Manifest) -> bool:
+        return not manifest.version and bool(self.base) and exists(self.spark, table_path(self.base, table))
 
-    def _base_paths(self, table: Table) -> list[str]:
-        return glob(self.spark, literal(table_path(self.base, table))) if self.base else []
+    def _log(self, table: Table) -> ManifestLog:
+        return self._logs.setdefault(table.name, ManifestLog(self.spark, table_path(self.root, table)))
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return in_schema(self.spark.range(0).select(), table).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*map(literal, paths))
+
+def by_part(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring each part's rows together, so that it gets few files. A large part is still shared by several tasks."""
+    return rows.withColumn("part", _part(table)).hint("rebalance", "part").drop("part")
 
 
 def _part(table: Table) -> Column:
-    return F.coalesce(F.expr(table.part), F.lit(-1))
+    return F.concat_ws("_", *(F.expr(f"coalesce(CAST({level} AS string), 'null')") for level in table.part))
+
+
+def _part_name(part: Part) -> str:
+    return "_".join("null" if value is None else str(value) for value in (part if isinstance(part, tuple) else [part]))

@@ -2,7 +2,7 @@
 
 An old download may arrive after a newer one, and the stored tables do not say which download wrote a row.
 So each load keeps a ledger of the winning download per key, and merges only what a batch has won. The
-result equals the batch load's for any arrival order.
+result equals the batch load's for any arrival order. Only a new commune is named by the file that arrives first.
 """
 
 import hashlib
@@ -17,12 +17,13 @@ from maisonry.operators.constraints import in_schema
 from maisonry.operators.frames import spread
 from maisonry.operators.merge import resolve_batch
 from maisonry.operators.trend import HORIZON
-from maisonry.plans.prices import register_and_price, warn_of_orphans
+from maisonry.plans.prices import ORPHAN_PRICES, merge_or_quarantine, register_and_price
 from maisonry.plans.rates import forecast_rates, log_rates, log_yields, usable_horizon
-from maisonry.plans.upserts import merge_prices, upsert_rates, upsert_yields
+from maisonry.plans.upserts import upsert_rates, upsert_yields
 from maisonry.prices.files import FILE_ORDER, select_files
 from maisonry.prices.statistics import COMMUNE_YEAR
-from maisonry.schemas import PRICES, RATES, RUN_LOG, YIELDS, Table
+from maisonry.prices.stored import check_references
+from maisonry.schemas import COMMUNES, PRICES, RATES, RUN_LOG, YIELDS, Table
 from maisonry.session import materialize
 from maisonry.sources.bond_yields import HISTORY_START, PAYLOAD_ORDER, monthly_yields
 from maisonry.sources.rate_pages import FALLBACK_RATES, QUOTE_ORDER, FallbackRate, incoming_rates
@@ -66,12 +67,20 @@ def stream_yields(store: Store, yield_payloads: DataFrame, since: date = HISTORY
 
 
 def stream_price_files(store: Store, sale_files: DataFrame) -> None:
-    """Merge the prices of newly landed sale files into the stored prices, registering their communes."""
+    """Merge the prices of newly landed sale files into the stored prices, registering their communes.
+
+    A price whose commune cannot be registered waits in ``orphan_prices``. Its file is not read again, so it is
+    merged from the ledger by the first batch that finds the commune stored.
+    """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         prices = register_and_price(store, select_files(spread(batch)))
-        warn_of_orphans(store, prices)
-        merge_prices(store, _contend(store, PRICE_LEDGER, prices, FILE_ORDER, batch_no))
+        due = _contend(store, PRICE_LEDGER, prices, FILE_ORDER, batch_no)
+        if store.exists(ORPHAN_PRICES):
+            adopted, _ = check_references(store.read(ORPHAN_PRICES), store.read(COMMUNES))
+            earlier = store.read(PRICE_LEDGER).where(F.col("batch_no") != batch_no)
+            due = materialize(due.union(earlier.join(adopted, list(COMMUNE_YEAR), "left_semi")))
+        merge_or_quarantine(store, due)
 
     catch_up(store, "price_files", sale_files, apply)
 

@@ -1,5 +1,7 @@
 """Running figures and alerts, kept in tables of the store as lines and rates arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,8 +88,7 @@ def stream_monthly_sales(store: Store, lines: DataFrame, late_after_days: int =
     )
 
     def apply(changed: DataFrame, _: int) -> None:
-        merged = upsert(store.read(MONTHLY_SALES), changed, MONTHLY_SALES.key, overwrite=MONTHLY_SALES.columns)
-        store.replace(MONTHLY_SALES, merged)
+        store.merge(MONTHLY_SALES, changed, partial(upsert, keys=MONTHLY_SALES.key, overwrite=MONTHLY_SALES.columns))
 
     catch_up(store, MONTHLY_SALES.name, figures, apply, SMALL_STATE)
 
@@ -143,8 +144,7 @@ def stream_price_alerts(store: Store, lines: DataFrame, low: float = 0.5, high:
     )
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if not store.has_commit(PRICE_ALERTS, str(batch_no)):
-            store.append(PRICE_ALERTS, batch, label=str(batch_no))
+        store.append(PRICE_ALERTS, batch, label=str(batch_no))
 
     catch_up(store, PRICE_ALERTS.name, alerts, apply)
 
@@ -156,8 +156,7 @@ def stream_rate_moves(store: Store, rates: DataFrame) -> None:
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        if not store.has_commit(RATE_BOARD, str(batch_no)):
-            store.replace(RATE_BOARD, _advance_board(store.read(RATE_BOARD), batch), label=str(batch_no))
+        store.merge(RATE_BOARD, batch, _advance_board, label=str(batch_no))
 
     catch_up(store, RATE_BOARD.name, rates.select(*PUBLISHER, "date_obs", "taux_moyen"), apply)
 

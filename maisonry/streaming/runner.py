@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from maisonry.session import changed_settings
+from maisonry.session import changed_settings, scratch_scope
 from maisonry.store import Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -28,14 +28,15 @@ def catch_up(
     """Call ``apply`` with each batch of new or changed rows and its number, until none is left.
 
     Progress is kept in the store, beside the tables that it describes. After a stop, the unfinished batch
-    comes again under the same number, so ``apply`` must bear being repeated. ``settings`` hold for this
-    stream only, which copies them as it starts.
+    comes again under the same number, so ``apply`` must bear being repeated. Its scratch tables go when it
+    returns, so a stream needs room for one batch however long it runs. ``settings`` hold for this stream only,
+    which copies them as it starts.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(apply)
+        .foreachBatch(scratch_scope()(apply))
     )
     with changed_settings(stream.sparkSession, settings or {}):
         query = writer.start()

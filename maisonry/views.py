@@ -1,7 +1,7 @@
 """The five views that dashboards read.
 
-They are SQL over the stored tables' names. Published, they therefore follow those tables and hold no rows, and
-``Store.sql`` shows them with the loads of other processes too. The functions below run the same text on DataFrames.
+They are SQL over the stored tables' names. Published, they therefore hold no rows, and every statement sees the loads
+that any process has finished. The functions below run the same text on DataFrames.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from maisonry.market import DEFAULT_YEAR
 from maisonry.operators.frames import union_all
-from maisonry.schemas import STORED_TABLES
+from maisonry.schemas import REGISTER, STORED_TABLES, Table
 from maisonry.store import Store
 
 MONITORED_YEARS = (DEFAULT_YEAR, DEFAULT_YEAR - 1)
@@ -111,8 +111,13 @@ def data_freshness(
     return prices.sparkSession.sql(text, prix_immobilier=prices, oat_historique=yields, taux_nationaux=rates)
 
 
+def served_tables(store: Store) -> list[Table]:
+    """The tables that are meant for readers: the six stored ones, and the register if the store has loaded one."""
+    return [*STORED_TABLES, REGISTER] if store.version(REGISTER) else list(STORED_TABLES)
+
+
 def register_views(store: Store, years: Sequence[int] = MONITORED_YEARS) -> dict[str, str]:
-    """Publish the stored tables and the views to the session's SQL, and return each name with its kind."""
+    """Publish the served tables and the views to the session's SQL, and return each name with its kind."""
     views = {
         "v_prix_recents": _LATEST_PRICES,
         "v_prix_departement": _DEPARTMENT_PRICES,
@@ -120,8 +125,9 @@ def register_views(store: Store, years: Sequence[int] = MONITORED_YEARS) -> dict
         "v_taux_et_predictions": _RATE_TIMELINE,
         "v_data_freshness": _data_freshness(years),
     }
-    tables = {table.name: table.name for table in STORED_TABLES}
-    for table in STORED_TABLES:
+    served = served_tables(store)
+    tables = {table.name: table.name for table in served}
+    for table in served:
         store.publish(table)
     for name, text in views.items():
         store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format_map(tables)}")

@@ -77,3 +77,11 @@ def settings(spark):
     """Change session settings for one test."""
     with ExitStack() as changes:
         yield lambda values: changes.enter_context(changed_settings(spark, values))
+
+
+@pytest.fixture
+def scratch_files(settings, tmp_path):
+    """Give one test a scratch space of its own, and a function that lists the files in it."""
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path / "scratch")})
+    return lambda: sorted(path for path in (tmp_path / "scratch").rglob("*") if path.is_file())

@@ -32,12 +32,12 @@ class StoppingStore(Store):
         super().__init__(store.spark, store.root, store.base)
         self.writes_left = writes
 
-    def _commit(self, *arguments) -> None:
+    def _commit(self, *arguments) -> bool:
         self.writes_left -= 1
-        if self.writes_left >= 0:
-            super()._commit(*arguments)
+        written = self.writes_left >= 0 and super()._commit(*arguments)
         if self.writes_left <= 0:
             raise Stopped
+        return written
 
 
 def on_sample(*names: str):
@@ -113,10 +113,17 @@ def stored_records(folder: str, table: Table) -> list[dict]:
     return pq.read_table(table_path(folder, table)).to_pylist()
 
 
-def written_parts(store: Store, table: Table) -> list[int]:
-    """The years or months that the table's last write holds."""
-    folder = Path(store.root, table.name, store.version(table))
-    return sorted(int(part.name.removeprefix("part=")) for part in folder.glob("part=*"))
+def written_parts(store: Store, table: Table) -> list[int | str]:
+    """The years, months or ``YEAR_DEPT`` names that the table's last write holds."""
+    folder = Path(table_path(store.root, table), store.manifest(table).write)
+    names = sorted(part.name.removeprefix("part=") for part in folder.glob("part=*"))
+    return [int(name) if name.isdigit() else name for name in names]
+
+
+def land(folder: Path, path: str, content: str | bytes) -> None:
+    """Put a downloaded file into a folder."""
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
 
 
 def run_statement(name: str, folder: str) -> pa.Table:

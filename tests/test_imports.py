@@ -6,14 +6,9 @@ import pytest
 
 from maisonry.cli import main
 from maisonry.plans.migration import import_store, rejects_of
-from maisonry.plans.register import REGISTER, build_register
-from maisonry.schemas import COMMUNES, PRICES, RUN_LOG, STORED_TABLES, YIELDS
-from tests.support import Stopped, StoppingStore, at, frame, on_sample, stored_records, tuples, written_parts
-
-
-def land(folder, path, content):
-    (folder / path).parent.mkdir(parents=True, exist_ok=True)
-    (folder / path).write_text(content)
+from maisonry.plans.register import build_register
+from maisonry.schemas import COMMUNES, PRICES, REGISTER, RUN_LOG, STORED_TABLES, YIELDS
+from tests.support import Stopped, StoppingStore, at, frame, land, on_sample, stored_records, tuples, written_parts
 
 
 def test_unreadable_fields_are_null_and_keep_their_line(store, tmp_path):
@@ -43,7 +38,7 @@ def test_a_rerun_replaces_the_lines_of_the_files_that_it_reads(store, tmp_path,
     land(folder, "2024/communes/01/01001.csv", "code_commune\nnew")
     land(folder, "2025/communes/01/01001.csv", "<html>Not found</html>")
     build_register(store, str(folder), [2024, 2025, 2026], ["01"])
-    assert written_parts(store, REGISTER) == [2024, 2025]
+    assert written_parts(store, REGISTER) == ["2024_01"] and store.read(REGISTER, [(2025, "01")]).isEmpty()
     lines = store.read(REGISTER).where("received_at IS NOT NULL")
     assert tuples(lines, "annee", "code_commune") == [(2023, "old")] * 2 + [(2024, "new")] + [(2024, "old")] * 2
     assert len(set(tuples(lines, "line_id"))) == 5

@@ -1,5 +1,7 @@
 """The store, the scratch space and the published views."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from maisonry import views
 from maisonry.catalog import QUERIES
 from maisonry.schemas import PRICES, RATES, STORED_TABLES, YIELDS
-from maisonry.session import materialize, scratch_path
+from maisonry.session import materialize, scratch_path, scratch_scope
+from maisonry.sources.tables import read_table, table_path
 from maisonry.store import Store
 from tests.support import frame, on_sample, run_statement, stored_records, tuples
 
@@ -45,9 +48,8 @@ def test_unfinished_writes_are_invisible(spark, store):
     store.replace(YIELDS, yields(spark, 1))
     with pytest.raises(Exception, match="lost"):
         store.replace(YIELDS, yields(spark, 2).withColumn("source", F.raise_error("lost")))
-    unmarked = yields(spark, 3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{store.root}/{YIELDS.name}/00000002-full-0-")
-    assert tuples(store.read(YIELDS), "valeur") == [(1,)]
+    yields(spark, 3).write.parquet(f"{table_path(store.root, YIELDS)}/write=unlisted")
+    assert tuples(store.read(YIELDS), "valeur") == tuples(read_table(spark, store.root, YIELDS), "valeur") == [(1,)]
 
 
 def test_a_store_starts_from_its_base_and_never_changes_it(spark, sample, tmp_path):
@@ -92,6 +94,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark, scratch_files):
+    outside = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), scratch_scope(), ThreadPoolExecutor(1) as other_thread:
+        foreign = other_thread.submit(materialize, spark.range(2)).result()
+        lasting = scratch_files()
+        outer = materialize(spark.range(3))
+        with scratch_scope():
+            materialize(outer)
+        assert outer.count() == 3
+        raise ZeroDivisionError
+    assert scratch_files() == lasting and (outside.count(), foreign.count()) == (1, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -118,9 +133,38 @@ def test_an_open_reader_sees_what_another_writer_has_finished(spark, store):
     writer = Store(spark.newSession(), store.root)
     question = "SELECT transactions FROM v_data_freshness WHERE source = 'OAT'"
     for count in (1, 5):
-        earlier = store.sql(question)
+        earlier = spark.sql(question)
         writer.replace(YIELDS, yields(writer.spark, *range(1, count + 1)))
-        assert tuples(store.sql(question)) == [(count,)] != tuples(earlier)
+        assert tuples(spark.sql(question)) == [(count,)] != tuples(earlier)
+
+
+def test_any_session_reads_the_last_write_with_a_plain_parquet_scan(spark, store):
+    for values in ([1, 2], [], [3]):
+        store.replace(YIELDS, yields(spark, *values))
+        rows = spark.newSession().sql(f"SELECT valeur FROM parquet.`{table_path(store.root, YIELDS)}`")
+        assert tuples(rows) == list(zip(values))
+
+
+def test_sql_skips_the_files_of_other_years_and_runs_no_python(spark, store):
+    store.replace(PRICES, frame(spark, PRICES, [{"annee": year, "id": 1} for year in (2020, 2021, None)]))
+    store.publish(PRICES)
+    assert dict(spark.table(PRICES.name).dtypes) == PRICES.columns
+    assert tuples(spark.table(PRICES.name), "annee") == [(None,), (2020,), (2021,)]
+    for file in Path(store.root).rglob("part=2021/*.parquet"):
+        file.write_text("spoilt on purpose, so that reading it fails")
+    one_year = spark.sql("SELECT annee, id FROM prix_immobilier WHERE annee = 2020")
+    assert tuples(one_year) == [(2020, 1)]
+    assert "Python" not in one_year._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    store.replace(YIELDS, yields(spark, 1))
+    copy = Store(spark, str(shutil.copytree(store.root, tmp_path / "a copy")))
+    assert all("copy" in file for file in copy.read(YIELDS).inputFiles())
+    copy.append(YIELDS, yields(spark, 2))
+    copy.publish(YIELDS)
+    assert all("copy" in file for file in spark.table(YIELDS.name).inputFiles())
+    assert tuples(spark.table(YIELDS.name), "valeur") == [(1,), (2,)]
 
 
 def test_changes_of_a_view_count_repeats_and_match_nulls(spark):
