@@ -15,7 +15,8 @@ _SYLLABLES = "ba ko mi ré su tan vel ör ni cha pu lo wex zi".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "shard row serial node key part score kept keep_id group_size digest label draw secrets start length ids host "
-    "vector rank counted n_words sample id text_hash first stays count copies turn"
+    "vector rank counted n_words sample id text_hash first stays count copies turn position size block layer stem "
+    "symbol fault audit cost ending signatures elements fingerprint class_id"
 ).split()
 
 
@@ -41,6 +42,21 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashes(frame(spark, "doc_id long, text string", rows).repartition(3))
 
 
+def chats(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``conv_id``, ``turn``, ``role`` and ``text``, with extra columns whose names clash."""
+    turns = frame(spark, "conv_id long, turn long, role string, text string", rows).repartition(3)
+    return turns.withColumns({name: F.lit("other") for name in CLASHING if name != "turn"})
+
+
+def turns_in_order(rows: Iterable[tuple]) -> dict[int, list[tuple]]:
+    """Each conversation's ``turn``, ``role`` and ``text``, sorted, with empty strings for nulls."""
+    by_id = {}
+    for conv_id, turn, role, text in rows:
+        by_id.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    by_id.pop(None, None)
+    return {conv_id: sorted(turns, key=lambda turn: (turn[0] is not None, turn)) for conv_id, turns in by_id.items()}
+
+
 def sample_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in rows.to_pylist()]
