@@ -1,181 +1,198 @@
-"""The main text of web pages, read through a wrapper that is inferred for each host.
+"""The main text of web pages, read through wrappers that are inferred for each layout of each host.
 
-A host's wrapper (see :mod:`maisonry.llm.wrappers`) shows which text is the same on every page, which is mostly
-links, and where the text that varies lies. Each page is aligned with its wrapper, and what falls into the slots of
-the heaviest varying region is its article. A page that departs from the template widens the wrapper for itself
-alone, so no page is refused.
+Every distinct page is reduced to its *outline*, an expression without the texts (see :mod:`maisonry.llm.wrappers`), and
+only outlines are shuffled. Spark counts their tag paths to tell the layouts of a host apart. Pages with the same path
+to their headline are a *family*. Paths that are common in a family are its optional parts, and its pages that have the
+same uncommon paths are a *layout*. So a wrapper has at most about twenty times the tag paths of an average page,
+however many layouts a host has.
 
-A wrapper holds a host's commonest structure only. So every text is also counted over all the pages of its host,
-which finds the fixed texts of every layout, however many there are and wherever their pages lie in the input.
+A layout's outlines are aligned in an order that their hashes fix, so the result depends neither on how the input is
+partitioned nor on how often a page repeats. Every text is also counted over all pages of its host, which finds the
+fixed texts even of layouts with few pages. :mod:`maisonry.llm.article` then reads each page through its wrapper.
 """
 
-import zlib
-from collections.abc import Iterator, Mapping
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from maisonry.llm import wrappers
+from maisonry.llm.article import TEMPLATE_SIGHTINGS, content, read_page, tag_of
 from maisonry.llm.batches import by_bytes, whole_text
-from maisonry.llm.markup import FURNITURE, parse_page
-from maisonry.llm.wrappers import PROSE, TEXT, Term, generalise
-from maisonry.operators.frames import join_on
+from maisonry.llm.markup import PROSE_LABELS, parse_page
+from maisonry.llm.wrappers import PROSE, Term, generalise
+from maisonry.operators.frames import join_on, task_count
 from maisonry.session import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
+# One task aligns about so many outlines, or wrappers of the step before.
+FAN_IN = 256
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_WRAPPERS = "host string, wrapper string"
-_SIGHTINGS = "page_key long, path long, checksum long, blocks array<int>, opens_path boolean"
-_ARROW_SIGHTINGS = pa.struct(
-    dict.fromkeys(["page_key", "path", "checksum"], pa.int64())
-    | {"blocks": pa.list_(pa.int32()), "opens_path": pa.bool_()}
+_SIGHTING = pa.struct(
+    {"path": pa.int64(), "checksum": pa.int64(), "blocks": pa.list_(pa.int32()), "opens_path": pa.bool_()}
+)
+_OUTLINES = pa.schema(
+    {"page_key": pa.int64(), "host": pa.string(), "family": pa.int64(), "paths": pa.list_(pa.int64())}
+    | {"outline": pa.string(), "sightings": pa.list_(_SIGHTING)}
 )
 _BATCH_BYTES = 4 << 20
-_HOSTS_IN_MEMORY = 1000
-_TASKS_PER_MERGE = 256
-_ALIGNED_BETWEEN_TRIMS = 32
-_MAX_OPTIONAL_TERMS = 128
-
-# Text belongs to the template if it was the same on this many pages besides the one being read.
-_TEMPLATE_SIGHTINGS = 3
+# These follow the author, and say nothing about the layout.
+_AUTHORS_LABELS = PROSE_LABELS | {PROSE, ""}
 # A text is the usual one of its tag path if this share of the pages with that path have it there.
 _USUAL_SHARE = 0.9
-# Shares of a region's weight at which one part is taken for the article: any part, and an article element.
-_DOMINANT_SHARE, _ARTICLE_SHARE = 0.7, 0.2
-_MENU_LINK_SHARE = 0.7
+# A tag path is common in a family if this share of its pages have it.
+_COMMON_SHARE = 0.05
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` per ``host``, as JSON, inferred from all its pages.
-
-    Each task aligns the pages that it reads, so no page is shuffled. The tasks' wrappers are then aligned with each
-    other in two steps, which spreads a crowded host.
-    """
-    sources = _with_host(pages).where("host != ''").select("host", "html")
-    partial = sources.mapInArrow(_align_pages, _WRAPPERS)
-    salted = partial.withColumn("salt", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    merged = salted.groupBy("host", "salt").applyInArrow(_align_wrappers, _WRAPPERS)
-    return merged.groupBy("host").applyInArrow(_align_wrappers, _WRAPPERS)
+def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
+    """One ``wrapper`` per ``host`` and ``layout``, as JSON, inferred from all its distinct pages."""
+    return _aligned(_with_layouts(_outlines(_keyed(pages))), fan_in)
 
 
 def extract_main_text(
-    pages: DataFrame, host_wrappers: DataFrame | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    pages: DataFrame, known_wrappers: DataFrame | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every row, its blocks in page order and one to a line.
 
-    Wrappers are inferred from ``pages`` unless given, and recurring texts are always counted in ``pages``. Both are
-    broadcast if they are measured to be small, so that no page moves; otherwise the join shuffles, and adaptive
-    execution splits a crowded host.
+    Wrappers are inferred from ``pages`` unless given; layouts and recurring texts are always found in ``pages``. These
+    are broadcast if they are measured to be small, so that no page moves. Otherwise the pages are shuffled once.
 
-    Null or empty HTML, and a page without an article, give an empty text. A page without a URL or without a
-    wrapper is judged on its own. Null ids and repeated rows are carried along, and other columns are ignored.
+    Null or empty HTML, and a page without an article, give an empty text. A page without a URL or without a wrapper is
+    judged on its own. Null ids and repeated rows are carried along, other columns are ignored, and an empty table gives
+    no rows. Pages may be of any length and depth. Where a page departs from its wrapper, the time to align a list of
+    siblings grows with the product of the two lists' lengths.
     """
-    known = materialize(infer_wrappers(pages) if host_wrappers is None else host_wrappers.select("host", "wrapper"))
-    known = _as_lookup(known, F.octet_length("host") + F.octet_length("wrapper"), max_broadcast_bytes)
-    keyed = _with_host(pages).withColumn("page_key", F.xxhash64("host", "html"))
-    recurring = _as_lookup(materialize(_recurring_blocks(keyed)), 64 + 8 * F.size("recurring"), max_broadcast_bytes)
-    joined = keyed.join(recurring, "page_key", "left").join(known, "host", "left")
+    keyed = _keyed(pages)
+    outlines = _outlines(keyed)
+    laid_out = _with_layouts(outlines)
+    known = _aligned(laid_out, FAN_IN) if known_wrappers is None else known_wrappers
+    known = materialize(known.select("layout", "wrapper"))
+    facts = materialize(laid_out.select("page_key", "layout").join(_recurring_blocks(outlines), "page_key", "left"))
+
+    if not _fits(known, F.octet_length("wrapper"), max_broadcast_bytes):
+        joined = join_on(keyed, join_on(facts, known, ["layout"], "left"), ["page_key"], "left")
+    else:
+        is_small = _fits(facts, 64 + 8 * F.greatest(F.size("recurring"), F.lit(0)), max_broadcast_bytes)
+        joined = keyed.join(F.broadcast(facts) if is_small else facts, "page_key", "left")
+        joined = joined.join(F.broadcast(known), "layout", "left")
     return joined.mapInArrow(_extract, "page_id long, url string, text string")
 
 
-def read_page(source: str, wrapper: Term | None = None, recurring: Mapping[int, bool] | None = None) -> str:
-    """The main text of one page.
-
-    ``recurring`` has the numbers of the blocks that recur on the host, and whether each is the usual text of its path.
-    """
-    page = parse_page(source)
-    aligned = generalise([wrapper, page]) if wrapper else page
-    if recurring:
-        _mark_fixed(aligned, page, recurring)
-    region = _article_region(aligned)
-    blocks = sorted(_article_blocks(region, _weight(region) > 0, _tag(region) == "article"))
-    if blocks and not any(_tag(term) == "h1" and _is_present(term) for term in _terms(region)):
-        headlines = (term for term in _terms(aligned) if _tag(term) == "h1" and _weight(term))
-        blocks[:0] = sorted(block for term in headlines for block in _blocks(term) if block < blocks[0])[-1:]
-    return "\n".join(text for _, text in blocks)
-
-
-def _with_host(pages: DataFrame) -> DataFrame:
+def _keyed(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host")
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", whole_text("html").alias("html"), host)
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", whole_text("html").alias("html"), host)
+    return rows.withColumn("page_key", F.xxhash64("host", "html"))
 
 
-def _as_lookup(table: DataFrame, row_bytes: Column, max_bytes: int) -> DataFrame:
-    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else table
+def _fits(table: DataFrame, row_bytes: Column, max_bytes: int) -> bool:
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
-def _recurring_blocks(pages: DataFrame) -> DataFrame:
-    """What :func:`read_page` takes as ``recurring``, per ``page_key``. No row grows with the size of a host."""
+def _outlines(pages: DataFrame) -> DataFrame:
     sources = pages.where("host != ''").select("page_key", "host", "html")
-    sightings = materialize(sources.mapInArrow(_sight, _SIGHTINGS))
-    texts = sightings.groupBy("path", "checksum").count().where(F.col("count") > _TEMPLATE_SIGHTINGS)
+    return materialize(sources.mapInArrow(_outline, from_arrow_schema(_OUTLINES)).dropDuplicates(["page_key"]))
+
+
+def _with_layouts(outlines: DataFrame) -> DataFrame:
+    """Each outline with its ``layout``, and its ``own_paths``: those that too few pages have to be any template's."""
+    held = outlines.select("page_key", "family", F.explode("paths").alias("path"))
+    sizes = outlines.groupBy("family").agg(F.count("*").alias("pages"))
+    counts = join_on(held.groupBy("family", "path").count(), sizes, ["family"])
+    uncommon = join_on(held, counts.where(F.col("count") < _COMMON_SHARE * F.col("pages")), ["family", "path"])
+    is_own = F.col("count") <= TEMPLATE_SIGHTINGS
+    variants = uncommon.groupBy("page_key").agg(
+        F.bit_xor(F.when(~is_own, F.col("path"))).alias("variant"),
+        F.collect_list(F.when(is_own, F.col("path"))).alias("own_paths"),
+    )
+    layout = F.xxhash64("family", "variant").alias("layout")
+    return materialize(
+        outlines.join(variants, "page_key", "left").select("page_key", "host", layout, "outline", "own_paths")
+    )
+
+
+def _aligned(outlines: DataFrame, fan_in: int) -> DataFrame:
+    """Align each layout's outlines in groups, then those groups' wrappers in groups, until one is left."""
+    if fan_in < 2:
+        raise ValueError(f"a task must align two expressions or more, got {fan_in}")
+    sizes = materialize(outlines.groupBy("layout").agg(F.ceil(F.count("*") / fan_in).alias("groups")))
+    rows = join_on(outlines, sizes, ["layout"]).selectExpr(
+        "host", "layout", "pmod(page_key, groups) AS group", "page_key AS rank", "outline AS wrapper", "own_paths"
+    )
+    groups, tasks = sizes.agg(F.max("groups")).first()[0] or 1, task_count(outlines)
+    while True:
+        grouped = rows.repartition(tasks, "layout", "group").groupBy("layout", "group")
+        merged = grouped.applyInArrow(_align_group, "host string, layout long, group long, wrapper string")
+        if groups == 1:
+            return merged.drop("group")
+        rows = merged.withColumns({"rank": F.col("group"), "group": F.expr(f"group DIV {fan_in}")})
+        groups = -(-groups // fan_in)
+
+
+def _recurring_blocks(outlines: DataFrame) -> DataFrame:
+    """What :func:`read_page` takes as ``recurring``, per ``page_key``. No row grows with the size of a host."""
+    sightings = outlines.select("page_key", F.inline("sightings"))
+    texts = sightings.groupBy("path", "checksum").count().where(F.col("count") > TEMPLATE_SIGHTINGS)
     paths = sightings.where("opens_path").groupBy("path").agg(F.count("*").alias("pages"))
     judged = join_on(texts, paths, ["path"]).withColumn("is_usual", F.col("count") >= _USUAL_SHARE * F.col("pages"))
     found = join_on(sightings, judged, ["path", "checksum"])
     blocks = found.select("page_key", F.explode("blocks").alias("block"), "is_usual")
-    entries = F.collect_set(F.struct("block", "is_usual"))
+    entries = F.collect_list(F.struct("block", "is_usual"))
     return blocks.groupBy("page_key").agg(F.map_from_entries(entries).alias("recurring"))
 
 
-def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page, tag path and text. A path's hash includes the host, and a page's first row on it opens it."""
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, _BATCH_BYTES, "html"):
-        rows = [
-            (row["page_key"], _hash(row["host"] + path), _hash(text), numbers, not at)
-            for row in batch.to_pylist()
-            for path, texts in _texts_by_path(parse_page(row["html"])).items()
-            for at, (text, numbers) in enumerate(texts.items())
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_SIGHTINGS))
+        rows = [row | _described(parse_page(row["html"]), _hash(row["host"])) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _OUTLINES)
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
-
-
-def _texts_by_path(page: Term) -> dict[str, dict[str, list[int]]]:
-    """The numbers of a page's blocks by tag path and text, furniture left out."""
-    found, terms = {}, [("", page)]
+def _described(page: Term, root: int) -> dict:
+    """A page's outline and paths, and a sighting per path and text. The page's first one on a path opens it."""
+    texts, headlines, terms = {}, [], [(root, page)]
     for path, term in terms:
-        terms += [(f"{path}/{part.label}", part) for part in _content(term)]
+        terms += [(_hash(part.label, path), part) for part in content(term)]
+        headlines += [path] if tag_of(term) == "h1" else []
         for number, text in term.blocks:
-            found.setdefault(path, {}).setdefault(text, []).append(number)
-    return found
-
-
-def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by_host: dict[str, Term] = {}
-
-    def flush() -> pa.RecordBatch:
-        columns = {"host": list(by_host), "wrapper": list(map(wrappers.dumps, by_host.values()))}
-        by_host.clear()
-        return pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+            texts.setdefault(path, {}).setdefault(text, []).append(number)
+    return {
+        "family": next(iter(headlines), root),
+        "paths": list({path for path, term in _by_path(page, root) if term.label not in _AUTHORS_LABELS}),
+        "outline": wrappers.dumps(page),
+        "sightings": [
+            (path, _hash(text), numbers, not at)
+            for path, blocks in texts.items()
+            for at, (text, numbers) in enumerate(blocks.items())
+        ],
+    }
+
+
+def _by_path(page: Term, root: int) -> Iterator[tuple[int, Term]]:
+    """Each term with the hash of its host and tag path. Its parts are looked at after the caller has seen it."""
+    terms = [(root, page)]
+    for path, term in terms:
+        yield path, term
+        terms += [(_hash(part.label, path), part) for part in term.parts]
 
-    for batch in by_bytes(batches, _BATCH_BYTES, "html"):
-        for host, rows in groupby(batch.sort_by("host").to_pylist(), itemgetter("host")):
-            by_host[host] = _align_all((parse_page(row["html"]) for row in rows), by_host.get(host))
-        if len(by_host) > _HOSTS_IN_MEMORY:
-            yield flush()
-    yield flush()
 
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed % 2**64) - 2**63
 
-def _align_wrappers(partial: pa.Table) -> pa.Table:
-    wrapper = _align_all(map(wrappers.loads, sorted(partial["wrapper"].to_pylist())))
-    return pa.table({"host": partial["host"][:1], "wrapper": [wrappers.dumps(wrapper)]})
 
+def _align_group(group: pa.Table) -> pa.Table:
+    def expression(row: dict) -> Term:
+        page = wrappers.loads(row["wrapper"])
+        if own := set(row.get("own_paths") or ()):
+            for path, term in _by_path(page, _hash(row["host"])):
+                term.parts = [part for part in term.parts if _hash(part.label, path) not in own]
+        return page
 
-def _align_all(expressions: Iterator[Term], wrapper: Term | None = None) -> Term:
-    """Widen a wrapper by one expression after another, shedding the pages' own texts as it goes."""
-    for some in batched(expressions, _ALIGNED_BETWEEN_TRIMS):
-        for expression in some:
-            wrapper = generalise([wrapper, expression]) if wrapper else expression
-        wrapper = wrappers.trimmed(wrapper, _MAX_OPTIONAL_TERMS)
-    return wrapper
+    wrapper = reduce(lambda *pair: generalise(pair), map(expression, group.sort_by("rank").to_pylist()))
+    return group.select(["host", "layout", "group"])[:1].append_column("wrapper", [[wrappers.dumps(wrapper)]])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,93 +202,3 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = zip(batch["html"], stored, batch["recurring"].to_pylist())
         texts = [read_page(source.as_py(), loaded.get(text), dict(recurring or ())) for source, text, recurring in rows]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _tag(term: Term) -> str:
-    return term.label.partition(".")[0]
-
-
-def _content(term: Term) -> list[Term]:
-    return [part for part in term.parts if not part.label.startswith(FURNITURE)]
-
-
-def _terms(term: Term) -> list[Term]:
-    """A term and everything in it, furniture left out."""
-    found = [term]
-    for outer in found:
-        found += _content(outer)
-    return found
-
-
-def _blocks(term: Term) -> list[tuple[int, str]]:
-    return [block for inner in _terms(term) for block in inner.blocks]
-
-
-def _is_present(term: Term) -> bool:
-    return any(inner.blocks for inner in _terms(term))
-
-
-def _mark_fixed(aligned: Term, page: Term, recurring: Mapping[int, bool]) -> None:
-    """Mark the page's texts that the host's counts show to be template.
-
-    The usual text of a path always is. Any other may be an optional notice or a reprinted article, so it is template
-    only outside the wrapper's slots, and beside a greater amount of text that does not recur.
-    """
-    texts = (term for term in _terms(page) if term.link_chars <= _MENU_LINK_SHARE * term.chars)
-    sizes = [(recurring.get(number), len(text)) for term in texts for number, text in term.blocks]
-    own, occasional = (sum(size for is_usual, size in sizes if is_usual is wanted) for wanted in (None, False))
-    for term in _terms(aligned):
-        if term.blocks and all(number in recurring for number, _ in term.blocks):
-            usual = [recurring[number] for number, _ in term.blocks]
-            is_slot = not term.is_literal and term.seen > len(term.blocks) and not any(usual)
-            term.is_fixed = all(usual) or own > occasional and not is_slot
-
-
-def _is_template(text: Term) -> bool:
-    is_common = text.is_literal and text.seen > _TEMPLATE_SIGHTINGS
-    return text.is_fixed or is_common and all(zlib.crc32(block.encode()) == text.literal for _, block in text.blocks)
-
-
-def _repeats(group: Term) -> float:
-    """How often a group's body occurs in a row, on average."""
-    return max((part.seen for part in group.parts), default=group.seen) / group.seen
-
-
-def _weight(term: Term) -> float:
-    """The varying text outside links. Repeated records count once, so that a long thread outweighs no article."""
-    if term.label == TEXT:
-        return 0 if _is_template(term) else term.chars - term.link_chars
-    total = sum(map(_weight, _content(term)))
-    is_record = term.is_repeated and term.label != PROSE and sum(inner.label == TEXT for inner in _terms(term)) > 1
-    return total / _repeats(term) if is_record else total
-
-
-def _article_region(page: Term) -> Term:
-    """The heaviest article element, or else the innermost element that holds most of the weight."""
-    articles = [term for term in _terms(page) if _tag(term) == "article" and _is_present(term)]
-    if articles:
-        heaviest = max(articles, key=lambda term: _weight(term) / term.seen)
-        inside = _terms(heaviest)
-        if "h1" in map(_tag, inside) or sum(term.chars for term in inside) >= _ARTICLE_SHARE * _weight(page):
-            return heaviest
-    region = page
-    while parts := list(filter(_is_present, _content(region))):
-        weights = list(map(_weight, parts))
-        heaviest = parts[weights.index(max(weights))]
-        is_leaf = _tag(heaviest) in (TEXT, PROSE, "p") or heaviest.is_repeated and round(_repeats(heaviest)) > 1
-        if is_leaf or max(weights) <= _DOMINANT_SHARE * sum(weights):
-            break
-        region = heaviest
-    return region
-
-
-def _article_blocks(region: Term, varies: bool, is_article: bool) -> Iterator[tuple[int, str]]:
-    """The blocks of a region, less template text and menus. The prose of an article element always stays."""
-    yield from region.blocks
-    for part in _content(region):
-        texts = [term for term in _terms(part) if term.label == TEXT]
-        is_prose = part.label in (PROSE, TEXT) or _tag(part) in ("p", "h1")
-        is_menu = sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * sum(text.chars for text in texts)
-        is_template = varies and _tag(part) != "h1" and all(map(_is_template, texts))
-        if is_prose and is_article or not (is_template or is_menu):
-            yield from _blocks(part) if is_prose else _article_blocks(part, varies, is_article)

@@ -7,10 +7,12 @@ from collections import Counter
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from maisonry.llm.wrappers import TEXT, Term, any_order
+from maisonry.llm.wrappers import TEXT, Term, any_order, breadth_first
 
 # Begins the label of an element that declares itself to be around the article rather than part of it.
 FURNITURE = "!"
+# Begins the label of an element whose name may mean that, or something else, like "related-work" or "comments-open".
+DOUBTFUL = "?"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -22,10 +24,10 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LONG_NUMBER = re.compile(r"(?<=&#)0*+([0-9]{1,8})[0-9]*")
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | {TEXT, *"p ul ol li dl dt dd blockquote pre figure figcaption address".split()}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_LABELS = HEADINGS | {TEXT, *"p ul ol li dl dt dd blockquote pre figure figcaption address".split()}
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button select".split())
-_BLOCKS = _PROSE | frozenset(
+_BLOCKS = PROSE_LABELS | frozenset(
     "article main section div center details summary fieldset hgroup nav header footer aside form menu dialog "
     "table caption thead tbody tfoot tr td th".split()
 )
@@ -41,10 +43,19 @@ _FURNITURE_WORDS = frozenset(
     "newsletter subscribe signup login ad ads advert adverts advertisement sponsor sponsored promo comment comments "
     "reply replies".split()
 )
+# Words that only say where a box is or what shape it has, so that the other words of its name say what it is for.
+_BOX_WORDS = frozenset(
+    "site page main global primary secondary top bottom left right side inner outer sticky mobile js post article "
+    "entry user reader area bar block body box button buttons btn container content form icons item items link links "
+    "list media panel posts articles stories section slot text thread unit wrap wrapper".split()
+)
+# Classes that name the article itself, and so cast doubt on an element's other classes.
+_ARTICLE_NAMES = frozenset("article post entry story content page".split())
+# Classes of the lines in an article's header that say who wrote it and when, and how such lines begin.
+_BYLINE_NAMES = re.compile("byline|author|meta|date|time")
+_BYLINE = re.compile(r"(by|par|von|por|posted|published|updated|written)\b", re.IGNORECASE)
 # Classes that say what an element has or is filed under, rather than what it is.
 _DESCRIPTIVE = ("has-", "with-", "no-", "category-", "tag-")
-# As in browsers, an element nested deeper than this becomes a sibling.
-_MAX_DEPTH = 64
 
 
 def parse_page(source: str) -> Term:
@@ -71,6 +82,7 @@ class _Element:
     tag: str
     name: str = ""
     hints: frozenset[str] = frozenset()
+    is_doubtful: bool = False
     parts: list[Term] = field(default_factory=list)
     holds: set[str] = field(default_factory=set)
 
@@ -90,6 +102,7 @@ class _Reader:
     def __init__(self, tag_counts: Counter[tuple[str, str]]):
         self.tag_counts = tag_counts
         self.open = [_Element("")]
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.blocks = self.link_chars = 0
         self.in_link = False
@@ -103,9 +116,10 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()) or len(self.open) > _MAX_DEPTH:
+            while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
                 self._close()
             self.open.append(_Element(tag, *_describe(tag, attributes)))
+            self.open_tags[tag] += 1
             if tag in ("main", "article", "h1"):
                 self.muted = None
         elif tag in _BREAKS:
@@ -121,7 +135,7 @@ class _Reader:
         if tag in _BLOCKS or tag in _BREAKS:
             self._end_block()
             self.in_link = False
-            if any(element.tag == tag for element in reversed(self.open)):
+            if self.open_tags[tag]:
                 while self._close() != tag:
                     pass
         elif self.muted and tag == self.muted.tag:
@@ -143,9 +157,8 @@ class _Reader:
     def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
         """Hints count neither in preformatted text, where they colour code, nor on the links of prose."""
         around = self.open[-1].tag
-        if tag in _VOID or around == "pre" or tag == "a" and (around in _PROSE or "class" not in attributes.lower()):
-            return False
-        return bool(_describe(tag, attributes)[1])
+        is_plain_link = tag == "a" and (around in PROSE_LABELS or "class" not in attributes.lower())
+        return not (tag in _VOID or around == "pre" or is_plain_link) and bool(_describe(tag, attributes)[1])
 
     def _end_block(self) -> None:
         # Inline furniture reaches past a block only on a page that closes every element with its tag.
@@ -160,12 +173,13 @@ class _Reader:
 
     def _close(self) -> str:
         element = self.open.pop()
+        self.open_tags[element.tag] -= 1
         if self.muted and len(self.open) < self.muted.depth:
             self.muted = None
         if element.parts:
             element.holds.add("main" if element.tag == "article" and "h1" in element.holds else element.tag)
             label = f"{element.tag}.{element.name}" if element.name else element.tag
-            mark = FURNITURE if element.hints and self._is_furniture(element) else ""
+            mark = FURNITURE if element.hints and self._is_furniture(element) else DOUBTFUL * element.is_doubtful
             self.open[-1].parts.append(Term(mark + label, _with_prose_folded(element.parts)))
             self.open[-1].holds |= element.holds
         return element.tag
@@ -174,32 +188,48 @@ class _Reader:
         """Whether to trust an element's hints. A frame around the article often names what lies beside it."""
         if "hidden" in element.hints:
             return True
-        if element.hints == {"header"} and any(outer.tag == "article" for outer in self.open):
-            element.parts = [part for part in element.parts if part.label.partition(".")[0] in _HEADINGS]
+        if element.hints == {"header"} and self.open_tags["article"]:
+            element.parts = list(filter(_is_title_or_lead, element.parts))
             return False
         is_frame = {"h1", "p"} <= element.holds and element.hints <= {"sidebar", "form", "comments"}
         return not is_frame and "main" not in element.holds
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's first class or else its id, without digits; and the hints that it is furniture."""
-    hints = frozenset([tag] if tag in _FURNITURE_TAGS else [])
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's first class or its id, without digits; the sure hints that it is furniture; and any doubt."""
+    hints = {tag} & _FURNITURE_TAGS
     if not attributes:
-        return "", hints
+        return "", frozenset(hints), False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     # The id of a heading repeats its words, and to call a heading a header says nothing new.
-    naming, obvious = (("class", "role"), {"header"}) if tag in _HEADINGS else (("class", "id", "role"), set())
+    naming, obvious = (("class", "role"), {"header"}) if tag in HEADINGS else (("class", "id", "role"), set())
     given = (name for attribute in naming for name in values.get(attribute, "").split())
-    names = " ".join(name for name in given if not name.startswith(_DESCRIPTIVE))
+    names, is_doubtful = [name for name in given if not name.startswith(_DESCRIPTIVE)], False
+    for name in names:
+        words = set(re.findall("[a-z]+", name)) - _BOX_WORDS - obvious
+        if words <= _FURNITURE_WORDS and _ARTICLE_NAMES.isdisjoint(names):
+            hints |= words
+        else:
+            is_doubtful |= not _FURNITURE_WORDS.isdisjoint(words)
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        hints |= {"hidden"}
-    name = re.sub("[^a-z_-]", "", next(iter(names.split()), ""))
-    return name, hints | _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) - obvious
+        hints.add("hidden")
+    return re.sub("[^a-z_-]", "", next(iter(names), "")), frozenset(hints), is_doubtful
+
+
+def _is_title_or_lead(part: Term) -> bool:
+    """Whether a part of an article's header stays. A byline is named or begins as one, or is short and no sentence."""
+    terms = breadth_first(part)
+    words = " ".join(text for _, text in sorted(block for term in terms for block in term.blocks)).split()
+    if any(term.label.lstrip(DOUBTFUL).partition(".")[0] in HEADINGS for term in terms):
+        return True
+    if not words or _BYLINE_NAMES.search(part.label) or _BYLINE.match(words[0]) and len(words) < 16:
+        return False
+    return len(words) >= 8 or words[-1].endswith((".", "!", "?", "…"))
 
 
 def _with_prose_folded(parts: list[Term]) -> list[Term]:
     """Paragraphs, headings and lists follow the author and not the template, so a run of them is one group."""
     if len(parts) == 1 and parts[0].label == TEXT:
         return parts
-    runs = groupby(parts, lambda part: part.label in _PROSE)
+    runs = groupby(parts, lambda part: part.label in PROSE_LABELS)
     return [term for is_prose, run in runs for term in ([any_order(run)] if is_prose else run)]

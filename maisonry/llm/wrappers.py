@@ -4,19 +4,20 @@ The approach is that of Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A pa
 any quantifier. Aligning two expressions gives one that covers both. Texts that differ become a *slot*. Tags that
 only one side has become a *repeated* group if they copy their neighbours, and are *optional* otherwise. Start and
 end tags nest, so an expression is kept as a tree and aligned level by level.
+
+Pages nest deeper than Python's stack allows. So the steps of an alignment are generators, which yield the terms that
+they need generalised and are sent the result.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, takewhile
 
 import numpy as np
 
 TEXT, PROSE = "#text", "(prose)"
 
-# The most terms in a repeated group.
-_MAX_PERIOD = 6
 # So many cells of an alignment table are held at once. The others are computed again, with the same result.
 _CELLS_IN_MEMORY = 1 << 21
 # Terms are compared by their paths down to this depth, and are copies if this share of the paths is common.
@@ -59,84 +60,115 @@ class Term:
         return self.literal is not None and self.lead >= _LITERAL_LEAD * self.seen
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.parts))
-        if self.label == TEXT:
-            inner = "#literal" if self.is_literal else "#slot"
-        elif self.is_repeated:
-            return f"({inner})" + "+*"[self.optional]
-        elif self.label:
-            inner = f"<{self.label}>{inner}</>"
-        return f"({inner})?" if self.optional else inner
+        written = {}
+        for term in reversed(breadth_first(self)):
+            inner = "".join(written[id(part)] for part in term.parts)
+            if term.label == TEXT:
+                inner = "#literal" if term.is_literal else "#slot"
+            elif term.label and not term.is_repeated:
+                inner = f"<{term.label}>{inner}</>"
+            quantifier = ("+*" if term.is_repeated else ("", "?"))[term.optional]
+            written[id(term)] = f"({inner}){quantifier}" if quantifier else inner
+        return written[id(self)]
+
+
+type _Steps[Result] = Generator[Sequence[Term], Term, Result]
 
 
 def dumps(wrapper: Term) -> str:
-    """A wrapper as JSON."""
+    """A wrapper as JSON: a flat list of its terms, each with the number of its parts. Blocks are left out."""
 
-    def fields(term: Term) -> list:
-        return [term.label, term.parts, term.optional, term.seen, term.chars, term.link_chars, term.literal, term.lead]
+    def fields(term: Term) -> tuple:
+        counts = term.seen, term.chars, term.link_chars, term.literal, term.lead
+        return term.label, len(term.parts), term.optional, *counts
 
-    return json.dumps(wrapper, default=fields, separators=(",", ":"))
+    return json.dumps(list(map(fields, breadth_first(wrapper))), separators=(",", ":"))
 
 
 def loads(text: str) -> Term:
     """The wrapper that :func:`dumps` wrote."""
-
-    def term(label: str, parts: list, *rest) -> Term:
-        return Term(label, [term(*part) for part in parts], *rest)
-
-    return term(*json.loads(text))
+    stored, taken = json.loads(text), 1
+    terms = [Term(label, (), *rest) for label, _, *rest in stored]
+    for term, (_, parts, *_) in zip(terms, stored):
+        term.parts, taken = terms[taken : taken + parts], taken + parts
+    return terms[0]
 
 
 def generalise(terms: Sequence[Term]) -> Term:
     """One expression that covers all these equally labelled ones, with their counts and blocks."""
-    first = terms[0]
-    if len(terms) == 1:
-        return first
-    merged = Term(first.label, (), any(term.optional for term in terms), sum(term.seen for term in terms))
-    if first.label == TEXT:
-        merged.chars, merged.link_chars = sum(t.chars for t in terms), sum(t.link_chars for t in terms)
-        merged.literal, merged.lead = _vote(terms)
-        merged.blocks = [block for term in terms for block in term.blocks]
-    elif first.label == PROSE:
-        merged.parts = any_order(chain.from_iterable(term.parts for term in terms)).parts
-    elif all(_labels(term.parts) == _labels(first.parts) for term in terms):
-        merged.parts = list(map(generalise, zip(*(term.parts for term in terms))))
-    else:
-        left, right = generalise(terms[: len(terms) // 2]), generalise(terms[len(terms) // 2 :])
-        merged.parts = _align(left.parts, right.parts)
-    return merged
+    return _run(_each([terms]))[0]
 
 
 def any_order(terms: Iterable[Term]) -> Term:
     """The group ``(a? b? ...)+``, which is how an expression without unions allows terms in any order."""
+    return _run(_any_order(terms))
+
+
+def breadth_first(term: Term) -> list[Term]:
+    """A term and everything in it, level by level."""
+    terms = [term]
+    for outer in terms:
+        terms += outer.parts
+    return terms
+
+
+def _run[Result](steps: _Steps[Result]) -> Result:
+    """Answer what the steps ask for, on a stack of its own."""
+    stack, answer = [steps], None
+    while stack:
+        try:
+            terms = stack[-1].send(answer)
+        except StopIteration as finished:
+            stack.pop()
+            answer = finished.value
+        else:
+            answer = terms[0] if len(terms) == 1 else _slot(terms) if terms[0].label == TEXT else None
+            if answer is None:
+                stack.append(_generalise(terms))
+    return answer
+
+
+def _each(groups: Iterable[Sequence[Term]]) -> _Steps[list[Term]]:
+    merged = []
+    for terms in groups:
+        merged.append((yield terms))
+    return merged
+
+
+def _covering(terms: Sequence[Term], parts: Sequence[Term] = ()) -> Term:
+    return Term(terms[0].label, parts, any(term.optional for term in terms), sum(term.seen for term in terms))
+
+
+def _slot(texts: Sequence[Term]) -> Term:
+    merged = _covering(texts)
+    merged.chars, merged.link_chars = sum(text.chars for text in texts), sum(text.link_chars for text in texts)
+    merged.literal, merged.lead = _vote(texts)
+    merged.blocks = [block for text in texts for block in text.blocks]
+    return merged
+
+
+def _generalise(terms: Sequence[Term]) -> _Steps[Term]:
+    if terms[0].label == PROSE:
+        parts = (yield from _any_order(chain.from_iterable(term.parts for term in terms))).parts
+    elif all(_labels(term.parts) == _labels(terms[0].parts) for term in terms):
+        parts = yield from _each(zip(*(term.parts for term in terms)))
+    else:
+        left, right = yield from _each([terms[: len(terms) // 2], terms[len(terms) // 2 :]])
+        parts = yield from _align(left.parts, right.parts)
+    return _covering(terms, parts)
+
+
+def _any_order(terms: Iterable[Term]) -> _Steps[Term]:
     by_label, terms = {}, list(terms)
     for term in terms:
         if term.is_repeated:
             terms += term.parts
         else:
             by_label.setdefault(term.label, []).append(term)
-    parts = list(map(generalise, by_label.values()))
+    parts = yield from _each(by_label.values())
     return Term(PROSE, parts if len(parts) == 1 else list(map(_optional, parts)))
 
 
-def trimmed(wrapper: Term, most: int) -> Term:
-    """The wrapper without any page's blocks, and with at most ``most`` optional terms, the commonest ones.
-
-    A page that has one of the others brings it back when it is aligned, so nothing is lost but its statistics.
-    """
-    terms = [wrapper]
-    for term in terms:
-        terms += term.parts
-    counts = sorted((term.seen for term in terms if term.optional), reverse=True)
-    too_rare = max(counts[most:], default=0)
-
-    def trim(term: Term) -> Term:
-        parts = (trim(part) for part in term.parts if not part.optional or part.seen > too_rare)
-        return replace(term, parts=[part for part in parts if part.parts or part.label == TEXT], blocks=())
-
-    return trim(wrapper)
-
-
 def _vote(texts: Sequence[Term]) -> tuple[int | None, int]:
     """The Boyer-Moore majority vote, in which differing texts cancel out."""
     literal, lead = None, 0
@@ -155,17 +187,18 @@ def _optional(term: Term) -> Term:
     return term if term.optional else replace(term, optional=True)
 
 
-def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
+def _align(left: Sequence[Term], right: Sequence[Term]) -> _Steps[list[Term]]:
     """Match two sequences as far as possible, and resolve each mismatch into a repeated or an optional group."""
-    left, right = _with_groups_of(left, right), _with_groups_of(right, left)
+    left, right = (yield from _with_groups_of(left, right)), (yield from _with_groups_of(right, left))
     merged, done_left, done_right = [], 0, 0
     for i, j in [*_best_matches(left, right), (len(left), len(right))]:
-        for extra in (left[done_left:i], right[done_right:j]):
-            _resolve(merged, extra)
+        for extra in filter(None, (left[done_left:i], right[done_right:j])):
+            yield from _resolve(merged, extra)
         if i < len(left):
-            pair = left[i], right[j]
-            alike = pair[0].label == pair[1].label
-            merged.append(generalise([term if alike or term.is_repeated else _repeated([[term]]) for term in pair]))
+            pair = [left[i], right[j]]
+            for side, term in enumerate(pair if left[i].label != right[j].label else ()):
+                pair[side] = term if term.is_repeated else (yield from _repeated([[term]]))
+            merged.append((yield pair))
         done_left, done_right = i + 1, j + 1
     return merged
 
@@ -267,34 +300,43 @@ def _copies(body: Sequence[Term], terms: Sequence[Term], start: int) -> list[Seq
     return copies
 
 
-def _repeated(copies: Sequence[Sequence[Term]]) -> Term:
-    parts = list(map(generalise, zip(*copies)))
+def _repeated(copies: Sequence[Sequence[Term]]) -> _Steps[Term]:
+    parts = yield from _each(zip(*copies))
     if len(parts) == 1 and parts[0].is_repeated:
         return parts[0]
     return Term(f"({' '.join(_labels(parts))})", parts, seen=copies[0][0].seen)
 
 
-def _with_groups_of(terms: Sequence[Term], other: Sequence[Term]) -> list[Term]:
+def _with_groups_of(terms: Sequence[Term], other: Sequence[Term]) -> _Steps[list[Term]]:
     """Fold the runs of ``terms`` that match a repeated group which ``other`` already has."""
     bodies = [term.parts for term in other if term.is_repeated and term.label != PROSE]
     folded, at = [], 0
     while at < len(terms):
         copies = next(filter(None, (_copies(body, terms, at) for body in bodies)), [])
         covered = sum(map(len, copies))
-        folded.append(_repeated(copies) if covered > 1 else terms[at])
+        folded.append((yield from _repeated(copies)) if covered > 1 else terms[at])
         at += max(covered, 1)
     return folded
 
 
-def _resolve(merged: list[Term], extra: Sequence[Term]) -> None:
-    """Append terms that only one side has. If they copy what precedes them, both become a repeated group."""
-    at = 0
+def _resolve(merged: list[Term], extra: Sequence[Term]) -> _Steps[None]:
+    """Append terms that only one side has. If they copy what precedes them, both become a repeated group.
+
+    A group's body can be of any length. It begins at an earlier term that is labelled like the first extra one.
+    """
+    places, at = {}, 0
+    for place in range(max(len(merged) - len(extra), 0), len(merged)):
+        places.setdefault(merged[place].label, []).append(place)
     while at < len(extra):
-        periods = range(1, min(_MAX_PERIOD, len(merged)) + 1)
-        if copies := next(filter(None, (_copies(merged[-period:], extra, at) for period in periods)), None):
-            period = len(copies[0])
-            merged[-period:] = [_repeated([merged[-period:], *copies])]
-            at += period * len(copies)
+        alike = reversed(places.get(extra[at].label, ()))
+        starts = takewhile(lambda start: len(merged) - start <= len(extra) - at, alike)
+        if copies := next(filter(None, (_copies(merged[start:], extra, at) for start in starts)), None):
+            body = merged[-len(copies[0]) :]
+            for term in body:
+                places[term.label].pop()
+            merged[-len(body) :] = [(yield from _repeated([body, *copies]))]
+            at += len(body) * len(copies)
         else:
             merged.append(_optional(extra[at]))
             at += 1
+        places.setdefault(merged[-1].label, []).append(len(merged) - 1)

@@ -3,13 +3,17 @@
 import html
 import random
 import re
+import string
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from maisonry.llm import wrappers
-from maisonry.llm.main_text import extract_main_text, infer_wrappers, read_page
+from maisonry.llm import markup, wrappers
+from maisonry.llm.article import read_page
+from maisonry.llm.main_text import extract_main_text, infer_wrappers
 from maisonry.llm.markup import parse_page
 from maisonry.llm.queries import page_texts
 from tests.llm.corpus import prose, sample_rows, with_clashes
@@ -89,9 +93,10 @@ def test_a_wrapper_counts_every_page_and_stays_small_among_stray_ones(spark):
         return "".join(f"<div class={name}>{n}</div>" for name in prose(n, 40).split()) + unmarked_page(n).upper()
 
     rows = [(n, "http://h/", unmarked_page(n) if n % 20 else stray(n)) for n in range(1, 1001)]
-    inferred = infer_wrappers(pages(spark, rows).repartition(7))
-    ((_, stored),) = tuples(inferred)
-    assert wrappers.loads(stored).seen == len(rows) and len(stored) < 20_000
+    inferred = infer_wrappers(pages(spark, rows).repartition(7), fan_in=10)
+    stored = [wrapper for (wrapper,) in tuples(inferred, "wrapper")]
+    seen = [wrappers.loads(wrapper).seen for wrapper in stored]
+    assert sum(seen) == len(rows) and max(seen) >= 950 and max(map(len, stored)) < 20_000
     found = tuples(extract_main_text(pages(spark, rows), inferred), "page_id", "text")
     assert [row for row in found if row[0] % 20] == [(n, "\n".join(article(n))) for n, _, _ in rows if n % 20]
 
@@ -117,7 +122,7 @@ def test_fixed_texts_go_from_every_layout_of_a_host_that_has_hundreds(spark, bro
 def test_a_reprinted_article_is_no_template_even_in_a_layout_that_the_wrapper_lacks(spark):
     numbers = [*range(10, 30), *[30] * 6]
     rows = [(at, "http://h/", f"{layout_page(1, n)}<div>Visitor {at}</div>") for at, n in enumerate(numbers)]
-    other = frame(spark, "host string, wrapper string", [("h", wrappers.dumps(parse_page(marked_page(1))))])
+    other = infer_wrappers(pages(spark, rows)).withColumn("wrapper", F.lit(wrappers.dumps(parse_page(marked_page(1)))))
     found = extract_main_text(pages(spark, rows), other)
     assert tuples(found, "page_id", "text") == [(at, "\n".join(article(n))) for at, n in enumerate(numbers)]
 
@@ -194,12 +199,98 @@ def test_alignment_gives_every_block_of_any_page_one_slot(sources):
     assert set(read_page(last, wrapper).splitlines()) <= {text for _, text in blocks(page)}
 
 
-def test_a_wrapper_of_pages_without_any_template_stays_bounded():
-    draw, wrapper = random.Random(1), parse_page("")
-    for _ in range(500):
-        page = parse_page("".join(draw.choices(_SOUP, k=200)).replace("_", " "))
-        wrapper = wrappers.trimmed(wrappers.generalise([wrapper, page]), 20)
-    assert wrapper.seen == 501 and len(wrappers.dumps(wrapper)) < 3000
+def test_the_wrappers_of_pages_without_any_template_stay_within_twenty_pages_in_size(spark):
+    draw = random.Random(1)
+    sources = ["".join(draw.choices(_SOUP, k=200)).replace("_", " ") for _ in range(500)]
+    stored = tuples(infer_wrappers(pages(spark, [(0, "http://h/", source) for source in sources])), "wrapper")
+    assert sum(wrappers.loads(wrapper).seen for (wrapper,) in stored) == 500
+    assert max(len(wrapper) for (wrapper,) in stored) < 20 * max(len(wrappers.dumps(parse_page(s))) for s in sources)
+
+
+_SIBLINGS = st.lists(st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", "<p>x", "<h2>x</h2>y"])), max_size=7)
+
+
+@settings(max_examples=200, deadline=None)
+@given(_SIBLINGS, _SIBLINGS)
+def test_siblings_are_matched_as_well_as_by_trying_every_way(left, right):
+    left, right = (parse_page("".join(f"<div class={n}>{x}</div>" for n, x in side)).parts for side in (left, right))
+
+    def gain(i, j):
+        return 1 + wrappers._overlap(wrappers._traits(left[i]), wrappers._traits(right[j]))
+
+    @cache
+    def best(i, j):
+        pairs = ((a, b) for a in range(i, len(left)) for b in range(j, len(right)) if left[a].label == right[b].label)
+        return max((gain(a, b) + best(a + 1, b + 1) for a, b in pairs), default=0)
+
+    assert sum(gain(i, j) for i, j in wrappers._best_matches(left, right)) == pytest.approx(best(0, 0))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("abc", min_size=1, max_size=7), min_size=2, max_size=4))
+def test_a_wrapper_read_as_a_regular_expression_accepts_all_its_pages(spellings):
+    wrapper = wrapper_of(["".join(f"<div class={name}>x</div>" for name in names) for names in spellings])
+    pattern = re.sub(r"<div\.(.)>#literal</>", r"\1", str(wrapper))
+    assert all(re.fullmatch(pattern, names) for names in spellings)
+
+
+def threaded_page(layout: int, n: int, fields: int = 2) -> str:
+    """An article beside a longer thread of comments, each a run of sibling elements. No name tells which is which."""
+    name, (title, *paragraphs) = "x" + "".join(chr(ord("a") + int(digit)) for digit in str(layout)), article(n)
+    cells = enumerate((12 + n % 5) * string.ascii_lowercase[:fields], 1000 * n)
+    thread = "".join(f"<div class={cell}>{prose(seed, 30 // fields)}</div>" for seed, cell in cells)
+    story = f"<h1>{title}</h1>{''.join(f'<p>{text}' for text in paragraphs)}"
+    return f"<div class={name}><div class=one>{story}</div><div class=two>{thread}</div></div>"
+
+
+def test_many_layouts_are_read_alike_on_any_partitions_and_among_any_copies(spark):
+    rows = [(n, "http://h/", threaded_page(n // 8, n)) for n in range(8, 8 * 41)]
+    tables = pages(spark, rows).coalesce(1), pages(spark, 3000 * rows[:1] + rows[::-1]).repartition(5)
+    assert tuples(infer_wrappers(tables[0], fan_in=3)) == tuples(infer_wrappers(tables[1], fan_in=3))
+    for table in tables:
+        found = extract_main_text(table).distinct()
+        assert tuples(found, "page_id", "text") == [(n, "\n".join(article(n))) for n, _, _ in rows]
+
+
+@pytest.mark.parametrize("fields", [2, 6, 7, 25])
+def test_the_wrapper_alone_tells_a_thread_of_records_of_any_length_from_the_article(monkeypatch, fields):
+    monkeypatch.setattr(markup, "_FURNITURE_WORDS", frozenset())
+    sources = {n: threaded_page(1, n, fields) for n in range(8, 28)}
+    wrapper = wrapper_of(list(sources.values()))
+    for n, source in sources.items():
+        assert read_page(source, wrapper) == "\n".join(article(n)) != read_page(source)
+
+
+@pytest.mark.parametrize("depth", [1, 63, 5000])
+def test_furniture_stays_out_at_any_depth(depth):
+    first, second, third = ("<div>" * depth + marked_page(n) for n in (1, 2, 3))
+    assert read_page(third) == read_page(third, wrapper_of([first, second])) == "\n".join(article(3))
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        '<div class="page header-fixed"><h1>{0}</h1><p>{1}</p><p>{2}</p></div>',
+        '<div class="post comments-open"><h2>{0}</h2><p>{1}</p><p>{2}</p></div>[<div class="comments">{3}</div>]',
+        '<article><h1>{0}</h1><section id="related-work"><h2>Related work</h2><p>{1}</section>'
+        '<section id="social-impact"><p>{2}</section>[<div class="ad-leaderboard">{3}</div>]</article>',
+        "<main><h1>{0}</h1><div class=intro>{1}</div><div class=body><p>{2}</div><div class=end><p>{3}</div></main>",
+        "<div><h1>{0}</h1><div><div class=intro><p>{1}</div><div class=body><p>{2}</div></div></div>[<div>{3}</div>]",
+        "<article><h1>{0}</h1><div><h2>Ingredients</h2></div><table><tr><th>What<th>How much<tr><td>Flour<td>{1}"
+        "</table><div><h2>Method</h2></div><div>{2}</div></article>",
+        "<article><header><h1>{0}</h1>[<p>By {3}</p><p class=date>1 May.</p>]<p>{1}.</p></header><p>{2}</p></article>",
+    ],
+    ids=range(7),
+)
+def test_all_of_an_article_is_kept_on_small_and_large_hosts(template):
+    """What stands in square brackets is no part of the article."""
+
+    def filled(text, n):
+        return text.format(*(prose(10 * n + slot, words) for slot, words in enumerate([4, 6, 200, 5])))
+
+    sources = [filled(re.sub(r"[][]", "", template), n) for n in range(12)]
+    wanted = "\n".join(filter(None, re.split("<[^>]+>", filled(re.sub(r"\[.*?]", "", template), 0))))
+    assert [read_page(sources[0], wrapper_of(sources[:count])) for count in (1, 2, 3, 12)] == [wanted] * 4
 
 
 @pytest.mark.parametrize("links", [20, 290, 310, 25_000])
