@@ -94,14 +94,18 @@ def train_classifier(
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5) to every row, replacing columns so named.
 
-    Only the whole text decides. A null text is empty, and an empty text has a margin of 0.
+    Only the whole text decides, so repeated rows score alike. A null text is empty, and an empty text has a margin of
+    0. A text of any length is compressed block by block, in time that grows in step. An empty table gives no rows.
     """
     scored = docs.withColumn("score", classifier.score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
-    """The rows that the classifier predicts to be good, with their columns unchanged."""
+    """The rows that the classifier predicts to be good, with their columns unchanged.
+
+    Odd rows are judged as by :func:`score_quality`, so the copies of a repeated row all stay or all go.
+    """
     return docs.where(classifier.score(whole_text()) >= 0.5)
 
 
@@ -111,16 +115,22 @@ def _margin(saved, size, typical):
 
 
 def _train_dictionaries(examples: DataFrame, size: int, level: int) -> tuple[bytes, bytes]:
-    """The good and the bad dictionary, each from whole, distinct texts of a bounded total size."""
+    """The good and the bad dictionary, each from distinct texts of a bounded total size.
+
+    A text that is longer than a dictionary is cut into pieces of that size, which are drawn one by one.
+    """
     room = size * _SAMPLES_PER_DICTIONARY_BYTE
+    encoded = examples.where("text != ''").select("label", F.col("text").cast("binary"))
+    starts = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(size))))
+    examples = starts.select("label", F.substring("text", "start", size).alias("text"))
     examples = examples.withColumn("draw", F.xxhash64("text", "label"))
-    sizes = examples.select("label", "draw", F.octet_length("text").alias("size")).where(F.col("size").between(1, size))
+    sizes = examples.select("label", "draw", F.length("text").alias("size"))
     filled = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
     fitting = sizes.distinct().withColumn("filled", filled).where(F.col("filled") <= room).select("draw")
     texts = examples.join(F.broadcast(fitting), "draw", "left_semi").distinct().toArrow().sort_by("draw").to_pylist()
 
     def dictionary(label: int) -> bytes:
-        samples = [row["text"].encode() for row in texts if row["label"] == label]
+        samples = [row["text"] for row in texts if row["label"] == label]
         if sum(map(len, samples)) <= size or len(samples) < 10:
             return b"".join(samples)[-size:]
         return zstandard.train_dictionary(size, samples, k=200, d=8, level=level).as_bytes()

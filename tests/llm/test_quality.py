@@ -1,9 +1,11 @@
 """The compression classifier on held-out labels. The junk texts are made up for the tests."""
 
+import math
 import zlib
 from statistics import mean
 
 import pytest
+import zstandard
 
 from maisonry.llm.quality import drop_low_quality, score_quality, train_classifier
 from maisonry.llm.queries import quality_scores
@@ -52,6 +54,31 @@ def test_odd_rows_and_odd_labels_get_scores_that_depend_on_the_whole_text_alone(
     assert tuples(kept.where("doc_id <= 500"), "doc_id", "score") == [(n, "other") for n in range(1, 80, 2)]
 
 
+def test_scores_equal_compressing_each_text_with_both_dictionaries(spark):
+    docs = documents(spark, [*((n, labelled_text(n)) for n in range(80)), *odd_rows()])
+    model = train_classifier(docs, frame(spark, _LABELS, [(n, n % 2) for n in range(60)]), dictionary_bytes=4096)
+
+    def compressed_size(text, dictionary):
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(9, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(text[at : at + 1024])) for at in range(0, len(text), 1024))
+
+    assert model.slope > 0
+    for row in records(score_quality(docs, model)):
+        text = (row["text"] or "").encode()
+        saved = compressed_size(text, model.bad) - compressed_size(text, model.good)
+        margin = (saved + 64 * model.typical_margin) / (len(text) + 64) if text else 0
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-model.slope * margin - model.intercept)))
+
+
+def test_examples_longer_than_a_dictionary_are_learned_from(spark):
+    long_junk = [(n, " ".join(labelled_text(2 * (100 * n + part)) for part in range(12))) for n in range(0, 40, 2)]
+    docs = documents(spark, [*long_junk, *((n, labelled_text(n)) for n in (*range(1, 40, 2), *range(40, 60)))])
+    model = train_classifier(docs, frame(spark, _LABELS, [(n, n % 2) for n in range(40)]), dictionary_bytes=4096)
+    assert min(len(text) for _, text in long_junk) > 4096
+    assert tuples(score_quality(docs, model), "doc_id", "predicted") == [(n, n % 2) for n in range(60)]
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3)])
 def test_without_both_kinds_of_label_every_text_gets_the_prior(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two"), (3, None)])
