@@ -36,12 +36,22 @@ class Automaton:
             state, total = move[0], total + move[1]
         return total + self.log_ends[state]
 
+    def log_likelihood_at_length(self, text: str) -> float:
+        """The log-probability of these characters if the automaton goes on for just so many, wherever it might end."""
+        state, total = 0, 0.0
+        for character in text:
+            if (move := self.moves[state].get(character)) is None:
+                return -math.inf
+            state, total = move[0], total + move[1] - math.log1p(-math.exp(self.log_ends[state]))
+        return total
+
 
 class _State:
     """Where ``examples`` are after ``depth`` characters. Children are made on demand, to spare memory."""
 
-    def __init__(self, examples: list[str], depth: int = 0):
-        self.visits, self.depth = len(examples), depth
+    def __init__(self, examples: list[str], horizon: int | None, depth: int = 0):
+        examples = [] if depth == horizon else examples
+        self.visits, self.horizon, self.depth = len(examples), horizon, depth
         self.emitted = Counter(example[depth] for example in examples if len(example) > depth)
         self.ends = self.visits - self.emitted.total()
         self.onward: dict[str, list[str]] = {}
@@ -52,17 +62,22 @@ class _State:
 
     @cached_property
     def children(self) -> dict[str, "_State"]:
-        return {members: _State(group, self.depth + 1) for members, group in self.onward.items()}
+        return {members: _State(group, self.horizon, self.depth + 1) for members, group in self.onward.items()}
+
 
+def infer_automaton(examples: Iterable[str], significance: float = 0.001, horizon: int | None = None) -> Automaton:
+    """Generalise ``examples``. A smaller ``significance`` merges more. Without examples, nothing is accepted.
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
-    """Generalise ``examples``. A smaller ``significance`` merges more. Without examples, nothing is accepted."""
-    settled = [_State(list(examples))]
+    Of an example that reaches ``horizon`` characters it is not known how it goes on, or whether it ends there.
+    """
+    settled = [_State(list(examples), horizon)]
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     while frontier := _first_unsettled(settled):
         parent, members = frontier
         state = parent.children[members]
-        if twin := next((other for other in settled if _compatible(other, state, tolerance)), None):
+        twins = (other for other in settled if _compatible(other, state, tolerance))
+        # Beyond the horizon, strings are taken to go on as they did just before it.
+        if twin := next(twins, None) if state.visits else parent:
             parent.children[members] = twin
             _fold(twin, state)
         else:
@@ -81,6 +96,8 @@ def _compatible(settled: _State, candidate: _State, tolerance: float) -> bool:
     pairs = [(settled, candidate)]
     while pairs:
         a, b = pairs.pop()
+        if not a.visits or not b.visits:
+            continue
         allowed = tolerance * (1 / math.sqrt(a.visits) + 1 / math.sqrt(b.visits))
         counts = [(a.ends, b.ends), *((a.leaving[members], b.leaving[members]) for members in a.leaving | b.leaving)]
         if any(abs(in_a / a.visits - in_b / b.visits) > allowed for in_a, in_b in counts):

@@ -3,8 +3,13 @@
 Rules catch what announces itself. The learned formats also catch a credential that stands bare in a text: every
 token long enough to be one is a candidate, and it is reported if some format's automaton makes it far likelier than
 ordinary text does. Ordinary text is a chain of character pairs counted over the whole corpus.
+
+Merging folds a credential's random tail into a loop, which forgets how long it is. So a format also has the
+distribution of its credentials' lengths, and the automaton only says which characters fill that length.
 """
 
+import json
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +27,8 @@ from maisonry.session import materialize
 
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_.=-]"
 _BATCH_BYTES = 4 << 20
+# Lengths are told apart by so many leading bits, which leaves a kind 1,664 classes at most.
+_LENGTH_BITS = 7
 _SPANS = "array<struct<kind:string,start:long,end:long,log_odds:double>>"
 _ARROW_SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
@@ -47,11 +54,29 @@ RULES = (
 LEARNED_KIND = "format"
 
 
+@dataclass(frozen=True)
+class Format:
+    """The characters of one kind of credential, and how many examples had each length, rounded down to its class."""
+
+    automaton: Automaton
+    lengths: dict[int, int]
+
+    def log_likelihood(self, token: str) -> float:
+        """Unseen lengths between the shortest and the longest get the Witten-Bell share, and others are impossible."""
+        shortest, longest, size = min(self.lengths), max(self.lengths), len(token)
+        span = range(shortest, longest + _class_width(longest))
+        if size not in span:
+            return -math.inf
+        seen = self.lengths.get(size - size % _class_width(size), 0) / _class_width(size)
+        share = (seen + len(self.lengths) / len(span)) / (sum(self.lengths.values()) + len(self.lengths))
+        return math.log(share) + self.automaton.log_likelihood_at_length(token)
+
+
 @dataclass(frozen=True)
 class FormatModel:
-    """An automaton per kind of credential, and the log-probability of each byte after each other in ordinary text."""
+    """A format per kind of credential, and the log-probability of each byte after each other in ordinary text."""
 
-    formats: dict[str, Automaton]
+    formats: dict[str, Format]
     ordinary: np.ndarray
     min_length: int
     min_log_odds: float
@@ -72,23 +97,38 @@ def learn_formats(
     credentials: DataFrame,
     docs: DataFrame,
     max_examples: int = 1000,
-    long_token: int = 16,
+    max_example_chars: int = 256,
     min_log_odds: float = 16.0,
 ) -> FormatModel:
     """Infer a format for each ``kind`` of ``credentials``, and count what ordinary text looks like in ``docs``.
 
-    Each format is fitted on at most ``max_examples`` distinct values of any length, chosen by hash; null kinds and
-    null or empty values are ignored. A token will be a candidate if it is as long as the shortest of all the values,
-    or has ``long_token`` characters, since a format also covers shorter strings than its examples. Ordinary text
-    passes ``min_log_odds`` with a probability of at most ``exp(-min_log_odds)`` per candidate and format.
+    Lengths are counted over all distinct values. Each automaton is fitted in a task, on a bounded sample: the first
+    ``max_example_chars`` characters of at most ``max_examples`` distinct values, chosen by hash. Only the fitted
+    models are collected. Null kinds and null or empty values are ignored. Ordinary text passes ``min_log_odds`` with
+    a probability of at most ``exp(-min_log_odds)`` per candidate and format.
     """
-    bare = credentials.select("kind", F.rtrim("value", F.lit("=.")).alias("value"))
-    usable = materialize(bare.where("kind IS NOT NULL AND value != ''").distinct())
-    shortest = usable.agg(F.least(F.min(F.length("value")), F.lit(long_token))).first()[0]
-    examples = _least_hashes(usable, max_examples)
-    by_kind = examples.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect()
-    formats = {kind: infer_automaton(values) for kind, values in sorted(by_kind)}
-    return FormatModel(formats, _ordinary_text(docs), shortest, min_log_odds)
+    value = F.rtrim("value", F.lit("=."))
+    described = credentials.where(F.isnotnull("kind") & (value != "")).select(
+        "kind",
+        F.xxhash64(value).alias("draw"),
+        F.length(value).alias("length"),
+        F.left(value, F.lit(max_example_chars)).alias("value"),
+    )
+    usable = materialize(described.distinct())
+
+    dropped_bits = f"greatest(length(bin(length)) - {_LENGTH_BITS}, 0)"
+    classes = usable.groupBy("kind", F.expr(f"shiftleft(shiftright(length, {dropped_bits}), {dropped_bits})")).count()
+    lengths = {}
+    for kind, length, count in sorted(classes.collect()):
+        lengths.setdefault(kind, {})[length] = count
+
+    def fit(examples: pa.Table) -> pa.Table:
+        automaton = infer_automaton(sorted(examples["value"].to_pylist()), horizon=max_example_chars)
+        return pa.table({"kind": examples["kind"][:1], "automaton": [json.dumps(vars(automaton))]})
+
+    fitted = _least_hashes(usable, max_examples).groupBy("kind").applyInArrow(fit, "kind string, automaton string")
+    formats = {kind: Format(Automaton(**json.loads(text)), lengths[kind]) for kind, text in sorted(fitted.collect())}
+    return FormatModel(formats, _ordinary_text(docs), min(map(min, lengths.values()), default=1), min_log_odds)
 
 
 def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
@@ -97,6 +137,7 @@ def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and for a learned one its
     ``log_odds``. Spans are ordered by start, then as in ``RULES``, learned ones last. Spans of different kinds may
     overlap. A null or empty text has none. Rows are judged alone, so null and repeated ids make no difference.
+    Texts and tokens of any length are scanned whole, in time that grows in step. An empty table gives no rows.
     """
 
     @F.arrow_udf(_SPANS)
@@ -118,13 +159,17 @@ def redacted(text: Column, model: FormatModel, mark: str = "[REDACTED]") -> Colu
     return redact(F.make_valid_utf8(text))
 
 
+def _class_width(length: int) -> int:
+    return 1 << max(length.bit_length() - _LENGTH_BITS, 0)
+
+
 def _least_hashes(values: DataFrame, wanted: int) -> DataFrame:
-    """The ``wanted`` values of least hash of each kind.
+    """The ``wanted`` values of each kind whose hash, ``draw``, is least.
 
     Hashes are uniform, so a kind's size tells how low they will be. Only about twice as many are ranked. The sizes
     that are broadcast have one row per format of the model.
     """
-    sizes, draw = F.broadcast(values.groupBy("kind").count()), F.xxhash64("value")
+    sizes, draw = F.broadcast(values.groupBy("kind").count()), F.col("draw")
     contenders = values.join(sizes, "kind").where(draw / 2.0**64 + 0.5 <= (2 * wanted + 100) / F.col("count"))
     return top_k(contenders, ["kind"], [draw, "value"], wanted).select("kind", "value")
 
@@ -183,8 +228,8 @@ def _format_matches(texts: pa.Array, model: FormatModel) -> Iterator[tuple[int,
     steps = ranges(starts, lengths + 1)
     ordinary = np.add.reduceat(model.ordinary[tokens[steps - 1], tokens[steps]], offsets_of(lengths + 1)[:-1])
     candidates = cut_bytes(tokens[ranges(starts, lengths)], offsets_of(lengths)).cast(pa.string()).dictionary_encode()
-    automata = model.formats.values()
-    best = [max(format_.log_likelihood(token) for format_ in automata) for token in candidates.dictionary.to_pylist()]
+    formats = model.formats.values()
+    best = [max(format_.log_likelihood(token) for format_ in formats) for token in candidates.dictionary.to_pylist()]
     log_odds = np.array(best)[candidates.indices.to_numpy()] - ordinary
 
     hits = np.flatnonzero(log_odds >= model.min_log_odds)

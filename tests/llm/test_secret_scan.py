@@ -8,11 +8,13 @@ import math
 import random
 import re
 import string
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from maisonry.llm import secret_scan
 from maisonry.llm.automata import infer_automaton
 from maisonry.llm.queries import secret_spans
 from maisonry.llm.secret_scan import _least_hashes, find_secrets, learn_formats, redacted, rule_credentials
@@ -43,6 +45,58 @@ def rule_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def merged_by_hand(examples):
+    """State merging on the whole prefix tree, and a function that gives a string's log-probability at its length."""
+    classes = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
+    leaving, emitted, edges = {}, {}, {}
+
+    def class_of(character):
+        return next((members for members in classes if character in members), character)
+
+    for example in examples:
+        path = tuple(map(class_of, example))
+        for depth, (members, character) in enumerate([*zip(path, example), (None, None)]):
+            leaving.setdefault(path[:depth], Counter())[members] += 1
+            emitted.setdefault(path[:depth], Counter())[character] += 1
+            edges.setdefault(path[:depth], {}).update({members: path[: depth + 1]} if members else {})
+
+    def compatible(a, b):
+        m, n = leaving[a].total(), leaving[b].total()
+        bound = math.sqrt(math.log(2 / 0.001) / 2) * (m**-0.5 + n**-0.5)
+        alike = all(abs(leaving[a][way] / m - leaving[b][way] / n) <= bound for way in leaving[a] | leaving[b])
+        return alike and all(compatible(edges[a][way], edges[b][way]) for way in edges[b] if way in edges[a])
+
+    def fold(a, b):
+        leaving[a] += leaving[b]
+        emitted[a] += emitted[b]
+        for way, child in edges[b].items():
+            if edges[a].setdefault(way, child) != child:
+                fold(edges[a][way], child)
+
+    red = [()]
+    while blue := [(state, way) for state in red for way in sorted(edges[state]) if edges[state][way] not in red]:
+        parent, way = blue[0]
+        state = edges[parent][way]
+        if twins := [other for other in red if compatible(other, state)]:
+            edges[parent][way] = twins[0]
+            fold(twins[0], state)
+        else:
+            red.append(state)
+
+    def log_probability(text):
+        state, total = (), 0
+        for character in text:
+            if not (count := leaving[state][members := class_of(character)]):
+                return -math.inf
+            seen = sum(emitted[state][other] > 0 for other in members)
+            within = (emitted[state][character] + seen / len(members)) / (count + seen)
+            total += math.log(within * count / (leaving[state].total() - leaving[state][None]))
+            state = edges[state][members]
+        return total
+
+    return log_probability
+
+
 def test_the_sample_keeps_every_rule_span_and_leaves_clean_documents_alone(spark, sample):
     texts, found = dict(sample_rows(sample, "documents", "doc_id", "text")), records(secret_spans(spark, sample))
     assert len(found) == len(texts) and sum(row["n_format"] for row in found) >= sum(row["n_hex"] for row in found) > 0
@@ -84,7 +138,51 @@ def test_learned_formats_find_and_blank_out_bare_credentials_but_no_prose(spark)
     assert caught >= 95
 
 
-@pytest.mark.parametrize("length", [6, 12, 200])
+def test_learned_spans_equal_merging_and_scoring_by_hand(spark):
+    examples = {kind: [made_up(kind, seed) for seed in range(200)] for kind in _FORMATS}
+    bare = [made_up(kind, 1000 + n)[: 99 if n % 4 else 20] for n in range(12) for kind in _FORMATS]
+    texts = [f"{prose(n, 200)} {token} {token[::-1]} {prose(-n, 9)}" for n, token in enumerate(bare)]
+    docs, labelled = documents(spark, enumerate(texts)), [(kind, one) for kind in examples for one in examples[kind]]
+    found = find_secrets(docs, learn_formats(frame(spark, "kind string, value string", labelled), docs))
+
+    formats = {len(values[0]): merged_by_hand(values) for values in examples.values()}
+    tokens = [(n, match) for n, text in enumerate(texts) for match in re.finditer("[A-Za-z0-9_]+", text)]
+    pairs = Counter(pair for _, match in tokens for pair in pairwise(f" {match[0]} "))
+    firsts, expected = Counter(first for first, _ in pairs.elements()), {}
+    for n, match in (token for token in tokens if len(token[1][0]) in formats):
+        ordinary = sum(math.log((pairs[a, b] + 1) / (firsts[a] + 128)) for a, b in pairwise(f" {match[0]} "))
+        if (log_odds := formats[len(match[0])](match[0]) - ordinary) >= 16:
+            expected[n, *match.span()] = log_odds
+    spans = found.select("doc_id", F.inline("secrets")).where("kind = 'format'").drop("kind")
+    assert len(expected) > 20 and {row[:3]: row[3] for row in tuples(spans)} == pytest.approx(expected)
+
+
+def test_a_short_lookalike_of_a_long_key_is_left_alone(spark):
+    def key(seed, length=40):
+        return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
+
+    labelled = frame(spark, "kind string, value string", [("vendor", key(seed)) for seed in range(300)])
+    docs = documents(spark, [(0, f"{key(1000)} {key(1001, 16)} {key(1002, 90)}"), (1, prose(1, 5000))])
+    clean = docs.where("doc_id = 0").select(redacted(F.col("text"), learn_formats(labelled, docs)))
+    assert tuples(clean) == [(f"[REDACTED] {key(1001, 16)} {key(1002, 90)}",)]
+
+
+def test_huge_hex_runs_send_a_bounded_sample_to_the_fit_and_are_all_found(spark, monkeypatch):
+    sampled = []
+
+    def recorded(values, wanted):
+        sampled.append(_least_hashes(values, wanted))
+        return sampled[-1]
+
+    monkeypatch.setattr(secret_scan, "_least_hashes", recorded)
+    docs = spark.range(6, numPartitions=6).selectExpr("id AS doc_id", "repeat(sha2(string(id), 512), 8192) AS text")
+    found = find_secrets(docs, learn_formats(rule_credentials(docs), docs, max_examples=4))
+    assert [len(value) for (value,) in tuples(sampled[0], "value")] == [256] * 4
+    spans = found.select(F.inline("secrets")).where("kind = 'hex'")
+    assert tuples(spans, "start", "end") == [(0, 1 << 20)] * 6
+
+
+@pytest.mark.parametrize("length", [6, 12, 200, 700])
 def test_short_and_long_formats_are_learned_and_blanked_out(spark, length):
     def credential(seed):
         return "ZQ_" + "".join(random.Random(seed).choices(string.digits, k=length - 3))
@@ -98,8 +196,8 @@ def test_short_and_long_formats_are_learned_and_blanked_out(spark, length):
 
 def test_examples_are_the_least_hashes_of_common_and_rare_kinds_alike(spark):
     labelled = [(kind, made_up(kind, seed)) for kind, count in (("access", 3), ("hex", 3000)) for seed in range(count)]
-    values = frame(spark, "kind string, value string", labelled)
-    by_hash = sorted(tuples(values.select("kind", F.xxhash64("value"), "value")))
+    values = frame(spark, "kind string, value string", labelled).withColumn("draw", F.xxhash64("value"))
+    by_hash = tuples(values, "kind", "draw", "value")
     assert set(tuples(_least_hashes(values, 20))) == {(kind, value) for kind, _, value in by_hash[: 3 + 20]}
 
 
