@@ -6,33 +6,35 @@ slots. A query visits its own bucket and then those across the nearest slot boun
 estimated chance of success (Lv et al., "Multi-probe LSH", 2007). The candidates of all tables are merged and ranked
 by their exact inner product.
 
-Rows are dealt to shards by hash, not by bucket, so a crowded bucket is spread evenly. A task indexes one shard and
-answers one block of queries; only its best rows are shuffled.
+The buckets are counted, laid end to end and cut into even *cells*, so a crowded bucket is spread over several. A stored
+vector goes to one cell per table, however many queries there are, and a query only to the cells of the buckets that it
+probes. A task holds one cell's rows while that cell's queries stream past, and passes on only the best rows for each.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.llm.batches import offsets_of, ranges
-from maisonry.llm.shards import Shards
-from maisonry.operators.frames import top_k
+from maisonry.llm.batches import offsets_of, ranges, run_starts
+from maisonry.operators.frames import task_count, top_k
 from maisonry.session import materialize
 
-SHARD_VALUES = 1 << 20
-BLOCK_QUERIES = 4096
+CELL_VALUES = 1 << 19
 
+_ROUTED_AT_ONCE, _SENT_AT_ONCE = 512, 4096
 _BUCKET_BITS = 18
 _MAX_PROBES = 256
 _HASH_COUNTS = (1, 2, 4, 6, 8, 10, 12, 14, 16)
 # The width of a slot, in distances from a query to one of its farther neighbours.
 _SLOT_WIDTH = 2.5
 _MATCHES = "query_id long, vec_id long, score double"
+_ROUTED = "cell int, vec_id long, vector array<double>, buckets array<int>"
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,15 @@ class HashTables:
         multipliers = random.integers(0, 1 << _BUCKET_BITS, (tables, hashes)) | 1
         return cls(radius, projections, random.random((tables, hashes)), multipliers, probing_sequence(hashes))
 
+    @classmethod
+    def single_bucket(cls, dimension: int, radius: float) -> "HashTables":
+        """One table without any hash, in which every row is a candidate."""
+        return cls(radius, np.zeros((dimension + 1, 1, 0)), np.zeros((1, 0)), np.zeros((1, 0), int), np.zeros((1, 0)))
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each stored vector in each table."""
+        """The bucket of each stored vector in each table. No two tables share a number."""
         slots = np.floor(self._positions(_lift_rows(vectors, self.radius))).astype(np.int64)
-        return (slots * self.multipliers).sum(axis=2) % (1 << _BUCKET_BITS)
+        return (slots * self.multipliers).sum(axis=2) % (1 << _BUCKET_BITS) + self._first_buckets()
 
     def probed_buckets(self, queries: np.ndarray) -> np.ndarray:
         """For each query and table, the buckets to visit, the most promising first."""
@@ -64,7 +71,10 @@ class HashTables:
         own = (slots.astype(np.int64) * self.multipliers).sum(axis=2, keepdims=True)
         nearest_first = np.argsort(np.minimum(inside, 1 - inside), axis=2)
         steps = np.take_along_axis(np.where(inside < 0.5, -1.0, 1.0) * self.multipliers, nearest_first, axis=2)
-        return (own + (steps @ self.probes.T).astype(np.int64)) % (1 << _BUCKET_BITS)
+        return (own + (steps @ self.probes.T).astype(np.int64)) % (1 << _BUCKET_BITS) + self._first_buckets()[:, None]
+
+    def _first_buckets(self) -> np.ndarray:
+        return np.arange(len(self.shifts)) << _BUCKET_BITS
 
     def _positions(self, lifted: np.ndarray) -> np.ndarray:
         return np.tensordot(lifted, self.projections, 1) + self.shifts
@@ -91,21 +101,46 @@ def probing_sequence(hashes: int, count: int = _MAX_PROBES) -> np.ndarray:
     return np.array(probes)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The buckets in use, ascending, and where each begins when they lie end to end. A table has 2**18 at most."""
+
+    tables: HashTables
+    buckets: np.ndarray
+    offsets: np.ndarray
+    room: int
+
+    def of_rows(self, vectors: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, cell and bucket of each entry. Its draw gives a row its place within the bucket."""
+        buckets = self.tables.buckets(vectors)
+        at = np.minimum(np.searchsorted(self.buckets, buckets), len(self.buckets) - 1)
+        places = self.offsets[at] + draws[:, None] % (self.offsets[at + 1] - self.offsets[at])
+        return np.indices(buckets.shape)[0].ravel(), places.ravel() // self.room, buckets.ravel()
+
+    def of_queries(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query, cell and bucket of each visit. Empty buckets are not visited."""
+        probed = self.tables.probed_buckets(vectors).reshape(len(vectors), -1)
+        at = np.minimum(np.searchsorted(self.buckets, probed), len(self.buckets) - 1)
+        in_use = np.nonzero(self.buckets[at] == probed)
+        first, last = self.offsets[at[in_use]] // self.room, (self.offsets[at[in_use] + 1] - 1) // self.room
+        spans = last - first + 1
+        return np.repeat(in_use[0], spans), ranges(first, spans), np.repeat(probed[in_use], spans)
+
+
 class VectorIndex:
     """A searchable table of ``vec_id`` and ``embedding``; other columns are ignored.
 
     Rows take no part if their id is null, or if their vector is null, empty, zero, or has a null or non-finite
     component. The same holds for queries. Shorter vectors count as filled up with zeros. Of rows that share an id,
-    the best one counts.
+    the best one counts. An empty table, or one without usable rows, answers with no rows.
     """
 
-    def __init__(self, rows: DataFrame, shard_values: int = SHARD_VALUES, block_queries: int = BLOCK_QUERIES):
-        self.rows, self.block_queries = _usable(rows), block_queries
+    def __init__(self, rows: DataFrame, cell_values: int = CELL_VALUES):
+        self.rows = materialize(_usable(rows))
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-        count, dimension, radius = self.rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+        self.count, dimension, radius = self.rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
         self.dimension, self.radius = dimension or 1, radius or 1.0
-        self.shards = Shards.deal(self.rows, F.lit(self.dimension), shard_values)
-        self.shard_rows = count / self.shards.count
+        self.cell_rows = max(cell_values // self.dimension, 1)
 
     def search(self, queries: DataFrame, k: int, tables: HashTables) -> DataFrame:
         """The ``k`` best rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
@@ -122,11 +157,11 @@ class VectorIndex:
         return found.join(served, "query_id", "left_semi").unionByName(self._ranked(starved, k, None))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
-        """What :meth:`search` approximates, by comparing blocks of queries with every row."""
+        """What :meth:`search` approximates, by sending each query to every cell."""
         return self._ranked(_usable(queries), k, None)
 
     def tune(
-        self, queries: DataFrame, k: int, recall: float = 0.97, sample: int = 128, tables: int = 16, seed: int = 0
+        self, queries: DataFrame, k: int, recall: float = 0.97, sample: int = 128, tables: int = 4, seed: int = 0
     ) -> HashTables:
         """The cheapest hash count and probing depth that find ``recall`` of the true neighbours of some queries.
 
@@ -150,25 +185,38 @@ class VectorIndex:
             hits = ((probed == drawn.buckets(rows)[:, :, None]).any(axis=1) for rows in (neighbours, strangers))
             reached, wasted = (np.logical_or.accumulate(hit, axis=1).mean(axis=0) for hit in hits)
             last = min(np.searchsorted(reached, recall), len(reached) - 1)
-            cost = tables * (last + 1) + wasted[last] * self.shard_rows * (1 + self.dimension / 16)
+            cost = tables * (last + 1) + wasted[last] * self.count * (1 + self.dimension / 16)
             tuned = replace(drawn, probes=drawn.probes[: last + 1], sample_recall=float(reached[last]))
             return max(recall - reached[last], 0), cost, tuned
 
         return min(map(trial, _HASH_COUNTS), key=lambda outcome: outcome[:2])[2]
 
+    def _routed(self, queries: DataFrame, tables: HashTables) -> DataFrame:
+        """All that a search shuffles: each stored row and each query per ``cell``, with its ``buckets`` there."""
+        dimension = self.dimension
+
+        def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counted = np.unique(tables.buckets(_matrix(batch["vector"], dimension)), return_counts=True)
+                yield pa.record_batch(list(counted), ["bucket", "size"])
+
+        counts = self.rows.mapInArrow(count_buckets, "bucket long, size long").groupBy("bucket").sum("size")
+        buckets, sizes = map(np.array, counts.toArrow().sort_by("bucket").columns)
+        cells = _Cells(tables, buckets, offsets_of(sizes), self.cell_rows)
+
+        def sent(rows: DataFrame, is_query: bool) -> DataFrame:
+            drawn = rows.withColumn("draw", F.xxhash64("vec_id", "vector"))
+            entries = drawn.mapInArrow(lambda batches: _route(batches, cells, dimension, is_query), _ROUTED)
+            return entries.withColumn("is_query", F.lit(is_query))
+
+        return sent(self.rows, False).union(sent(queries.where(F.lit(self.count > 0)), True))
+
     def _ranked(self, queries: DataFrame, k: int, tables: HashTables | None) -> DataFrame:
-        """Meet each block of queries with each shard, and keep the best ``k`` of all shards."""
-        shards, dimension = self.shards, self.dimension
-        blocks = Shards.deal(queries.distinct(), F.lit(1), self.block_queries)
-
-        def in_cells(rows: DataFrame, other: str, count: int) -> GroupedData:
-            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).groupBy("shard", "block")
-
-        stored = in_cells(shards.rows, "block", blocks.count)
-        asking = in_cells(blocks.rows.withColumnRenamed("shard", "block"), "shard", shards.count)
-        matches = stored.cogroup(asking).applyInArrow(
-            lambda rows, block: _search_cell(rows, block, dimension, k, tables), _MATCHES
-        )
+        """Search each cell, merge the candidates of all tables, and keep the best ``k``."""
+        dimension = self.dimension
+        routed = self._routed(queries, tables or HashTables.single_bucket(dimension, self.radius))
+        in_order = routed.repartitionById(task_count(routed), "cell").sortWithinPartitions("cell", "is_query", "vec_id")
+        matches = in_order.mapInArrow(lambda batches: _search_cells(batches, dimension, k), _MATCHES)
         distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = top_k(distinct, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "score")
@@ -183,12 +231,12 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    return vectors.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
+    return vectors.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)").distinct()
 
 
-def _matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Vectors as rows of one length. Components beyond it would only meet the zeros of the stored vectors."""
-    vectors = vectors.combine_chunks()
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = vectors.value_lengths().to_numpy()
     used = np.minimum(lengths, dimension)
     matrix = np.zeros((len(vectors), dimension))
@@ -206,38 +254,65 @@ def _lift_queries(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors / np.where(lengths > 0, lengths, 1), np.zeros(len(vectors))])
 
 
-def _search_cell(rows: pa.Table, block: pa.Table, dimension: int, k: int, tables: HashTables | None) -> pa.Table:
-    """The ``k`` best ids of one shard for each query of one block."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(rows) and len(block):
-        rows = rows.sort_by("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimension)
-        queries = _matrix(block["vector"], dimension)
-        wanted = k + np.count_nonzero(ids[1:] == ids[:-1])
-        every_row = (np.arange(len(ids)) for _ in queries)
-        probed = every_row if tables is None else _candidates(vectors, queries, tables)
-        for query_id, query, candidates in zip(block["vec_id"].to_numpy(), queries, probed):
-            candidates = candidates[ids[candidates] != query_id]
+def _route(
+    batches: Iterator[pa.RecordBatch], cells: _Cells, dimension: int, is_query: bool
+) -> Iterator[pa.RecordBatch]:
+    slices = (batch.slice(at, _ROUTED_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROUTED_AT_ONCE))
+    for rows in slices:
+        vectors = _matrix(rows["vector"], dimension)
+        row, cell, bucket = cells.of_queries(vectors) if is_query else cells.of_rows(vectors, rows["draw"].to_numpy())
+        order = np.lexsort((cell, row))
+        row, cell, bucket = row[order], cell[order].astype(np.int32), bucket[order].astype(np.int32)
+        firsts = np.flatnonzero(run_starts(row) | run_starts(cell))
+        buckets = pa.ListArray.from_arrays(np.append(firsts, len(row)), bucket)
+        for at in range(0, len(firsts), _SENT_AT_ONCE):
+            some = firsts[at : at + _SENT_AT_ONCE]
+            copies = rows.select(["vec_id", "vector"]).take(row[some]).add_column(0, "cell", pa.array(cell[some]))
+            yield copies.append_column("buckets", buckets.slice(at, len(some)))
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], dimension: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Each cell's rows come first, by id, and then its queries."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = run_starts(batch["cell"].to_numpy()) | run_starts(np.asarray(batch["is_query"]))
+            yield from (batch[low:high] for low, high in pairwise([*np.flatnonzero(starts), len(batch)]))
+
+    for _, of_cell in groupby(runs(), lambda run: run["cell"][0]):
+        cell = None
+        for is_query, parts in groupby(of_cell, lambda run: run["is_query"][0].as_py()):
+            if not is_query:
+                cell = _Cell(pa.Table.from_batches(list(parts)), dimension)
+            elif cell:
+                yield from (cell.best(queries, k) for queries in parts)
+
+
+class _Cell:
+    """The stored rows of one cell, by ascending id."""
+
+    def __init__(self, rows: pa.Table, dimension: int):
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimension)
+        entries = rows["buckets"].combine_chunks()
+        order = np.argsort(buckets := entries.flatten().to_numpy())
+        self.buckets, self.by_bucket = buckets[order], entries.value_parent_indices().to_numpy()[order]
+        self.most_copies = np.unique(self.ids, return_counts=True)[1].max()
+
+    def best(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """For each query, the ``k`` best ids in the buckets that it probes here."""
+        found, wanted = [], k * self.most_copies
+        asked = zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], self.vectors.shape[1]), queries["buckets"])
+        for query_id, query, probed in asked:
+            low, high = (np.searchsorted(self.buckets, probed.values.to_numpy(), side) for side in ("left", "right"))
+            is_candidate = np.zeros(len(self.ids), bool)
+            is_candidate[self.by_bucket[ranges(low, high - low)]] = True
+            candidates = np.flatnonzero(is_candidate & (self.ids != query_id))
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
+            scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
             if len(scores) > wanted:
                 good = scores >= np.partition(scores, -wanted)[-wanted]
                 candidates, scores = candidates[good], scores[good]
-            best = np.argsort(-scores, kind="stable")[:wanted]
-            found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _candidates(vectors: np.ndarray, queries: np.ndarray, tables: HashTables) -> Iterator[np.ndarray]:
-    """Index the vectors, and give for each query the distinct rows in the buckets that it probes, ascending."""
-    table_starts = np.arange(len(tables.shifts)) << _BUCKET_BITS
-    buckets = (tables.buckets(vectors) + table_starts).ravel()
-    members = np.argsort(buckets) // len(table_starts)
-    sizes = np.bincount(buckets, minlength=len(table_starts) << _BUCKET_BITS).astype(np.int32)
-    ends = np.cumsum(sizes, dtype=np.int32)
-    for query in queries:
-        probed = (tables.probed_buckets(query[None])[0] + table_starts[:, None]).T.ravel()
-        probed = probed[sizes[probed] > 0]
-        is_candidate = np.zeros(len(vectors), bool)
-        is_candidate[members[ranges(ends[probed] - sizes[probed], sizes[probed])]] = True
-        yield np.flatnonzero(is_candidate)
+            order = np.argsort(-scores, kind="stable")
+            best = order[np.sort(np.unique(self.ids[candidates[order]], return_index=True)[1])[:k]]
+            found.append((np.full(len(best), query_id), self.ids[candidates[best]], scores[best]))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -1,12 +1,14 @@
 """Hashed search against comparing every query with every vector."""
 
 import math
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from maisonry.llm.queries import nearest_vectors
-from maisonry.llm.vector_search import HashTables, VectorIndex, _candidates, measure_recall, probing_sequence
+from maisonry.llm.vector_search import HashTables, VectorIndex, _usable, measure_recall, probing_sequence
 from tests.llm.corpus import sample_rows, with_clashes
 from tests.support import frame, records, tuples
 
@@ -38,11 +40,28 @@ def test_clustered_vectors_of_uneven_length_need_few_candidates(spark):
     vectors *= draw.uniform(0.8, 1, (6000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = list(enumerate(vectors.tolist()))
     table = embeddings(spark, rows)
-    index, queries = VectorIndex(table, shard_values=80_000, block_queries=100), table.where("vec_id % 23 = 0")
+    index, queries = VectorIndex(table, cell_values=20_000), table.where("vec_id % 23 = 0")
     tables, exact = index.tune(queries, 10), index.search_exactly(queries, 10)
     assert [row[:3] for row in tuples(exact)] == [row[:3] for row in nearest_by_hand(rows, 23, 10)]
     assert measure_recall(index.search(queries, 10, tables), exact) >= 0.93
-    assert np.mean([len(found) for found in _candidates(vectors, vectors[:100], tables)]) < 0.2 * len(vectors)
+    stored = tables.buckets(vectors)
+    assert np.mean([np.isin(stored, probed).any(axis=1) for probed in tables.probed_buckets(vectors[:100])]) < 0.2
+
+
+def test_a_row_is_shuffled_once_per_table_however_many_queries_probe_its_crowded_bucket(spark):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(3000, 8))
+    vectors[:1000] = vectors[0] + 1e-4 * draw.normal(size=(1000, 8))
+    table = embeddings(spark, enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    index = VectorIndex(table, cell_values=800)
+    tables = HashTables.draw(8, index.radius, width=1.0, tables=3, hashes=8, seed=0)
+    for step in (1000, 2):
+        routed = index._routed(_usable(table.where(f"vec_id % {step} = 0")), replace(tables, probes=tables.probes[:3]))
+        stored, asking = (tuples(routed.where(side), "vec_id", "cell") for side in ("NOT is_query", "is_query"))
+        assert Counter(n for n, _ in stored) == dict.fromkeys(range(3000), 3)
+        assert max(Counter(cell for _, cell in stored).values()) < 150
+        visits = Counter(n for n, _ in asking)
+        assert visits[0] >= 30 and 3 <= visits[2000] <= 12
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -50,16 +69,16 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*((5 * n, vector) for n, vector in enumerate(odd)), (None, [9.0, 9.0]), (41, [2.0, 0.5]), (41, [2.0, 0.5])]
     rows += [(n, [0.1, 0.7]) for n in range(50, 300)]
     table = embeddings(spark, rows)
-    index, queries = VectorIndex(table, shard_values=200), table.where("vec_id % 5 = 0")
+    index, queries = VectorIndex(table, cell_values=200), table.where("vec_id % 5 = 0")
     found = tuples(index.search(queries, 4, index.tune(queries, 4)), "query_id", "rank", "vec_id")
     assert found == [row[:3] for row in nearest_by_hand(rows, 5, 4)]
 
 
-def test_a_crowded_id_is_spread_over_the_shards_and_found_once(spark):
+def test_a_crowded_id_is_stored_and_found_once(spark):
     rows = [*((n, [1.0, n / 64]) for n in range(1, 60)), *[(0, [2.0, 2.0])] * 200]
     table = embeddings(spark, rows)
-    index = VectorIndex(table, shard_values=100)
-    assert max(count for _, count in tuples(index.shards.rows.groupBy("shard").count())) < 70
+    index = VectorIndex(table, cell_values=20)
+    assert index.count == 60
     found = tuples(index.search_exactly(table.where("vec_id < 2"), 2), "query_id", "rank", "vec_id")
     assert found == [(0, 1, 59), (0, 2, 58), (1, 1, 0), (1, 2, 59)]
 
