@@ -4,9 +4,9 @@ Documents with the same shingle set become one *node*. Nodes that share a table
 is confirmed on the full sets. A bucket is never expanded into all its pairs, and never capped. Its members are
 compared with one *pivot*, the node that agrees most with others, which settles a pair or a group of copies at once.
 
-The candidates that might still link two components get an exact search. They meet again in buckets of their rarest
-shingles (the prefix and position filters of Xiao et al., 2008), which tells apart documents that merely share a
-passage. Those buckets lose a few pivots at a time, until none holds two components that could be linked.
+The candidates that might still link two components get an exact search (see :mod:`maisonry.llm.linking`). They meet
+again in buckets of their rarest shingles, which tells apart documents that merely share a passage. No pair is compared
+twice. A crowd that is built from the same few shingles, and yet holds no links, still costs one comparison per pair.
 """
 
 from collections.abc import Iterator
@@ -16,19 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maisonry.llm.batches import by_bytes, id_and_text, longer_ngrams, offsets_of, whole_text
-from maisonry.llm.shards import Shards, as_keys, tally
+from maisonry.llm.batches import by_bytes, id_and_text, whole_text
+from maisonry.llm.linking import Linker, prefix_members
+from maisonry.llm.shards import Shards
 from maisonry.llm.shingles import TensoredBands, digests, shingle_sets
-from maisonry.operators.components import connected_components
-from maisonry.operators.frames import Counted, broadcast_if_small, join_on, top_k, union_all
+from maisonry.operators.frames import Counted, broadcast_if_small, join_on, top_k
 from maisonry.session import materialize
 
 # Ids may repeat, so a row is known by its id and its text.
 _ROW_KEY = ["doc_id", "text_hash"]
 _BATCH_BYTES = 4 << 20
 _SHINGLES_PER_CELL = 2_000_000
-# Pivots per bucket and pass of the exact search. Up to 1,000, Spark picks them in each task, before the shuffle.
-_FIRST_PIVOTS, _LATER_PIVOTS = 8, 1000
 
 
 def near_duplicate_groups(
@@ -41,7 +39,8 @@ def near_duplicate_groups(
     once in 200 million; see :meth:`TensoredBands.miss_probability`.
 
     A null or blank text has no shingles and is linked with nothing. Rows without a ``doc_id`` are left out. A
-    repeated row is answered as often as it occurs, each time alike. Other columns are ignored.
+    repeated row is answered as often as it occurs, each time alike. Other columns are ignored, and an empty table gives
+    no rows. A text of any length is shingled whole, in memory of about ten times its size.
     """
     component = F.coalesce("first.doc_id", "doc_id")
     return _with_first_of_group(docs, words, percent, bands).select(
@@ -80,9 +79,7 @@ def _with_first_of_group(docs: DataFrame, words: int, percent: int, bands: Tenso
     nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
     members = Counted.of(_bucket_members(nodes)).rows
-    labels = _Linker(_texts_of(members, nodes, texts), words, percent).components(members)
-
-    labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = _linked(members, _texts_of(members, nodes, texts), words, percent).labelled(nodes)
     smallest = labelled.groupBy("component").agg(F.min(F.struct(*_ROW_KEY)).alias("first"))
     by_digest = materialize(join_on(labelled, smallest, ["component"]).select("digest", "first"))
     return signed.join(by_digest, "digest", "left").select(*_ROW_KEY, "n_shingles", "first")
@@ -108,7 +105,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     )
     firsts = materialize(agreeing.where(F.size("halves") > 1)).selectExpr("*", "posexplode(halves) AS (at, first)")
     pairs = firsts.selectExpr("*", "explode(slice(halves, at + 2, size(halves))) AS second")
-    keys = pairs.selectExpr("xxhash64(first, second) AS bucket", "node", "n_shingles", "priority")
+    keys = pairs.selectExpr("xxhash64(first, second) AS bucket", "node", "n_shingles AS size", "priority")
 
     rosters = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
     buckets = rosters.where("size > 1").groupBy("roster", "size").agg(F.min("bucket").alias("bucket"))
@@ -121,80 +118,30 @@ def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFra
     return materialize(texts.join(broadcast_if_small(wanted), _ROW_KEY).select("node", "text").dropDuplicates(["node"]))
 
 
-class _Linker:
-    """Gathers links. A bucket member's ``reach`` is the size of the largest set that it can be linked to there."""
-
-    def __init__(self, texts: DataFrame, words: int, percent: int):
-        self.texts, self.words, self.percent = texts, words, percent
-        self.links: list[DataFrame] = []
-        self.labels: DataFrame | None = None
-
-    def components(self, members: DataFrame) -> DataFrame:
-        """The ``component`` of every ``node`` that has a link."""
-        unlinked = members.selectExpr("*", "node AS component", f"n_shingles * 100 DIV {self.percent} AS reach")
-        candidates = self._without_pivots(unlinked, 1).select("node").distinct()
-        undecided, pivots = _still_open(self._prefix_members(candidates)), _FIRST_PIVOTS
-        while undecided.count:
-            undecided, pivots = _still_open(self._labelled(self._without_pivots(undecided.rows, pivots))), _LATER_PIVOTS
-        return self.labels.drop("size")
-
-    def _without_pivots(self, members: DataFrame, count: int) -> DataFrame:
-        """Compare each bucket's first members with all its others, and return those others."""
-        pivots = broadcast_if_small(top_k(members, ["bucket"], [F.desc("priority"), F.desc("node")], count))
-        found = Counted.of(self._confirmed(_pairs(members, pivots)))
-        if found.count or self.labels is None:
-            self.links.append(found.rows)
-            labels = connected_components(union_all(self.links))
-            sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-            self.labels = broadcast_if_small(join_on(labels, sizes, ["component"]))
-        return members.join(pivots, ["bucket", "node"], "left_anti")
-
-    def _labelled(self, rows: DataFrame) -> DataFrame:
-        """Bring ``component`` up to date. Small ones go first, so that a few strays never keep a crowd waiting."""
-        current = {"component": F.coalesce("component", "node"), "priority": -F.coalesce("size", F.lit(1))}
-        return rows.drop("component").join(self.labels, "node", "left").withColumns(current).drop("size")
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are links. They are compared in cells of bounded size, which get each text once."""
-        words, percent = self.words, self.percent
-        pairs = Counted.of(pairs).rows
-        cells = 1 + (pairs.agg(F.sum("shingles")).first()[0] or 0) // _SHINGLES_PER_CELL
-        pairs = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(cells)).cast("int").alias("shard"))
-        needed = pairs.select("shard", F.explode(F.array("a", "b")).alias("node")).distinct()
-        shards = Shards(self.texts.join(broadcast_if_small(needed), "node"), cells)
-        return shards.apply_with(pairs, lambda texts, cell: _similar(cell, texts, words, percent), "a long, b long")
-
-    def _prefix_members(self, nodes: DataFrame) -> DataFrame:
-        """Put each node into a bucket for every shingle that could be the rarest one behind a new link."""
-        words, percent = self.words, self.percent
-        texts = self.texts.join(broadcast_if_small(self._labelled(nodes)), "node")
-        members = Shards.of(texts, _BATCH_BYTES).apply_with_totals(
-            lambda shard: tally(_shingle_keys(shard, words)[0].ravel()),
-            lambda shard, totals: _prefixes(shard, totals, words, percent),
-            "bucket long, node long, component long, n_shingles long, reach long",
-        )
-        return Counted.of(members.withColumn("priority", F.col("reach") - F.col("n_shingles"))).rows
+def _linked(members: DataFrame, texts: DataFrame, words: int, percent: int) -> Linker:
+    """Compare each bucket with its pivot, and search the candidates that are left exactly."""
+    linker = Linker(lambda pairs: _confirmed(pairs, texts, words, percent))
+    unlinked = members.selectExpr("*", "node AS component", f"size * 100 DIV {percent} AS reach")
+    candidates = linker.labelled(linker.without_pivots(unlinked, 1).select("node").distinct())
 
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, _BATCH_BYTES):
+            sets = pa.array([shingles.view(np.int64) for shingles in shingle_sets(batch["text"], words)])
+            yield batch.select(["node", "component"]).append_column("elements", sets)
 
-def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot ``a`` with the members ``b`` ranked after it, where a link is possible and would add something."""
-    a, b = (rows.select("bucket", F.struct("*").alias(name)) for rows, name in ((pivots, "a"), (members, "b")))
-    useful = b.join(a, "bucket").where(
-        "(a.priority, a.node) > (b.priority, b.node) AND a.component != b.component"
-        " AND a.n_shingles <= b.reach AND b.n_shingles <= a.reach"
-    )
-    return useful.selectExpr("a.node AS a", "b.node AS b", "a.n_shingles + b.n_shingles AS shingles").distinct()
+    undecided = texts.join(broadcast_if_small(candidates), "node")
+    sets = materialize(undecided.mapInArrow(shingled, "node long, component long, elements array<long>"))
+    linker.settle(prefix_members(sets, percent))
+    return linker
 
 
-def _still_open(members: DataFrame) -> Counted:
-    """The members that may have a partner from another component in their bucket."""
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("mixed"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("reach").alias("farthest"),
-    )
-    mixed = members.join(broadcast_if_small(buckets.where("mixed")), "bucket")
-    return Counted.of(mixed.where("smallest <= reach AND n_shingles <= farthest").select(*members.columns))
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs that are links. They are compared in cells of bounded size, which get each text once."""
+    cells = 1 + (pairs.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_CELL
+    pairs = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(cells)).cast("int").alias("shard"))
+    needed = pairs.select("shard", F.explode(F.array("a", "b")).alias("node")).distinct()
+    shards = Shards(texts.join(broadcast_if_small(needed), "node"), cells)
+    return shards.apply_with(pairs, lambda held, cell: _similar(cell, held, words, percent), "a long, b long")
 
 
 def _similar(pairs: pa.Table, texts: pa.Table, words: int, percent: int) -> pa.Table:
@@ -208,32 +155,3 @@ def _similar(pairs: pa.Table, texts: pa.Table, words: int, percent: int) -> pa.T
 
     ends = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
     return pairs.select(["a", "b"]).filter(pa.array((is_link(sets[a], sets[b]) for a, b in ends), pa.bool_()))
-
-
-def _shingle_keys(shard: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two keys for each shingle, to count it everywhere and within its component; and the sizes of the sets."""
-    sets = shingle_sets(shard["text"], words)
-    shingles, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
-    components = np.repeat(shard["component"].to_numpy().view(np.uint64), sizes)
-    return as_keys(np.stack([shingles, longer_ngrams(shingles, components)])), sizes
-
-
-def _prefixes(shard: pa.Table, totals: np.ndarray, words: int, percent: int) -> pa.Table:
-    """Order each node's shingles that other components have, rarest first. From one on, only the rest can be common."""
-    keys, sizes = _shingle_keys(shard, words)
-    everywhere, within = totals[np.unique(keys, return_inverse=True)[1]]
-    foreign = everywhere != within
-    shingle, row = keys[0][foreign].view(np.int64), np.repeat(np.arange(len(sizes)), sizes)[foreign]
-    shingle = shingle[np.lexsort((shingle, everywhere[foreign], row))]
-    rest = offsets_of(np.bincount(row, minlength=len(sizes)))[row + 1] - np.arange(len(row))
-    enough = 100 * rest >= percent * sizes[row]
-    row = row[enough]
-    return pa.table(
-        {
-            "bucket": shingle[enough],
-            "node": shard["node"].take(row),
-            "component": shard["component"].take(row),
-            "n_shingles": sizes[row],
-            "reach": rest[enough] * (100 + percent) // percent - sizes[row],
-        }
-    )

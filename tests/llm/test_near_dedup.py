@@ -51,16 +51,32 @@ def test_chains_crowds_bounds_and_odd_rows_match_all_pairs(spark):
     assert tuples(near_duplicate_groups(documents(spark, rows))) == groups_by_hand(rows)
 
 
-def test_crowded_buckets_cost_about_one_comparison_per_member(spark, monkeypatch):
-    compared, confirm = [], near_dedup._Linker._confirmed
-    monkeypatch.setattr(
-        near_dedup._Linker, "_confirmed", lambda self, pairs: compared.append(pairs.count()) or confirm(self, pairs)
-    )
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs of nodes whose sets are compared during the test."""
+    pairs, confirm = [], near_dedup._confirmed
+
+    def recorded(new, *others):
+        pairs.extend(map(frozenset, tuples(new, "a", "b")))
+        return confirm(new, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", recorded)
+    return pairs
+
+
+def test_no_pair_of_a_crowd_from_one_template_is_compared_twice(spark, compared):
+    draw = random.Random(0)
+    rows = [(n, " ".join(f"{prose(slot, 19)} {draw.choice(['yes', 'no'])}" for slot in range(100))) for n in range(200)]
+    assert tuples(near_duplicate_groups(documents(spark, rows))) == groups_by_hand(rows)
+    assert 0 < len(set(compared)) == len(compared) <= 200 * 199 // 2
+
+
+def test_crowded_buckets_cost_about_one_comparison_per_member(spark, compared):
     copies = [edited(prose(20, 100), n, 1) for n in range(600)]
     strangers = [f"{prose(21, 100)} {prose(1000 + n, 25)}" for n in range(600)]
     groups = tuples(near_duplicate_groups(documents(spark, enumerate(copies + strangers))), "doc_id", "component_id")
     assert groups == [(n, 0 if n < 600 else n) for n in range(1200)]
-    assert sum(compared) < 5 * 1200
+    assert len(compared) < 5 * 1200
 
 
 def test_half_keys_agree_as_often_as_theory_says():
@@ -89,10 +105,8 @@ def test_rows_that_share_an_id_are_dropped_or_kept_by_their_own_texts(spark):
 
 
 def test_a_repeated_row_is_compared_as_one_text(spark, monkeypatch):
-    held, find = [], near_dedup._Linker.components
-    monkeypatch.setattr(
-        near_dedup._Linker, "components", lambda self, members: held.append(self.texts.count()) or find(self, members)
-    )
+    held, link = [], near_dedup._linked
+    monkeypatch.setattr(near_dedup, "_linked", lambda *given: held.append(given[1].count()) or link(*given))
     rows = [*[(4, prose(34, 100))] * 500, (9, edited(prose(34, 100), 1, 1))]
     assert tuples(near_duplicate_groups(documents(spark, rows))) == groups_by_hand(rows) and held == [2]
 
