@@ -1,8 +1,9 @@
 """Stupid-backoff scores of whole documents (Brants et al., "Large language models in machine translation", 2007).
 
-The work is relational. Documents are exploded into n-grams, the n-grams are summed into count tables partitioned
-by hash, the exploded n-grams are joined to those tables, and each document sums its words' scores. The rows travel
-as compressed runs, see :mod:`maisonry.llm.shards`. No count is pruned, and no table is broadcast.
+Documents are exploded into n-grams, the n-grams are summed into count tables partitioned by hash, the exploded n-grams
+are joined to those tables, and each document sums its words' scores. :mod:`maisonry.llm.ngram_tables` does this with
+plain rows. Here the rows travel as compressed runs (see :mod:`maisonry.llm.shards`) and the tasks sum and join them,
+which gives the same scores for a fraction of the shuffle. No count is pruned, and no table is broadcast.
 
 An n-gram is known by a 56-bit hash. Among ten trillion distinct n-grams, about one in 7,000 shares its count with
 another.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from maisonry.llm.batches import id_and_text, longer_ngrams, offsets_of, run_starts, word_hashes
 from maisonry.llm.shards import MAX_FAN_OUT, KeyCounts, Shards, as_keys, tally
 
-_SCORES = "doc_id long, n_words long, log10_score double, perplexity double, matches array<long>"
+_SCORES = "doc_id long, n_words long, mean_score double, log10_score double, perplexity double, matches array<long>"
 
 
 def backoff_scores(
@@ -34,9 +35,10 @@ def backoff_scores(
     Counts come from all of ``training``. Without it they come from all the *other* rows of ``docs``, so that no
     document vouches for itself; copies and repeated rows do vouch for each other.
 
-    Returns ``doc_id`` (null if it was), ``n_words``, the summed ``log10_score``, the ``perplexity`` per word, and
-    ``matches``: how many words had a longest known n-gram of 0, 1, ... ``order`` words. A null or blank text has
-    score 0 and a null perplexity. Other columns are ignored.
+    Returns ``doc_id`` (null if it was), ``n_words``, the ``mean_score`` per word and the summed ``log10_score``, the
+    ``perplexity``, and ``matches``: how many words had a longest known n-gram of 0, 1, ... ``order`` words. A null or
+    blank text sums to 0 and has no mean or perplexity. Other columns are ignored, and an empty table gives no rows.
+    A text of any length is scored whole by one task.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError(f"need an order of 1 or more and a backoff in (0, 1], got {order} and {backoff}")
@@ -109,11 +111,13 @@ def _score(shard: pa.Table, ngrams: _Ngrams, totals: np.ndarray, backoff: float)
 
     sums = np.bincount(ngrams.row, np.log10(scores), len(shard)).astype(np.float64)
     matches = np.bincount(ngrams.row * np.int64(order + 1) + matched, minlength=len(shard) * (order + 1))
+    means, is_blank = sums / np.maximum(ngrams.lengths, 1), ngrams.lengths == 0
     columns = {
         "doc_id": shard["doc_id"],
         "n_words": ngrams.lengths,
+        "mean_score": pa.array(means, mask=is_blank),
         "log10_score": sums,
-        "perplexity": pa.array(10 ** (-sums / np.maximum(ngrams.lengths, 1)), mask=ngrams.lengths == 0),
+        "perplexity": pa.array(10**-means, mask=is_blank),
         "matches": pa.ListArray.from_arrays(offsets_of(np.full(len(shard), order + 1)), matches),
     }
     return pa.table(columns).filter(shard["scored"])

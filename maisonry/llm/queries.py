@@ -13,6 +13,7 @@ from maisonry.llm.exact_dedup import mark_exact_duplicates
 from maisonry.llm.language_model import backoff_scores
 from maisonry.llm.main_text import extract_main_text
 from maisonry.llm.near_dedup import near_duplicate_groups
+from maisonry.llm.ngram_tables import score_by_join
 from maisonry.llm.packing import pack_pieces
 from maisonry.llm.quality import score_quality, train_classifier
 from maisonry.llm.secret_scan import LEARNED_KIND, RULES, find_secrets, learn_formats, rule_credentials
@@ -25,7 +26,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
@@ -113,6 +114,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return backoff_scores(read_corpus_table(spark, folder, "documents"))
 
 
+def joined_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The same scores from a count table and joins of plain rows."""
+    return score_by_join(read_corpus_table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, and its length in code points."""
     texts = extract_main_text(read_corpus_table(spark, folder, "pages"))
