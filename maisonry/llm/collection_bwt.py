@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from maisonry.llm.batches import offsets_of, run_starts
+from maisonry.llm.batches import offsets_of
 
 # Stands before a string's first symbol. The byte never occurs in UTF-8.
 START = 0xFF

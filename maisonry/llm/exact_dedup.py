@@ -35,7 +35,7 @@ def mark_exact_duplicates(
 
     Texts are equal when their bytes are, and null equals empty. Of equal texts, the row with the largest
     ``doc_id`` is kept, or the smallest with ``keep="first"``. A null id loses to any other. Exactly one row of a
-    group is kept, also when whole rows repeat.
+    group is kept, also when whole rows repeat. A text of any length is hashed whole. An empty table gives no rows.
 
     ``max_filter_bytes`` bounds the broadcast. It suits about one repeated text per two bytes; beyond that, more
     unique rows are shuffled needlessly.

@@ -34,7 +34,8 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id
 
     A null or empty text is just ``end_id``. Every row is packed, so a repeated row is packed twice and a null
     ``doc_id`` is carried along. Other columns are ignored. The stream follows the input's partitions; it is written
-    once, so every later use of the result sees the same one.
+    once, so every later use of the result sees the same one. An empty table gives no rows. A text of any length is
+    tokenised whole by one task, and its ids must fit one row.
     """
     if length < 1:
         raise ValueError(f"length must be positive, got {length}")

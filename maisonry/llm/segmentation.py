@@ -39,6 +39,9 @@ def sample_segmentations(
     segmentation left out. Weighting by ``exp(log_prob - log_inclusion)`` gives unbiased estimates.
     ``round_trip`` says that the ids decode to the text; texts are not normalised, so it always should.
 
+    An empty table gives no rows. Time grows in step with a text's length, but a long stretch without any word
+    boundary takes about twenty times as long as prose.
+
     A null or empty text has one segmentation, of no pieces. A null ``doc_id`` is a key like any other. Other
     columns are ignored.
     """

@@ -44,7 +44,8 @@ def remove_repeated_passages(
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans (end exclusive) and the ``kept``
     bytes, which may end inside a character. A null text is empty. Rows without a ``doc_id`` have no place in the
-    order and are left out. Rows with equal ids remove nothing from each other. Other columns are ignored.
+    order and are left out. Rows with equal ids remove nothing from each other. Other columns are ignored, and an
+    empty table gives no rows. A text of any length is cut into segments by one task, and indexed by many.
     """
     if width < 1:
         raise ValueError(f"width must be positive, got {width}")

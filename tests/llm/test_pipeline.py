@@ -1,11 +1,13 @@
 """The stages of the corpus pipeline, each on what the one before it kept. The credential and junk are made up."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from maisonry.session import materialize
 from tests.llm.corpus import odd_rows, prose, with_clashes
-from tests.support import frame, records
+from tests.support import frame, records, tuples
 
 _DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +39,24 @@ def test_each_stage_makes_its_decision_and_leaves_the_rest_alone(spark, tmp_path
     assert packed.keys() == redacted.keys()
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_classifier", []),
+        ("exact_dedup", [9000, 9001, None, 9009, 9100]),
+        ("near_dedup", [9010, 9100]),
+        ("secret_scan", []),
+        ("packing", []),
+    ],
+)
+def test_each_stage_takes_the_odd_rows_and_a_text_larger_than_its_batch_directly(spark, tmp_path, name, dropped):
+    rows = [*odd_rows(), (1, f"{prose(5, 1000)} " * 650)]
+    assert len(rows[-1][1]) > 4 << 20
+    found = dict(corpus_pipeline.STAGES)[name](spark, write_corpus(spark, tmp_path, rows, []), str(tmp_path))
+    kept = tuples(found.where("start = 0") if name == "packing" else found, "doc_id")
+    assert Counter(n for (n,) in kept) == Counter(n for n, _ in rows) - Counter(dropped)
+
+
 @pytest.mark.parametrize("rows, packed", [([], []), ([(1, "a b"), (2, "a b"), (3, "A  b"), (4, None)], [2, 4])])
 def test_a_whole_run_without_labels(spark, tmp_path, rows, packed):
     write_corpus(spark, tmp_path, rows, [])
