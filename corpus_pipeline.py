@@ -1,7 +1,8 @@
 """From raw documents to packed training tokens.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns of ``documents``. The operators' docstrings say what becomes of nulls and repeated rows.
+last return the columns of ``documents``. In every stage, an empty table gives an empty one, other columns never clash,
+and a text of any length is processed whole by one task. The operators' docstrings say more about odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from maisonry.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects. Without labels, all stay."""
+    """Drop the documents that a classifier trained on the folder's labels rejects. Without labels, all stay.
+
+    A null text is judged like an empty one, and the copies of a repeated row all stay or all go.
+    """
     return drop_low_quality(docs, train_classifier(docs, training_labels(spark, sf_dir)))
 
 
@@ -41,7 +45,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all tokens into windows of 2,048: one row per piece, with its ids and their checksum."""
+    """Cut all tokens into windows of 2,048: one row per piece, with its ids and their checksum.
+
+    A null or empty text is just the end token, and a repeated row is packed each time.
+    """
     return pack_pieces(docs, vocabulary_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
