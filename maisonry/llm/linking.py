@@ -21,16 +21,22 @@ _FIRST_PIVOTS, _LATER_PIVOTS = 8, 1000
 def prefix_members(sets: DataFrame, percent: int) -> DataFrame:
     """Put each node into a ``bucket`` for every element that could be the rarest one behind a new link.
 
-    ``sets`` has ``node``, its ``component`` so far and its distinct ``elements``. Those that other components have too
-    are put rarest first, and from any one on only the rest can be common (the prefix and position filters of Xiao et
-    al., 2008). ``reach`` is the ``size`` of the largest set that this rest could still be ``percent`` similar to.
+    ``sets`` has ``node``, its distinct ``elements`` and, if some are linked already, its ``component``. The elements
+    that other components have too are put rarest first, and from any one on only the rest can be common (the prefix and
+    position filters of Xiao et al., 2008). ``reach`` is the ``size`` of the largest set that this rest could still be
+    ``percent`` similar to.
     """
-    held = sets.selectExpr("node", "component", "CAST(size(elements) AS long) AS size", "explode(elements) AS element")
-    is_mixed = F.min("component") < F.max("component")
-    holders = held.groupBy("element").agg(F.count("*").alias("count"), is_mixed.alias("mixed"))
-    foreign = held.join(broadcast_if_small(holders.where("mixed").drop("mixed")), "element")
+    has_links = "component" in sets.columns
+    held = sets.withColumn("element", F.explode("elements"))
+    is_mixed = F.min("component") < F.max("component") if has_links else F.count("*") > 1
+    counts = held.groupBy("element").agg(F.when(is_mixed, F.count("*")).alias("count")).dropna(subset="count")
+    # There is a row per element of every set, so nothing else travels with it. The counts grow with the corpus too.
+    foreign = join_on(held.select("node", "element"), counts.hint("merge"), ["element"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
-    ordered = foreign.groupBy("node", "component", "size").agg(rarest_first.alias("shared"))
+    component = F.col("component" if has_links else "node").alias("component")
+    sizes = sets.select("node", component, F.size("elements").cast("long").alias("size"))
+    ordered = foreign.groupBy("node").agg(rarest_first.alias("shared")).join(sizes, "node")
+
     members = ordered.selectExpr("*", "posexplode(shared) AS (skipped, bucket)", "size(shared) AS n_shared")
     reach = F.expr(f"(n_shared - skipped) * {100 + percent}L DIV {percent} - size")
     return members.where(f"100L * (n_shared - skipped) >= {percent} * size").select(

@@ -158,7 +158,7 @@ def match_fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFra
     nodes = materialize(rows.where("n_signatures > 0").groupBy("digest").agg(*summary))
     copied = broadcast_if_small(nodes.where("copies > 1").select("digest", "node"))
     leading = rows.where("n_signatures > 0").join(copied, "digest", "left").where("node IS NULL OR node = row")
-    sets = leading.selectExpr("row AS node", "row AS component", "elements")
+    sets = leading.selectExpr("row AS node", "elements")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         needed = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
