@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, takewhile
+from typing import TypeVar
 
 import numpy as np
 
@@ -72,7 +73,8 @@ class Term:
         return written[id(self)]
 
 
-type _Steps[Result] = Generator[Sequence[Term], Term, Result]
+_Result = TypeVar("_Result")
+_Steps = Generator[Sequence[Term], Term, _Result]
 
 
 def dumps(wrapper: Term) -> str:
@@ -112,7 +114,7 @@ def breadth_first(term: Term) -> list[Term]:
     return terms
 
 
-def _run[Result](steps: _Steps[Result]) -> Result:
+def _run(steps: _Steps[_Result]) -> _Result:
     """Answer what the steps ask for, on a stack of its own."""
     stack, answer = [steps], None
     while stack:

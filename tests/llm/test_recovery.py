@@ -15,13 +15,18 @@ from maisonry.llm.exact_dedup import mark_exact_duplicates
 from maisonry.llm.language_model import backoff_scores
 from maisonry.llm.near_dedup import near_duplicate_groups
 from maisonry.llm.packing import pack_pieces
+from maisonry.llm.prefix_trie import build_prefix_trie
 from maisonry.llm.queries import PACKING_TOKENIZER, PIECE_MODEL, vocabulary_file
 from maisonry.llm.segmentation import sample_segmentations
+from maisonry.llm.spot_signatures import match_fingerprints
+from maisonry.llm.structure_repair import repair_conversations
 from maisonry.llm.substring_dedup import remove_repeated_passages
 from maisonry.session import build_session
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, records
 
+# Made-up conversations whose turns are the documents.
+AS_TURNS = "doc_id % 7 AS conv_id", "doc_id AS turn", "if(doc_id % 3 = 0, 'user', 'assistant') AS role", "text"
 # The operators that count, number or draw something, which a repeated task could do twice or differently.
 OPERATORS = {
     "exact_dedup": mark_exact_duplicates,
@@ -30,6 +35,9 @@ OPERATORS = {
     "language_model": backoff_scores,
     "packing": lambda docs: pack_pieces(docs, vocabulary_file(PACKING_TOKENIZER), 128),
     "segmentation": lambda docs: sample_segmentations(docs, vocabulary_file(PIECE_MODEL)),
+    "fingerprints": match_fingerprints,
+    "repair": lambda docs: repair_conversations(docs.selectExpr(*AS_TURNS), block_turns=8).report(),
+    "prefix_trie": lambda docs: build_prefix_trie(docs.selectExpr(*AS_TURNS)).with_ends_sha256(),
 }
 
 
