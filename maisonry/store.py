@@ -190,6 +190,7 @@ class Store:
             seen = log.newest()
             if log.has_label(seen, label) or (write := plan(seen)) is None:
                 return False
+            log.open()
             folder = NewFolder(self.spark, log.folder, "write=w")
             files = self._write_files(table, write, folder)
             while not log.has_label(now := log.newest(), label):

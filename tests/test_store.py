@@ -15,7 +15,7 @@ from maisonry.schemas import PRICES, RATES, STORED_TABLES, YIELDS
 from maisonry.session import materialize, scratch_path, scratch_scope
 from maisonry.sources.tables import read_table, table_path
 from maisonry.store import Store
-from tests.support import frame, on_sample, run_statement, stored_records, tuples
+from tests.support import Stopped, frame, on_sample, run_statement, stored_records, tuples
 
 VIEW_QUERIES = {
     "v_prix_recents": "latest_prices",
@@ -45,6 +45,14 @@ def test_replace_and_append_leave_earlier_readers_alone(spark, store):
 
 
 def test_unfinished_writes_are_invisible(spark, store):
+    class Dying(Store):
+        def _write_files(self, *arguments):
+            super()._write_files(*arguments)
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        Dying(spark, store.root).replace(YIELDS, yields(spark, 9))
+    assert read_table(spark, store.root, YIELDS).isEmpty() and not store.exists(YIELDS) and not store.tables()
     store.replace(YIELDS, yields(spark, 1))
     with pytest.raises(Exception, match="lost"):
         store.replace(YIELDS, yields(spark, 2).withColumn("source", F.raise_error("lost")))
