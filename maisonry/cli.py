@@ -76,6 +76,7 @@ _OPTIONS = {
     "run_date": {"type": date.fromisoformat},
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
+    "calibrated": {"action": "store_true"},
     "output": {"required": True},
     "folder": {"required": True, "help": "folder of downloaded CSV files"},
     "names": {"nargs": "+", "metavar": "TABLE"},

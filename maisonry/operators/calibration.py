@@ -5,7 +5,9 @@ Replayed forecasts have an ``origin``, a ``horizon`` in months, the month ``date
 series pool their errors, horizon by horizon.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.operators.frames import broadcast_if_small
@@ -21,3 +23,12 @@ def calibrated_intervals(replayed: DataFrame, width: float) -> DataFrame:
     point, margin = F.col("point"), F.col("quantile")
     bounds = {"n_errors": F.coalesce("n", F.lit(0)), "lower": point - margin, "upper": point + margin}
     return replayed.join(margins, ["horizon", "origin"], "left").withColumns(bounds).drop("n", "quantile")
+
+
+def latest_calibrated(replayed: DataFrame, keys: Sequence[str], width: float) -> DataFrame:
+    """Each series' forecasts from its last origin. A horizon without any known error keeps the bounds that it has."""
+    bounds = ("lower", "upper")
+    calibrated = calibrated_intervals(replayed.withColumn("_given", F.struct(*bounds)), width)
+    ranked = calibrated.withColumn("_age", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("origin"))))
+    either = {name: F.coalesce(name, f"_given.{name}") for name in bounds}
+    return ranked.where("_age = 1").withColumns(either).drop("_given", "_age")

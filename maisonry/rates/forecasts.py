@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maisonry.functions.dates import month_start, months_apart
 from maisonry.functions.numbers import exact_mean, round_float
 from maisonry.market import TERMS
-from maisonry.operators.calibration import calibrated_intervals
+from maisonry.operators.calibration import calibrated_intervals, latest_calibrated
 from maisonry.operators.frames import union_all
 from maisonry.operators.trend import HORIZON, INTERVAL_WIDTH, MIN_MONTHS, fit_trends, forecast_intervals, replay_trends
 from maisonry.rates.series import (
@@ -30,11 +30,17 @@ _DAYS_PER_YEAR = 365.25
 
 
 def forecast_market_rates(
-    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON
+    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON, calibrated: bool = False
 ) -> DataFrame:
-    """Forecast each term's mean rate over all publishers, to three decimals, however far it runs."""
-    fitted = _fit(monthly_series(rates, yields, MARKET), MARKET, terms)
-    return forecast_intervals(fitted, horizon).select(
+    """Forecast each term's mean rate over all publishers, to three decimals, however far it runs.
+
+    A ``calibrated`` interval is sized by the errors of these terms' earlier forecasts, as soon as one is known.
+    """
+    if calibrated:
+        made = latest_calibrated(replay_forecasts(rates, yields, MARKET, terms, horizon), MARKET, INTERVAL_WIDTH)
+    else:
+        made = forecast_intervals(_fit(monthly_series(rates, yields, MARKET), MARKET, terms), horizon)
+    return made.select(
         "date_prediction",
         "duree_ans",
         *(round_float(name, 18, 3).alias(stored) for name, stored in _FORECAST_COLUMNS.items()),
@@ -105,21 +111,21 @@ def calibrate_forecasts(
     An interval reaches as far as ``width`` of all publishers' earlier errors at that horizon, and is null before the
     first is known. ``n_errors`` counts them. Nothing after a row's ``origin`` affects it, except ``actual``.
     """
-    return calibrated_intervals(replay_forecasts(rates, yields, terms, horizon), width).select(
+    return calibrated_intervals(replay_forecasts(rates, yields, PUBLISHER, terms, horizon), width).select(
         *(*PUBLISHER, "origin", "horizon", "actual", "n_errors"),
         *(F.col(name).alias(stored) for name, stored in _FORECAST_COLUMNS.items()),
     )
 
 
 def replay_forecasts(
-    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON
+    rates: DataFrame, yields: DataFrame, keys: Sequence[str], terms: Sequence[int] = TERMS, horizon: int = HORIZON
 ) -> DataFrame:
-    """Every forecast that :func:`forecast_source_rates` would have made so far, beside the ``actual`` rate if any."""
-    series = monthly_series(rates, yields, PUBLISHER).where(F.col("duree_ans").isin(list(terms)))
-    made = forecast_intervals(replay_trends(series, PUBLISHER, "oat", MIN_REGRESSOR_MONTHS), horizon)
-    observed = series.select(*PUBLISHER, F.col("ds").alias("date_prediction"), F.col("y").alias("actual"))
-    forecasts = made.select(*PUBLISHER, "origin", "horizon", "date_prediction", *_FORECAST_COLUMNS)
-    return forecasts.join(observed, [*PUBLISHER, "date_prediction"], "left")
+    """Every forecast that would have been made for these series so far, beside the ``actual`` rate if there is one."""
+    series = monthly_series(rates, yields, keys).where(F.col("duree_ans").isin(list(terms)))
+    made = forecast_intervals(replay_trends(series, keys, "oat", MIN_REGRESSOR_MONTHS), horizon)
+    observed = series.select(*keys, F.col("ds").alias("date_prediction"), F.col("y").alias("actual"))
+    forecasts = made.select(*keys, "origin", "horizon", "date_prediction", *_FORECAST_COLUMNS)
+    return forecasts.join(observed, [*keys, "date_prediction"], "left")
 
 
 def rate_trend_breaks(

@@ -8,9 +8,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from maisonry.cli import main
 from maisonry.operators.quantiles import expanding_quantile
 from maisonry.rates.forecasts import calibrate_forecasts, forecast_source_rates
-from maisonry.schemas import RATES, YIELDS
+from maisonry.schemas import FORECASTS, RATES, YIELDS
 from maisonry.sources.tables import read_tables
 from tests.support import assert_same_rows, frame, on_sample, records, stored_records, tuples
 
@@ -97,5 +98,25 @@ def test_later_months_change_neither_forecasts_nor_bounds(spark, result, sample)
     assert_same_rows(records(calibrate_forecasts(*cut_tables(spark, sample, cut)).drop("actual")), earlier)
 
 
+@on_sample("calibrate_forecasts")
+def test_the_intervals_cover_about_four_fifths_of_what_came(result):
+    judged = [row for row in records(result) if row["actual"] is not None and row["n_errors"]]
+    assert 0.75 <= sum(row["taux_lower"] <= row["actual"] <= row["taux_upper"] for row in judged) / len(judged) <= 0.85
+
+
+def test_the_forecast_job_stores_calibrated_bounds_where_errors_are_known(spark, store):
+    months = [months_after(date(2024, 1, 1), n) for n in range(15)]
+    quotes = [dict(date_obs=day, duree_ans=20, source="a", taux_moyen=3 + n % 4 / 4) for n, day in enumerate(months)]
+    store.replace(RATES, frame(spark, RATES, quotes))
+    main(["forecast-rates", "--store", store.root, "--terms", "20", "--calibrated"])
+
+    bounds = ("taux_lower", "taux_predit", "taux_upper")
+    stored = [row[1:] for row in tuples(store.read(FORECASTS), "date_prediction", *bounds)]
+    replayed = calibrate_forecasts(store.read(RATES), store.read(YIELDS)).where(F.col("origin") == months[-1])
+    known = tuples(replayed.where("n_errors > 0"), "horizon", *bounds)
+    assert stored[:3] == [pytest.approx(row[1:], abs=5e-4) for row in known]
+    assert len(stored) == 6 and all(lower < point < upper for lower, point, upper in stored)
+
+
 def test_no_rates_give_no_forecasts(spark):
     assert calibrate_forecasts(frame(spark, RATES, []), frame(spark, YIELDS, [])).isEmpty()
