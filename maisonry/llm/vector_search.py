@@ -9,6 +9,9 @@ by their exact inner product.
 The buckets are counted, laid end to end and cut into even *cells*, so a crowded bucket is spread over several. A stored
 vector goes to one cell per table, however many queries there are, and a query only to the cells of the buckets that it
 probes. A task holds one cell's rows while that cell's queries stream past, and passes on only the best rows for each.
+
+Cells are searched in *waves*, each several times as large as all before it. A query takes along the score that it has
+to beat, so a wave yields only a few times ``k`` rows for it, however many cells it visits. This changes no result.
 """
 
 import heapq
@@ -22,19 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.llm.batches import offsets_of, ranges, run_starts
-from maisonry.operators.frames import task_count, top_k
+from maisonry.operators.frames import task_count, top_k, union_all
 from maisonry.session import materialize
 
 CELL_VALUES = 1 << 19
 
 _ROUTED_AT_ONCE, _SENT_AT_ONCE = 512, 4096
+_WAVE_GROWTH = 8
 _BUCKET_BITS = 18
 _MAX_PROBES = 256
 _HASH_COUNTS = (1, 2, 4, 6, 8, 10, 12, 14, 16)
 # The width of a slot, in distances from a query to one of its farther neighbours.
 _SLOT_WIDTH = 2.5
 _MATCHES = "query_id long, vec_id long, score double"
-_ROUTED = "cell int, vec_id long, vector array<double>, buckets array<int>"
+_ROUTED = "cell int, vec_id long, vector array<double>, floor double, buckets array<int>"
 
 
 @dataclass(frozen=True)
@@ -103,12 +107,26 @@ def probing_sequence(hashes: int, count: int = _MAX_PROBES) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cells:
-    """The buckets in use, ascending, and where each begins when they lie end to end. A table has 2**18 at most."""
+    """The buckets in use, ascending, and where each begins when they lie end to end. A table has 2**18 at most.
+
+    One wave takes every ``stride``-th cell, less those of the waves before.
+    """
 
     tables: HashTables
     buckets: np.ndarray
     offsets: np.ndarray
     room: int
+    stride: int = 1
+
+    @property
+    def is_first_wave(self) -> bool:
+        return self.stride * _WAVE_GROWTH * self.room >= self.offsets[-1]
+
+    def waves(self) -> list["_Cells"]:
+        return [*([] if self.is_first_wave else replace(self, stride=self.stride * _WAVE_GROWTH).waves()), self]
+
+    def are_due(self, cells: np.ndarray) -> np.ndarray:
+        return (cells % self.stride == 0) & (self.is_first_wave | (cells % (self.stride * _WAVE_GROWTH) > 0))
 
     def of_rows(self, vectors: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, ...]:
         """The row, cell and bucket of each entry. Its draw gives a row its place within the bucket."""
@@ -149,7 +167,7 @@ class VectorIndex:
         ``vec_id``. A query whose buckets hold fewer than ``k`` rows is answered by an exact search.
         """
         queries = _usable(queries)
-        found = materialize(self._ranked(queries, k, tables))
+        found = self._ranked(queries, k, tables)
         served = found.where(F.col("rank") == k).select("query_id")
         starved = materialize(queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti"))
         if starved.isEmpty():
@@ -191,8 +209,7 @@ class VectorIndex:
 
         return min(map(trial, _HASH_COUNTS), key=lambda outcome: outcome[:2])[2]
 
-    def _routed(self, queries: DataFrame, tables: HashTables) -> DataFrame:
-        """All that a search shuffles: each stored row and each query per ``cell``, with its ``buckets`` there."""
+    def _cells(self, tables: HashTables) -> _Cells:
         dimension = self.dimension
 
         def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,24 +219,33 @@ class VectorIndex:
 
         counts = self.rows.mapInArrow(count_buckets, "bucket long, size long").groupBy("bucket").sum("size")
         buckets, sizes = map(np.array, counts.toArrow().sort_by("bucket").columns)
-        cells = _Cells(tables, buckets, offsets_of(sizes), self.cell_rows)
+        return _Cells(tables, buckets, offsets_of(sizes), self.cell_rows)
+
+    def _routed(self, queries: DataFrame, wave: _Cells) -> DataFrame:
+        """All that a wave shuffles: each stored row and each query per ``cell``, with its ``buckets`` there."""
+        dimension = self.dimension
 
         def sent(rows: DataFrame, is_query: bool) -> DataFrame:
-            drawn = rows.withColumn("draw", F.xxhash64("vec_id", "vector"))
-            entries = drawn.mapInArrow(lambda batches: _route(batches, cells, dimension, is_query), _ROUTED)
+            floor = F.coalesce(*({"floor"} & set(rows.columns)), F.lit(-np.inf)).alias("floor")
+            drawn = rows.select("vec_id", "vector", floor, F.xxhash64("vec_id", "vector").alias("draw"))
+            entries = drawn.mapInArrow(lambda batches: _route(batches, wave, dimension, is_query), _ROUTED)
             return entries.withColumn("is_query", F.lit(is_query))
 
         return sent(self.rows, False).union(sent(queries.where(F.lit(self.count > 0)), True))
 
     def _ranked(self, queries: DataFrame, k: int, tables: HashTables | None) -> DataFrame:
-        """Search each cell, merge the candidates of all tables, and keep the best ``k``."""
-        dimension = self.dimension
-        routed = self._routed(queries, tables or HashTables.single_bucket(dimension, self.radius))
-        in_order = routed.repartitionById(task_count(routed), "cell").sortWithinPartitions("cell", "is_query", "vec_id")
-        matches = in_order.mapInArrow(lambda batches: _search_cells(batches, dimension, k), _MATCHES)
-        distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        best = top_k(distinct, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return best.select("query_id", "rank", "vec_id", "score")
+        """Search the cells wave by wave, merging the candidates of all tables into the best ``k`` so far."""
+        dimension, asking, best = self.dimension, queries, []
+        for wave in self._cells(tables or HashTables.single_bucket(dimension, self.radius)).waves():
+            routed = self._routed(asking, wave)
+            dealt = routed.repartitionById(task_count(routed), F.expr(f"CAST(cell DIV {wave.stride} AS int)"))
+            in_order = dealt.sortWithinPartitions("cell", "is_query", "vec_id")
+            matches = in_order.mapInArrow(lambda batches: _search_cells(batches, dimension, k), _MATCHES)
+            distinct = union_all([matches, *best]).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            best = [materialize(top_k(distinct, ["query_id"], [F.desc("score"), "vec_id"], k, "rank"))]
+            floors = best[0].where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            asking = queries.join(floors, "vec_id", "left")
+        return best[0].select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -261,13 +287,14 @@ def _route(
     for rows in slices:
         vectors = _matrix(rows["vector"], dimension)
         row, cell, bucket = cells.of_queries(vectors) if is_query else cells.of_rows(vectors, rows["draw"].to_numpy())
-        order = np.lexsort((cell, row))
+        due = np.flatnonzero(cells.are_due(cell))
+        order = due[np.lexsort((cell[due], row[due]))]
         row, cell, bucket = row[order], cell[order].astype(np.int32), bucket[order].astype(np.int32)
         firsts = np.flatnonzero(run_starts(row) | run_starts(cell))
         buckets = pa.ListArray.from_arrays(np.append(firsts, len(row)), bucket)
         for at in range(0, len(firsts), _SENT_AT_ONCE):
             some = firsts[at : at + _SENT_AT_ONCE]
-            copies = rows.select(["vec_id", "vector"]).take(row[some]).add_column(0, "cell", pa.array(cell[some]))
+            copies = rows.drop_columns(["draw"]).take(row[some]).add_column(0, "cell", pa.array(cell[some]))
             yield copies.append_column("buckets", buckets.slice(at, len(some)))
 
 
@@ -299,19 +326,20 @@ class _Cell:
         self.most_copies = np.unique(self.ids, return_counts=True)[1].max()
 
     def best(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """For each query, the ``k`` best ids in the buckets that it probes here."""
+        """For each query, the ``k`` best ids in the buckets that it probes here, as far as they reach its floor."""
         found, wanted = [], k * self.most_copies
-        asked = zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], self.vectors.shape[1]), queries["buckets"])
-        for query_id, query, probed in asked:
+        ids, floors = queries["vec_id"].to_numpy(), queries["floor"].to_numpy()
+        vectors = _matrix(queries["vector"], self.vectors.shape[1])
+        for query_id, floor, query, probed in zip(ids, floors, vectors, queries["buckets"]):
             low, high = (np.searchsorted(self.buckets, probed.values.to_numpy(), side) for side in ("left", "right"))
             is_candidate = np.zeros(len(self.ids), bool)
             is_candidate[self.by_bucket[ranges(low, high - low)]] = True
             candidates = np.flatnonzero(is_candidate & (self.ids != query_id))
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
-            if len(scores) > wanted:
+            if np.count_nonzero(good := scores >= floor) > wanted:
                 good = scores >= np.partition(scores, -wanted)[-wanted]
-                candidates, scores = candidates[good], scores[good]
+            candidates, scores = candidates[good], scores[good]
             order = np.argsort(-scores, kind="stable")
             best = order[np.sort(np.unique(self.ids[candidates[order]], return_index=True)[1])[:k]]
             found.append((np.full(len(best), query_id), self.ids[candidates[best]], scores[best]))

@@ -9,6 +9,7 @@ import pytest
 
 from maisonry.llm.queries import nearest_vectors
 from maisonry.llm.vector_search import HashTables, VectorIndex, _usable, measure_recall, probing_sequence
+from maisonry.operators.frames import union_all
 from tests.llm.corpus import sample_rows, with_clashes
 from tests.support import frame, records, tuples
 
@@ -55,8 +56,10 @@ def test_a_row_is_shuffled_once_per_table_however_many_queries_probe_its_crowded
     table = embeddings(spark, enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
     index = VectorIndex(table, cell_values=800)
     tables = HashTables.draw(8, index.radius, width=1.0, tables=3, hashes=8, seed=0)
+    waves = index._cells(replace(tables, probes=tables.probes[:3])).waves()
+    assert len(waves) == 3
     for step in (1000, 2):
-        routed = index._routed(_usable(table.where(f"vec_id % {step} = 0")), replace(tables, probes=tables.probes[:3]))
+        routed = union_all(index._routed(_usable(table.where(f"vec_id % {step} = 0")), wave) for wave in waves)
         stored, asking = (tuples(routed.where(side), "vec_id", "cell") for side in ("NOT is_query", "is_query"))
         assert Counter(n for n, _ in stored) == dict.fromkeys(range(3000), 3)
         assert max(Counter(cell for _, cell in stored).values()) < 150
