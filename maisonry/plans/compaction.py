@@ -17,4 +17,5 @@ def compact_store(store: Store, names: Sequence[str] | None = None, whole: bool
     tables = {table.name: table for table in store.tables()}
     if unknown := set(names or ()) - tables.keys():
         raise ValueError(f"the store has not written these tables: {sorted(unknown)}")
-    return [name for name in (tables if names is None else names) if store.compact(tables[name], whole)]
+    chosen = tables if names is None else names
+    return [name for name in chosen if store.compact(tables[name], tolerated=0 if whole else 1)]

@@ -14,6 +14,8 @@ from maisonry.session import materialize
 from maisonry.store import Store
 
 _MAX_RECORDS = 2**31 - 1
+# Beyond this many folders, Spark starts a job just to list them.
+_MAX_UNFOLDED_WRITES = 32
 
 
 def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, started: float, label: str = "") -> None:
@@ -21,6 +23,7 @@ def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, star
 
     ``submitted`` gives the ``records`` per ``source``: the rows that the job offered, changed or not. A count
     too large for the column is spread over several entries. A run with a ``label`` is recorded only once.
+    Every few dozen runs the log is compacted, so reading it stays quick without any upkeep.
     """
     shares = submitted.selectExpr("*", f"explode(sequence(0L, greatest(records - 1, 0), {_MAX_RECORDS})) AS logged")
     entry = {
@@ -32,6 +35,7 @@ def append_run_log(store: Store, job: str, kind: str, submitted: DataFrame, star
         "duration_s": F.lit(time.monotonic() - started),
     }
     store.append(RUN_LOG, shares.withColumns(entry), label)
+    store.compact(RUN_LOG, _MAX_UNFOLDED_WRITES)
 
 
 def from_one_source(rows: DataFrame, source: str, records: Column) -> DataFrame:

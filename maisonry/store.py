@@ -153,18 +153,18 @@ class Store:
         self._commit(table, plan, label)
         return parts
 
-    def compact(self, table: Table, whole: bool = False) -> bool:
-        """Fold each part that lies in several writes into one, or with ``whole`` all parts. No row changes."""
+    def compact(self, table: Table, tolerated: int = 1) -> bool:
+        """Fold the parts that lie in more than ``tolerated`` writes into one write. No row changes."""
 
         def plan(seen: Manifest) -> _Write | None:
             writes = Counter(map(part_of, {dirname(path) for path in seen.files}))
-            scope = {part for part, count in writes.items() if whole or count > 1}
+            scope = {part for part, count in writes.items() if count > tolerated}
             if not scope:
                 return None
             rows = by_part(self._rows(table, seen, scope), table)
             return _Write(rows, scope, scope, seen.unique_keys, is_copy=True)
 
-        return self._commit(table, plan, "")
+        return len(self.manifest(table).files) > tolerated and self._commit(table, plan, "")
 
     def publish(self, table: Table) -> None:
         """Let the session's SQL read the table by name, each statement as of its newest write by any process.

@@ -7,9 +7,10 @@ import pytest
 from maisonry import folders, manifests
 from maisonry.cli import main
 from maisonry.manifests import Manifest, ManifestLog
+from maisonry.plans import run_log
 from maisonry.plans.compaction import compact_store
 from maisonry.plans.upserts import merge_prices
-from maisonry.schemas import PRICES, Table
+from maisonry.schemas import PRICES, RUN_LOG, Table
 from maisonry.sources.tables import read_table
 from maisonry.store import Store
 from tests.support import Stopped, frame, tuples, written_parts
@@ -43,6 +44,15 @@ def test_rows_and_labels_survive_compaction_and_reopening(spark, store):
     assert earlier.count() == 3
 
 
+def test_the_run_log_folds_itself_and_still_skips_a_replayed_run(spark, store, monkeypatch):
+    monkeypatch.setattr(run_log, "_MAX_UNFOLDED_WRITES", 2)
+    for run in (1, 2, 3, 4, 1):
+        submitted = frame(spark, "source string, records long", [("any", run)])
+        run_log.append_run_log(store, "job", "oat", submitted, started=0, label=f"run {run}")
+        assert len(read_folders(store.read(RUN_LOG))) <= 2
+    assert tuples(store.read(RUN_LOG), "records") == [(1,), (2,), (3,), (4,)]
+
+
 def test_only_parts_that_lie_in_several_writes_are_rewritten(spark, store):
     store.append(PRICES, prices(spark, 2020, 2021))
     store.append(PRICES, prices(spark, 2021, 2022))
