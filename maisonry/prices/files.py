@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from maisonry.functions.numbers import round_float, summable_parts
 from maisonry.operators.merge import resolve_batch
+from maisonry.operators.quantiles import with_few_values
 from maisonry.prices.cleaning import VALID, assess_lines, select_departments
 from maisonry.prices.statistics import COMMUNE_YEAR, MIN_SALES
-from maisonry.sources.sale_files import register_files, sale_lines
+from maisonry.session import materialize
+from maisonry.sources.sale_files import register_files, split_file_lines, whole_file_lines
 
 FILE_ORDER = ("fetched_at", "file_id")
 
+_FILE_GROUP = (*FILE_ORDER, *COMMUNE_YEAR)
+_MENTION = ("line_no", "code_commune", "nom_commune", "code_departement")
+
 
 def select_files(
     files: DataFrame, years: Iterable[int] | None = None, departments: Iterable[str] | None = None
@@ -26,20 +31,14 @@ def summarise_files(files: DataFrame) -> DataFrame:
     """Read selected files once, into a row per file, commune and type with its figures and its first line.
 
     Lines that are not valid sales gather under a null ``type_bien``, because they too name their commune.
-    The built-in median is safe here: a group is part of one file, which a task has just held whole.
+    The built-in median is safe for a file that a task has just held whole. A file that many tasks read has its
+    prices narrowed down first, so that the exact median never brings them all into one task.
     """
-    is_valid = F.col("outcome") == VALID
-    lines = assess_lines(sale_lines(files)).withColumns(
-        {name: F.when(is_valid, F.col(name)) for name in ("type_bien", "prix_m2")}
-    )
-    coarse, fine = summable_parts("prix_m2")
-    summary = lines.groupBy(*FILE_ORDER, *COMMUNE_YEAR).agg(
-        round_float(F.try_divide(F.sum(coarse) + F.sum(fine), F.count("prix_m2")), 10, 2).alias("prix_m2_moyen"),
-        round_float(F.median("prix_m2"), 10, 2).alias("prix_m2_median"),
-        F.count("prix_m2").alias("nb_transactions"),
-        F.min(F.struct("line_no", "code_commune", "nom_commune", "code_departement")).alias("first_line"),
-    )
-    return summary.select("*", "first_line.*").drop("first_line")
+    summary = _summarise(_unit_prices(whole_file_lines(files)), median_of="value")
+    if (split := split_file_lines(files)) is None:
+        return summary
+    narrowed = with_few_values(materialize(_unit_prices(split)), _FILE_GROUP, [0.5])
+    return summary.unionByName(_summarise(narrowed, median_of="moved"))
 
 
 def newest_file_prices(summary: DataFrame, min_count: int = MIN_SALES) -> DataFrame:
@@ -51,3 +50,21 @@ def newest_file_prices(summary: DataFrame, min_count: int = MIN_SALES) -> DataFr
         *COMMUNE_YEAR, "prix_m2_moyen", "prix_m2_median", "nb_transactions", *FILE_ORDER
     )
     return resolve_batch(prices, COMMUNE_YEAR, FILE_ORDER)
+
+
+def _unit_prices(lines: DataFrame) -> DataFrame:
+    """Every line, with its price per m² as ``value`` if it is a valid sale."""
+    is_valid = F.col("outcome") == VALID
+    if_valid = {"type_bien": F.when(is_valid, F.col("type_bien")), "value": F.when(is_valid, F.col("prix_m2"))}
+    return assess_lines(lines).withColumns(if_valid).select(*_FILE_GROUP, *_MENTION, "value")
+
+
+def _summarise(lines: DataFrame, median_of: str) -> DataFrame:
+    coarse, fine = summable_parts("value")
+    summary = lines.groupBy(*_FILE_GROUP).agg(
+        round_float(F.try_divide(F.sum(coarse) + F.sum(fine), F.count("value")), 10, 2).alias("prix_m2_moyen"),
+        round_float(F.median(median_of), 10, 2).alias("prix_m2_median"),
+        F.count("value").alias("nb_transactions"),
+        F.min(F.struct(*_MENTION)).alias("first_line"),
+    )
+    return summary.select("*", "first_line.*").drop("first_line")

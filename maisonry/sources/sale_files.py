@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from maisonry.folders import glob, literal
 from maisonry.market import normalise_departments
-from maisonry.operators.frames import broadcast_if_small, computed_once
+from maisonry.operators.frames import broadcast_if_small, computed_once, union_all
 from maisonry.schemas import MUTATION_FILES
 from maisonry.sources.split_csv import MAX_FIELD_BYTES, QUOTED_TEXT, split_records
 
@@ -36,6 +36,7 @@ WHOLE_FILE_BYTES = MAX_FIELD_BYTES
 
 _LAYOUT = r"([0-9]{4})/communes/([^/]+)/([^/]+)\.csv"
 _NATIONAL_LAYOUT = r"[0-9]{4}\.csv"
+_LOCATION = "struct<path: string, uri: string>"
 # A record runs to the next line break outside quotes. A quote opens only at the start of a field, and one
 # that never closes is plain text, so that it cannot swallow the rest of the file.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{QUOTED_TEXT}"|"|\r(?!\n|\z))++'
@@ -80,42 +81,42 @@ class Downloads:
         fitting = (re.search(rf"{self.layout}\Z", unquote(file)) for file in self._scan.inputFiles())
         return sorted(match[0] for match in fitting if match)
 
-    def files(self) -> DataFrame:
-        """One row per file, in the shape of ``mutation_files``. No file may reach 2 GB."""
-        return self._scan.select(*MUTATION_FILES.columns)
+    def files(self, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """One row per file, in the shape of ``mutation_files``.
+
+        A file over ``whole_bytes`` is not opened: its row has a ``location`` in place of the ``content``.
+        """
+        is_large = F.col("length") > whole_bytes
+        small, large = self._scan.where(~is_large).drop("location"), self._scan.where(is_large).drop("content")
+        return union_all([small, large]).drop("length")
 
     def lines(self, columns: Sequence[str] = REGISTER_COLUMNS, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """The :func:`sale_lines` of files of any size. Those over ``whole_bytes`` are each read by several tasks."""
-        is_large = F.col("length") > whole_bytes
-        lines = sale_lines(self._scan.where(~is_large).select(*MUTATION_FILES.columns), columns)
-        large = self._scan.where(is_large).drop("content", "length")
-        if not (locations := [row.location for row in large.select("location").collect()]):
-            return lines
-        records = split_records(self.spark, locations).withColumnRenamed("record_no", "line_no")
-        headers = records.where("line_no = 0").select("file", _slots(F.col("record"), columns).alias("slots"))
-        readable = broadcast_if_small(large.drop("location").join(headers.dropna(), "file"))
-        body = records.where("line_no > 0").withColumn("line_no", F.col("line_no").cast("int"))
-        return lines.unionByName(_by_name(body.join(readable, "file").drop("file"), columns))
+        return sale_lines(self.files(whole_bytes), columns)
 
     @cached_property
     def _scan(self) -> DataFrame:
         if not self.places:
-            return self.spark.createDataFrame([], f"{MUTATION_FILES.ddl}, length long, location string, file string")
+            return self.spark.createDataFrame([], f"{MUTATION_FILES.ddl}, length long, location {_LOCATION}")
         files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
         named = files.load(list(map(literal, self.places))).select(
             F.xxhash64("path", "modificationTime").alias("file_id"),
             F.regexp_extract("path", rf"{self.layout}\z", 0).alias("path"),
             F.col("modificationTime").alias("fetched_at"),
-            *("content", "length", F.col("path").alias("location"), F.col("_metadata.file_path").alias("file")),
+            *("content", "length", F.struct("path", F.col("_metadata.file_path").alias("uri")).alias("location")),
         )
         return named.where("path != ''")
 
 
 def landed_files(
-    spark: SparkSession, root: str, years: Sequence[int] | None = None, departments: Sequence[str] | None = None
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] | None = None,
+    departments: Sequence[str] | None = None,
+    whole_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """A download folder laid out ``YEAR/communes/DEPT/CODE.csv``, in the shape of ``mutation_files``."""
-    return Downloads.per_commune(spark, root, years, departments).files()
+    """A download folder laid out ``YEAR/communes/DEPT/CODE.csv``, as the price loads take it. Files may be any size."""
+    return Downloads.per_commune(spark, root, years, departments).files(whole_bytes)
 
 
 def read_sales(
@@ -142,8 +143,30 @@ def sale_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> D
     """Replace each file's ``content`` by one row per record: ``line_no`` and these ``columns``, as text.
 
     Bytes that are not UTF-8 become U+FFFD. A field that is empty or missing is null. A file whose header
-    lacks ``code_commune``, such as an error page, gives no rows.
+    lacks ``code_commune``, such as an error page, gives no rows. A file given by its ``location`` is read from there.
     """
+    whole, split = whole_file_lines(files, columns), split_file_lines(files, columns)
+    return whole if split is None else whole.unionByName(split)
+
+
+def split_file_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame | None:
+    """The lines of the files that are given by their ``location``, read in byte ranges; nothing if there are none."""
+    if "location" not in files.columns:
+        return None
+    large = files.where(F.isnotnull("location")).drop("content")
+    if not (paths := [path for (path,) in large.select("location.path").collect()]):
+        return None
+    records = split_records(files.sparkSession, sorted(set(paths))).withColumnRenamed("record_no", "line_no")
+    headers = records.where("line_no = 0").select("file", _slots(F.col("record"), columns).alias("slots"))
+    named = large.withColumn("file", F.col("location.uri")).drop("location")
+    body = records.where("line_no > 0").withColumn("line_no", F.col("line_no").cast("int"))
+    return _by_name(body.join(broadcast_if_small(named.join(headers.dropna(), "file")), "file").drop("file"), columns)
+
+
+def whole_file_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """The lines of the files that bring their ``content``, parsed where their rows lie."""
+    if "location" in files.columns:
+        files = files.where(F.isnull("location")).drop("location")
     kept = [name for name in files.columns if name != "content"]
     content, skip = F.col("content"), len(_BYTE_ORDER_MARK)
     unmarked = F.when(F.substring(content, 1, skip) == F.lit(_BYTE_ORDER_MARK), F.substr(content, F.lit(skip + 1)))

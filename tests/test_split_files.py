@@ -3,15 +3,19 @@
 import csv
 import io
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from maisonry.cli import main
+from maisonry.plans.prices import ORPHAN_PRICES, load_prices
 from maisonry.plans.register import FILE_COLUMNS, load_national_files
-from maisonry.schemas import MUTATION_FILES, MUTATIONS, REGISTER
-from maisonry.sources.sale_files import read_sales
+from maisonry.prices.files import select_files
+from maisonry.schemas import COMMUNES, MUTATION_FILES, MUTATIONS, PRICES, REGISTER
+from maisonry.sources.sale_files import landed_files, read_sales, split_file_lines
 from maisonry.sources.split_csv import split_records
+from maisonry.store import Store
 from tests.support import assert_same_rows, land, records, stored_records, tuples, written_parts
 
 
@@ -66,6 +70,46 @@ def test_files_give_the_same_lines_whole_and_in_ranges(spark, sample, tmp_path,
     assert len(whole) > 1000 and tuples(read_sales(spark, str(tmp_path), whole_bytes=30)) == whole
 
 
+def test_a_crowded_commune_is_priced_exactly_without_its_file_being_held_whole(
+    spark, store, tmp_path, cut_every, settings
+):
+    draw = random.Random(1)
+    prices = [draw.randrange(40_000, 900_000) for _ in range(10_000)]
+    header = ["code_commune", "nom_commune", "nature_mutation", "type_local", "valeur_fonciere", "surface_reelle_bati"]
+    sales = [["75056", "Later\nname", "Vente", "Maison", price, 50] for price in prices]
+    land(tmp_path, "2024/communes/75/75056.csv", as_csv([header, ["75056", "First name", "Echange"], *sales]))
+    land(tmp_path, "2024/communes/01/01001.csv", as_csv([header, *3 * [["01001", "A", "Vente", "Maison", 9e4, 90]]]))
+    cut_every(40_000)
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+
+    load_prices(store, landed_files(spark, str(tmp_path), whole_bytes=1000))
+    assert tuples(store.read(PRICES), "code_insee", "prix_m2_moyen", "prix_m2_median", "nb_transactions") == [
+        ("01001", 1000, 1000, 3),
+        ("75056", round(statistics.mean(prices) / 50, 2), round(statistics.median(prices) / 50, 2), len(prices)),
+    ]
+    assert tuples(store.read(COMMUNES), "code_insee", "nom") == [("01001", "A"), ("75056", "First name")]
+
+
+def test_a_price_load_leaves_the_same_tables_from_whole_and_from_split_files(spark, sample, tmp_path):
+    fetched = [file["content"] for file in stored_records(sample, MUTATION_FILES) if file["content"] is not None]
+    for number, content in enumerate(fetched[:30]):
+        land(tmp_path, f"down loads/2024/communes/01/{number:05d}.csv", content)
+
+    def loaded(whole_bytes):
+        store = Store(spark, str(tmp_path / f"store{whole_bytes}"))
+        load_prices(store, landed_files(spark, str(tmp_path / "down loads"), whole_bytes=whole_bytes))
+        tables = PRICES, COMMUNES, ORPHAN_PRICES
+        return [tuples(store.read(table).drop("loaded_at", "updated_at")) for table in tables]
+
+    whole = loaded(2**30)
+    assert whole[0] and loaded(0) == whole
+
+
+def test_a_large_file_that_is_not_selected_is_not_read(spark, tmp_path):
+    land(tmp_path, "2024/communes/57/57001.csv", "code_commune\n57001\n")
+    assert split_file_lines(select_files(landed_files(spark, str(tmp_path), whole_bytes=0))) is None
+
+
 def test_a_stray_quote_costs_no_other_record(spark, tmp_path, cut_every):
     plain = [f"{n},plain" for n in range(100)]
     expected = ['a,"stray', *plain, 'b,tall 6"', 'c,"short\nbreak"', 'd,"closed\nand","never closed', *plain]
