@@ -74,6 +74,7 @@ _OPTIONS = {
     "skip_places": {"action": "store_true"},
     "since": {"type": date.fromisoformat},
     "run_date": {"type": date.fromisoformat},
+    "run_name": {"help": "keep finished work under this name, so that a stopped run can go on"},
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
     "calibrated": {"action": "store_true"},

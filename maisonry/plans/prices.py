@@ -30,6 +30,7 @@ logger = logging.getLogger(__name__)
 
 ORPHAN_PRICES = replace(PRICES, name="orphan_prices", key=("id",))
 REJECTED_SALES = Table("rejected_sales", {**MUTATIONS.columns, "outcome": "string"})
+REBUILT_PRICES = Table("rebuilt_prices", {**PRICES.columns, "run_name": "string"})
 
 _REGISTER, _KIND = "DVF", "dvf"
 
@@ -124,15 +125,20 @@ def backfill_side_by_side(store: Store, folder: str, shares: Sequence[Sequence[s
 
 
 @scratch_scope()
-def rebuild_prices(store: Store, lines: DataFrame) -> None:
+def rebuild_prices(store: Store, lines: DataFrame, run_name: str = "") -> None:
     """Replace the price table by what the register's whole history gives.
 
-    All years are computed in one pass and appear in one step, so a stopped run leaves nothing to undo.
+    All years appear in one step, so a stopped run leaves nothing to undo. Without a ``run_name`` they are also
+    computed in one pass. A named run keeps each finished year in ``rebuilt_prices`` instead: started again, it reads
+    only the years that it lacks, and once it has ended it does nothing. That suits a register whose files each hold one
+    year, as the store's own do.
     """
-    started = time.monotonic()
-    covered = cleaning.select_departments(lines, cleaning.line_department())
-    store.replace(PRICES, price_rows(yearly_prices(cleaning.clean_sales(covered))), unique_keys=True)
-    append_run_log(store, "rebuild_prices", _KIND, _per_year(store.read(PRICES)), started)
+    started, label = time.monotonic(), run_name and f"rebuild {run_name}"
+    if not store.has_commit(PRICES, label):
+        rebuilt = _rebuilt_by_year(store, lines, run_name) if run_name else _rebuilt(lines)
+        store.replace(PRICES, rebuilt, label, unique_keys=True)
+    written = _finished_years(store, run_name) if run_name else store.read(PRICES)
+    append_run_log(store, "rebuild_prices", _KIND, _per_year(written), started, label)
 
 
 def compact_prices(store: Store) -> DataFrame:
@@ -196,6 +202,25 @@ def warn_of_uncovered(departments: Sequence[str] | None) -> None:
             logger.warning("department %s is not covered by the sales register", code)
 
 
+def _rebuilt(lines: DataFrame) -> DataFrame:
+    covered = cleaning.select_departments(lines, cleaning.line_department())
+    return price_rows(yearly_prices(cleaning.clean_sales(covered)))
+
+
+def _rebuilt_by_year(store: Store, lines: DataFrame, run_name: str) -> DataFrame:
+    for (year,) in lines.select("annee").distinct().orderBy("annee").collect():
+        label = f"{year} of {run_name}"
+        if not store.has_commit(REBUILT_PRICES, label):
+            with scratch_scope():
+                prices = _rebuilt(lines.where(F.col("annee").eqNullSafe(year)))
+                store.append(REBUILT_PRICES, prices.withColumn("run_name", F.lit(run_name)), label)
+    return _finished_years(store, run_name)
+
+
+def _finished_years(store: Store, run_name: str) -> DataFrame:
+    return store.read(REBUILT_PRICES).where(F.col("run_name") == run_name)
+
+
 def _load_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Write the communes of register lines and then their prices, and return those."""
     register_communes(store, lines)

@@ -240,6 +240,28 @@ def test_rebuild_forgets_stored_prices_and_logs_each_year(spark, store):
     assert tuples(store.read(RUN_LOG), "source", "records") == [("DVF 2024", 1), ("DVF 2025", 1)]
 
 
+def test_a_named_rebuild_goes_on_with_the_years_that_it_lacks(spark, store):
+    def lines(value):
+        return register(spark, [{"annee": year, "valeur_fonciere": value} for year in 3 * (2024, 2025)])
+
+    def medians():
+        return tuples(store.read(PRICES), "annee", "prix_m2_median")
+
+    # Each attempt gets other prices, which shows the one that a year comes from.
+    for run_name, value in (("abandoned", "900000"), ("spring", "100000")):
+        with pytest.raises(Stopped):
+            prices.rebuild_prices(StoppingStore(store, writes=1), lines(value), run_name)
+    assert medians() == []
+    with pytest.raises(Stopped):
+        prices.rebuild_prices(StoppingStore(store, writes=2), lines("200000"), "spring")
+    assert not store.exists(RUN_LOG)
+
+    for _ in range(2):
+        prices.rebuild_prices(store, lines("300000"), "spring")
+        assert medians() == [(2024, 1000), (2025, 2000)] and store.version(PRICES) == 1
+        assert tuples(store.read(RUN_LOG), "source", "records") == [("DVF 2024", 1), ("DVF 2025", 1)]
+
+
 def test_rejected_sales_keep_their_raw_values(spark, store):
     prices.quarantine_sales(store, register(spark, [{}, {"valeur_fonciere": " 12 € "}]))
     rejected = store.read(prices.REJECTED_SALES)
