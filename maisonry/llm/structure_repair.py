@@ -4,10 +4,13 @@ Spark orders the turns, finds their faults and gathers them in blocks. The parse
 sees two characters per turn and no text, and Spark applies the edits that it returns. A conversation that fits one
 block costs one shuffle.
 
-A longer one is parsed block by block, each from every stack at once. One small row per block then tells which stacks
-the cheapest repair passes through, and each block is repaired between its two. The result is the same as in one piece.
+A longer one is parsed block by block, each from every stack at once, which leaves one small row of *crossings* per
+block. Runs of these are chained into the crossings of longer stretches, level by level, until one stretch is the whole
+conversation. On the way back each block learns the two stacks that the cheapest repair passes through, and is repaired
+between them. The result is the same as in one piece, and no task sees more than a bounded run at any level.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -35,7 +38,9 @@ _OUTCOME = pa.struct(
         "turns": pa.list_(pa.struct({"source": pa.int32(), "role": pa.string(), "edit": pa.string()})),
     }
 )
-_CROSSINGS = pa.list_(pa.struct({"entry": pa.int32(), "exit": pa.int32(), "cost": pa.int64(), "rank": pa.int32()}))
+# A crossing is the best way through a stretch between two stacks, the first and last of those that it lists. The others
+# lie between the parts of the stretch. ``rank`` is the place of its audit among those of the stretch's other crossings.
+_CROSSINGS = pa.list_(pa.struct({"stacks": pa.list_(pa.int32()), "cost": pa.int64(), "rank": pa.int32()}))
 
 
 @dataclass(frozen=True)
@@ -106,7 +111,8 @@ def repair_conversations(turns: DataFrame, parser: RoleParser | None = None, blo
     known = ordered.long.withColumn("digest", F.sha2("text", 256))
     known = join_on(known, known.groupBy(*content).agg(F.min("position").alias("first_seen")), content)
     blocks = materialize(_blocks(known, parser, block_turns))
-    return Repairs(short, materialize(_repaired(blocks.join(_routes(blocks, parser), ["conv_id", "block"]), parser)))
+    routes = _routes(_crossed(blocks, parser), blocks.agg(F.max("block")).first()[0] + 1, max(block_turns, 2))
+    return Repairs(short, materialize(_repaired(blocks.join(routes, ["conv_id", "block"]), parser)))
 
 
 def _fault() -> Column:
@@ -162,40 +168,66 @@ def _repaired(blocks: DataFrame, parser: RoleParser) -> DataFrame:
     return parsed.select("conv_id", "block", *_COUNTS, "audit", F.transform("turns", applied).alias("turns"))
 
 
-def _routes(blocks: DataFrame, parser: RoleParser) -> DataFrame:
-    """The ``entry`` and ``exit`` stack of each block, on the cheapest way through its conversation."""
+def _crossed(blocks: DataFrame, parser: RoleParser) -> DataFrame:
+    """The ``crossings`` of each block."""
 
     def crossings(symbols: str, faults: str, is_last: bool) -> list[tuple]:
         repairs = parser.repairs(symbols, faults, finish=is_last)
-        audits = sorted({repair.audit for repair in repairs.values()})
-        return [(*ends, repair.cost, audits.index(repair.audit)) for ends, repair in repairs.items()]
+        return _ranked([(ends, repair.cost, repair.audit) for ends, repair in repairs.items()])
 
     @F.arrow_udf(from_arrow_type(_CROSSINGS))
-    def cross(symbols: pa.Array, faults: pa.Array, is_last: pa.Array) -> pa.Array:
-        return pa.array(map(crossings, symbols.to_pylist(), faults.to_pylist(), is_last.to_pylist()), _CROSSINGS)
+    def cross(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        remembered = lru_cache(_REMEMBERED_PATTERNS)(crossings)
+        for columns in batches:
+            yield pa.array(map(remembered, *(column.to_pylist() for column in columns)), _CROSSINGS)
 
     sized = join_on(blocks, blocks.groupBy("conv_id").agg(F.max("block").alias("last")), ["conv_id"])
     ways = cross("symbols", "faults", F.col("block") == F.col("last")).alias("crossings")
-    spread = sized.repartition(task_count(blocks), "conv_id", "block").select("conv_id", "block", ways)
-    return spread.groupBy("conv_id").applyInArrow(_cheapest_route, "conv_id long, block long, entry int, exit int")
+    return sized.repartition(task_count(blocks), "conv_id", "block").select("conv_id", "block", ways)
+
+
+def _routes(stretches: DataFrame, longest: int, fan_in: int) -> DataFrame:
+    """The ``entry`` and ``exit`` stack of each stretch, on the cheapest way through its conversation.
 
+    Stretches are numbered in ``block``, and no conversation has more than ``longest``. A run has ``fan_in`` of them.
+    """
 
-def _cheapest_route(blocks: pa.Table) -> pa.Table:
-    """No audit of a block begins another, so whole audits sort like the sequences of their blocks' ranks."""
-    blocks = blocks.sort_by("block")
-    reached, came_from = {START: (0, 0)}, []
-    for crossings in blocks["crossings"]:
+    @F.arrow_udf(from_arrow_type(_CROSSINGS))
+    def chain(runs: pa.Array) -> pa.Array:
+        return pa.array((_chained(run.as_py()) for run in runs), _CROSSINGS)
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "crossings")))["crossings"]
+    runs = stretches.groupBy("conv_id", F.expr(f"block DIV {fan_in} AS run")).agg(in_order.alias("parts"))
+    runs = runs.select("conv_id", F.col("run").alias("block"), chain("parts").alias("crossings"))
+    if longest <= fan_in:
+        routed = runs.withColumns({"entry": F.lit(START), "exit": F.lit(ACCEPTED)})
+    else:
+        runs = materialize(runs)
+        routed = runs.join(_routes(runs, math.ceil(longest / fan_in), fan_in), ["conv_id", "block"])
+    taken = F.expr("filter(crossings.stacks, way -> way[0] = entry AND element_at(way, -1) = `exit`)[0] AS stacks")
+    steps = routed.select("conv_id", "block", taken).selectExpr("*", "posexplode(slice(stacks, 2, size(stacks)))")
+    return steps.selectExpr("conv_id", f"block * {fan_in} + pos AS block", "stacks[pos] AS entry", "col AS `exit`")
+
+
+def _chained(parts: list[list[dict]]) -> list[tuple]:
+    """The crossings of consecutive stretches taken together.
+
+    No audit of a stretch begins another, so joined audits sort like the sequences of their ranks.
+    """
+    ways = [([way["stacks"][0], way["stacks"][-1]], way["cost"], way["rank"]) for way in parts[0]]
+    for crossings in parts[1:]:
         best = {}
-        for entry, exit_, cost, rank in map(dict.values, crossings.as_py()):
-            if entry in reached:
-                way = reached[entry][0] + cost, (reached[entry][1], rank), entry
-                best[exit_] = min(way, best.get(exit_, way))
-        audits = sorted(audit for _, audit, _ in best.values())
-        reached = {exit_: (cost, audits.index(audit)) for exit_, (cost, audit, _) in best.items()}
-        came_from.append({exit_: entry for exit_, (_, _, entry) in best.items()})
-
-    stacks = [ACCEPTED]
-    for entries in reversed(came_from):
-        stacks.append(entries[stacks[-1]])
-    route = pa.array(reversed(stacks), pa.int32())
-    return blocks.select(["conv_id", "block"]).append_column("entry", route[:-1]).append_column("exit", route[1:])
+        for stacks, cost, rank in ways:
+            for onward in crossings:
+                if onward["stacks"][0] == stacks[-1]:
+                    ends = stacks[0], onward["stacks"][-1]
+                    way = cost + onward["cost"], (rank, onward["rank"]), stacks
+                    best[ends] = min(way, best.get(ends, way))
+        ways = _ranked([([*stacks, exit_], cost, audit) for (_, exit_), (cost, audit, stacks) in best.items()])
+    return ways
+
+
+def _ranked(ways: list[tuple]) -> list[tuple]:
+    """Replace the audit of each way by its rank."""
+    ranks = {audit: rank for rank, audit in enumerate(sorted({audit for _, _, audit in ways}))}
+    return [(stacks, cost, ranks[audit]) for stacks, cost, audit in ways]

@@ -110,6 +110,17 @@ def test_reports_and_turns_equal_the_plain_search_whole_or_in_blocks(spark, samp
     assert block_turns == 512 or repairs.long.where("conv_id = 200").count() == 30
 
 
+def test_one_long_conversation_is_routed_through_several_levels_as_if_in_one_piece(spark):
+    draw = random.Random(8)
+    roles = draw.choices(["user", "assistant", "system", "tool"], weights=[5, 5, 1, 1], k=2003)
+    rows = [(1, n, role, f"Turn {n}{draw.choice('....,')}") for n, role in enumerate(roles)]
+
+    whole, in_blocks = (repair_conversations(chats(spark, rows), block_turns=size) for size in (len(rows), 8))
+    assert whole.long is None and in_blocks.long.count() == 251
+    assert tuples(in_blocks.report()) == tuples(whole.report())
+    assert tuples(in_blocks.turns()) == tuples(whole.turns())
+
+
 def test_a_worked_example_takes_one_shuffle(spark):
     said = [(0, "assistant", "Hello."), (1, "user", "Hi?"), (1, "user", "Hi?"), (4, "user", "It is"), (5, "user", " ")]
     report = repair_conversations(chats(spark, [(7, *turn) for turn in said])).report()
