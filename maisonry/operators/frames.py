@@ -18,7 +18,7 @@ _ROWS_PER_TASK = 200_000
 
 @dataclass(frozen=True)
 class Counted:
-    """A scratch table of narrow rows and its size, which lets each step of a loop be planned for what is left."""
+    """Narrow rows and their number, or a bound on it, which lets each step of a loop be planned for what is left."""
 
     rows: DataFrame
     count: int
