@@ -18,22 +18,18 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
     ``edges`` has the two ends ``a`` and ``b``, and ``keys`` tells separate graphs apart. Graphs are contracted
     until no edge is left, and the labels are then handed back down through the passes.
-
-    A pass writes only its remaining edges. Its leaders follow from those by hash, so they are worked out again for
-    the way down, which takes a single write however many passes there were.
     """
     remaining, passes = Counted.of(_simplify(edges, keys)), []
     while remaining.count or not passes:
-        # An edge has two ends, which bounds the number of nodes without counting them.
-        passes.append(Counted(_choose_leaders(remaining.rows, keys, seed=len(passes)), 2 * remaining.count))
+        passes.append(Counted.of(_choose_leaders(remaining.rows, keys, seed=len(passes))))
         leaders = passes[-1].as_lookup()
         contracted = _relabel(_relabel(remaining.rows, "a", leaders, keys), "b", leaders, keys)
         remaining = Counted.of(_simplify(contracted, keys))
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = Counted(_relabel(leaders.rows, "component", labels.as_lookup(), keys), leaders.count)
-    return Counted.of(labels.rows).rows
+        labels = Counted.of(_relabel(leaders.rows, "component", labels.as_lookup(), keys))
+    return labels.rows
 
 
 def _simplify(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
