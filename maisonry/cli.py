@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from maisonry import schemas
 from maisonry.catalog import QUERIES
 from maisonry.plans import bootstrap, compaction, migration, places, prices, rates, register
+from maisonry.plans.price_updates import update_prices
+from maisonry.plans.register_sync import sync_register
 from maisonry.session import build_session, scratch_scope
 from maisonry.sources.sale_files import landed_files
 from maisonry.sources.tables import read_table, stream_table
@@ -26,6 +28,8 @@ _BATCH_JOBS = (
     compaction.compact_store,
     register.build_register,
     register.load_national_files,
+    sync_register,
+    update_prices,
     places.load_places,
     places.validate_places,
     places.register_communes,
@@ -72,6 +76,7 @@ _OPTIONS = {
     "default_year": {"type": int},
     "departments": {"nargs": "+"},
     "skip_places": {"action": "store_true"},
+    "drop_withdrawn": {"action": "store_true", "help": "remove the lines of files that have gone from their folder"},
     "since": {"type": date.fromisoformat},
     "run_date": {"type": date.fromisoformat},
     "run_name": {"help": "keep finished work under this name, so that a stopped run can go on"},

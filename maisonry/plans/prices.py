@@ -103,8 +103,7 @@ def backfill_prices(store: Store, lines: DataFrame, departments: Sequence[str] =
     started = time.monotonic()
     warn_of_uncovered(departments)
     batch = _load_lines(store, cleaning.select_departments(lines, cleaning.commune_department(), departments))
-    submitted = from_one_source(batch, _REGISTER, F.count("*")) if batch.isEmpty() else _per_year(batch)
-    append_run_log(store, "backfill_prices", _KIND, submitted, started)
+    log_yearly_prices(store, "backfill_prices", batch, started)
 
 
 def backfill_side_by_side(store: Store, folder: str, shares: Sequence[Sequence[str]]) -> None:
@@ -195,6 +194,12 @@ def merge_or_quarantine(store: Store, batch: DataFrame) -> None:
         store.merge(ORPHAN_PRICES, released, lambda held, merged: held.join(merged, "id", "left_anti"))
 
 
+def log_yearly_prices(store: Store, job: str, batch: DataFrame, started: float) -> None:
+    """Log how many prices a job has submitted for each year, or that it had none."""
+    submitted = from_one_source(batch, _REGISTER, F.count("*")) if batch.isEmpty() else _per_year(batch)
+    append_run_log(store, job, _KIND, submitted, started)
+
+
 def warn_of_uncovered(departments: Sequence[str] | None) -> None:
     """Warn of each requested department that has no sales in the register."""
     for code in normalise_departments(departments or ()):

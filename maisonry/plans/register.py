@@ -5,6 +5,7 @@ loads of different ones can run at the same time.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ from maisonry.functions.dates import parse_date
 from maisonry.functions.numbers import parse_decimal
 from maisonry.functions.text import strip_text
 from maisonry.market import COVERED_DEPARTMENTS, EXCLUDED_DEPARTMENTS, normalise_departments
+from maisonry.operators.constraints import in_schema
 from maisonry.operators.frames import Counted
+from maisonry.operators.merge import upsert
 from maisonry.plans.prices import warn_of_uncovered
 from maisonry.schemas import MUTATIONS, REGISTER, Table
 from maisonry.session import scratch_scope
@@ -28,6 +31,14 @@ REGISTER_LOADS = Table(
     {"first_file_no": "bigint", "n_files": "bigint", "started_at": "timestamp"},
     defaults={"started_at": "current_timestamp()"},
 )
+# What each file was like when ``sync_register`` last saw it, and how often that job has loaded it.
+_FILE_STATE = {"length": "bigint", "modified_at": "timestamp", "sha256": "string"}
+REGISTER_FILES = Table(
+    "register_files",
+    {"path": "string", "annee": "smallint", **_FILE_STATE, "revision": "int"},
+    key=("path",),
+    part=("annee",),
+)
 _LINES_PER_FILE = 2**31
 
 
@@ -41,11 +52,7 @@ def build_register(
     sales are kept, and a field that cannot be read as its type is null. Absent folders and departments outside the
     register are skipped with a warning. Readers see all of a load or nothing of it.
     """
-    warn_of_uncovered(departments)
-    wanted = [code for code in normalise_departments(departments) if code not in EXCLUDED_DEPARTMENTS]
-    downloads = Downloads.per_commune(store.spark, folder, years, wanted)
-    # A task reads files of many departments, and would otherwise leave a small file in each.
-    _replace_files(store, downloads.paths(), downloads.lines(FILE_COLUMNS), lambda rows: by_part(rows, REGISTER))
+    replace_commune_files(store, commune_downloads(store, folder, years, departments))
 
 
 @scratch_scope()
@@ -59,6 +66,20 @@ def load_national_files(store: Store, folder: str, years: Sequence[int] | None =
     _replace_files(store, downloads.paths(), downloads.lines(FILE_COLUMNS, whole_bytes=0), lambda rows: rows)
 
 
+def commune_downloads(store: Store, folder: str, years: Sequence[int] | None, departments: Sequence[str]) -> Downloads:
+    """The per-commune files that were asked for, less those of departments outside the register."""
+    warn_of_uncovered(departments)
+    wanted = [code for code in normalise_departments(departments) if code not in EXCLUDED_DEPARTMENTS]
+    return Downloads.per_commune(store.spark, folder, years, wanted)
+
+
+def replace_commune_files(store: Store, downloads: Downloads, emptied: Sequence[str] = ()) -> None:
+    """In one write, replace the lines of these downloads and remove those of the ``emptied`` paths."""
+    paths = [*downloads.paths(), *emptied]
+    # A task reads files of many departments, and would otherwise leave a small file in each.
+    _replace_files(store, paths, downloads.lines(FILE_COLUMNS), lambda rows: by_part(rows, REGISTER))
+
+
 def _replace_files(
     store: Store, paths: Sequence[str], lines: DataFrame, arrange: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -78,6 +99,10 @@ def _replace_files(
     def with_new_lines(stored: DataFrame, read: DataFrame) -> DataFrame:
         return arrange(stored.join(read, "path", "left_anti").unionByName(lines.select(*REGISTER.columns)))
 
+    if store.exists(REGISTER_FILES):
+        # An entry must never vouch for lines that came from other bytes, so it is blanked first.
+        blanked = partial(upsert, keys=REGISTER_FILES.key, overwrite=tuple(_FILE_STATE))
+        store.merge(REGISTER_FILES, in_schema(files, REGISTER_FILES), blanked)
     store.merge(REGISTER, files, with_new_lines)
 
 

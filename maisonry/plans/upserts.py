@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maisonry.operators.constraints import in_schema
+from maisonry.operators.frames import join_on
 from maisonry.operators.merge import missing_rows, resolve_batch, upsert
 from maisonry.places.identity import OPTIONAL_DETAILS
 from maisonry.prices.stored import newest_prices
@@ -31,6 +32,11 @@ def merge_prices(store: Store, batch: DataFrame) -> None:
     store.merge(PRICES, batch, _upsert_compact_prices, deduplicate=_one_per_key)
 
 
+def delete_prices(store: Store, table: Table, batch: DataFrame) -> None:
+    """Take the keys of ``batch`` out of a table of prices, rewriting only the years that lose one."""
+    store.merge(table, batch, lambda held, gone: join_on(held, gone, PRICES.key, "left_anti"), deduplicate=_one_per_key)
+
+
 def upsert_places(communes: DataFrame, batch: DataFrame) -> DataFrame:
     """Take the new name, and whichever details the batch knows. Department, region and income stay."""
     batch = in_schema(batch, COMMUNES)

@@ -7,11 +7,13 @@ A large one is cut into byte ranges (see :mod:`maisonry.sources.split_csv`), and
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,23 @@ class Downloads:
         fitting = (re.search(rf"{self.layout}\Z", unquote(file)) for file in self._scan.inputFiles())
         return sorted(match[0] for match in fitting if match)
 
+    def folders(self) -> list[str]:
+        """The ``YEAR/communes/DEPT`` of each listed folder."""
+        return ["/".join(place.split("/")[-3:]) for place in self.places]
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of every file, without opening any. An empty one has no time."""
+        paths = self.spark.createDataFrame(pa.table({"path": pa.array(self.paths(), pa.string())}))
+        filled = self._scan.selectExpr("path", "length", "fetched_at AS modified_at")
+        return paths.join(filled, "path", "left").fillna(0, "length")
+
+    def only(self, paths: Collection[str]) -> "Downloads":
+        """Some files of the listed folders. A folder that is wanted whole stays one place, which lists faster."""
+        place, in_part = dict(zip(self.folders(), self.places)), set(map(dirname, set(self.paths()).difference(paths)))
+        whole = {place[folder] for folder in set(map(dirname, paths)) - in_part}
+        single = {f"{place[dirname(path)]}/{basename(path)}" for path in paths if dirname(path) in in_part}
+        return Downloads(self.spark, sorted(whole | single), self.layout)
+
     def files(self, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """One row per file, in the shape of ``mutation_files``.
 

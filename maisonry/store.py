@@ -1,5 +1,6 @@
 """A folder of Parquet tables that several jobs can change at once, while others read them."""
 
+import hashlib
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
@@ -93,6 +94,13 @@ class Store:
         """Whether the table has been created, be it empty."""
         return self.version(table) > 0 or self._is_in_base(table, Manifest())
 
+    def stamps(self, table: Table) -> dict[str, str]:
+        """For each written part, a text that changes whenever the part is written to. No rows are read."""
+        digests = {}
+        for path in sorted(self.manifest(table).files):
+            digests.setdefault(part_of(path), hashlib.sha256()).update(path.encode())
+        return {part: digest.hexdigest() for part, digest in digests.items()}
+
     def has_commit(self, table: Table, label: str) -> bool:
         """Whether a write with this label has finished."""
         return self._log(table).has_label(self.manifest(table), label)
@@ -135,7 +143,7 @@ class Store:
         No other part is read or written. If ``combine`` needs and keeps one row per key, pass ``deduplicate``: a table
         whose last write did not vouch for that goes through it whole.
         """
-        parts = set(batch.agg(F.collect_set(_part(table))).first()[0]) if table.part else _ALL_PARTS
+        parts = set(batch.agg(F.collect_set(part_column(table))).first()[0]) if table.part else _ALL_PARTS
 
         def plan(seen: Manifest) -> _Write | None:
             in_base = self._is_in_base(table, seen)
@@ -146,7 +154,7 @@ class Store:
             prepare = deduplicate if repeats else lambda rows: rows
             rows = combine(prepare(self._rows(table, seen, parts)), batch)
             if scope != parts:
-                untouched = self._rows(table, seen).where(~_part(table).isin(list(parts)))
+                untouched = self._rows(table, seen).where(~part_column(table).isin(list(parts)))
                 rows = in_schema(rows, table).union(prepare(untouched))
             return _Write(rows, scope, scope, unique_keys=deduplicate is not None)
 
@@ -211,7 +219,7 @@ class Store:
             rows = by_part(rows, table)
         breach = violation(rows, table)
         rows = rows.observe(checked, F.count(breach).alias("rows"), F.min(breach).alias("example"))
-        writer = rows.withColumn("part", _part(table)).write.partitionBy("part") if table.part else rows.write
+        writer = rows.withColumn("part", part_column(table)).write.partitionBy("part") if table.part else rows.write
         writer.parquet(folder.path)
         if (found := checked.get).get("rows"):
             logger.warning("%s rows break a constraint of %s, such as %s", found["rows"], table.name, found["example"])
@@ -227,7 +235,7 @@ class Store:
     def _rows(self, table: Table, manifest: Manifest, parts: Collection[str] | None = _ALL_PARTS) -> DataFrame:
         if self._is_in_base(table, manifest):
             rows = read_table(self.spark, literal(str(self.base)), table)
-            return rows if parts is _ALL_PARTS else rows.where(_part(table).isin(list(parts)))
+            return rows if parts is _ALL_PARTS else rows.where(part_column(table).isin(list(parts)))
         folders = {literal(f"{table_path(self.root, table)}/{dirname(path)}") for path in manifest.files_of(parts)}
         return self.spark.read.schema(table.ddl).parquet(*sorted(folders)) if folders else self._no_rows(table)
 
@@ -243,10 +251,11 @@ class Store:
 
 def by_part(rows: DataFrame, table: Table) -> DataFrame:
     """Bring each part's rows together, so that it gets few files. A large part is still shared by several tasks."""
-    return rows.withColumn("part", _part(table)).hint("rebalance", "part").drop("part")
+    return rows.withColumn("part", part_column(table)).hint("rebalance", "part").drop("part")
 
 
-def _part(table: Table) -> Column:
+def part_column(table: Table) -> Column:
+    """The name of the part that a row belongs to."""
     return F.concat_ws("_", *(F.expr(f"coalesce(CAST({level} AS string), 'null')") for level in table.part))
 
 
