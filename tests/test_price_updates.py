@@ -44,8 +44,9 @@ def test_an_update_reads_the_changed_parts_and_those_that_share_a_commune_and_no
     assert medians(store) == [("01001", 2023, 500, 3), ("01001", 2024, 4500, 4), *others]
     assert tuples(store.read(RUN_LOG), "source", "records") == [("DVF 2023", 1), ("DVF 2024", 1), ("DVF 2024", 3)]
 
-    versions = [store.version(table) for table in (PRICES, PRICED_PARTS, RUN_LOG)]
-    assert update_prices(store) == [] and [store.version(table) for table in (PRICES, PRICED_PARTS, RUN_LOG)] == versions
+    written = PRICES, PRICED_PARTS, RUN_LOG
+    versions = list(map(store.version, written))
+    assert update_prices(store) == [] and list(map(store.version, written)) == versions
 
 
 def test_prices_that_lose_their_sales_go_even_after_a_stop_and_other_rows_stay(spark, store, monkeypatch):

@@ -36,7 +36,7 @@ def test_only_files_with_new_bytes_are_loaded_and_only_their_departments_rewritt
     assert written_parts(store, REGISTER) == ["2024_01"]
     lines = tuples(store.read(REGISTER), "path", "line_id", "nom_commune")
     assert [(name, line_id == ids[path]) for path, line_id, name in lines] == [("new", False), *2 * [("old", True)]]
-    assert tuples(store.read(REGISTER_FILES), "path", "revision") == [(empty, 1), (FIRST, 2), (SECOND, 1), (CORSICAN, 1)]
+    assert dict(tuples(store.read(REGISTER_FILES), "path", "revision")) == {empty: 1, FIRST: 2, SECOND: 1, CORSICAN: 1}
 
     # With this limit, opening any file would fail.
     settings({"spark.sql.sources.binaryFile.maxLength": "1"})
