@@ -50,6 +50,27 @@ class PrefixTrie:
     nodes: DataFrame
     endings: DataFrame
 
+    def forks(self) -> DataFrame:
+        """Per ``conv_id``, the most first turns that it shares with a smaller id, and the smallest id that has them.
+
+        ``forks_from`` is null where ``shared_turns`` is 0. A conversation is that many turns of the one it forks from,
+        followed by the turns of the nodes that bear its id.
+        """
+        opened = self.nodes.where("NOT conv_id <=> parent_conv_id").selectExpr(
+            "conv_id", "parent_conv_id AS forks_from", "greatest(depth - 1, 0) AS shared_turns"
+        )
+        stops = self.nodes.selectExpr("ending", "conv_id AS forks_from", "depth AS shared_turns").dropna()
+        contained = join_on(self.endings, stops, ["ending"]).where("conv_id != forks_from").drop("ending")
+        return opened.unionByName(contained).withColumn("forks_from", F.expr("if(shared_turns > 0, forks_from, NULL)"))
+
+    def with_last_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes, each with the ``role`` and ``text`` of its last turn among those that the trie was built from.
+
+        Every shared prefix is there once. The root has nulls.
+        """
+        said = OrderedTurns.of(plain_turns(turns)).all().selectExpr("conv_id", "position AS depth", "role", "text")
+        return self.nodes.join(said, ["conv_id", "depth"], "left")
+
     def with_ends_sha256(self) -> DataFrame:
         """The nodes, each with the hash of the ids that stop there, ascending and joined by commas."""
         runs = self.endings.groupBy("ending", F.expr(f"conv_id DIV {_IDS_PER_PIECE} AS run"))

@@ -8,7 +8,7 @@ classes, and only those of the same or neighbouring classes are ever intersected
 
 import math
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,24 @@ class SpotSigs:
         if min(self.distance, self.chain) < 1 or not 0 < self.percent <= 100:
             raise ValueError("need a distance and a chain of 1 or more, and a percentage from 1 to 100")
 
+    def with_words_of(self, docs: DataFrame, anchor_share: float = 0.005, stop_share: float = 0.002) -> "SpotSigs":
+        """These settings with the common words of a corpus, for languages that the built-in lists do not cover.
+
+        A word is an anchor if it makes up ``anchor_share`` of all words or more, and a stop word from ``stop_share``
+        on. So there are at most ``1 / stop_share`` of them. Every distinct text counts once and with the same weight,
+        so that neither a crowd of copies nor one very long text decides. A corpus without words gives empty lists.
+        Fingerprints can be compared only if they were made with the same lists.
+        """
+        if not 0 < stop_share <= anchor_share:
+            raise ValueError(f"need 0 < stop_share <= anchor_share, got {stop_share} and {anchor_share}")
+        texts = computed_once(docs.select(whole_text().alias("text")).distinct(), {"words": _words(F.col("text"))})
+        weighed = texts.select(F.size("words").alias("n_words"), F.explode("words").alias("word"))
+        weights = materialize(weighed.groupBy("word").agg(F.sum(1 / F.col("n_words")).alias("weight")))
+        total = weights.agg(F.sum("weight")).first()[0] or 0
+        common = dict(weights.where(F.col("weight") >= stop_share * total).collect())
+        anchors = frozenset(word for word, weight in common.items() if weight >= anchor_share * total)
+        return replace(self, anchors=anchors, stop_words=frozenset(common) - anchors)
+
     def signatures(self, text: Column) -> Column:
         """The distinct signatures of a text as 48-bit numbers, ascending. Case and punctuation do not count.
 
@@ -74,7 +92,7 @@ class SpotSigs:
             content = F.filter(words, lambda word: ~word.isin(skipped))
             return _let(content, lambda content: _let(spots, lambda spots: self._signed(words, content, spots)))
 
-        return _let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)
+        return _let(_words(text), of_words)
 
     def length_class(self, size: Column) -> Column:
         """The partition of sets with this many signatures. Sets that match lie in the same one, or in neighbours."""
@@ -147,7 +165,20 @@ def match_fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFra
     A null text, or one without words, matches nothing here. Rows without a ``doc_id`` are left out, a repeated row is
     answered as often as it occurs, and other columns are ignored. An empty table gives no rows.
     """
-    signed = id_and_text(docs).dropna().select("doc_id", spots.signatures(F.col("text")).alias("elements"))
+    return _classes(id_and_text(docs), spots.signatures(F.col("text")), spots)
+
+
+def match_stored_fingerprints(stored: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
+    """The result of :func:`match_fingerprints`, odd rows included, from ``doc_id`` and ``fingerprint`` alone.
+
+    A new crawl can thus be matched with earlier ones whose texts are no longer at hand. A null fingerprint is empty.
+    """
+    known = stored.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("fingerprint").alias("fingerprint"))
+    return _classes(known, from_fingerprint(F.col("fingerprint")), spots)
+
+
+def _classes(docs: DataFrame, signatures: Column, spots: SpotSigs) -> DataFrame:
+    signed = docs.dropna().select("doc_id", signatures.alias("elements"))
     described = {
         "digest": F.unhex(F.md5(F.col("elements").cast("string"))),
         "n_signatures": F.size("elements").cast("long"),
@@ -179,6 +210,10 @@ def match_fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFra
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often a lambda inside refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -63,6 +63,17 @@ class Repairs:
         rows = blocks.selectExpr("conv_id", "first_turn", "posexplode(turns) AS (place, repaired)")
         return rows.selectExpr("conv_id", "first_turn + place AS turn", "repaired.*")
 
+    def deleted(self) -> DataFrame:
+        """The given turns that the repair left out: ``conv_id``, ``turn``, ``role``, ``text`` and the ``reason``.
+
+        That is the turn's fault, ``blank``, ``duplicate`` or ``truncated``, or ``out_of_place`` if it had none. Every
+        given turn is either here or in :meth:`turns`.
+        """
+        blocks = self.short if self.long is None else self.short.unionByName(self.long)
+        faults = (F.when(F.col("fault") == code, name) for name, code in _FAULTS.items())
+        reason = F.coalesce(*faults, F.lit("out_of_place")).alias("reason")
+        return blocks.select("conv_id", F.inline("deleted")).select("conv_id", "turn", "role", "text", reason)
+
     def report(self) -> DataFrame:
         """One row per conversation, with what was wrong and what was done.
 
@@ -165,7 +176,9 @@ def _repaired(blocks: DataFrame, parser: RoleParser) -> DataFrame:
         )
 
     parsed = blocks.withColumn("outcome", parse("symbols", "faults", "entry", "exit")).select("*", "outcome.*")
-    return parsed.select("conv_id", "block", *_COUNTS, "audit", F.transform("turns", applied).alias("turns"))
+    deleted = F.filter("given", lambda _, place: ~F.array_contains(F.array_compact("outcome.turns.source"), place))
+    outputs = F.transform("turns", applied).alias("turns"), deleted.alias("deleted")
+    return parsed.select("conv_id", "block", *_COUNTS, "audit", *outputs)
 
 
 def _crossed(blocks: DataFrame, parser: RoleParser) -> DataFrame:

@@ -76,6 +76,22 @@ def test_nodes_equal_all_prefixes_however_keys_and_shards_are_cut(spark, setting
     assert tuples(trie.with_ends_sha256()) == trie_by_hand(conversations | {-(10**6): (), 10**6: ()})
 
 
+def test_forks_share_the_longest_prefix_and_with_the_nodes_give_back_every_conversation(spark):
+    rows = branching_chats()
+    given = {conv_id: [turn[1:] for turn in turns] for conv_id, turns in turns_in_order(rows).items()} | {10**6: []}
+    trie = build_prefix_trie(chats(spark, rows), frame(spark, "conv_id long", [(10**6,)]), shard_turns=25)
+    nodes, rebuilt = tuples(trie.with_last_turns(chats(spark, rows)), "conv_id", "depth", "role", "text"), {}
+
+    for conv_id, forks_from, shared in tuples(trie.forks()):
+        own = [node[2:] for node in nodes if node[0] == conv_id and node[1]]
+        turns = rebuilt.get(forks_from, [])[:shared] + own
+        sharers = [other for other, earlier in rebuilt.items() if earlier[:shared] == turns[:shared]]
+        assert forks_from == (min(sharers) if shared else None)
+        assert not own or all(rebuilt[other][shared : shared + 1] != own[:1] for other in sharers)
+        rebuilt[conv_id] = turns
+    assert rebuilt == given
+
+
 def test_savings_can_be_counted_in_other_tokens(spark):
     rows = [(n, 0, "system", "be very brief") for n in (1, 2, 3)] + [(2, 1, "user", "why"), (3, 1, "user", "how")]
     trie = build_prefix_trie(chats(spark, rows), tokens=F.size(F.split("text", " ")))
@@ -86,4 +102,5 @@ def test_savings_can_be_counted_in_other_tokens(spark):
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert tuples(build_prefix_trie(chats(spark, [])).with_ends_sha256()) == []
+    trie = build_prefix_trie(chats(spark, []))
+    assert tuples(trie.with_ends_sha256()) == tuples(trie.forks()) == []

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from maisonry.llm.spot_signatures import SpotSigs, fingerprint_texts, from_fingerprint, likeness, match_fingerprints
+from maisonry.llm.spot_signatures import (
+    SpotSigs,
+    fingerprint_texts,
+    from_fingerprint,
+    likeness,
+    match_fingerprints,
+    match_stored_fingerprints,
+)
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support import frame, records, tuples
 
@@ -91,5 +98,26 @@ def test_classes_equal_comparing_all_pairs_and_no_step_runs_python(spark, sample
     assert plans and not re.search("Python|InArrow|InPandas", "".join(plans))
 
 
+def test_anchors_from_the_corpus_match_stored_fingerprints_of_another_language(spark):
+    # A made-up language, in which "ta" is the article and "od" a rarer preposition.
+    def story(seed):
+        return [f"Ta w{seed}x{n} w{seed}y{n}{'' if n % 4 else ' od'}." for n in range(20)]
+
+    texts = [" ".join(story(seed)) for seed in range(40)] + [" ".join(story(0)[:18]) + " home news login"]
+    rows = [*enumerate(texts + 50 * ["buy it now"] + ["la di da " * 50_000, None])]
+    spots = SpotSigs().with_words_of(documents(spark, rows), anchor_share=0.2, stop_share=0.05)
+    assert (spots.anchors, spots.stop_words) == ({"ta"}, {"od"})
+    assert jaccard(signatures_by_hand(texts[0]), signatures_by_hand(texts[40])) < 0.75
+
+    stored = fingerprint_texts(documents(spark, rows), spots=spots).drop("text").replace("", None, "fingerprint")
+    classes = {40: 0} | dict.fromkeys(range(41, 91), 41)
+    expected = [(n, len(signatures_by_hand(text, spots)), classes.get(n, n)) for n, text in rows]
+    assert tuples(match_stored_fingerprints(stored, spots)) == expected
+
+
+def test_a_corpus_without_words_gives_no_anchors(spark):
+    assert SpotSigs().with_words_of(documents(spark, [(1, None), (2, "?!")])) == SpotSigs(frozenset(), frozenset())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(match_fingerprints(documents(spark, []))) == tuples(fingerprint_texts(documents(spark, []))) == []

@@ -131,3 +131,20 @@ def test_a_worked_example_takes_one_shuffle(spark):
 def test_an_empty_table_gives_no_rows(spark):
     repairs = repair_conversations(chats(spark, []))
     assert tuples(repairs.report()) == tuples(repairs.turns()) == []
+
+
+def test_every_turn_is_either_repaired_or_deleted_with_its_reason(spark):
+    # Made-up chats: one that fits a block, and one that takes two.
+    short = [("user", "Hi."), ("user", "Hi."), ("assistant", None)]
+    long = [("user", "One?"), ("assistant", "Yes."), ("user", "Two?"), ("assistant", "No."), ("assistant", "And th")]
+    rows = [(conv_id, n, *turn) for conv_id, turns in enumerate((short, long)) for n, turn in enumerate(turns)]
+    repairs = repair_conversations(chats(spark, rows), block_turns=3)
+
+    deleted = tuples(repairs.deleted())
+    assert deleted == [
+        (0, 1, "user", "Hi.", "duplicate"),
+        (0, 2, "assistant", "", "blank"),
+        (1, 4, "assistant", "And th", "truncated"),
+    ]
+    stayed = tuples(repairs.turns().where("edit != 'I'"), "conv_id", "source_turn")
+    assert sorted(stayed + [row[:2] for row in deleted]) == [row[:2] for row in rows]
