@@ -83,6 +83,7 @@ _OPTIONS = {
     "terms": {"type": int, "nargs": "+"},
     "horizon": {"type": int},
     "calibrated": {"action": "store_true"},
+    "memory": {"type": int, "metavar": "MONTHS", "help": "size the intervals by the errors of the last so many months"},
     "output": {"required": True},
     "folder": {"required": True, "help": "folder of downloaded CSV files"},
     "names": {"nargs": "+", "metavar": "TABLE"},

@@ -2,7 +2,8 @@
 
 Replayed forecasts have an ``origin``, a ``horizon`` in months, the month ``date_prediction`` that they are for, a
 ``point`` and, once that month has been observed, the ``actual`` value. An error is known from that month on. All
-series pool their errors, horizon by horizon.
+series pool their errors, horizon by horizon. With a ``memory`` of some months, only the errors that became known in
+those count, so that intervals widen soon after rates turn and narrow again when they settle.
 """
 
 from collections.abc import Sequence
@@ -11,24 +12,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maisonry.operators.frames import broadcast_if_small
-from maisonry.operators.quantiles import expanding_quantile
+from maisonry.operators.quantiles import expanding_quantile, trailing_quantiles
 from maisonry.session import materialize
 
 
-def calibrated_intervals(replayed: DataFrame, width: float) -> DataFrame:
-    """Set ``lower`` and ``upper`` at the exact ``width`` quantile of the ``n_errors`` absolute errors known so far."""
+def calibrated_intervals(replayed: DataFrame, width: float, memory: int | None = None) -> DataFrame:
+    """Set ``lower`` and ``upper`` at the exact ``width`` quantile of the ``n_errors`` absolute errors that count."""
     replayed = materialize(replayed)
-    errors = replayed.selectExpr("horizon", "date_prediction AS origin", "abs(point - actual) AS error")
-    margins = broadcast_if_small(expanding_quantile(errors, replayed, ["horizon"], "origin", "error", width))
+    margins = _margins(replayed, width, memory)
     point, margin = F.col("point"), F.col("quantile")
     bounds = {"n_errors": F.coalesce("n", F.lit(0)), "lower": point - margin, "upper": point + margin}
     return replayed.join(margins, ["horizon", "origin"], "left").withColumns(bounds).drop("n", "quantile")
 
 
-def latest_calibrated(replayed: DataFrame, keys: Sequence[str], width: float) -> DataFrame:
+def latest_calibrated(replayed: DataFrame, keys: Sequence[str], width: float, memory: int | None = None) -> DataFrame:
     """Each series' forecasts from its last origin. A horizon without any known error keeps the bounds that it has."""
     bounds = ("lower", "upper")
-    calibrated = calibrated_intervals(replayed.withColumn("_given", F.struct(*bounds)), width)
+    calibrated = calibrated_intervals(replayed.withColumn("_given", F.struct(*bounds)), width, memory)
     ranked = calibrated.withColumn("_age", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("origin"))))
     either = {name: F.coalesce(name, f"_given.{name}") for name in bounds}
     return ranked.where("_age = 1").withColumns(either).drop("_given", "_age")
+
+
+def compared_intervals(replayed: DataFrame, width: float, memory: int) -> DataFrame:
+    """Score the intervals of the ``model``, of ``all_errors`` and of ``recent_errors``, per ``annee`` of origin.
+
+    Each ``method`` is judged on the same ``n_forecasts``: those with an actual value and all three intervals. The
+    ``interval_score`` (Gneiting and Raftery, 2007) is the width plus a penalty for each miss, so lower is better, and
+    neither very wide nor very narrow intervals do well.
+    """
+    replayed = judged = materialize(replayed.where(F.isnotnull("actual")))
+    intervals = {"model": (F.col("lower"), F.col("upper"))}
+    for method, months in (("all_errors", None), ("recent_errors", memory)):
+        margins = _margins(replayed, width, months).selectExpr("horizon", "origin", f"quantile AS {method}")
+        judged = judged.join(margins, ["horizon", "origin"])
+        intervals[method] = F.col("point") - F.col(method), F.col("point") + F.col(method)
+
+    rows = (F.struct(F.lit(method), *bounds) for method, bounds in intervals.items())
+    each = F.inline(F.array(*(row.cast("struct<method: string, lower: double, upper: double>") for row in rows)))
+    span, miss = F.expr("upper - lower"), F.expr("greatest(lower - actual, actual - upper, 0)")
+    return judged.select(F.year("origin").alias("annee"), "actual", each).groupBy("method", "annee").agg(
+        F.count("*").alias("n_forecasts"),
+        F.avg((miss == 0).cast("int")).alias("coverage"),
+        F.avg(span).alias("mean_width"),
+        F.avg(span + 2 / (1 - width) * miss).alias("interval_score"),
+    )
+
+
+def _margins(replayed: DataFrame, width: float, memory: int | None) -> DataFrame:
+    """Per horizon and origin, the ``quantile`` of the ``n`` errors that count. A memory's is interpolated."""
+    errors = replayed.selectExpr("horizon", "date_prediction AS origin", "abs(point - actual) AS error")
+    if memory is None:
+        return broadcast_if_small(expanding_quantile(errors, replayed, ["horizon"], "origin", "error", width))
+    return broadcast_if_small(trailing_quantiles(errors, ["horizon"], "origin", "error", {"quantile": width}, memory))

@@ -68,15 +68,17 @@ def forecast_rates(
     horizon: int = HORIZON,
     label: str = "",
     calibrated: bool = False,
+    memory: int | None = None,
 ) -> DataFrame:
     """Forecast each term's market rate from the stored rates and yields; merge and return the forecasts.
 
     If ``calibrated``, the intervals are sized by the errors of earlier forecasts instead of by the model.
+    A ``memory`` does the same with only the errors of the last so many months.
     A term whose forecast does not fit the table goes to ``rejected_forecasts`` as it is, with a warning.
     """
     started = time.monotonic()
     horizon, run_date = usable_horizon(horizon), run_date or date.today()
-    made = forecast_market_rates(store.read(RATES), store.read(YIELDS), terms, horizon, calibrated)
+    made = forecast_market_rates(store.read(RATES), store.read(YIELDS), terms, horizon, calibrated, memory)
     made = made.withColumn("run_date", F.lit(run_date))
     offences = dict(made.groupBy("duree_ans").agg(F.count(violation(made, FORECASTS))).collect())
     for term in sorted(set(terms) - offences.keys()):

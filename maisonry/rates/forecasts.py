@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from maisonry.functions.dates import month_start, months_apart
 from maisonry.functions.numbers import exact_mean, round_float
 from maisonry.market import TERMS
-from maisonry.operators.calibration import calibrated_intervals, latest_calibrated
+from maisonry.operators.calibration import calibrated_intervals, compared_intervals, latest_calibrated
 from maisonry.operators.frames import union_all
 from maisonry.operators.trend import HORIZON, INTERVAL_WIDTH, MIN_MONTHS, fit_trends, forecast_intervals, replay_trends
 from maisonry.rates.series import (
@@ -24,20 +24,29 @@ from maisonry.rates.series import (
 TREND_MODEL = "piecewise_linear"
 BASELINE_MODEL = "last_value"
 WIDE_RATE = "decimal(18,3)"
+# All publishers together make enough errors in a quarter to size an interval.
+RECENT_MONTHS = 3
 
 _FORECAST_COLUMNS = {"point": "taux_predit", "lower": "taux_lower", "upper": "taux_upper"}
 _DAYS_PER_YEAR = 365.25
 
 
 def forecast_market_rates(
-    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, horizon: int = HORIZON, calibrated: bool = False
+    rates: DataFrame,
+    yields: DataFrame,
+    terms: Sequence[int] = TERMS,
+    horizon: int = HORIZON,
+    calibrated: bool = False,
+    memory: int | None = None,
 ) -> DataFrame:
     """Forecast each term's mean rate over all publishers, to three decimals, however far it runs.
 
     A ``calibrated`` interval is sized by the errors of these terms' earlier forecasts, as soon as one is known.
+    A ``memory`` calibrates too, on the errors of the last so many months only.
     """
-    if calibrated:
-        made = latest_calibrated(replay_forecasts(rates, yields, MARKET, terms, horizon), MARKET, INTERVAL_WIDTH)
+    if calibrated or memory is not None:
+        replayed = replay_forecasts(rates, yields, MARKET, terms, horizon)
+        made = latest_calibrated(replayed, MARKET, INTERVAL_WIDTH, memory)
     else:
         made = forecast_intervals(_fit(monthly_series(rates, yields, MARKET), MARKET, terms), horizon)
     return made.select(
@@ -117,6 +126,13 @@ def calibrate_forecasts(
     )
 
 
+def interval_coverage(
+    rates: DataFrame, yields: DataFrame, terms: Sequence[int] = TERMS, memory: int = RECENT_MONTHS
+) -> DataFrame:
+    """How each way of sizing the publishers' intervals would have done, year by year, on what was known at the time."""
+    return compared_intervals(replay_forecasts(rates, yields, PUBLISHER, terms), INTERVAL_WIDTH, memory)
+
+
 def replay_forecasts(
     rates: DataFrame, yields: DataFrame, keys: Sequence[str], terms: Sequence[int] = TERMS, horizon: int = HORIZON
 ) -> DataFrame:

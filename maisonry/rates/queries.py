@@ -75,6 +75,11 @@ def calibrate_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.calibrate_forecasts(*read_tables(spark, folder, RATES, YIELDS))
 
 
+def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the coverage, width and score of the model's intervals and of those sized by all or recent errors."""
+    return forecasts.interval_coverage(*read_tables(spark, folder, RATES, YIELDS))
+
+
 def rate_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which each publisher's trend turns."""
     return forecasts.rate_trend_breaks(*read_tables(spark, folder, RATES, YIELDS))

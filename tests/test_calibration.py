@@ -5,12 +5,14 @@ import random
 from datetime import date
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from maisonry.cli import main
 from maisonry.operators.quantiles import expanding_quantile
-from maisonry.rates.forecasts import calibrate_forecasts, forecast_source_rates
+from maisonry.rates.forecasts import calibrate_forecasts, forecast_source_rates, replay_forecasts
+from maisonry.rates.series import MARKET, PUBLISHER
 from maisonry.schemas import FORECASTS, RATES, YIELDS
 from maisonry.sources.tables import read_tables
 from tests.support import assert_same_rows, frame, on_sample, records, stored_records, tuples
@@ -118,5 +120,41 @@ def test_the_forecast_job_stores_calibrated_bounds_where_errors_are_known(spark,
     assert len(stored) == 6 and all(lower < point < upper for lower, point, upper in stored)
 
 
+def test_a_memory_lets_the_stored_intervals_forget_an_old_shock(spark, store):
+    months = [months_after(date(2022, 1, 1), n) for n in range(30)]
+    quote = {"duree_ans": 20, "source": "a"}
+    quotes = [{**quote, "date_obs": day, "taux_moyen": 3 + (12 <= n < 18) * n % 2} for n, day in enumerate(months)]
+    store.replace(RATES, frame(spark, RATES, quotes))
+    main(["forecast-rates", "--store", store.root, "--terms", "20", "--horizon", "1", "--memory", "4"])
+
+    replayed = replay_forecasts(store.read(RATES), store.read(YIELDS), MARKET, horizon=1).dropna()
+    errors = [abs(point - actual) for _, point, actual in tuples(replayed, "origin", "point", "actual")]
+    ((lower, upper),) = tuples(store.read(FORECASTS), "taux_lower", "taux_upper")
+    assert (upper - lower) / 2 == pytest.approx(np.quantile(errors[-4:], 0.8), abs=1e-3)
+    assert upper - lower < np.quantile(errors, 0.8)
+
+
+@on_sample("interval_coverage")
+def test_the_three_kinds_of_interval_are_scored_on_the_same_forecasts(spark, result, sample):
+    rows = records(replay_forecasts(*read_tables(spark, sample, RATES, YIELDS), PUBLISHER).dropna(subset="actual"))
+    errors, margins, outcomes = {}, {}, {}
+    for row in rows:
+        errors.setdefault(row["horizon"], []).append((row["date_prediction"], abs(row["point"] - row["actual"])))
+    for horizon, origin in {(row["horizon"], row["origin"]) for row in rows}:
+        known, since = sorted(error for month, error in errors[horizon] if month <= origin), months_after(origin, -2)
+        if recent := [error for month, error in errors[horizon] if since <= month <= origin]:
+            of_all = known[-(-4 * len(known) // 5) - 1]
+            margins[horizon, origin] = {"all_errors": of_all, "recent_errors": np.quantile(recent, 0.8)}
+    for row in (row for row in rows if (row["horizon"], row["origin"]) in margins):
+        point, actual = row["point"], row["actual"]
+        sized = {method: (point - by, point + by) for method, by in margins[row["horizon"], row["origin"]].items()}
+        for method, (lower, upper) in (sized | {"model": (row["lower"], row["upper"])}).items():
+            miss, span = max(lower - actual, actual - upper, 0), upper - lower
+            outcomes.setdefault((method, row["origin"].year), []).append((miss == 0, span, span + 10 * miss))
+    expected = ((*key, len(seen), *np.mean(seen, axis=0).tolist()) for key, seen in outcomes.items())
+    assert len(result) > 20
+    assert_same_rows(records(result), (dict(zip(result.column_names, row)) for row in expected))
+
+
 def test_no_rates_give_no_forecasts(spark):
     assert calibrate_forecasts(frame(spark, RATES, []), frame(spark, YIELDS, [])).isEmpty()
