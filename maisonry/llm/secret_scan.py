@@ -29,17 +29,17 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_.=-]"
 _BATCH_BYTES = 4 << 20
 # Lengths are told apart by so many leading bits, which leaves a kind 1,664 classes at most.
 _LENGTH_BITS = 7
-_SPANS = "array<struct<kind:string,start:long,end:long,log_odds:double>>"
+_SPANS = "array<struct<kind:string,start:long,end:long,log_odds:double,secret_start:long>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), log_odds=pa.float64(), secret_start=pa.int64()))
 )
 
-Span = tuple[str, int, int, float | None]
+Span = tuple[str, int, int, float | None, int]
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Leftmost non-overlapping matches of ``pattern``. The secret is its last group, if that is long enough."""
+    """Leftmost non-overlapping matches of ``pattern``. It ends in one group, the secret, which must be long enough."""
 
     kind: str
     pattern: str
@@ -135,7 +135,8 @@ def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
     """Add ``secrets`` to every row, replacing a column so named: the spans found in its whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and for a learned one its
-    ``log_odds``. Spans are ordered by start, then as in ``RULES``, learned ones last. Spans of different kinds may
+    ``log_odds``. A rule's span is its whole match, such as ``token="abcdef``; the credential itself runs from
+    ``secret_start`` on. Spans are ordered by start, then as in ``RULES``, learned ones last. Different kinds may
     overlap. A null or empty text has none. Rows are judged alone, so null and repeated ids make no difference.
     Texts and tokens of any length are scanned whole, in time that grows in step. An empty table gives no rows.
     """
@@ -148,7 +149,7 @@ def find_secrets(docs: DataFrame, model: FormatModel) -> DataFrame:
 
 
 def redacted(text: Column, model: FormatModel, mark: str = "[REDACTED]") -> Column:
-    """The text with every stretch of secrets replaced by ``mark``. A null text stays null."""
+    """The text with every stretch of secrets replaced by ``mark``. Their names stay, and a null text stays null."""
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
@@ -176,7 +177,7 @@ def _least_hashes(values: DataFrame, wanted: int) -> DataFrame:
 
 def _blank_out(text: str, spans: list[Span], mark: str) -> str:
     parts, done = [], 0
-    for _, start, end, _ in spans:
+    for start, end in sorted((secret_start, end) for _, _, end, _, secret_start in spans):
         if start > done or not parts:
             parts += [text[done:start], mark]
         done = max(done, end)
@@ -189,7 +190,7 @@ def _scan(texts: pa.Array, model: FormatModel) -> list[list[Span]]:
     for batch in by_bytes([pa.record_batch({"text": texts})], _BATCH_BYTES):
         spans = [[] for _ in range(batch.num_rows)]
         for row, kind, match in _rule_matches(batch["text"]):
-            spans[row].append((kind, *match.span(1), None))
+            spans[row].append((kind, *match.span(), None, match.start(1)))
         for row, span in _format_matches(batch["text"], model):
             spans[row].append(span)
         found += (sorted(of_row, key=lambda span: span[1]) for of_row in spans)
@@ -239,7 +240,7 @@ def _format_matches(texts: pa.Array, model: FormatModel) -> Iterator[tuple[int,
     in_bytes = starts[hits] - offsets[rows]
     skipped = trailing.searchsorted(text_starts[rows] + in_bytes) - trailing.searchsorted(text_starts[rows])
     for row, start, length, odds in zip(rows, (in_bytes - skipped).tolist(), lengths[hits].tolist(), log_odds[hits]):
-        yield row, (LEARNED_KIND, start, start + length, float(odds))
+        yield row, (LEARNED_KIND, start, start + length, float(odds), start)
 
 
 def _ordinary_text(docs: DataFrame) -> np.ndarray:

@@ -37,7 +37,7 @@ def rule_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -122,6 +122,14 @@ def test_rules_on_edge_cases_and_odd_rows(spark):
         assert spans == rule_spans(row["text"])
 
 
+def test_an_assignment_spans_its_name_too_and_comes_before_what_its_value_holds(spark, tmp_path):
+    texts = [f"é Token = '{made_up('access', 1)}'", f"{'b' * 23}api_key=zzzzzz", "password = short"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = [(0, 1, 1, 0, "assign:2:31,access:11:31"), (1, 1, 0, 1, "hex:0:24,assign:23:37"), (2, 0, 0, 0, "")]
+    found = tuples(secret_spans(spark, tmp_path), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert found == [(*counts, hashlib.sha256(spans.encode()).hexdigest()) for *counts, spans in listed]
+
+
 def test_learned_formats_find_and_blank_out_bare_credentials_but_no_prose(spark):
     labelled = [(kind, made_up(kind, seed)) for kind in _FORMATS for seed in range(300)] + [(None, "x"), ("hex", None)]
     hidden = {n: made_up("vendor", 1000 + n) for n in range(100)}
