@@ -10,11 +10,12 @@ however many rows were averaged into it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,11 @@ _NOISE_PRIOR = 0.5
 _DATING_ERROR_DAYS = 3
 _MIN_NOISE = 1e-4
 _TOLERANCE = 1e-9
+# So many fits are held in memory at a time, and so many take a step together, which fits the processor's cache.
+_FITS_PER_BATCH = 10_000
+_FITS_PER_STEP = 500
 
+_LABELS = "n_months: int, origin: date, uses_regressor: boolean"
 _FIT = (
     "level double, slope double, noise double, wander double, span_days double, "
     "level_variance double, covariance double, slope_variance double, "
@@ -69,9 +74,9 @@ def fit_trends(
     """
     point = _point(regressor)
     histories = series.groupBy(*keys).agg(
-        F.max("ds").alias("origin"),
-        (F.count(point["x"]) > 0).alias("uses_regressor"),
         F.sort_array(F.collect_list(point)).alias("points"),
+        F.count("*").alias("shortest"),
+        F.when(F.count(point["x"]) > 0, 0).otherwise(F.count("*")).alias("without_regressor"),
     )
     return _fit_histories(histories, keys, min_months, changepoints, prior_scale, max_steps)
 
@@ -96,7 +101,11 @@ def replay_trends(
         F.last(x, ignorenulls=True).over(so_far).alias("x"),
         (F.count(x).over(so_far) >= min_regressor_months).alias("uses_regressor"),
     )
-    histories = known.withColumns({"origin": F.col("ds"), "points": F.collect_list(_point("x")).over(so_far)})
+    histories = known.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(_point("x"))).alias("points"),
+        F.lit(min_months).alias("shortest"),
+        F.count_if(~F.col("uses_regressor")).alias("without_regressor"),
+    )
     return _fit_histories(histories, keys, min_months, CHANGEPOINTS, CHANGEPOINT_PRIOR_SCALE, MAX_STEPS)
 
 
@@ -108,18 +117,20 @@ def forecast_intervals(fitted: DataFrame, horizon: int = HORIZON, width: float =
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1 month, got {horizon}")
-    months = fitted.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "date_prediction", F.add_months("origin", "horizon")
-    )
-    days_ahead = F.datediff("date_prediction", "origin")
     total_change = F.aggregate("slope_changes", F.lit(0.0), lambda total, change: total + F.abs(change))
     changes = F.greatest(F.size("slope_changes"), F.lit(1))
-    drift_variance = 2 * total_change**2 / (changes * F.col("span_days")) * days_ahead**3 / 3
+    months = (
+        fitted.withColumn("_drift", 2 * total_change**2 / (changes * F.col("span_days")))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("date_prediction", F.add_months("origin", "horizon"))
+    )
+    days_ahead = F.datediff("date_prediction", "origin")
+    drift_variance = F.col("_drift") * days_ahead**3 / 3
     per_day = 2 * F.col("covariance") + F.col("slope_variance") * days_ahead + F.col("wander")
     variance = F.col("noise") ** 2 + F.col("level_variance") + per_day * days_ahead + drift_variance
     margin = NormalDist().inv_cdf((1 + width) / 2) * F.sqrt(variance)
     point = F.col("level") + F.col("slope") * days_ahead
-    return months.withColumns({"point": point, "lower": point - margin, "upper": point + margin})
+    return months.withColumns({"point": point, "lower": point - margin, "upper": point + margin}).drop("_drift")
 
 
 def _point(regressor: str | None) -> Column:
@@ -130,17 +141,23 @@ def _point(regressor: str | None) -> Column:
 def _fit_histories(
     histories: DataFrame, keys: Sequence[str], min_months: int, changepoints: int, prior_scale: float, max_steps: int
 ) -> DataFrame:
+    """Fit each series' first ``points``, for every number of them from ``shortest`` up to all.
+
+    Fits of at most ``without_regressor`` months leave the regressor out. A series is sent to Python only once.
+    """
     if min_months < 2:
         raise ValueError(f"a trend needs at least 2 months, got {min_months}")
 
-    @F.pandas_udf(_FIT)
-    def fit(days: pd.Series, values: pd.Series, regressors: pd.Series) -> pd.DataFrame:
-        return _fit_batch(list(days), list(values), list(regressors), changepoints, prior_scale, max_steps)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for labels, series in _beginnings(batch, keys):
+                fits = pa.RecordBatch.from_pandas(_fit_batch(*series, changepoints, prior_scale, max_steps), nthreads=1)
+                yield pa.record_batch(labels | dict(zip(fits.schema.names, fits.columns)))
 
-    long_enough = histories.withColumn("n_months", F.size("points")).where(f"n_months >= {min_months}")
-    x = F.expr("if(uses_regressor, points.x, array_repeat(CAST(NULL AS double), n_months))")
-    fitted = long_enough.withColumn("fit", fit("points.day", "points.y", x))
-    fitted, progress = fitted.select(*keys, "n_months", "origin", "uses_regressor", "fit.*"), Observation()
+    long_enough = histories.where(F.size("points") >= min_months)
+    series = long_enough.select(*keys, "points.day", "points.y", "points.x", "shortest", "without_regressor")
+    labels = series.select(*keys, F.lit(None).cast(f"struct<{_LABELS}>").alias("label")).select(*keys, "label.*")
+    fitted, progress = series.mapInArrow(fit, f"{labels.schema.toDDL()}, {_FIT}"), Observation()
     unsettled = F.when(~F.col("settled"), F.concat_ws(" ", *keys))
     fitted = materialize(fitted.observe(progress, F.count(unsettled).alias("series"), F.min(unsettled).alias("first")))
     if (found := progress.get).get("series"):
@@ -148,6 +165,29 @@ def _fit_histories(
     return fitted
 
 
+def _beginnings(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[dict[str, pa.Array], tuple[list, ...]]]:
+    """The fits that these series ask for, a batch at a time: their labels, and their days, values and regressors."""
+    days, values, regressors = (batch[name].to_numpy(zero_copy_only=False) for name in ("day", "y", "x"))
+    lengths, origins = batch["day"].value_lengths().to_numpy(), batch["day"].flatten().cast(pa.date32())
+    rows = np.repeat(np.arange(len(batch)), lengths)
+    months = np.arange(1, len(rows) + 1) - (lengths.cumsum() - lengths)[rows]
+    uses_regressor = months > batch["without_regressor"].to_numpy()[rows]
+    wanted = np.flatnonzero(months >= batch["shortest"].to_numpy()[rows])
+    for ends in _slices(wanted, _FITS_PER_BATCH):
+        labels = {key: batch[key].take(rows[ends]) for key in keys} | {
+            "n_months": pa.array(months[ends], pa.int32()),
+            "origin": origins.take(ends),
+            "uses_regressor": pa.array(uses_regressor[ends]),
+        }
+        cuts = list(zip(rows[ends].tolist(), months[ends].tolist(), uses_regressor[ends].tolist()))
+        x = [regressors[row][:size] if used else np.full(size, np.nan) for row, size, used in cuts]
+        yield labels, ([days[row][:size] for row, size, _ in cuts], [values[row][:size] for row, size, _ in cuts], x)
+
+
+def _slices(items: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
 def _fit_batch(
     days: list[np.ndarray],
     values: list[np.ndarray],
@@ -156,22 +196,51 @@ def _fit_batch(
     prior_scale: float,
     max_steps: int,
 ) -> pd.DataFrame:
-    """Fit on time scaled to [0, 1] and values scaled to [-1, 1], and report in the series' own units."""
-    change_days = [_change_days(day, changepoints) for day in days]
-    designs = [_design(*series, changepoints) for series in zip(days, regressors, change_days)]
-    scales = np.array([np.abs(value).max() or 1.0 for value in values])
-    spans = np.array([day[-1] - day[0] for day in days], dtype=float)
-    targets = [value / scale for value, scale in zip(values, scales)]
-    least_noise = np.maximum(_DATING_ERROR_DAYS * np.array([np.ptp(target) for target in targets]) / spans, _MIN_NOISE)
-
-    weights, variance, settled = _posterior_mode(designs, targets, least_noise**2, prior_scale, max_steps)
-    errors = np.stack(list(map(_line_covariance, designs, targets, weights, variance))) * scales[:, None, None] ** 2
-    per_day = weights * (scales / spans)[:, None]
-    changes = per_day[:, _FIRST_CHANGE:]
-    regressor_steps = np.array([np.square(np.diff(design[:, _REGRESSOR])).sum() for design in designs])
-    return pd.DataFrame(
-        {
-            "level": scales * (np.stack([design[-1] for design in designs]) * weights).sum(axis=1),
+    """Fit on time scaled to [0, 1] and values scaled to [-1, 1], and report in the series' own units.
+
+    Series of equal length are stacked, so that no step loops over series and none is padded to another's length.
+    """
+    lengths = np.fromiter(map(len, days), int)
+    by_length = np.argsort(lengths, kind="stable")
+    cuts = np.flatnonzero(np.diff(lengths[by_length])) + 1
+    stacks = [
+        _Stack(*(np.array([column[row] for row in rows]) for column in (days, values, regressors)), changepoints)
+        for rows in map(np.ndarray.tolist, np.split(by_length, cuts))
+    ]
+    sums = map(np.concatenate, zip(*(stack.sums() for stack in stacks)))
+    weights, variance, settled = _posterior_mode(*sums, prior_scale, max_steps)
+    fits = list(map(_Stack.report, stacks, np.split(weights, cuts), np.split(variance, cuts)))
+    columns = {name: np.concatenate([fit[name] for fit in fits]) for name in fits[0]} | {"settled": settled}
+    return pd.DataFrame(columns, index=by_length).sort_index(ignore_index=True)
+
+
+class _Stack:
+    """Series of one length, scaled for fitting. Every array has a series in each row."""
+
+    def __init__(self, days: np.ndarray, values: np.ndarray, regressors: np.ndarray, changepoints: int):
+        self.change_days = _change_days(days, changepoints)
+        self.designs = _designs(days, regressors, self.change_days, changepoints)
+        self.spans = (days[:, -1] - days[:, 0]).astype(float)
+        self.scales = np.abs(values).max(axis=1)
+        self.scales[self.scales == 0] = 1
+        self.targets = values / self.scales[:, None]
+
+    def sums(self) -> tuple[np.ndarray, ...]:
+        """What :func:`_posterior_mode` needs to know of each series."""
+        designs, targets = self.designs, self.targets
+        least_noise = np.maximum(_DATING_ERROR_DAYS * np.ptp(targets, axis=1) / self.spans, _MIN_NOISE)
+        moment, sizes = (designs.mT @ targets[:, :, None])[:, :, 0], np.full(*targets.shape)
+        return designs.mT @ designs, moment, np.vecdot(targets, targets), sizes, least_noise**2
+
+    def report(self, weights: np.ndarray, variance: np.ndarray) -> dict[str, np.ndarray]:
+        """The fits with these weights and noise variances, in the series' own units."""
+        designs, scales, spans = self.designs, self.scales, self.spans
+        errors = _line_covariance(designs, self.targets, weights, variance) * scales[:, None, None] ** 2
+        per_day = weights * (scales / spans)[:, None]
+        changes = per_day[:, _FIRST_CHANGE:]
+        regressor_steps = np.square(np.diff(designs[:, :, _REGRESSOR])).sum(axis=1)
+        return {
+            "level": scales * (designs[:, -1] * weights).sum(axis=1),
             "slope": per_day[:, _TIME] + changes.sum(axis=1),
             "noise": scales * np.sqrt(variance),
             "wander": (scales * weights[:, _REGRESSOR]) ** 2 * regressor_steps / spans,
@@ -179,72 +248,80 @@ def _fit_batch(
             "level_variance": errors[:, 0, 0],
             "covariance": errors[:, 0, 1] / spans,
             "slope_variance": errors[:, 1, 1] / spans**2,
-            "change_days": change_days,
-            "slope_changes": [change[: len(day)] for change, day in zip(changes, change_days)],
-            "settled": settled,
+            "change_days": np.fromiter(self.change_days, object),
+            "slope_changes": np.fromiter(changes[:, : self.change_days.shape[1]], object),
         }
-    )
 
 
-def _line_covariance(design: np.ndarray, target: np.ndarray, weights: np.ndarray, variance: float) -> np.ndarray:
-    """The covariance of the last level and slope, given the changes in use.
+def _line_covariance(designs: np.ndarray, targets: np.ndarray, weights: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """The covariance of each series' last level and slope, given the changes in use.
 
     Residuals that persist from month to month are worth fewer independent observations, by the usual factor for
     a first-order autoregression.
     """
-    column = np.arange(len(weights))
+    column = np.arange(weights.shape[1])
     used = (column < _FIRST_CHANGE) | (weights != 0)
-    priors = np.r_[np.power(_NORMAL_PRIORS, -2.0), np.zeros(used.sum() - _FIRST_CHANGE)]
-    precision = design[:, used].T @ design[:, used] / variance + np.diag(priors)
-    line = np.stack([design[-1], (column == _TIME) | (column >= _FIRST_CHANGE)])[:, used]
-    residuals = target - design @ weights
-    persistence = max(residuals[1:] @ residuals[:-1], 0) / max(residuals @ residuals, len(target) * variance)
-    return line @ np.linalg.solve(precision, line.T) * (1 + persistence) / (1 - persistence)
+    priors = np.r_[np.power(_NORMAL_PRIORS, -2.0), np.zeros(len(column) - _FIRST_CHANGE)]
+    precision = designs.mT @ designs / variance[:, None, None] + np.diag(priors)
+    precision = np.where(used[:, :, None] & used[:, None, :], precision, np.eye(len(column)))
+    line = np.stack([designs[:, -1] * used, ((column == _TIME) | (column >= _FIRST_CHANGE)) & used], axis=1)
+    residuals = targets - (designs @ weights[:, :, None])[:, :, 0]
+    lagged, squared = np.vecdot(residuals[:, 1:], residuals[:, :-1]), np.vecdot(residuals, residuals)
+    persistence = (np.maximum(lagged, 0) / np.maximum(squared, targets.shape[1] * variance))[:, None, None]
+    return line @ np.linalg.solve(precision, line.mT) * (1 + persistence) / (1 - persistence)
 
 
 def _change_days(days: np.ndarray, changepoints: int) -> np.ndarray:
-    last = int(_CHANGEPOINT_RANGE * len(days)) - 1
-    return days[np.linspace(0, last, min(changepoints, last) + 1).round().astype(int)[1:]]
-
-
-def _design(days: np.ndarray, regressor: np.ndarray, change_days: np.ndarray, changepoints: int) -> np.ndarray:
-    """Columns for the intercept, time, the standardised regressor and the changes; unused ones are zero."""
-    span = days[-1] - days[0]
-    design = np.zeros((len(days), _FIRST_CHANGE + changepoints))
-    design[:, _INTERCEPT] = 1
-    design[:, _TIME] = (days - days[0]) / span
-    known = regressor[~np.isnan(regressor)]
-    if len(known) and np.ptp(known) > 0:
-        filled = np.where(np.isnan(regressor), known[0], regressor)
-        design[:, _REGRESSOR] = (filled - filled.mean()) / filled.std(ddof=1)
-    design[:, _FIRST_CHANGE : _FIRST_CHANGE + len(change_days)] = np.maximum(days[:, None] - change_days, 0) / span
-    return design
+    last = int(_CHANGEPOINT_RANGE * days.shape[1]) - 1
+    return days.take(np.linspace(0, last, min(changepoints, last) + 1).round().astype(int)[1:], axis=1)
+
+
+def _designs(days: np.ndarray, regressors: np.ndarray, change_days: np.ndarray, changepoints: int) -> np.ndarray:
+    """Per series, columns for the intercept, time, the standardised regressor and the changes; unused ones are zero."""
+    spans = days[:, -1:] - days[:, :1]
+    designs = np.zeros((*days.shape, _FIRST_CHANGE + changepoints))
+    designs[:, :, _INTERCEPT] = 1
+    designs[:, :, _TIME] = (days - days[:, :1]) / spans
+    missing = np.isnan(regressors)
+    filled = np.where(missing, np.take_along_axis(regressors, missing.argmin(axis=1)[:, None], axis=1), regressors)
+    varies = np.ptp(filled, axis=1) > 0
+    filled = filled[varies]
+    designs[varies, :, _REGRESSOR] = (filled - filled.mean(axis=1)[:, None]) / filled.std(axis=1, ddof=1)[:, None]
+    changes = designs[:, :, _FIRST_CHANGE : _FIRST_CHANGE + change_days.shape[1]]
+    np.divide(np.maximum(days[:, :, None] - change_days[:, None, :], 0), spans[:, :, None], out=changes)
+    return designs
 
 
 def _posterior_mode(
-    designs: list[np.ndarray], targets: list[np.ndarray], least_variance: np.ndarray, prior_scale: float, max_steps: int
+    gram: np.ndarray,
+    moment: np.ndarray,
+    energy: np.ndarray,
+    sizes: np.ndarray,
+    least_variance: np.ndarray,
+    prior_scale: float,
+    max_steps: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The weights and noise variance of each series, all solved side by side, and whether they settled.
 
+    For a design X and a target y of ``sizes`` months, ``gram`` is X'X, ``moment`` X'y and ``energy`` y'y.
+
     This is an active-set method for the lasso. Each step solves for the changes now in use, with their signs
     fixed, and stops short if one would cross zero, which leaves the set. After a full step the variance is
     updated and the most wanted unused change joins. A series is left alone once it has settled, so its
     result does not depend on the others.
     """
-    gram = np.stack([design.T @ design for design in designs])
-    moment = np.stack([design.T @ target for design, target in zip(designs, targets)])
-    energy = np.array([target @ target for target in targets])
-    sizes = np.array([len(target) for target in targets])
     identity = np.eye(moment.shape[1])
     is_change = np.arange(len(identity)) >= _FIRST_CHANGE
-    ridge = identity * np.r_[np.power(_NORMAL_PRIORS, -2.0), np.zeros(is_change.sum())]
+    normal, ridge = np.arange(_FIRST_CHANGE), np.power(_NORMAL_PRIORS, -2.0)
 
-    weights, signs, variance = np.zeros_like(moment), np.zeros_like(moment), np.ones(len(designs))
-    live = np.arange(len(designs))
-    for _ in range(max_steps):
+    weights, signs, variance = np.zeros_like(moment), np.zeros_like(moment), np.ones(len(gram))
+
+    def advance(live: np.ndarray) -> np.ndarray:
+        """Take one step for these series, and return those that are still moving."""
         g, b, w, s, v, n = gram[live], moment[live], weights[live], signs[live], variance[live], sizes[live]
         used = ~is_change | (s != 0)
-        system = np.where(used[:, :, None] & used[:, None, :], g + v[:, None, None] * ridge, identity)
+        system = np.where(used[:, :, None] & used[:, None, :], g, identity)
+        system[:, normal, normal] += v[:, None] * ridge
         goal = np.linalg.solve(system, (used * (b - s * v[:, None] / prior_scale))[:, :, None])[:, :, 0]
 
         crossing = goal * s < 0
@@ -264,7 +341,11 @@ def _posterior_mode(
         s[joining] = np.sign(pull[joining])
 
         weights[live], signs[live], variance[live] = w, s, np.where(arrived, best_v, v)
-        live = live[~arrived | wanting | (np.abs(np.sqrt(best_v) - np.sqrt(v)) > _TOLERANCE)]
+        return live[~arrived | wanting | (np.abs(np.sqrt(best_v) - np.sqrt(v)) > _TOLERANCE)]
+
+    live = np.arange(len(gram))
+    for _ in range(max_steps):
+        live = np.concatenate([advance(some) for some in _slices(live, _FITS_PER_STEP)])
         if not len(live):
             break
-    return weights, variance, ~np.isin(np.arange(len(designs)), live)
+    return weights, variance, ~np.isin(np.arange(len(gram)), live)

@@ -20,6 +20,7 @@ from maisonry.rates.series import (
     monthly_series,
     rates_with_yields,
 )
+from maisonry.session import materialize
 
 TREND_MODEL = "piecewise_linear"
 BASELINE_MODEL = "last_value"
@@ -137,11 +138,15 @@ def replay_forecasts(
     rates: DataFrame, yields: DataFrame, keys: Sequence[str], terms: Sequence[int] = TERMS, horizon: int = HORIZON
 ) -> DataFrame:
     """Every forecast that would have been made for these series so far, beside the ``actual`` rate if there is one."""
-    series = monthly_series(rates, yields, keys).where(F.col("duree_ans").isin(list(terms)))
-    made = forecast_intervals(replay_trends(series, keys, "oat", MIN_REGRESSOR_MONTHS), horizon)
-    observed = series.select(*keys, F.col("ds").alias("date_prediction"), F.col("y").alias("actual"))
-    forecasts = made.select(*keys, "origin", "horizon", "date_prediction", *_FORECAST_COLUMNS)
-    return forecasts.join(observed, [*keys, "date_prediction"], "left")
+    series = materialize(monthly_series(rates, yields, keys).where(F.col("duree_ans").isin(list(terms))))
+    # Each fit is joined to the next observed months once, before it fans out into a row per horizon.
+    in_order, month = Window.partitionBy(*keys).orderBy("ds"), F.col("date_prediction")
+    later = {f"{name}{n}": F.lead(name, n).over(in_order) for n in range(1, horizon + 1) for name in ("ds", "y")}
+    observed = series.withColumns(later).select(*keys, F.col("ds").alias("origin"), *later)
+    fitted = replay_trends(series, keys, "oat", MIN_REGRESSOR_MONTHS).join(observed, [*keys, "origin"], "left")
+    made = forecast_intervals(fitted, horizon)
+    actual = F.coalesce(*(F.when(F.col(f"ds{n}") == month, F.col(f"y{n}")) for n in range(1, horizon + 1)))
+    return made.select(*keys, month, "origin", "horizon", *_FORECAST_COLUMNS, actual.alias("actual"))
 
 
 def rate_trend_breaks(

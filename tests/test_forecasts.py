@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maisonry.catalog import QUERIES
-from maisonry.operators.trend import fit_trends, forecast_intervals
+from maisonry.operators.trend import _fit_batch, fit_trends, forecast_intervals, replay_trends
 from maisonry.plans import rates as jobs
 from maisonry.rates import forecasts
 from maisonry.schemas import FORECASTS, RATES, YIELDS
@@ -80,6 +80,26 @@ def test_the_regressor_explains_its_part_and_is_then_held(spark):
     assert found["wander"] * found["span_days"] == pytest.approx(np.sum(np.diff(0.8 * bond) ** 2), rel=1e-3)
 
 
+def test_more_series_in_a_batch_take_no_more_solver_calls_and_change_no_fit(monkeypatch):
+    calls, solve, draw = [], np.linalg.solve, np.random.default_rng(1)
+    monkeypatch.setattr(np.linalg, "solve", lambda *system: calls.append(1) or solve(*system))
+    series = [(30 * np.arange(n), 3 + draw.normal(size=n).cumsum() / 9, draw.normal(size=n)) for n in (40, 12, 25)]
+    few, calls_for_few = _fit_batch(*zip(*series), 10, 0.05, 500), len(calls)
+    many = _fit_batch(*zip(*series * 50), 10, 0.05, 500)
+    assert len(calls) - calls_for_few == calls_for_few
+    assert few["span_days"].tolist() == [1170, 330, 720]
+    for name in ("level", "slope", "noise", "level_variance"):
+        assert many[name].tolist() == pytest.approx(few[name].tolist() * 50, rel=1e-12)
+
+
+def test_a_replay_fits_every_beginning_once_and_takes_up_the_regressor_when_it_is_known(spark):
+    rows = [(key, month(2 * n), 3 + n % 3 / 8, n / 2 if n >= 12 else None) for key in ("a", None) for n in range(15)]
+    series = frame(spark, "key string, ds date, y double, x double", [*rows, ("short", month(0), 1.0, 1.0)])
+    fitted = replay_trends(series, ["key"], "x", min_regressor_months=2).fillna("none")
+    expected = [(key, n, month(2 * n - 2), n >= 14) for key in ("a", "none") for n in range(12, 16)]
+    assert tuples(fitted, "key", "n_months", "origin", "uses_regressor") == expected
+
+
 def test_the_fit_is_the_posterior_mode_that_gradient_steps_reach(spark):
     time = years(range(50)) / years([49])
     y = 2 + time - 3 * np.maximum(time - 0.5, 0) + np.random.default_rng(2).normal(0, 0.03, 50)
