Pass over a split CSV file's lines twice instead of six times

Symptom: load_national_files read ten rows for each row that it returned.
Evidence: On 1.73 million lines, the scratch copy of the files was scanned whole six times: for the range totals, for stray quotes, twice for the headers and twice for the records. Records of several lines were put together twice.
Fix: Take each range's totals from its last line, and set headers and records of several lines aside in one pass. Stray quotes and headers are found in that small table, so only the final parse reads all lines again.
Effect: at 1 GB of input CPU 1241 -> 1480 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 6.24 GB, longest task 29 -> 45 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6897 -> 5435 s, shuffle 7.13 -> 7.12 GB, spill 5.05 -> 5.05 GB, read 53.58 -> 37.39 GB, longest task 49 -> 39 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1635 -> 1301 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 6.22 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -176,9 +176,9 @@ def split_file_lines(files: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS
     if not (paths := [path for (path,) in large.select("location.path").collect()]):
         return None
     records = split_records(files.sparkSession, sorted(set(paths))).withColumnRenamed("record_no", "line_no")
-    headers = records.where("line_no = 0").select("file", _slots(F.col("record"), columns).alias("slots"))
+    headers = records.where("is_header").select("file", _slots(F.col("record"), columns).alias("slots"))
     named = large.withColumn("file", F.col("location.uri")).drop("location")
-    body = records.where("line_no > 0").withColumn("line_no", F.col("line_no").cast("int"))
+    body = records.where("NOT is_header").drop("is_header").withColumn("line_no", F.col("line_no").cast("int"))
     return _by_name(body.join(broadcast_if_small(named.join(headers.dropna(), "file")), "file").drop("file"), columns)
 
 

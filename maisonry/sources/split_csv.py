@@ -2,13 +2,15 @@
 
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know whether its first line
 starts a record. Spark's CSV reader gives such a file to a single task. Here Spark's text reader cuts it into byte
-ranges, and each task counts records along its range twice: as if it started outside quotes, and as if inside. One
-summary row per range then carries the true state and the counts across the cuts.
+ranges, and each task counts records along its range twice: as if it started outside quotes, and as if inside. The
+last line of each range then carries the true state and the counts across the cuts.
 
-A file is read once, into a scratch table. Only the lines of records that have several are shuffled.
+A file is read once, into a scratch table. Its header and the lines of records that have several are set aside in one
+pass, so that they can be examined without reading the others. Only those lines are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +39,22 @@ def split_records(spark: SparkSession, paths: Sequence[str], max_field_bytes: in
     never closed, or only after more than ``max_field_bytes`` of further lines, is taken for a stray one: those lines
     are records of their own. How the files are cut, which ``spark.sql.files.maxPartitionBytes`` decides, changes
     nothing.
+
+    A file's first record ``is_header``. A filter on that column reads only the lines that were set aside.
     """
     lines = _lines(spark, paths)
-    counted = materialize(lines.mapInArrow(_count_along, f"{lines.schema.toDDL()}, {_COUNTS}"))
-    placed = _without_stray_quotes(_placed(counted), max_field_bytes)
+    counted = materialize(lines.mapInArrow(_count_along, f"{lines.schema.toDDL()}, {_COUNTS}, is_last boolean"))
+    placed = _placed(counted).where("is_filled OR starts_inside")
+    is_plain = F.expr("record_no > 0 AND NOT (starts_inside OR ends_inside)")
+    plain, aside = _without_stray_quotes(placed.where(is_plain), materialize(placed.where(~is_plain)), max_field_bytes)
 
-    whole = placed.where("is_filled AND NOT (starts_inside OR ends_inside)").select("file", "record_no", "line")
-    pieces = placed.where("starts_inside OR ends_inside AND is_filled").groupBy("file", "record_no")
+    whole = plain.select("file", "record_no", "line", F.lit(False).alias("is_header"))
+    pieces = aside.where("is_filled OR starts_inside").groupBy("file", "record_no")
     joined = pieces.agg(F.array_join(F.sort_array(F.collect_list(F.struct("start", "serial", "line")))["line"], "\n"))
+    records = whole.union(joined.withColumn("is_header", F.col("record_no") == 0))
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return whole.union(joined).select("file", "record_no", record.alias("record"))
+    return records.select("file", "record_no", record.alias("record"), "is_header")
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -71,9 +78,9 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the running counts. The lines of a range come together and in order, but in several batches."""
+    """Add the running counts and mark each range's last line. Its lines come in order, but in several batches."""
     current = None
-    for place, lines in _by_range(batches):
+    for (place, lines), (following, _) in pairwise(chain(_by_range(batches), [(None, None)])):
         if place != current:
             current, inside, totals = place, np.array([[False], [True]]), np.zeros((4, 1), np.int64)
         filled, closes, open0, open1 = (np.asarray(lines[name]) for name in ("is_filled", "closes", "open0", "open1"))
@@ -83,8 +90,9 @@ def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = np.hstack([inside, np.where(settled < 0, inside, (open0 ^ turned)[settled]) ^ turned])
         counts = totals + np.cumsum([filled, closes, *(filled & ~states[:, :-1])], axis=1)
         inside, totals = states[:, -1:], counts[:, -1:]
-        names = [*lines.schema.names, *(column.split()[0] for column in _COUNTS.split(","))]
-        yield pa.record_batch([*lines.columns, *counts, *states[:, :-1]], names)
+        is_last = np.append(np.zeros(len(lines) - 1, bool), following != place)
+        names = [*lines.schema.names, *(column.split()[0] for column in _COUNTS.split(",")), "is_last"]
+        yield pa.record_batch([*lines.columns, *counts, *states[:, :-1], is_last], names)
 
 
 def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -98,9 +106,10 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Rec
 
 def _placed(lines: DataFrame) -> DataFrame:
     """The lines with their true states, and with counts that run from the start of the file."""
-    ranges = lines.groupBy("file", "start").agg(
-        *(F.max(name).alias(name) for name in ("filled", "closers", "records0", "records1")),
-        *(F.expr(f"CAST(max_by(if(inside{n}, open1, open0), serial) AS int) AS open{n}") for n in (0, 1)),
+    # Parquet's page statistics let this filter skip all but the end of each range.
+    ranges = lines.where("is_last").selectExpr(
+        *("file", "start", "filled", "closers", "records0", "records1"),
+        *(f"CAST(if(inside{n}, open1, open0) AS int) AS open{n}" for n in (0, 1)),
     )
     in_order = Window.partitionBy("file").orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -124,20 +133,22 @@ def _placed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_stray_quotes(lines: DataFrame, max_field_bytes: int) -> DataFrame:
-    """Free the lines that a stray quote has swallowed. A file has one such run per ``max_field_bytes`` at most."""
-    fields = lines.where("starts_inside").groupBy("file", "field")
+def _without_stray_quotes(plain: DataFrame, aside: DataFrame, max_field_bytes: int) -> list[DataFrame]:
+    """Free the lines that a stray quote has swallowed, which all lie ``aside``, and renumber both kinds of line.
+
+    A file has one such run per ``max_field_bytes`` at most.
+    """
+    fields = aside.where("starts_inside").groupBy("file", "field")
     runs = fields.agg(
         F.expr(f"sum(bytes) > {max_field_bytes} OR NOT bool_or(closes) AS is_stray"),
         F.expr("struct(field, max(filled) - count_if(is_filled) AS after, count_if(is_filled) AS size) AS run"),
     )
     strays = Counted.of(runs.where("is_stray").groupBy("file").agg(F.collect_list("run").alias("runs")))
     if not strays.count:
-        return lines
+        return [plain, aside]
     freed = "aggregate(runs, 0L, (total, run) -> total + least(greatest(filled - run.after, 0), run.size))"
-    return lines.join(strays.as_lookup(), "file", "left").withColumns(
-        {
-            "record_no": F.expr(f"record_no + coalesce({freed}, 0)"),
-            "starts_inside": F.expr("starts_inside AND array_contains(runs.field, field) IS NOT TRUE"),
-        }
-    )
+    mended = {
+        "record_no": F.expr(f"record_no + coalesce({freed}, 0)"),
+        "starts_inside": F.expr("starts_inside AND array_contains(runs.field, field) IS NOT TRUE"),
+    }
+    return [lines.join(strays.as_lookup(), "file", "left").withColumns(mended) for lines in (plain, aside)]

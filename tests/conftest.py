@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -85,3 +86,22 @@ def scratch_files(settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path / "scratch")})
     return lambda: sorted(path for path in (tmp_path / "scratch").rglob("*") if path.is_file())
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Run a function, and count the rows that its Spark jobs read from files."""
+    context, jvm_context = spark.sparkContext, spark.sparkContext._jsc.sc()
+
+    def count(work) -> int:
+        context.addJobTag(tag := uuid4().hex)
+        try:
+            work()
+        finally:
+            context.removeJobTag(tag)
+        jvm_context.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(jvm_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return count

@@ -131,6 +131,28 @@ def test_yearly_files_give_back_every_line_in_its_place(spark, store, sample, tm
     assert_same_rows(records(store.read(REGISTER).select(*expected[0])), expected)
 
 
+def test_a_load_reads_a_file_once_and_its_scratch_copy_twice(store, tmp_path, rows_read):
+    count = 105_000
+    lines = [[n, "two\nlines" if n % 1000 == 0 else None] for n in range(count)]
+    land(tmp_path, "2024.csv", as_csv([["code_commune", "nom_commune"], *lines]))
+    assert count < rows_read(lambda: load_national_files(store, str(tmp_path))) < 3.5 * count
+    assert store.read(REGISTER).where("line_no = code_commune + 1").count() == count
+
+
+def test_odd_headers_and_repeated_or_empty_records_keep_their_places(store, tmp_path, cut_every):
+    land(tmp_path, "2020.csv", "\n" * 100 + '"a\n\nb",code_commune\r\n\r\n,x\n,x\n,\n,"y\n\n"\n,"y\n\n"')
+    land(tmp_path, "2021.csv", 'code_commune,"stray\nx\n\nx\n')
+    land(tmp_path, "2022.csv", "code_commune")
+    land(tmp_path, "2023.csv", "\n\r\n")
+    land(tmp_path, "2024.csv", "not found\ncode_commune\nx\n")
+    cut_every(20)
+    load_national_files(store, str(tmp_path))
+    assert tuples(store.read(REGISTER), "annee", "line_no", "code_commune") == [
+        *[(2020, 1, "x"), (2020, 2, "x"), (2020, 3, None), (2020, 4, "y\n\n"), (2020, 5, "y\n\n")],
+        *[(2021, 1, "x"), (2021, 2, "x")],
+    ]
+
+
 def test_a_rerun_replaces_only_the_years_that_it_reads(store, tmp_path, caplog):
     load_national_files(store, str(tmp_path))
     assert "no sale files for any year" in caplog.text and not store.exists(REGISTER)
