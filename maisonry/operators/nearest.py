Search uncrowded groups for their nearest sites in one shuffle

Symptom: comparable_sales scanned its located sales three times, then wrote them out again as points and sites and scanned those twice.
Evidence: On 1.73 million lines, every group went through distinct positions, a ranking, a scratch table and a join back to its sales. Only crowded groups need these steps, and there was none.
Fix: Count the groups first. Those that fit a task go straight to the search with their columns, one bucket per task, and only crowded ones are reduced to positions and joined back. nearest_sites can take both points and sites from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 797 s, shuffle 2.22 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3231 -> 3210 s, shuffle 13.64 -> 5.16 GB, spill 0.00 -> 0.46 GB, read 22.41 -> 12.45 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 940 MB; with hot keys, at 1 GB of input CPU 676 -> 944 s, shuffle 2.26 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.63 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -7,18 +7,18 @@ task, and the task goes on cutting until comparing what is left is cheap.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from maisonry.functions.geo import EARTH_RADIUS_KM, chord, is_located, unit_vector
-from maisonry.operators.frames import broadcast_if_small, computed_once, join_on, top_k, union_all
+from maisonry.operators.frames import Counted, broadcast_if_small, computed_once, join_on, top_k, union_all
 from maisonry.session import materialize
 
 MAX_BLOCK_ROWS = 250_000
@@ -34,7 +34,11 @@ _SLACK = 1e-12
 
 
 def nearest_sites(
-    points: DataFrame, sites: DataFrame, k: int, keys: Sequence[str] = (), max_block_rows: int = MAX_BLOCK_ROWS
+    points: DataFrame,
+    sites: DataFrame | Mapping[str, Column],
+    k: int,
+    keys: Sequence[str] = (),
+    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Give each point its ``k`` nearest sites of the same ``keys``, or all of them if there are fewer.
 
@@ -42,21 +46,54 @@ def nearest_sites(
     with the sites' other columns, and ``distances_km``. The first of those other columns breaks ties,
     smallest first. Points without a real position or without any site are dropped.
 
-    Without keys, up to ``max_block_rows`` sites are broadcast and the points are not shuffled at all.
+    If the points are also the sites, give as ``sites`` the keys that a row has as a site, where they differ from its
+    own. One scan then serves both sides.
+
+    Without keys, up to ``max_block_rows`` sites are broadcast and the points are not shuffled at all. With keys, a
+    block of up to that many points and sites is shuffled once, with all its columns.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    details = F.struct(*(name for name in sites.columns if name not in (*keys, *_POSITION)))
-    in_degrees = {name: F.col(name).cast("double") for name in _POSITION}
-    points, sites = (side.where(is_located()).withColumns(in_degrees) for side in (points, sites))
-    sites = sites.select(*keys, *_POSITION, details.alias("_site"))
-    if not keys and sites.count() <= max_block_rows:
-        return _search_broadcast(points, sites, k)
-
-    # Each position is searched once, and offers only its first k sites, however many rows share it.
-    place = [*keys, *_POSITION]
-    rows = union_all([points.select(*place).distinct(), top_k(sites, place, ["_site"], k, "_rank").drop("_rank")])
-    return join_on(points, _search_blocks(rows, k, keys, max_block_rows), place)
+    points = _located(points)
+    if isinstance(sites, DataFrame):
+        sites = _as_sites(_located(sites), keys)
+        rows = union_all([points, sites])
+    else:
+        rows, sites = _as_both(points, keys, sites), _as_sites(points.withColumns(dict(sites)), keys)
+    if not keys:
+        if sites.count() <= max_block_rows:
+            return _search_broadcast(points, sites, k)
+        return _search_positions(points, sites, k, keys, max_block_rows)
+
+    sizes = _describe_blocks(rows, keys).select(*keys, "_rows")
+    crowded, fitting = _crowded_blocks(sizes, F.col("_rows") > max_block_rows)
+    if not crowded.count:
+        return _search_buckets(rows, k, keys, fitting)
+    others = join_on(rows, crowded.as_lookup(), keys, "left_anti")
+    points, sites = (join_on(side, crowded.as_lookup(), keys, "left_semi") for side in (points, sites))
+    in_crowds = _search_positions(points, sites, k, keys, max_block_rows)
+    return union_all([_search_buckets(others, k, keys, fitting), in_crowds])
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    return rows.where(is_located()).withColumns({name: F.col(name).cast("double") for name in _POSITION})
+
+
+def _details(sites: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in sites.columns if name not in (*keys, *_POSITION)))
+
+
+def _as_sites(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, *_POSITION, _details(rows, keys).alias("_site"))
+
+
+def _as_both(points: DataFrame, keys: Sequence[str], site_keys: Mapping[str, Column]) -> DataFrame:
+    """Each row twice: as a point, and as a site with these keys."""
+    is_site = F.col("_is_site")
+    columns = {name: F.when(~is_site, F.col(name)) for name in points.columns if name not in (*keys, *_POSITION)}
+    columns |= {key: F.when(is_site, value).otherwise(F.col(key)) for key, value in site_keys.items()}
+    twice = points.withColumn("_is_site", F.explode(F.lit([False, True])))
+    return twice.withColumns(columns | {"_site": F.when(is_site, _details(points, keys))}).drop("_is_site")
 
 
 def _search_broadcast(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
@@ -69,32 +106,50 @@ def _search_broadcast(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     return points.mapInArrow(search, _result_schema(points, sites))
 
 
+def _search_positions(points: DataFrame, sites: DataFrame, k: int, keys: Sequence[str], limit: int) -> DataFrame:
+    """In a crowd each position is searched once, and offers only its first k sites, however many rows share it."""
+    place = [*keys, *_POSITION]
+    rows = union_all([points.select(*place).distinct(), top_k(sites, place, ["_site"], k, "_rank").drop("_rank")])
+    return join_on(points, _search_blocks(rows, k, keys, limit), place)
+
+
 def _search_blocks(rows: DataFrame, k: int, keys: Sequence[str], limit: int) -> DataFrame:
     """Cut crowded blocks until none is left, and search each. Rows without a ``_site`` are the points."""
     block = [*keys, "_cell"]
     rows, settled, total = materialize(rows.withColumn("_cell", F.lit(""))), [], 0
     while True:
-        blocks = _describe_blocks(rows, block)
         # Once cut down to a single point, a block holds only that point's nearest sites.
         is_crowded = (F.col("_rows") > limit) & (F.col("_points") > 1 if settled else F.lit(True))
-        fitting, crowds = blocks.agg(F.sum(F.when(~is_crowded, F.col("_rows"))), F.count_if(is_crowded)).first()
-        total += fitting or 0
-        if not crowds:
-            break
-        crowded = broadcast_if_small(blocks.where(is_crowded))
-        settled.append(join_on(rows, crowded, block, "left_anti"))
-        rows = materialize(_cut_blocks(rows, crowded, block, k))
+        crowded, fitting = _crowded_blocks(_describe_blocks(rows, block), is_crowded)
+        total += fitting
+        if not crowded.count:
+            return _search_buckets(union_all([*settled, rows]), k, block, total).drop("_cell")
+        settled.append(join_on(rows, crowded.as_lookup(), block, "left_anti"))
+        rows = materialize(_cut_blocks(rows, crowded.as_lookup(), block, k))
+
+
+def _search_buckets(rows: DataFrame, k: int, block: Sequence[str], count: int) -> DataFrame:
+    """Search blocks that each fit a task, and have ``count`` rows in all."""
 
     def search(bucket: pa.Table) -> pa.Table:
         is_site = pc.is_valid(bucket["_site"])
         return _match(bucket.filter(pc.invert(is_site)).drop_columns("_site"), bucket.filter(is_site), k, block)
 
     # Many small blocks share a bucket, which spares a call into Python for each.
-    buckets = total // _ROWS_PER_BUCKET + 1
-    rows = union_all([*settled, rows]).withColumn("_bucket", F.pmod(F.xxhash64(*block), F.lit(buckets)))
-    dealt = rows.repartition(buckets, "_bucket").groupBy("_bucket")
-    found = dealt.applyInArrow(search, _result_schema(rows.drop("_site"), rows))
-    return found.drop("_cell", "_bucket")
+    buckets = count // _ROWS_PER_BUCKET + 1
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*block), F.lit(buckets)).cast("int"))
+    # Sites that share a position could never be pruned, so only its first k go on. Each point is a group of its own.
+    point = F.when(F.isnull("_site"), F.monotonically_increasing_id())
+    dealt = rows.repartitionById(buckets, "_bucket").withColumn("_point", point)
+    offered = top_k(dealt, ["_bucket", *block, *_POSITION, "_point"], ["_site"], k, "_rank").select(*rows.columns)
+    return offered.groupBy("_bucket").applyInArrow(search, _result_schema(rows.drop("_site"), rows)).drop("_bucket")
+
+
+def _crowded_blocks(blocks: DataFrame, is_crowded: Column) -> tuple[Counted, int]:
+    """The crowded blocks, and how many rows the others hold."""
+    others = Observation()
+    blocks = blocks.observe(others, F.sum(F.when(~is_crowded, F.col("_rows"))).alias("rows"))
+    return Counted.of(blocks.where(is_crowded)), others.get["rows"] or 0
 
 
 def _describe_blocks(rows: DataFrame, block: Sequence[str]) -> DataFrame:

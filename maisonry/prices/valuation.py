@@ -22,11 +22,8 @@ _TYPICAL_AREA, _TYPICAL_ROOM, _TYPICAL_LAND = 70, 22, 600
 def comparable_sales(sales: DataFrame, k: int = 5, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Value each sale by the ``k`` nearest of the year before, of the same type and in the same commune."""
     located = sales.where(is_located()).select(*COMMUNE_YEAR, "latitude", "longitude", "line_id", "prix_m2")
-    located = materialize(located)
-    year = F.col("annee").cast("int")
-    matched = nearest_sites(
-        located.withColumn("annee", year), located.withColumn("annee", year + 1), k, COMMUNE_YEAR, max_block_rows
-    )
+    located = materialize(located).withColumn("annee", F.col("annee").cast("int"))
+    matched = nearest_sites(located, {"annee": F.col("annee") + 1}, k, COMMUNE_YEAR, max_block_rows)
     count, prices = F.size("sites"), F.sort_array("sites.prix_m2")
     low, high = (F.get(prices, F.shiftright(slot, 1)) for slot in (count - 1, count))
     return matched.select(

@@ -9,6 +9,7 @@ import pytest
 from maisonry.operators.nearest import nearest_sites
 from maisonry.operators.radius import radius_join
 from maisonry.operators.similarity import similar_texts
+from maisonry.prices.valuation import comparable_sales
 from tests.by_hand import haversine_km
 from tests.support import assert_same_rows, frame, on_sample, records, run_statement, tuples
 
@@ -67,6 +68,28 @@ def test_nearest_sites_are_exact(spark, k, keys, max_block_rows):
     assert found == [(point, *nearest) for point, nearest in expected.items()]
 
 
+def test_comparable_sales_read_the_located_sales_twice(spark, rows_read):
+    sales = spark.range(2000).selectExpr(
+        *("CAST(id % 7 AS string) AS code_insee", "2020 + id % 3 AS annee", "'maison' AS type_bien"),
+        *("sin(id) AS latitude", "cos(id) AS longitude", "id AS line_id", "CAST(id AS double) AS prix_m2"),
+    )
+    sales = spark.createDataFrame(sales.toArrow())
+    assert rows_read(lambda: comparable_sales(sales).toArrow()) == 2 * 2000
+
+
+@pytest.mark.parametrize("max_block_rows", [1000, 8], ids=["whole groups", "one crowded group"])
+def test_comparable_sales_keep_null_keys_and_repeated_ids(spark, max_block_rows):
+    shared = [(None, 2024, 1.0, 7, float(price)) for price in (900, 100, 800, 200, 700, 300, 400)]
+    copies = 6 * [(None, 2025, 1.0, 8, 50.0)]
+    yearless = [("a", None, 1.0, 9, 10.0), ("a", None, 1.0, None, None)]
+    lonely = [("b", 2025, 1.0, 10, 10.0), ("b", 2024, None, 11, 10.0)]
+    schema = "code_insee string, annee smallint, latitude double, line_id bigint, prix_m2 double"
+    sales = frame(spark, schema, shared + copies + yearless + lonely).selectExpr("*", "0D AS longitude", "'' type_bien")
+    found = tuples(comparable_sales(sales, 5, max_block_rows))
+    assert found == [(None, None, 2, None, 0), *6 * [(8, 50, 5, 300, 0)], (9, 10, 2, None, 0)]
+    assert comparable_sales(sales.limit(0), 5, max_block_rows).count() == 0
+
+
 def test_without_sites_no_point_has_a_nearest(spark):
     points = frame(spark, f"id int, {POSITION}", [(1, 0.0, 0.0)])
     assert nearest_sites(points, points.limit(0), k=1).count() == 0
