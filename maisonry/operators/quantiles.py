@@ -11,7 +11,7 @@ Narrowing shuffles only counts. The values are shuffled once, after each task ha
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from maisonry.functions.numbers import summable_parts
@@ -23,6 +23,8 @@ _BINS = 1024
 # Counts per period and bin are summed anew for every later period, so an expanding quantile takes fewer bins.
 _EXPANDING_BINS = 128
 _BIN_EXTENT = {"low": F.min, "high": F.max, "n": F.sum}
+# A task that slides along its keys' months sorts about this many rows, which take some 10 MB.
+_SORTED_ROWS = 100_000
 
 
 def exact_quantiles(
@@ -59,33 +61,41 @@ def trailing_quantiles(
 ) -> DataFrame:
     """Per key and ``month``: ``n`` and the named quantiles of the values in the ``months`` that end with it.
 
-    Values must be finite, and null ones do not count. A crowded month's values are moved onto the brackets of all its
-    spans, so only the calendar decides how many distinct values a key can have. They are brought together by key and
-    only then copied into their spans, so what is shuffled does not grow with the length of a span.
+    A month is given by its first day. Values must be finite, and null ones do not count. A crowded month's values are
+    moved onto the brackets of all its spans and tallied, so only the calendar decides how many rows a key can have.
+    Those are sorted once and a window slides along them: what a task sorts does not grow with the length of a span.
     """
     if months < 1:
         raise ValueError(f"a span must have one month or more, got {months}")
     group = [*keys, month]
     wanted, values = _checked(fractions), _values(rows, group, value)
-    span_end = F.explode(F.array(*(F.add_months(month, ahead) for ahead in range(months))))
-
-    crowded = values.groupBy(*group).agg(*_extent()).where(_is_wide())
-    spans = Counted.of(crowded.select(*keys, F.col(month).alias("_crowded"), span_end.alias(month)))
-    if spans.count:
-        spanned = join_on(values.withColumn(month, span_end), spans.as_lookup(), group, "left_semi")
-        brackets = join_on(_brackets(spanned, group, wanted), spans.as_lookup(), group)
-        bounds = brackets.groupBy(*keys, F.col("_crowded").alias(month)).agg(
-            F.collect_set(F.struct("low", "high")).alias("_bounds")
-        )
-        nearest_below = "array_max(transform(_bounds, b -> if(value >= b.low, least(value, b.high), NULL)))"
-        bounded = join_on(values, broadcast_if_small(bounds, MAX_BROADCAST_ROWS // months), group, "left")
-        values = bounded.selectExpr(*group, f"coalesce({nearest_below}, array_min(_bounds.low), value) AS value")
-
-    tallied = values.groupBy(*group, "value").count().repartition(*keys)
-    summary = tallied.withColumn(month, span_end).groupBy(*group).agg(
-        F.sum("count").alias("n"), F.percentile("value", wanted, F.col("count")).alias("found")
+    extents, to_sort = values.groupBy(*group).agg(*_extent()), Observation()
+    extents = extents.observe(to_sort, F.sum(F.least("n", F.lit(MAX_BRACKET_VALUES)) + 1).alias("rows"))
+    sizes = materialize(extents.select(*group, "n", _is_wide().alias("is_wide")))
+
+    entering = values.withColumn("count", F.lit(1))
+    if (crowded := Counted.of(sizes.where(F.col("n") > MAX_BRACKET_VALUES))).count:
+        packed = join_on(values, crowded.as_lookup(), group, "left_semi")
+        moved = _onto_span_brackets(packed, values, crowded.rows.where("is_wide"), keys, month, wanted, months)
+        others = join_on(entering, crowded.as_lookup(), group, "left_anti")
+        entering = union_all([others, moved.groupBy(*group, "value").count()])
+
+    # A span changes only when a month enters or leaves it. A row without a value marks where each month leaves.
+    leaving = sizes.select(*keys, F.add_months(month, months).alias(month))
+    changes = union_all([entering, leaving]).withColumn(month, 12 * F.year(month) + F.month(month))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + (to_sort.get["rows"] or 0) // _SORTED_ROWS)
+    in_order = Window.partitionBy(*keys).orderBy(month)
+    span = in_order.rangeBetween(1 - months, Window.currentRow)
+    figures = changes.repartition(tasks, *keys).select(
+        *group,
+        F.lead(month).over(in_order).alias("next_change"),
+        F.sum("count").over(span).alias("n"),
+        F.percentile("value", wanted, F.col("count")).over(span).alias("found"),
     )
-    return summary.selectExpr(*group, "n", *_named(fractions))
+    lasting = figures.where((F.col("n") > 0) & (F.col(month) < F.col("next_change")))
+    each_month = lasting.withColumn(month, F.explode(F.sequence(month, F.col("next_change") - 1)))
+    first_day = f"add_months(DATE '2000-01-01', {month} - (12 * 2000 + 1)) AS {month}"
+    return each_month.selectExpr(*keys, first_day, "n", *_named(fractions))
 
 
 def expanding_quantile(
@@ -145,6 +155,31 @@ def with_few_values(values: DataFrame, group: Sequence[str], fractions: Sequence
     return bounded.selectExpr(*values.columns, f"coalesce(greatest({nearest_below}), least({lowest}), value) AS moved")
 
 
+def _onto_span_brackets(
+    packed: DataFrame,
+    values: DataFrame,
+    wide: DataFrame,
+    keys: Sequence[str],
+    month: str,
+    fractions: Sequence[float],
+    months: int,
+) -> DataFrame:
+    """Move the ``packed`` values of ``wide`` months onto the brackets that their spans have among all ``values``."""
+    group = [*keys, month]
+    span_end = F.explode(F.array(*(F.add_months(month, ahead) for ahead in range(months))))
+    spans = Counted.of(wide.select(*keys, F.col(month).alias("_crowded"), span_end.alias(month)))
+    if not spans.count:
+        return packed
+    spanned = join_on(values.withColumn(month, span_end), spans.as_lookup(), group, "left_semi")
+    brackets = join_on(_brackets(spanned, group, fractions), spans.as_lookup(), group)
+    bounds = brackets.groupBy(*keys, F.col("_crowded").alias(month)).agg(
+        F.collect_set(F.struct("low", "high")).alias("_bounds")
+    )
+    nearest_below = "array_max(transform(_bounds, b -> if(value >= b.low, least(value, b.high), NULL)))"
+    bounded = join_on(packed, broadcast_if_small(bounds, MAX_BROADCAST_ROWS // months), group, "left")
+    return bounded.selectExpr(*group, f"coalesce({nearest_below}, array_min(_bounds.low), value) AS value")
+
+
 def _checked(fractions: Mapping[str, float]) -> list[float]:
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"need one or more fractions from 0 to 1, got {fractions}")

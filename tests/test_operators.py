@@ -130,6 +130,23 @@ def test_trailing_quantiles_match_numpy_over_crowded_thin_and_missing_months(spa
     assert_same_rows(records(found), expected)
 
 
+@pytest.mark.parametrize("with_wide_month", [False, True])
+def test_trailing_quantiles_keep_null_keys_copies_and_a_crowd_of_equal_values(spark, with_wide_month):
+    crowd = MAX_BRACKET_VALUES + 1
+    november, december, january, february = date(1999, 11, 1), date(1999, 12, 1), date(2000, 1, 1), date(2000, 2, 1)
+    later = [10.0 + n for n in range(3 * crowd if with_wide_month else 1)]
+    dated = crowd * [(None, november, 5.0)] + [(None, december, x) for x in later]
+    dated += [("a", november, 1.0), ("a", november, 1.0), ("a", january, 3.0), ("b", november, None)]
+    rows = frame(spark, "k string, m date, x double", dated)
+    assert tuples(trailing_quantiles(rows, ["k"], "m", "x", {"median": 0.5}, 2)) == [
+        (None, november, crowd, 5),
+        (None, december, crowd + len(later), statistics.median(crowd * [5.0] + later)),
+        (None, january, len(later), statistics.median(later)),
+        *[("a", november, 2, 1), ("a", december, 2, 1), ("a", january, 1, 3), ("a", february, 1, 3)],
+    ]
+    assert trailing_quantiles(rows.limit(0), ["k"], "m", "x", {"median": 0.5}, 2).count() == 0
+
+
 def test_sliced_history_equals_one_window(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(2)

@@ -49,6 +49,16 @@ def test_prices_are_copied_into_their_spans_after_the_last_shuffle(spark, plan_o
     assert plan.rindex("Generate explode") < plan.index("Exchange")
 
 
+def test_spans_slide_along_one_sort_whose_tasks_grow_with_the_rows(spark, plan_of):
+    def plan_for(count):
+        rows = spark.range(0, count, 1, 4).selectExpr("id % 70 AS k", "make_date(2020, 1 + id % 3, 1) AS m", "id AS x")
+        return plan_of(quantiles.trailing_quantiles(rows, ["k"], "m", "x", {"median": 0.5}, 12))
+
+    small, large = plan_for(1000), plan_for(450_000)
+    assert re.findall(r"Generate|Sort|\w*Aggregate|Exchange", large) == ["Generate", "Sort", "Exchange"]
+    assert [re.search(r"hashpartitioning\(k#\d+L, (\d+)", plan)[1] for plan in (small, large)] == ["2", "5"]
+
+
 def test_cleaning_is_a_pruned_and_filtered_scan(spark, data_dir, plan_of, nothing_is_small):
     plan = plan_of(QUERIES["clean_sales"](spark, str(data_dir / "sf0.001")))
     assert re.search(r"PushedFilters: \[.*nature_mutation.*type_local", plan)
