Write rolling medians straight from one sliding window

Symptom: rolling_median_prices spilled to disk on large registers, and stored all its medians only to read them back twice.
Evidence: Each price was copied into its twelve spans ahead of a percentile aggregate that sorts its input. On 1.73 million lines that stage took 21 of 29 task seconds, and on a copy ten times as large it was the only one to spill.
Fix: Complete the sliding window of the preceding commit, which sorts each price once in tasks whose number grows with the rows. The register's last month is now noted while the months are counted, so the medians need no scratch table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 482 s, shuffle 0.39 -> 0.25 GB, spill 0.68 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 134 -> 102 MB; at 6 GB of input CPU 2995 -> 2134 s, shuffle 2.03 -> 1.11 GB, spill 7.77 -> 0.00 GB, read 2.55 -> 2.93 GB, longest task 139 -> 28 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 875 -> 612 s, shuffle 0.38 -> 0.26 GB, spill 0.68 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 117 -> 105 MB.

@@ -57,20 +57,29 @@ def exact_quantiles(
 
 
 def trailing_quantiles(
-    rows: DataFrame, keys: Sequence[str], month: str, value: str, fractions: Mapping[str, float], months: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    month: str,
+    value: str,
+    fractions: Mapping[str, float],
+    months: int,
+    stop_at_last: bool = False,
 ) -> DataFrame:
     """Per key and ``month``: ``n`` and the named quantiles of the values in the ``months`` that end with it.
 
     A month is given by its first day. Values must be finite, and null ones do not count. A crowded month's values are
     moved onto the brackets of all its spans and tallied, so only the calendar decides how many rows a key can have.
     Those are sorted once and a window slides along them: what a task sorts does not grow with the length of a span.
+
+    With ``stop_at_last``, no span ends after the last month in which any key has a value.
     """
     if months < 1:
         raise ValueError(f"a span must have one month or more, got {months}")
     group = [*keys, month]
     wanted, values = _checked(fractions), _values(rows, group, value)
-    extents, to_sort = values.groupBy(*group).agg(*_extent()), Observation()
-    extents = extents.observe(to_sort, F.sum(F.least("n", F.lit(MAX_BRACKET_VALUES)) + 1).alias("rows"))
+    month_no, seen = 12 * F.year(month) + F.month(month), Observation()
+    totals = F.sum(F.least("n", F.lit(MAX_BRACKET_VALUES)) + 1).alias("to_sort"), F.max(month_no).alias("last")
+    extents = values.groupBy(*group).agg(*_extent()).observe(seen, *totals)
     sizes = materialize(extents.select(*group, "n", _is_wide().alias("is_wide")))
 
     entering = values.withColumn("count", F.lit(1))
@@ -82,8 +91,8 @@ def trailing_quantiles(
 
     # A span changes only when a month enters or leaves it. A row without a value marks where each month leaves.
     leaving = sizes.select(*keys, F.add_months(month, months).alias(month))
-    changes = union_all([entering, leaving]).withColumn(month, 12 * F.year(month) + F.month(month))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + (to_sort.get["rows"] or 0) // _SORTED_ROWS)
+    changes = union_all([entering, leaving]).withColumn(month, month_no)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + (seen.get["to_sort"] or 0) // _SORTED_ROWS)
     in_order = Window.partitionBy(*keys).orderBy(month)
     span = in_order.rangeBetween(1 - months, Window.currentRow)
     figures = changes.repartition(tasks, *keys).select(
@@ -94,6 +103,8 @@ def trailing_quantiles(
     )
     lasting = figures.where((F.col("n") > 0) & (F.col(month) < F.col("next_change")))
     each_month = lasting.withColumn(month, F.explode(F.sequence(month, F.col("next_change") - 1)))
+    if stop_at_last:
+        each_month = each_month.where(F.col(month) <= F.lit(seen.get["last"]))
     first_day = f"add_months(DATE '2000-01-01', {month} - (12 * 2000 + 1)) AS {month}"
     return each_month.selectExpr(*keys, first_day, "n", *_named(fractions))
 

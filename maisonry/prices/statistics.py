@@ -78,11 +78,9 @@ def price_rollup(sales: DataFrame, communes: DataFrame) -> DataFrame:
 
 def rolling_median_prices(sales: DataFrame, months: int = 12, min_count: int = MIN_SALES) -> DataFrame:
     """Each commune's median over the sales of the trailing ``months``, up to the register's last month."""
-    spans = trailing_quantiles(dated(sales), ("code_insee", "type_bien"), "mois", "prix_m2", _MEDIAN, months)
-    # Thin spans are dropped last: the final one, however thin, shows where the register ends.
-    medians = materialize(spans.withColumnRenamed("n", "nb_transactions"))
-    last_month = medians.select(F.add_months(F.max("mois"), 1 - months)).scalar()
-    return medians.where((F.col("nb_transactions") >= min_count) & (F.col("mois") <= last_month))
+    keys = ("code_insee", "type_bien")
+    spans = trailing_quantiles(dated(sales), keys, "mois", "prix_m2", _MEDIAN, months, stop_at_last=True)
+    return spans.where(F.col("n") >= min_count).withColumnRenamed("n", "nb_transactions")
 
 
 def price_map_cells(

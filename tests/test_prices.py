@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from maisonry.places.segments import commune_segments
 from maisonry.prices import cleaning, deeds, sketches, trends, valuation
-from maisonry.prices.statistics import price_stats
+from maisonry.prices.statistics import price_stats, rolling_median_prices
 from maisonry.reporting import valid_sales
 from maisonry.schemas import COMMUNES
 from maisonry.sources.tables import read_table
@@ -72,6 +72,26 @@ def test_price_stats_suppress_groups_under_three_sales(spark):
     assert tuples(found) == [("01001", 2025, "appartement", 14825.0, 4500.0, 4)]
 
 
+def test_rolling_medians_end_with_the_last_priced_sale_of_any_commune(spark):
+    november, december, january = date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)
+    nameless = [(None, None, date(2024, 11, 30), price) for price in (1000.0, 1000.0, 4000.0)]
+    lonely = [("a", "maison", date(2025, 1, 31), 2000.0)]
+    incomplete = [(None, None, None, 9000.0), (None, None, date(2025, 6, 1), None)]
+    schema = "code_insee string, type_bien string, date_mutation date, prix_m2 double"
+    found = rolling_median_prices(frame(spark, schema, nameless + lonely + incomplete))
+    assert tuples(found) == [(None, None, month, 3, 1000) for month in (november, december, january)]
+    assert rolling_median_prices(frame(spark, schema, incomplete), min_count=1).count() == 0
+
+
+def test_rolling_medians_are_not_stored_and_read_back(spark, rows_read):
+    sales = spark.range(1000).selectExpr(
+        *("CAST(id % 100 AS string) AS code_insee", "'maison' AS type_bien"),
+        *("add_months('2020-01-15', id DIV 500 * 12) AS date_mutation", "CAST(id AS double) AS prix_m2"),
+    )
+    sales = spark.createDataFrame(sales.toArrow())
+    assert rows_read(lambda: rolling_median_prices(sales).toArrow()) <= 2 * (1000 + 200)
+
+
 def test_a_deed_is_priced_once_over_its_distinct_dwellings(spark):
     lots = [{"id_mutation": "d", "lot1_numero": lot, "surface_reelle_bati": "50"} for lot in ("1", " 1", "", None)]
     assert tuples(deeds.deed_prices(register(spark, [*lots, {"id_mutation": " "}]))) == [
